@@ -1,5 +1,5 @@
 """Retail demand forecasting and price and promotion decisions on Spark."""
 
-from aislecast.settings import QUICK_MODEL, STANDARD_POLICY, ModelSettings, PolicySettings
+from aislecast.settings import FULL_MODEL, QUICK_MODEL, STANDARD_POLICY, TRIAL_POLICY, ModelSettings, PolicySettings
 
-__all__ = ["QUICK_MODEL", "STANDARD_POLICY", "ModelSettings", "PolicySettings"]
+__all__ = ["FULL_MODEL", "QUICK_MODEL", "STANDARD_POLICY", "TRIAL_POLICY", "ModelSettings", "PolicySettings"]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from aislecast.jobs.counts import Counts, reported
 from aislecast.operators.landing import clean_money
-from aislecast.operators.lookups import join_products, join_stores
+from aislecast.operators.lookups import join_lookups
 from aislecast.operators.ordering import sort_panel
 from aislecast.sources.warehouse import Warehouse
 
@@ -20,5 +20,5 @@ def export_recommendations(
     warehouse: Warehouse, recommendations: DataFrame, stores: DataFrame, products: DataFrame
 ) -> Counts:
     """Publish recommendations as CSV for buyers, with the names from the resolved store and product tables."""
-    named = join_products(join_stores(recommendations, stores), products)
+    named = join_lookups(recommendations, stores, products)
     return {"recommendations": warehouse.buyer_export.replace(named)}

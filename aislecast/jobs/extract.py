@@ -29,7 +29,7 @@ def extract_workbooks(warehouse: Warehouse, workbooks: DataFrame, max_rows: int
     any further. For a quick trial, ``max_rows`` keeps only the first transactions in delivery order.
     """
     workbooks = conform(workbooks, WORKBOOKS, "workbooks")
-    decoded = materialize(decode_workbooks(workbooks))
+    decoded = materialize(decode_workbooks(workbooks), "sheet")
     rows = sheet_rows(decoded, TRANSACTION_SHEET)
     transactions = rows.where(has_key()).drop("cells")
     if max_rows is not None:
@@ -51,6 +51,6 @@ def extract_text_export(warehouse: Warehouse, cells: DataFrame) -> Counts:
     """Type a text export of transactions. Rows whose key cannot be read are quarantined with their original text."""
     typed = normalize_types(conform(cells, dict.fromkeys(TRANSACTIONS, "string"), "the text export"))
     return publish_together(
-        transactions=(warehouse.extracted("transactions"), typed.where("accepted").drop("original")),
+        transactions=(warehouse.extracted("text_export"), typed.where("accepted").drop("original")),
         keyless_rows=(warehouse.quarantine("text_rows"), typed.where("NOT accepted")),
     )

@@ -12,9 +12,12 @@ from aislecast.operators.reports import (
     share_within_policy,
     sort_report,
 )
+from aislecast.schemas import Schema
 from aislecast.session import small_table
 from aislecast.sources.warehouse import Warehouse
 
+FIGURES: Schema = {"report": "string", "policy": "string", "item": "string", "figure": "double"}
+
 
 @reported
 def policy_report(warehouse: Warehouse) -> Counts:
@@ -39,7 +42,7 @@ def stacked_report(warehouse: Warehouse) -> DataFrame:
             "policy", "discount_bucket", "share"
         ),
     }
-    stacked = small_table(warehouse.spark, [], "report string, policy string, item string, figure double")
+    stacked = small_table(warehouse.spark, [], FIGURES)
     for name, reshape in as_figures.items():
         if warehouse.report(name).exists():
             stacked = stacked.union(reshape(warehouse.report(name).read()).select(F.lit(name), "*"))

@@ -1,12 +1,12 @@
 """The stages from delivered workbooks to the report, as one restartable run.
 
-When a stage finishes, it records its counts with what it was made from: its own settings and the run of the stage
-before it. A stage whose record still matches is reused. So a stopped run resumes at the unfinished stage, a
-finished run does nothing, and new deliveries or settings redo exactly the stages that they affect.
+When a stage finishes, it records its counts with what it was made from: its settings and the versions of what it
+read. A stage whose record still matches is reused. So a stopped run resumes at the unfinished stage, a finished
+run does nothing, and new deliveries, settings or tables redo exactly the stages that they affect.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -15,29 +15,31 @@ from pyspark.sql import functions as F
 from aislecast.jobs.counts import Counts, log
 from aislecast.jobs.extract import extract_workbooks
 from aislecast.jobs.features import build_features
-from aislecast.jobs.landing import prepare_tables
+from aislecast.jobs.landing import STAR_SCHEMA, land_extracted
 from aislecast.jobs.recommend import recommend_for_holdout
 from aislecast.jobs.report import policy_report
 from aislecast.jobs.training import train_and_evaluate
-from aislecast.settings import ModelSettings, PolicySettings
+from aislecast.settings import FULL_MODEL, ModelSettings, PolicySettings
+from aislecast.sources.versions import Versions
 from aislecast.sources.warehouse import Warehouse
-from aislecast.sources.workbooks import SHEET_POSITION, read_workbooks
+from aislecast.sources.workbooks import read_workbooks
 
 
 @dataclass(frozen=True)
 class Stage:
-    """A job, and the settings or inputs whose change makes its output stale."""
+    """A job, with the outputs of other jobs and the settings whose change makes its own output stale."""
 
     name: str
     run: Callable[[], Counts]
-    depends_on: Any = None
+    reads: Sequence[Versions] = ()
+    settings: Any = None
 
 
 def run_all_stages(
     warehouse: Warehouse,
     source: str,
     policy: PolicySettings,
-    model: ModelSettings = ModelSettings(),
+    model: ModelSettings = FULL_MODEL,
     max_rows: int | None = None,
 ) -> dict[str, Counts]:
     """Run or resume all stages on a folder or table of workbooks, and return each stage's counts."""
@@ -45,33 +47,34 @@ def run_all_stages(
         Stage(
             "extract",
             lambda: extract_workbooks(warehouse, read_workbooks(warehouse.spark, source), max_rows),
-            [_fingerprint(warehouse, source), max_rows],
+            settings=[_fingerprint(warehouse, source), max_rows],
         ),
-        Stage("land", lambda: land_extracted(warehouse)),
-        Stage("features", lambda: build_features(warehouse)),
-        Stage("train", lambda: train_and_evaluate(warehouse, model), asdict(model)),
-        Stage("recommend", lambda: recommend_for_holdout(warehouse, policy), asdict(policy)),
-        Stage("report", lambda: policy_report(warehouse)),
+        Stage("land", lambda: land_extracted(warehouse), [warehouse.extracted(name) for name in STAR_SCHEMA]),
+        Stage("features", lambda: build_features(warehouse), [warehouse.table(name) for name in STAR_SCHEMA]),
+        Stage("train", lambda: train_and_evaluate(warehouse, model), [warehouse.frame], asdict(model)),
+        Stage(
+            "recommend",
+            lambda: recommend_for_holdout(warehouse, policy),
+            [warehouse.frame, warehouse.serving],
+            asdict(policy),
+        ),
+        Stage("report", lambda: policy_report(warehouse), [warehouse.metrics, warehouse.recommendations]),
     ]
-    counts, previous_run = {}, None
-    for stage in stages:
-        journal = warehouse.versions(f"stages/{stage.name}")
-        made_from = json.dumps([previous_run, stage.depends_on])
-        record = journal.latest()
-        if record is not None and record.note["made_from"] == made_from:
-            log.info("%s: reusing %s", stage.name, record.name)
-        else:
-            # A stage that stops halfway may have replaced some outputs, so its earlier record must not count.
-            journal.record({"made_from": None})
-            record = journal.record({"made_from": made_from, "counts": stage.run()})
-        counts[stage.name], previous_run = record.note["counts"], record.name
-    return counts
+    return {stage.name: _run_or_reuse(warehouse, stage) for stage in stages}
 
 
-def land_extracted(warehouse: Warehouse) -> Counts:
-    """Land the tables that were extracted from workbooks; later deliveries replace earlier ones."""
-    extracted = [warehouse.extracted(name).read() for name in ("transactions", "stores", "products")]
-    return prepare_tables(warehouse, *extracted, source_order=SHEET_POSITION)
+def _run_or_reuse(warehouse: Warehouse, stage: Stage) -> Counts:
+    journal = warehouse.versions(f"stages/{stage.name}")
+    made_from = json.dumps([stage.settings, [output.current().name for output in stage.reads]])
+    record = journal.latest()
+    if record is not None and record.note["made_from"] == made_from:
+        log.info("%s: up to date", stage.name)
+        return record.note["counts"]
+    # A stage that stops halfway may have replaced some outputs, so its earlier record must not count.
+    journal.record({"made_from": None})
+    counts = stage.run()
+    journal.record({"made_from": made_from, "counts": counts})
+    return counts
 
 
 def _fingerprint(warehouse: Warehouse, source: str) -> list[int]:

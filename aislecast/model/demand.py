@@ -19,7 +19,7 @@ from aislecast.operators.encoding import ValueTable, select_model_inputs, totals
 from aislecast.operators.split import Cut
 from aislecast.schemas import CATEGORICAL_INPUTS, KEY, NUMERIC_INPUTS, WEEK
 from aislecast.session import in_parallel
-from aislecast.settings import ModelSettings
+from aislecast.settings import FULL_MODEL, ModelSettings
 from aislecast.sources.scratch import checkpoint
 
 # The inputs in the order of the feature vector, and the column that holds each one as a number.
@@ -94,7 +94,7 @@ class DemandModel:
         )
 
 
-def fit_demand_model(history: DataFrame, settings: ModelSettings = ModelSettings()) -> DemandModel:
+def fit_demand_model(history: DataFrame, settings: ModelSettings = FULL_MODEL) -> DemandModel:
     """Learn effects, fill values and trees from these rows of a stored feature frame, and from nothing else."""
     labelled = select_model_inputs(history, "units").withColumn("label", log_target(F.col("units")))
     rows, mean_label, last_day, *medians = labelled.agg(
@@ -108,17 +108,14 @@ def fit_demand_model(history: DataFrame, settings: ModelSettings = ModelSettings
     if rows == 0:
         return encoder
     # Placing and ordering rows by their key balances the tasks, and frees the seeded fit from the storage layout.
-    examples = (
+    # Boosting runs a job per tree level; the checkpoint keeps the plan that made the rows out of all those tasks.
+    examples = checkpoint(
         encoder.encode(labelled)
         .repartition(_training_tasks(history.sparkSession, rows), *KEY)
         .sortWithinPartitions(*KEY)
         .select("label", encoder.feature_vector().alias("_features"))
-        .persist()
     )
-    try:
-        return replace(encoder, trees=_learner(settings).fit(examples))
-    finally:
-        examples.unpersist()
+    return replace(encoder, trees=_learner(settings).fit(examples))
 
 
 def _learn_effects(labelled: DataFrame, mean_label: float) -> ValueTable:
@@ -130,7 +127,7 @@ def _learn_effects(labelled: DataFrame, mean_label: float) -> ValueTable:
 
 
 def _training_tasks(spark: SparkSession, rows: int) -> int:
-    """Boosting runs a job per tree level, so small fits get few tasks and large ones at least every core."""
+    """Small fits get few tasks, and large ones at least every core."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_TASK))
     return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))
 

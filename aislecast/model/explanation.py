@@ -7,51 +7,46 @@ from pyspark.sql import functions as F
 
 from aislecast.functions.errors import absolute_error
 from aislecast.model.demand import INPUT_COLUMNS, DemandModel
-from aislecast.operators.decisions import (
-    CONTEXT,
-    best_per_policy,
-    score_candidates,
-    set_price,
-    stack_policies,
-    value_candidates,
-)
-from aislecast.operators.patterns import Pattern
+from aislecast.operators.actions import ActionSpace, apply_action, set_price
+from aislecast.operators.decisions import decide
 from aislecast.operators.scorers import Scorer
-from aislecast.schemas import ACTION, CATEGORICAL_INPUTS, KEY, PATTERN
-from aislecast.settings import STANDARD_POLICY, PolicySettings
+from aislecast.schemas import ACTION, CATEGORICAL_INPUTS, KEY, PATTERN, SERIES_KEY
 
-ROWS_PER_RING = 10_000
+ROWS_PER_RING = 1000
 
 # What a buyer controls, and its value at full price without promotion.
-LEVERS = {"price_mult": 1.0, **dict.fromkeys(PATTERN, 0)}
+LEVERS = {"price_mult": 1.0, **dict.fromkeys(PATTERN, 0.0)}
 EFFECTS = {"units_effect": "units_pred", "revenue_effect": "revenue_pred", "score_effect": "score_penalised"}
 
 
 def input_importance(model: DemandModel, holdout: DataFrame, seed: int = 42) -> DataFrame:
     """The holdout error after each input alone is shuffled among the rows, without refitting.
 
-    One shuffle serves all 26 inputs: every row gets a donor, and is scored once with each of the donor's values
-    and once unchanged. Errors are summed as decimals, so an input that changes nothing ties exactly.
+    One shuffle serves all 26 inputs: every row gets a donor, and is scored once with each of the donor's values.
+    What is averaged is each row's change in error, so an input that changes nothing ties exactly.
     """
-    columns = list(INPUT_COLUMNS.values())
-    unchanged = len(columns)
-    variants = _with_donors(model.encode(holdout), columns, holdout.count(), seed).withColumn(
-        "place", F.explode(F.sequence(F.lit(0), F.lit(unchanged)))
+    columns, error = list(INPUT_COLUMNS.values()), absolute_error(F.col("units"), F.col("units_pred"))
+    rows = model.score(_with_donors(model.encode(holdout), columns, holdout.count(), seed))
+    places = F.explode(F.sequence(F.lit(0), F.lit(len(columns) - 1)))
+    variants = rows.withColumn("base_error", error).withColumn("place", places).selectExpr(
+        "place",
+        "units",
+        "base_error",
+        *[f"IF(place = {place}, donor.{name}, {name}) AS {name}" for place, name in enumerate(columns)],
     )
-    swapped = variants.selectExpr(
-        "place", "units", *[f"IF(place = {place}, donor.{name}, {name}) AS {name}" for place, name in enumerate(columns)]
+    errors = model.score(variants).groupBy("place").agg(
+        F.avg("base_error").alias("base_error"), F.avg(error - F.col("base_error")).alias("rise")
     )
-    error = absolute_error(F.col("units"), F.col("units_pred")).cast("decimal(38,10)")
-    errors = model.score(swapped).groupBy("place").agg((F.sum(error).cast("double") / F.count("*")).alias("shuffled_mae"))
     name = F.get(F.lit(list(INPUT_COLUMNS)), "place")
-    named = errors.select(
+    base_mae = F.first("base_error").over(Window.orderBy("place"))
+    inputs = errors.select(
         name.alias("input_name"),
         F.when(name.isin(*CATEGORICAL_INPUTS), "categorical").otherwise("numeric").alias("kind"),
-        F.first("shuffled_mae").over(Window.orderBy(F.desc("place"))).alias("base_mae"),
-        "shuffled_mae",
+        base_mae.alias("base_mae"),
+        (base_mae + F.col("rise")).alias("shuffled_mae"),
     )
     rank = F.row_number().over(Window.orderBy(F.desc("shuffled_mae"), "input_name"))
-    return named.where(F.col("input_name").isNotNull()).withColumn("importance_rank", rank)
+    return inputs.withColumn("importance_rank", rank)
 
 
 def _with_donors(rows: DataFrame, columns: Sequence[str], count: int, seed: int) -> DataFrame:
@@ -62,9 +57,7 @@ def _with_donors(rows: DataFrame, columns: Sequence[str], count: int, seed: int)
     return dealt.withColumn("donor", F.coalesce(F.lead(values).over(ring), F.first(values).over(ring)))
 
 
-def explain_recommendations(
-    contexts: DataFrame, patterns: Sequence[Pattern], scorer: Scorer, settings: PolicySettings = STANDARD_POLICY
-) -> DataFrame:
+def explain_recommendations(contexts: DataFrame, space: ActionSpace, scorer: Scorer) -> DataFrame:
     """Split each recommendation's advantage over full price without promotion among the levers that it moves.
 
     Everything else about a context is the same in both actions, so only the price and the three flags can
@@ -73,51 +66,50 @@ def explain_recommendations(
     ``effect_rank`` 1 is the lever that adds most to the policy's objective. A recommendation that moves no lever
     has one row, with ``input_name`` 'none'.
     """
-    decisions = stack_policies(best_per_policy(score_candidates(contexts, patterns, scorer, settings)))
-    moves = [
-        F.when(F.col(lever) != rest, _move(lever, F.lit(rest), F.col(lever))) for lever, rest in LEVERS.items()
-    ]
-    chosen = decisions.select("policy", *KEY, F.array_compact(F.array(*moves)).alias("moves"))
-    mixtures = _mixtures(contexts.drop(*ACTION).join(chosen, list(KEY)))
-    valued = value_candidates(mixtures, scorer, settings.lambda_discount, settings.lambda_promo)
-
-    no_move = F.array(_move("none", F.lit(None), F.lit(None)))
-    per_move = valued.select("*", F.posexplode(F.when(F.size("moves") > 0, F.col("moves")).otherwise(no_move)))
-    effects = per_move.withColumn("weight", _shapley_weight()).groupBy(
-        *CONTEXT, "policy", "col.input_name", "col.baseline_value", "col.recommended_value"
-    ).agg(*[F.sum(F.col("weight") * F.col(value)).alias(name) for name, value in EFFECTS.items()])
-
+    # Bit i of a set of moves stands for lever i.
+    moves = sum(F.when(F.col(lever) != rest, 1 << bit).otherwise(0) for bit, (lever, rest) in enumerate(LEVERS.items()))
+    chosen = decide(contexts, space, scorer).select(
+        "policy", *KEY, moves.alias("moves"), F.array(*LEVERS).alias("recommended")
+    )
+    valued = space.add_objectives(scorer(_mixtures(contexts.join(chosen, list(SERIES_KEY)))))
+    per_move = valued.withColumn("lever", F.explode_outer(_members("moves", len(LEVERS)))).withColumns({
+        "recommended_value": F.get("recommended", "lever"),
+        "weight": _shapley_weight(),
+    })
+    effects = per_move.groupBy(*SERIES_KEY, "policy", "lever", "recommended_value").agg(
+        *[F.sum(F.col("weight") * F.col(value)).alias(name) for name, value in EFFECTS.items()]
+    )
     objective = F.when(F.col("policy") == "penalised", F.col("score_effect")).otherwise(F.col("revenue_effect"))
-    rank = F.row_number().over(Window.partitionBy(*CONTEXT, "policy").orderBy(objective.desc(), "input_name"))
+    rank = F.row_number().over(Window.partitionBy(*SERIES_KEY, "policy").orderBy(objective.desc(), "lever"))
     return effects.select(
-        "policy", *KEY, "input_name", "baseline_value", "recommended_value", *EFFECTS, rank.alias("effect_rank")
-    )
-
-
-def _move(lever: str, baseline: Column, recommended: Column) -> Column:
-    return F.struct(
-        F.lit(lever).alias("input_name"),
-        baseline.cast("double").alias("baseline_value"),
-        recommended.cast("double").alias("recommended_value"),
+        "policy",
+        *KEY,
+        F.coalesce(F.get(F.lit(list(LEVERS)), "lever"), F.lit("none")).alias("input_name"),
+        F.get(F.lit(list(LEVERS.values())), "lever").alias("baseline_value"),
+        "recommended_value",
+        *EFFECTS,
+        rank.alias("effect_rank"),
     )
 
 
 def _mixtures(chosen: DataFrame) -> DataFrame:
-    """One candidate per subset of the ``moves``; bit i of ``subset`` says whether move i is made."""
-    subsets = chosen.withColumn("subset", F.explode(F.expr("sequence(0, shiftleft(1, size(moves)) - 1)")))
+    """One candidate for each subset of the ``moves`` that is ``made``."""
+    subsets = F.filter(F.sequence(F.lit(0), "moves"), lambda made: made.bitwiseAND(F.col("moves")) == made)
+    levers = {
+        lever: F.when(F.getbit("made", F.lit(bit)) == 1, F.get("recommended", bit)).otherwise(rest).cast(ACTION[lever])
+        for bit, (lever, rest) in enumerate(LEVERS.items())
+    }
+    return apply_action(set_price(chosen.withColumn("made", F.explode(subsets)).withColumns(levers)))
 
-    def setting(lever: str) -> Column:
-        place = (F.array_position("moves.input_name", lever) - 1).cast("int")
-        is_made = (place >= 0) & (F.getbit("subset", F.greatest(place, F.lit(0))) == 1)
-        return F.when(is_made, F.get("moves.recommended_value", place)).otherwise(LEVERS[lever]).cast(ACTION[lever])
 
-    return set_price(subsets.withColumns({lever: setting(lever) for lever in LEVERS}))
+def _members(bits: str, size: int) -> Column:
+    return F.filter(F.lit(list(range(size))), lambda bit: F.getbit(bits, bit) == 1)
 
 
 def _shapley_weight() -> Column:
-    """The signed weight of a mixture's value in the effect of move ``pos``."""
-    moves, made = F.size("moves"), F.bit_count("subset")
-    includes_move = F.getbit("subset", "pos") == 1
-    others = F.when(includes_move, made - 1).otherwise(made)
+    """The signed weight of a mixture's value in the effect of the ``lever``."""
+    moves, made = F.bit_count("moves"), F.bit_count("made")
+    includes_lever = F.getbit("made", "lever") == 1
+    others = F.when(includes_lever, made - 1).otherwise(made)
     weight = F.factorial(others) * F.factorial(moves - others - 1) / F.factorial(moves)
-    return F.when(moves == 0, 0.0).when(includes_move, weight).otherwise(-weight)
+    return F.when(moves == 0, 0.0).when(includes_lever, weight).otherwise(-weight)

@@ -6,23 +6,20 @@ from aislecast.sources.warehouse import Warehouse
 
 def save_model(warehouse: Warehouse, model: DemandModel) -> str:
     """Save encoding, trees and settings together, and return the model's name. It does not serve yet."""
-    return warehouse.versions("models").publish(model.save).name
+    return warehouse.models.publish(model.save).name
 
 
 def load_model(warehouse: Warehouse, name: str | None = None) -> DemandModel:
     """The named model, or the serving one, from the saved files alone."""
-    name = name or serving_model(warehouse)
-    for version in warehouse.versions("models").newest_first():
-        if version.name == name:
-            return DemandModel.load(warehouse.spark, version.path, version.note)
-    raise FileNotFoundError(f"{warehouse.root} has no model {name}")
+    saved = warehouse.models.named(name or serving_model(warehouse))
+    return DemandModel.load(warehouse.spark, saved.path, saved.note)
 
 
 def serve_model(warehouse: Warehouse, name: str) -> None:
     """Switch to a saved model in one step. Naming an earlier model rolls back."""
-    warehouse.versions("serving").record({"model": name})
+    warehouse.serving.record({"model": warehouse.models.named(name).name})
 
 
 def serving_model(warehouse: Warehouse) -> str:
     """The name of the model that serves."""
-    return warehouse.versions("serving").current().note["model"]
+    return warehouse.serving.current().note["model"]

@@ -1,21 +1,16 @@
-"""Choosing a price and a promotion for each context: one week of one store and product.
+"""Choosing a price and a promotion for each context, under two policies.
 
-Each context is expanded into its candidates inside the task that holds it, and the candidates are reduced to
-the winners before any shuffle. They are scored once for both policies and never cross the network.
 The choices follow predictions under observed correlations; they are no causal estimates.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislecast.functions.literals import nested_literal
-from aislecast.functions.pricing import any_promo, candidate_discount, penalised_score, predicted_revenue
+from aislecast.operators.actions import ActionSpace, best_bids, bid
 from aislecast.operators.ordering import limit_rows
-from aislecast.operators.patterns import PATTERNS_TYPE, HistoryProfile, Pattern, profile_history, promo_action_set
+from aislecast.operators.patterns import profile_history
 from aislecast.operators.scorers import Scorer
-from aislecast.schemas import ACTION, KEY, PATTERN, RECOMMENDATIONS, SERIES, WEEK
+from aislecast.schemas import KEY, RECOMMENDATIONS
 from aislecast.settings import STANDARD_POLICY, PolicySettings
 
 # Each policy, and the column that it maximises.
@@ -24,8 +19,6 @@ POLICIES = {"revenue_only": "revenue_pred", "penalised": "score_penalised"}
 # The store columns that a recommendation shows, and their names there.
 STORE_LABELS = {"seg_value_name": "seg", "address_state_prov_code": "state"}
 
-# The key in the order in which a feature frame is sorted, which makes grouping by it cheap.
-CONTEXT = (*SERIES, WEEK)
 SAMPLE_SEED = 42
 
 
@@ -40,80 +33,23 @@ def sample_contexts(contexts: DataFrame, n: int | None, seed: int = SAMPLE_SEED)
     return limit_rows(drawn, n, ["_draw", *KEY]).drop("_draw", "row_no")
 
 
-def set_price(rows: DataFrame) -> DataFrame:
-    """Add the ``price_rec`` and the unclipped ``discount_rec`` that follow from ``price_mult``."""
-    price = F.col("base_price") * F.col("price_mult")
-    return rows.withColumns({"price_rec": price, "discount_rec": candidate_discount(F.col("base_price"), price)})
-
-
-def expand_price_grid(contexts: DataFrame, multipliers: Column | Sequence[float]) -> DataFrame:
-    """One priced row per multiplier; ``mult_rank`` is its place in the list, from 1."""
-    grid = multipliers if isinstance(multipliers, Column) else nested_literal(multipliers, "array<double>")
-    expanded = contexts.select("*", F.posexplode(grid).alias("mult_rank", "price_mult"))
-    return set_price(expanded.withColumn("mult_rank", F.col("mult_rank") + 1))
-
-
-def cap_discount(prices: DataFrame, max_discount_pct: Column | float) -> DataFrame:
-    """Drop the prices below the deepest allowed discount.
-
-    The comparison is in unrounded doubles: multiplier 0.70 under cap 0.30 passes at 10.00 and fails at 2.99.
-    """
-    return prices.where(F.col("discount_rec") <= max_discount_pct)
-
-
-def expand_promo_patterns(prices: DataFrame, patterns: Column | Sequence[Pattern]) -> DataFrame:
-    """One row per pattern, whose flags take the place of the observed ones."""
-    if not isinstance(patterns, Column):
-        patterns = nested_literal([pattern._asdict() for pattern in patterns], PATTERNS_TYPE)
-    return prices.drop(*PATTERN).select("*", F.inline(patterns))
-
-
-def apply_promo_action(candidates: DataFrame) -> DataFrame:
-    """Set the model inputs that follow from the candidate's price and flags. History stays as observed."""
-    return candidates.withColumns({
-        "price": F.col("price_rec"),
-        "discount_pct": F.col("discount_rec"),
-        "is_promo": any_promo(*PATTERN),
-    })
-
-
-def value_candidates(
-    candidates: DataFrame, scorer: Scorer, lambda_discount: Column | float, lambda_promo: Column | float
-) -> DataFrame:
-    """Add ``units_pred``, ``revenue_pred`` and ``score_penalised``; the last two are null without a base price."""
-    revenue = predicted_revenue(F.col("units_pred"), F.col("price_rec"))
-    score = penalised_score(revenue, F.col("discount_rec"), F.col("is_promo"), lambda_discount, lambda_promo)
-    return scorer(apply_promo_action(candidates)).withColumns({"revenue_pred": revenue, "score_penalised": score})
+def best_per_policy(scored: DataFrame, *keep: str) -> DataFrame:
+    """One row per context, with each policy's winning bid in a column of the policy's name."""
+    return best_bids(scored, *keep, **{policy: bid(objective) for policy, objective in POLICIES.items()})
 
 
-def score_candidates(
-    contexts: DataFrame, patterns: Sequence[Pattern], scorer: Scorer, settings: PolicySettings = STANDARD_POLICY
-) -> DataFrame:
-    """Every allowed price and promotion of every context, with its predictions."""
-    prices = cap_discount(expand_price_grid(contexts, settings.price_multipliers), settings.max_discount_pct)
-    candidates = expand_promo_patterns(prices, promo_action_set(patterns, settings.promo_combo_cap))
-    return value_candidates(candidates, scorer, settings.lambda_discount, settings.lambda_promo)
+def stack_policies(winners: DataFrame, space: ActionSpace) -> DataFrame:
+    """Turn the winners of ``best_per_policy`` into one row per ``policy`` and context, with the action's columns."""
+    context = [name for name in winners.columns if name not in POLICIES]
+    return space.spell_out(winners.unpivot(context, list(POLICIES), "policy", "bid"), "bid")
 
 
-def best_action(objective: str, among: Column | None = None) -> Column:
-    """Aggregate: the candidate with the highest objective, as a struct; null if none meets ``among``.
+def decide(contexts: DataFrame, space: ActionSpace, scorer: Scorer, *keep: str) -> DataFrame:
+    """Each policy's best action for each context, beside the context's ``keep`` columns.
 
-    Ties go to the earlier multiplier, then to the more frequent pattern. A null objective ranks last, so the
-    first candidate wins where all are null.
+    A context whose prices all break the discount cap drops out.
     """
-    merit = F.expr(f"struct({objective}, -mult_rank, -pattern_rank)")
-    return F.max_by(F.struct(*ACTION, "pattern_rank"), merit if among is None else F.when(among, merit))
-
-
-def best_per_policy(scored: DataFrame, context: Sequence[str] = CONTEXT) -> DataFrame:
-    """One row per context, with each policy's winner in a struct column of the policy's name."""
-    return scored.groupBy(*context).agg(*[best_action(goal).alias(policy) for policy, goal in POLICIES.items()])
-
-
-def stack_policies(winners: DataFrame) -> DataFrame:
-    """Turn the winners of ``best_per_policy`` into one flat row per policy and context."""
-    context = [name for name in winners.columns if name not in POLICIES]
-    return winners.unpivot(context, list(POLICIES), "policy", "action").select("policy", *context, "action.*")
+    return stack_policies(best_per_policy(space.score_candidates(contexts, scorer), *keep), space)
 
 
 def format_recommendations(decisions: DataFrame) -> DataFrame:
@@ -121,21 +57,13 @@ def format_recommendations(decisions: DataFrame) -> DataFrame:
     return decisions.withColumnsRenamed(STORE_LABELS).select(*RECOMMENDATIONS)
 
 
-def choose_recommendations(scored: DataFrame) -> DataFrame:
-    """Both policies' recommendations from scored candidates whose contexts have their store's columns."""
-    return format_recommendations(stack_policies(best_per_policy(scored, (*CONTEXT, *STORE_LABELS))))
-
-
-def holdout_contexts(frame: DataFrame, profile: HistoryProfile, settings: PolicySettings) -> DataFrame:
-    """The rows to decide on: the holdout, or its sample if the settings ask for one."""
-    return sample_contexts(frame.where(profile.cut.is_holdout), settings.sample_rows)
+def recommend(contexts: DataFrame, space: ActionSpace, scorer: Scorer) -> DataFrame:
+    """Both policies' recommendations for contexts that have their store's columns."""
+    return format_recommendations(decide(contexts, space, scorer, *STORE_LABELS))
 
 
 def recommend_actions(frame: DataFrame, scorer: Scorer, settings: PolicySettings = STANDARD_POLICY) -> DataFrame:
-    """The best allowed action under each policy for the holdout rows of a feature frame.
-
-    A context whose prices all break the discount cap drops out.
-    """
+    """Both policies' recommendations for a feature frame's holdout, or for its sample if the settings ask for one."""
     profile = profile_history(frame)
-    contexts = holdout_contexts(frame, profile, settings)
-    return choose_recommendations(score_candidates(contexts, profile.patterns, scorer, settings))
+    contexts = sample_contexts(frame.where(profile.cut.is_holdout), settings.sample_rows)
+    return recommend(contexts, ActionSpace.of(profile.patterns, settings), scorer)

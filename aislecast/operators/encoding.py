@@ -15,7 +15,8 @@ from aislecast.operators.split import Cut
 from aislecast.schemas import CATEGORICAL_INPUTS, KEY, NUMERIC_INPUTS, WEEK
 from aislecast.sources.scratch import materialize
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+# The largest input that is broadcast, and what an entry is taken to need beside its text.
+MAX_BROADCAST_BYTES = 32 * 2**20
 BYTES_PER_ENTRY = 64
 
 
@@ -41,13 +42,14 @@ class ValueTable:
 
         An input whose values are measured to be small is broadcast; a larger one takes a shuffle join.
         """
+        kinds = dict(frame.dtypes)
         for name in CATEGORICAL_INPUTS:
             values = self.rows.where(f"input_name = '{name}'").selectExpr(
-                f"input_value AS _{name}", f"{self.column} AS {name}_{self.column}"
+                f"TRY_CAST(input_value AS {kinds[name]}) AS _{name}", f"{self.column} AS {name}_{self.column}"
             )
             if self.sizes.get(name, 0) <= MAX_BROADCAST_BYTES:
                 values = F.broadcast(values)
-            frame = frame.join(values, F.expr(f"CAST({name} AS string) <=> _{name}"), "left")
+            frame = frame.join(values, F.expr(f"{name} <=> _{name}"), "left")
         return frame.drop(*[f"_{name}" for name in CATEGORICAL_INPUTS])
 
 

@@ -10,7 +10,7 @@ from aislecast.functions.numbers import guarded_ratio, zero_if_null
 from aislecast.functions.pricing import any_promo, observed_discount
 from aislecast.operators.history import LAG_SOURCES, REACH, add_history, demand_history_of, push_units, series_window
 from aislecast.operators.keys import top_per_key
-from aislecast.operators.lookups import join_products, join_stores
+from aislecast.operators.lookups import join_lookups
 from aislecast.schemas import CALENDAR, CONTEXT_HISTORY, FLAGS, HISTORY, KEY, PATTERN, SERIES, WEEK
 
 
@@ -56,7 +56,7 @@ def panel_features(panel: DataFrame) -> DataFrame:
 
 def build_feature_frame(panel: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """The panel with its derived, store and product columns. Lookup text is attached after the window's shuffle."""
-    return join_products(join_stores(panel_features(panel), stores), products)
+    return join_lookups(panel_features(panel), stores, products)
 
 
 def recent_rows(panel: DataFrame) -> DataFrame:

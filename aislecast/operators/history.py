@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aislecast.functions.numbers import zero_if_null
+from aislecast.operators.keys import CROWDED_ROWS, crowded_keys
 from aislecast.operators.landing import is_valid
 from aislecast.operators.ordering import sort_panel
 from aislecast.schemas import DEMAND_HISTORY, HISTORY, KEY, SERIES, WEEK
@@ -16,9 +17,6 @@ REACH = 4
 
 LAG_SOURCES = {"price_lag_1": "price", "discount_lag_1": "discount_pct", "visits_lag_1": "visits", "hhs_lag_1": "hhs"}
 
-# An unchecked series with more rows than this is cut into blocks of this size.
-MAX_WINDOW_ROWS = 100_000
-
 
 def series_window() -> WindowSpec:
     """A panel's series in date order."""
@@ -52,16 +50,15 @@ def add_history(panel: DataFrame, series: WindowSpec | None = None) -> DataFrame
 
 
 def add_unchecked_history(
-    transactions: DataFrame, source_order: Sequence[str] = ("src_row",), block_rows: int = MAX_WINDOW_ROWS
+    transactions: DataFrame, source_order: Sequence[str] = ("src_row",), block_rows: int = CROWDED_ROWS
 ) -> DataFrame:
     """As ``add_history`` for rows that may repeat a week, ordered by date (undated last) and source position.
 
-    Repeats mean that nothing bounds a series. A counting pass finds the long ones, which are cut into blocks;
-    all others take one plain window.
+    Repeats mean that nothing bounds a series. The crowded ones are cut into blocks, which spread over the
+    cluster; all others take one plain window.
     """
     in_order = Window.partitionBy(*SERIES).orderBy(F.asc_nulls_last(WEEK), *source_order)
-    sizes = transactions.groupBy(*SERIES).count()
-    long_series = sizes.where(F.col("count") > block_rows).select(*SERIES)
+    long_series = crowded_keys(transactions, SERIES, block_rows)
     if long_series.isEmpty():
         return add_history(transactions, in_order)
     long_series = materialize(long_series)

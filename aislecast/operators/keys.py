@@ -5,6 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A key with more rows than this is crowded. A weekly series would need 75 years to get there without repeats.
+CROWDED_ROWS = 4000
+
+# How many rows of a key at that limit the probe expects to see.
+PROBE_HITS = 20
+
+
+def crowded_keys(rows: DataFrame, key: Sequence[str], crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """The keys that hold more than about ``crowded_rows`` rows.
+
+    The answer only chooses between plans that give the same whole result, so a thin random probe is enough. Its
+    chance of overlooking a key with five times the limit is below one in 10**20.
+    """
+    probe = rows.select(*key).sample(min(PROBE_HITS / crowded_rows, 1.0), seed=0)
+    return probe.groupBy(*key).count().where(F.col("count") > min(PROBE_HITS, crowded_rows)).select(*key)
+
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
     """The first ``n`` rows of each key, numbered from 1 in the column ``rank``.
@@ -25,8 +41,11 @@ def keep_last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     return keep_first_per_key(rows, key, [F.desc(name) for name in order])
 
 
-def require_unique(rows: DataFrame, key: Sequence[str], table: str) -> None:
-    """Raise if two rows share a key."""
-    repeated = rows.groupBy(*key).count().where(F.col("count") > 1).first()
-    if repeated is not None:
-        raise ValueError(f"{table} repeats a key: {repeated.asDict()}")
+def require_unique(rows: DataFrame, key: Sequence[str], table: str) -> DataFrame:
+    """The same rows, which fail to compute if two of them share a key.
+
+    Straight after a deduplication by that key, the check reuses its partitions and adds no shuffle.
+    """
+    counted = rows.withColumn("_copies", F.count("*").over(Window.partitionBy(*key)))
+    complaint = F.concat_ws(" ", F.lit(f"{table} repeats the key"), *key)
+    return counted.where(F.assert_true(F.col("_copies") == 1, complaint).isNull()).drop("_copies")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from aislecast.functions.numbers import finite
 from aislecast.functions.parsing import parse_export_text
-from aislecast.operators.keys import keep_last_per_key
-from aislecast.schemas import FLAGS, KEY, MONEY, SERIES, TRANSACTIONS, WEEK
+from aislecast.operators.keys import CROWDED_ROWS, crowded_keys, keep_last_per_key
+from aislecast.schemas import FLAGS, KEY, MONEY, SERIES, SERIES_KEY, TRANSACTIONS, WEEK
 
 
 def has_key() -> Column:
@@ -42,9 +42,23 @@ def clean_money(transactions: DataFrame) -> DataFrame:
     return transactions.withColumns({name: finite(F.col(name)) for name in MONEY})
 
 
-def build_panel(transactions: DataFrame, source_order: Sequence[str] = ("src_row",)) -> DataFrame:
+def latest_versions(transactions: DataFrame, source_order: Sequence[str] = ("src_row",)) -> DataFrame:
     """The last valid row of each key in source order, whole. An invalid later row replaces nothing."""
-    return clean_money(keep_last_per_key(transactions.where(is_valid()), (*SERIES, WEEK), source_order))
+    return clean_money(keep_last_per_key(transactions.where(is_valid()), SERIES_KEY, source_order))
+
+
+def build_panel(
+    transactions: DataFrame, source_order: Sequence[str] = ("src_row",), crowded_rows: int = CROWDED_ROWS
+) -> DataFrame:
+    """The ``latest_versions``, partitioned by series and sorted by week.
+
+    So one shuffle and one sort serve the deduplication and every window or grouping by series that follows. Only
+    if some series is crowded with repeats are these first reduced within each task and by key.
+    """
+    valid = transactions.where(is_valid())
+    if not crowded_keys(transactions, SERIES, crowded_rows).isEmpty():
+        valid = keep_last_per_key(valid, SERIES_KEY, source_order)
+    return clean_money(keep_last_per_key(valid.repartition(*SERIES), SERIES_KEY, source_order))
 
 
 def invalid_rows(transactions: DataFrame) -> DataFrame:

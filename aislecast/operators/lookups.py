@@ -64,6 +64,11 @@ def join_products(rows: DataFrame, products: DataFrame) -> DataFrame:
     return _attach(rows, "upc", products, "upc")
 
 
+def join_lookups(rows: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the columns of both the store and the product."""
+    return join_products(join_stores(rows, stores), products)
+
+
 def _attach(rows: DataFrame, row_key: str, lookup: DataFrame, lookup_key: str) -> DataFrame:
     """A left join in which the rows keep their own column wherever the lookup has one of the same name."""
     attributes = lookup.withColumn("_id", F.col(lookup_key)).drop(*PROVENANCE, *rows.columns)

@@ -1,15 +1,16 @@
 """The promotions on offer: the combinations of leaflet, display and price cut that history has seen.
 
-Three binary flags make at most eight patterns, so they travel in the plan as literals and never need a join.
+Three binary flags make at most eight patterns, so they travel in the plan as a literal and never need a join.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aislecast.functions.literals import nested_literal
 from aislecast.operators.features import promo_flags
 from aislecast.operators.split import HISTORY_SHARE, Cut, cut_day
 from aislecast.schemas import PATTERN, WEEK
@@ -26,6 +27,10 @@ class Pattern(NamedTuple):
     promo_display: int
     promo_tpr_only: int
 
+    @property
+    def is_promo(self) -> bool:
+        return any(getattr(self, flag) for flag in PATTERN)
+
 
 @dataclass(frozen=True)
 class HistoryProfile:
@@ -38,20 +43,19 @@ class HistoryProfile:
 def promo_pattern_counts(panel: DataFrame, quantile: float = HISTORY_SHARE) -> DataFrame:
     """History's patterns with their row count ``n``, their ``pattern_rank`` and the ``cut_day``.
 
-    Ranks go by descending count, then by ascending flags. One pass over the panel gives at most eight counts per
-    date, and both the cut and the totals come from those.
+    Ranks go by descending count, then by ascending flags. One pass over the panel leaves at most eight counts per
+    date, and the cut, the totals and the ranks all come from those.
     """
     per_date = promo_flags(panel).groupBy(WEEK, *PATTERN).agg(F.count("*").alias("n"))
     calendar = per_date.agg(cut_day(quantile, F.col("n")).alias("cut_day"), F.collect_list(F.struct("*")).alias("days"))
     totals = (
         calendar.select("cut_day", F.inline("days"))
         .where(F.unix_date(WEEK) <= F.col("cut_day"))
-        .groupBy("cut_day", *PATTERN)
+        .groupBy(*PATTERN, "cut_day")
         .agg(F.sum("n").alias("n"))
     )
-    by_frequency = F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("rarity"), *PATTERN, "n")))
-    ranked = totals.groupBy("cut_day").agg(by_frequency.alias("ranked")).select("cut_day", F.posexplode("ranked"))
-    return ranked.select("col.*", (F.col("pos") + 1).alias("pattern_rank"), "cut_day").drop("rarity")
+    rank = F.row_number().over(Window.partitionBy("cut_day").orderBy(F.desc("n"), *PATTERN))
+    return totals.select(*PATTERN, "n", rank.alias("pattern_rank"), "cut_day")
 
 
 def profile_history(panel: DataFrame, quantile: float = HISTORY_SHARE) -> HistoryProfile:
@@ -63,21 +67,18 @@ def profile_history(panel: DataFrame, quantile: float = HISTORY_SHARE) -> Histor
     return HistoryProfile(Cut(counts[0].cut_day if counts else None), tuple(patterns))
 
 
-def top_promo_patterns(patterns: Sequence[Pattern], cap: int) -> list[Pattern]:
-    """The ``cap`` most frequent patterns."""
-    return [pattern for pattern in patterns if pattern.pattern_rank <= cap]
-
-
-def promo_on_patterns(patterns: Sequence[Pattern]) -> list[Pattern]:
-    """The patterns with a flag set."""
-    return [pattern for pattern in patterns if any(getattr(pattern, flag) for flag in PATTERN)]
+def pattern_array(patterns: Sequence[Pattern]) -> Column:
+    """The patterns as one array of structs, in which a pattern's place is its rank."""
+    return nested_literal([pattern._asdict() for pattern in sorted(patterns)], PATTERNS_TYPE)
 
 
-def top_promo_on_pattern(patterns: Sequence[Pattern]) -> Pattern | None:
-    """The most frequent promotion, if history has one."""
-    return min(promo_on_patterns(patterns), default=None)
+def is_on_offer(pattern_rank: Column, patterns: Sequence[Pattern], cap: Column | int) -> Column:
+    """Whether a pattern is among the ``cap`` most frequent, or is the most frequent promotion, which always stays."""
+    top_promotion = min((pattern.pattern_rank for pattern in patterns if pattern.is_promo), default=0)
+    return (pattern_rank <= cap) | (pattern_rank == top_promotion)
 
 
-def promo_action_set(patterns: Sequence[Pattern], cap: int) -> list[Pattern]:
-    """The most frequent patterns, with one promotion kept on offer even if the cap would exclude them all."""
-    return sorted({*top_promo_patterns(patterns, cap), top_promo_on_pattern(patterns)} - {None})
+def expand_promo_patterns(rows: DataFrame, patterns: Sequence[Pattern], cap: Column | int) -> DataFrame:
+    """Each row once per pattern on offer, whose flags take the place of the observed ones."""
+    expanded = rows.drop(*PATTERN).select("*", F.inline(pattern_array(patterns)))
+    return expanded.where(is_on_offer(F.col("pattern_rank"), patterns, cap))

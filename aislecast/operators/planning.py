@@ -2,35 +2,35 @@
 
 from collections.abc import Callable, Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislecast.operators.decisions import CONTEXT, apply_promo_action, best_action, score_candidates
+from aislecast.functions.numbers import clip, zero_if_null
+from aislecast.operators.actions import ActionSpace, best_with_and_without_promo, bid
 from aislecast.operators.features import advance_week
 from aislecast.operators.keys import top_per_key
-from aislecast.operators.patterns import MAX_PATTERNS, Pattern
 from aislecast.operators.scorers import Scorer
-from aislecast.schemas import ACTION, DEMAND_HISTORY, KEY, PATTERN, SERIES, WEEK
-from aislecast.settings import STANDARD_POLICY, PolicySettings
+from aislecast.schemas import ACTION, DEMAND_HISTORY, KEY, PATTERN, SERIES, SERIES_KEY, WEEK
 from aislecast.sources.scratch import checkpoint
 
 MAX_PROMO_PENALTY = 100_000
-STEPS_PER_CHECKPOINT = 4
 
 
-def limit_promos_per_store(scored: DataFrame, slots: int = 2) -> DataFrame:
+def limit_promos_per_store(contexts: DataFrame, space: ActionSpace, scorer: Scorer, slots: int = 2) -> DataFrame:
     """Give each store's weekly promotion slots to the products whose predicted revenue gains most from one."""
-    gain = F.col("promoted.revenue_pred") - F.col("plain.revenue_pred")
-    bids = _best_with_and_without_promo(scored, "revenue_pred").withColumn("gain", gain).where(F.col("gain") > 0)
-    granted = top_per_key(bids, ("store_num", WEEK), [F.desc("gain"), "upc"], slots, "slot")
-    action = [f"promoted.{name}" for name in ("price_mult", *PATTERN, "revenue_pred")]
-    return granted.select(WEEK, "store_num", "slot", "upc", *action, "gain")
+    options = best_with_and_without_promo(space.score_candidates(contexts, scorer), "revenue_pred")
+    gains = options.withColumn("gain", F.col("promoted.objective") - F.col("plain.objective"))
+    granted = top_per_key(gains.where(F.col("gain") > 0), ("store_num", WEEK), [F.desc("gain"), "upc"], slots, "slot")
+    actions = space.spell_out(granted, "promoted")
+    return actions.select(WEEK, "store_num", "slot", "upc", "price_mult", *PATTERN, "revenue_pred", "gain")
 
 
 def calibrate_promo_penalty(
-    scored: DataFrame,
-    lambda_discount: float = STANDARD_POLICY.lambda_discount,
+    contexts: DataFrame,
+    space: ActionSpace,
+    scorer: Scorer,
     max_share: Fraction = Fraction(1, 10),
     max_penalty: int = MAX_PROMO_PENALTY,
 ) -> DataFrame:
@@ -39,54 +39,61 @@ def calibrate_promo_penalty(
     No penalty is tried out. Each context has one penalty from which it stops promoting, and a running count over
     the histogram of those gives the answer; it is null where even ``max_penalty`` is too low.
     """
-    histogram = _quitting_penalties(scored, lambda_discount, max_penalty).groupBy(WEEK, "penalty").count()
+    worth = F.col("revenue_pred") - F.col("discount_rec") * space.settings["lambda_discount"]
+    options = best_with_and_without_promo(space.score_candidates(contexts, scorer).withColumn("worth", worth), "worth")
+    histogram = options.groupBy(WEEK, _quitting_penalty(max_penalty + 1).alias("penalty")).count()
     week = Window.partitionBy(WEEK)
-    contexts = F.sum("count").over(week)
-    promoted = contexts - F.sum("count").over(week.orderBy("penalty"))
+    total = F.sum("count").over(week)
+    quitters = F.sum("count").over(week.orderBy("penalty"))
+    running = histogram.withColumns({"contexts": total, "promoted": total - quitters})
     within_budget = F.col("promoted") * max_share.denominator <= F.col("contexts") * max_share.numerator
     suffices = within_budget & (F.col("penalty") <= max_penalty)
-    return histogram.withColumns({"contexts": contexts, "promoted": promoted}).groupBy(WEEK, "contexts").agg(
+    return running.groupBy(WEEK, "contexts").agg(
         F.min(F.when(suffices, F.col("penalty"))).alias("lambda_promo"),
         F.max(F.when(suffices, F.col("promoted"))).alias("promoted"),
     )
 
 
-def _quitting_penalties(scored: DataFrame, lambda_discount: float, max_penalty: int) -> DataFrame:
-    """Each context's smallest penalty at which a plain candidate wins, or ``max_penalty`` + 1 if there is none."""
-    worth = F.col("revenue_pred") - F.col("discount_rec") * lambda_discount
-    priority = -(F.col("mult_rank") * MAX_PATTERNS + F.col("pattern_rank"))
-    bid = F.struct(worth.alias("worth"), priority.alias("priority"))
-    bids = scored.groupBy(*CONTEXT).agg(
-        F.max(F.when(F.col("is_promo") == 0, bid)).alias("plain"),
-        F.collect_list(F.when(F.col("is_promo") == 1, bid)).alias("promos"),
-    )
+def _quitting_penalty(never: int) -> Column:
+    """The smallest whole penalty at which the plain bid beats the promoted one, or ``never`` if that is less."""
+    promoted, plain = F.col("promoted"), F.col("plain")
 
     def promotes(penalty: Column) -> Column:
-        def wins(promo: Column) -> Column:
-            penalised = F.struct((promo["worth"] - penalty).alias("worth"), promo["priority"].alias("priority"))
-            return F.col("plain").isNull() | (penalised > F.col("plain"))
+        return promoted.withField("objective", promoted["objective"] - penalty) > plain
 
-        return F.exists("promos", wins)
+    # The gap between the bids finds the penalty to within one; the tie rule settles the rest. No penalty helps
+    # without a plain candidate, or where the scores are null and a promotion comes first.
+    near = clip(zero_if_null(promoted["objective"] - plain["objective"]), 0.0, never - 1.0).cast("int")
+    return F.when(promoted.isNull(), 0).when(~promotes(near), near).when(~promotes(near + 1), near + 1).otherwise(never)
 
-    # The gap between the best bids finds the penalty to within one; ties and rounding settle the rest.
-    never = F.lit(max_penalty + 1)
-    gap = F.coalesce(F.array_max("promos")["worth"] - F.col("plain.worth"), F.lit(0.0))
-    near = F.least(F.greatest(gap, F.lit(0.0)), never).cast("int")
-    settled = F.when(~promotes(near), near).when(~promotes(near + 1), near + 1).when(~promotes(near + 2), near + 2)
-    return bids.select(WEEK, F.least(settled, never).alias("penalty"))
 
-
-def promo_calendar(scored: DataFrame) -> DataFrame:
+def promo_calendar(contexts: DataFrame, space: ActionSpace, scorer: Scorer) -> DataFrame:
     """Each series' best sequence of actions when no two neighbouring dates may both have a promotion.
 
     A date offers its best promoted and its best plain candidate. One fold over the series' dates, which the
-    calendar bounds, keeps the best plan that ends in each; a series with no allowed plan gives no rows.
+    calendar bounds, finds the plan. Dates without a score take no part, and a series without a plan gives no rows.
+    """
+    scored = space.score_candidates(contexts.where(F.col("base_price").isNotNull()), scorer)
+    series = best_with_and_without_promo(scored, "score_penalised").groupBy(*SERIES).agg(
+        F.sort_array(F.collect_list(F.struct(WEEK, "promoted", "plain"))).alias("dates")
+    )
+    planned = series.withColumn("plan", _best_plan(F.col("dates")))
+    dates = planned.select(*SERIES, "plan", F.posexplode(F.when(F.col("plan").isNotNull(), F.col("dates"))))
+    promotes = F.substr(F.col("plan.steps"), F.col("pos") + 1, F.lit(1)) == "p"
+    choice = F.when(promotes, F.col("col.promoted")).otherwise(F.col("col.plain"))
+    chosen = dates.select(*SERIES, "col.*", choice.alias("bid"), F.col("plan.total").alias("plan_score"))
+    actions = space.spell_out(chosen, "bid")
+    return actions.select(*KEY, "price_mult", "pattern_rank", "is_promo", "score_penalised", "plan_score")
+
+
+def _best_plan(dates: Column) -> Column:
+    """The highest ``total`` and its ``steps``, a letter per date: 'p' to promote and 'r' to rest.
+
+    The fold carries two plans, the best that ends resting and the best that ends promoting.
     """
-    options = _best_with_and_without_promo(scored.where(F.col("score_penalised").isNotNull()), "score_penalised")
-    dates = F.sort_array(F.collect_list(F.struct(WEEK, "promoted", "plain")))
 
-    def extend(plan: Column, action: Column, letter: str) -> Column:
-        total = plan["total"] + action["score_penalised"]
+    def extend(plan: Column, offer: Column, letter: str) -> Column:
+        total = plan["total"] + offer["objective"]
         steps = F.concat(plan["steps"], F.lit(letter))
         return F.when(total.isNotNull(), F.struct(total.alias("total"), steps.alias("steps")))
 
@@ -101,20 +108,7 @@ def promo_calendar(scored: DataFrame) -> DataFrame:
 
     plan_type = "struct<total:double, steps:string>"
     start = F.expr(f"CAST(struct(struct(0, ''), NULL) AS struct<resting:{plan_type}, promoting:{plan_type}>)")
-    series = options.groupBy(*SERIES).agg(dates.alias("dates"))
-    planned = series.withColumn("plan", F.aggregate("dates", start, add_date, better))
-    steps = planned.select(*SERIES, "plan", F.posexplode(F.when(F.col("plan").isNotNull(), F.col("dates"))))
-    promotes = F.substr(F.col("plan.steps"), F.col("pos") + 1, F.lit(1)) == "p"
-    chosen = steps.withColumn("action", F.when(promotes, F.col("col.promoted")).otherwise(F.col("col.plain")))
-    action = [f"action.{name}" for name in ("price_mult", "pattern_rank", "is_promo", "score_penalised")]
-    return chosen.select(f"col.{WEEK}", *SERIES, *action, F.col("plan.total").alias("plan_score"))
-
-
-def _best_with_and_without_promo(scored: DataFrame, objective: str) -> DataFrame:
-    return scored.groupBy(*CONTEXT).agg(
-        best_action(objective, among=F.col("is_promo") == 1).alias("promoted"),
-        best_action(objective, among=F.col("is_promo") == 0).alias("plain"),
-    )
+    return F.aggregate(dates, start, add_date, better)
 
 
 def roll_forward(
@@ -123,33 +117,24 @@ def roll_forward(
     """Play out several weeks, feeding each week's predicted sales and its price into the next week's history.
 
     ``settle`` gives every context its ``price``, ``discount_pct`` and ``units_pred``; ``report`` names the
-    columns to return for each ``step``. Finished steps travel in the series' row, so no step is computed twice.
+    columns to return for each ``step``. A settled week is checkpointed, so none is computed twice.
     """
-    carried = contexts.columns
+    steps = []
     for step in range(1, weeks + 1):
-        finished = F.array(F.struct(WEEK, F.lit(step).alias("step"), *report))
-        steps = finished if step == 1 else F.concat("_steps", finished)
-        contexts = advance_week(settle(contexts).withColumn("_steps", steps)).select(*carried, "_steps")
-        if step % STEPS_PER_CHECKPOINT == 0 and step < weeks:
-            contexts = checkpoint(contexts)
-    return contexts.select(*SERIES, F.inline("_steps")).select(*KEY, "step", *report)
+        settled = settle(contexts).withColumn("_settled", F.struct(*KEY, *report))
+        advanced = checkpoint(advance_week(settled).select(*contexts.columns, "_settled"))
+        steps.append(advanced.select("_settled.*", F.lit(step).alias("step")))
+        contexts = advanced.drop("_settled")
+    return reduce(DataFrame.union, steps).select(*KEY, "step", *report)
 
 
-def multi_week_plan(
-    contexts: DataFrame,
-    patterns: Sequence[Pattern],
-    scorer: Scorer,
-    weeks: int = 8,
-    settings: PolicySettings = STANDARD_POLICY,
-) -> DataFrame:
+def multi_week_plan(contexts: DataFrame, space: ActionSpace, scorer: Scorer, weeks: int = 8) -> DataFrame:
     """The penalised policy's action for each of the coming weeks of every context."""
+    carried = [F.any_value(name).alias(name) for name in contexts.columns if name not in (*KEY, "base_price")]
+    best = F.max(bid("score_penalised")).alias("bid")
 
     def choose(week: DataFrame) -> DataFrame:
-        scored = score_candidates(week, patterns, scorer, settings)
-        actions = scored.groupBy(*SERIES).agg(
-            F.any_value(F.struct(*week.columns)).alias("context"), best_action("score_penalised").alias("action")
-        )
-        return apply_promo_action(actions.select("context.*", "action.*"))
+        return space.spell_out(space.score_candidates(week, scorer).groupBy(*SERIES_KEY).agg(best, *carried), "bid")
 
     return roll_forward(contexts, weeks, choose, ("units_roll_4", *ACTION))
 
@@ -161,4 +146,5 @@ def multi_week_forecast(contexts: DataFrame, scorer: Scorer, weeks: int = 4) ->
         "discount_pct": F.lit(0.0),
         **dict.fromkeys(("is_promo", *PATTERN), F.lit(0).cast("tinyint")),
     }
-    return roll_forward(contexts, weeks, lambda week: scorer(week.withColumns(regular)), (*DEMAND_HISTORY, "units_pred"))
+    report = (*DEMAND_HISTORY, "units_pred")
+    return roll_forward(contexts, weeks, lambda week: scorer(week.withColumns(regular)), report)

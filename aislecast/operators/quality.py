@@ -1,4 +1,4 @@
-"""Checks on what was delivered: control totals, repeated and unmatched keys, gaps and impossible counts."""
+"""Checks on what was delivered: control totals, repeated and unmatched keys, gaps and unlikely values."""
 
 from collections.abc import Sequence
 
@@ -106,6 +106,25 @@ def quality_ratio_report(panel: DataFrame) -> DataFrame:
     )
 
 
+def suspect_prices(panel: DataFrame, factor: float = 3.0) -> DataFrame:
+    """The prices and base prices that are not positive, or over ``factor`` times above or below the usual one.
+
+    A series' usual price is its median positive base price. Candidate prices are multiples of the base price, so
+    a mistyped one would reach the shelf.
+    """
+    usual = F.median(F.when(F.col("base_price") > 0, F.col("base_price"))).over(Window.partitionBy(*SERIES))
+    prices = panel.withColumn("usual_price", usual).unpivot(
+        [*KEY, "usual_price"], ["price", "base_price"], "price_column", "amount"
+    )
+    problem = (
+        F.when(F.col("amount") <= 0, "not_positive")
+        .when(F.col("amount") > F.col("usual_price") * factor, "too_high")
+        .when(F.col("amount") * factor < F.col("usual_price"), "too_low")
+    )
+    judged = prices.select(*KEY, "price_column", "amount", "usual_price", problem.alias("problem"))
+    return judged.where(F.col("problem").isNotNull())
+
+
 def approx_weekly_coverage(transactions: DataFrame) -> DataFrame:
     """Estimated weekly and running numbers of stores, products and series, to notice a missing delivery.
 

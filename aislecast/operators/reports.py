@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from aislecast.functions.numbers import share, zero_if_null
 from aislecast.functions.pricing import discount_bucket, is_full_price, rounded_discount
-from aislecast.operators.decisions import CONTEXT, POLICIES, best_per_policy, score_candidates, stack_policies
-from aislecast.operators.patterns import Pattern
+from aislecast.operators.actions import ActionSpace
+from aislecast.operators.decisions import POLICIES, best_per_policy, decide
 from aislecast.operators.scorers import Scorer
-from aislecast.settings import STANDARD_POLICY, PolicySettings
+from aislecast.schemas import PATTERN, WEEK
 
 
 def decision_rates() -> list[Column]:
@@ -60,32 +60,36 @@ def sort_report(report: DataFrame, key: str) -> DataFrame:
     return report.withColumn("row_no", F.row_number().over(Window.orderBy(key))).orderBy(key)
 
 
-def compare_discounts(
-    contexts: DataFrame, patterns: Sequence[Pattern], scorer: Scorer, settings: PolicySettings = STANDARD_POLICY
-) -> DataFrame:
+def compare_discounts(contexts: DataFrame, space: ActionSpace, scorer: Scorer) -> DataFrame:
     """The discount distribution of each policy beside the ``observed`` one, ordered by bucket text."""
-    scored = score_candidates(contexts.withColumn("observed", F.col("discount_pct")), patterns, scorer, settings)
-    chosen = [F.col(policy)["discount_rec"].alias(policy) for policy in POLICIES]
-    discounts = best_per_policy(scored, (*CONTEXT, "observed")).select(*chosen, "observed")
-    stacked = discounts.unpivot([], discounts.columns, "policy", "discount_rec").dropna()
-    pivot = discount_pivot(share_within_policy(discount_histogram(stacked)), discounts.columns)
-    return sort_report(pivot, "discount_bucket").select("discount_bucket", "row_no", *discounts.columns)
+    decisions = decide(contexts.withColumn("observed", F.col("discount_pct")), space, scorer, "observed")
+    # Both decisions of a context carry its observed discount, which is to count once.
+    observed = F.when(F.col("policy") == "penalised", F.col("observed"))
+    pairs = F.stack(F.lit(2), "policy", "discount_rec", F.lit("observed"), observed).alias("policy", "discount_rec")
+    columns = (*POLICIES, "observed")
+    pivot = discount_pivot(share_within_policy(discount_histogram(decisions.select(pairs).dropna())), columns)
+    return sort_report(pivot, "discount_bucket").select("discount_bucket", "row_no", *columns)
 
 
-def policy_disagreement(scored: DataFrame) -> DataFrame:
+def policy_disagreement(contexts: DataFrame, space: ActionSpace, scorer: Scorer) -> DataFrame:
     """How often each pair of choices occurs, and the predicted revenue that the penalties give up there."""
-    given_up = zero_if_null(F.col("revenue_only.revenue_pred") - F.col("penalised.revenue_pred"))
-    return best_per_policy(scored).groupBy(
-        F.col("revenue_only.price_mult").alias("revenue_mult"),
-        F.col("revenue_only.is_promo").alias("revenue_promo"),
-        F.col("penalised.price_mult").alias("penalised_mult"),
-        F.col("penalised.is_promo").alias("penalised_promo"),
-    ).agg(F.count("*").alias("contexts"), F.sum(given_up).alias("revenue_given_up"))
-
-
-def recommendation_gain(
-    contexts: DataFrame, patterns: Sequence[Pattern], scorer: Scorer, settings: PolicySettings = STANDARD_POLICY
-) -> DataFrame:
+    winners = best_per_policy(space.score_candidates(contexts, scorer))
+    by_revenue = space.spell_out(winners, "revenue_only").select(
+        "penalised",
+        F.col("price_mult").alias("revenue_mult"),
+        F.col("is_promo").alias("revenue_promo"),
+        F.col("revenue_pred").alias("best_revenue"),
+    )
+    pairs = space.spell_out(by_revenue, "penalised").withColumnsRenamed(
+        {"price_mult": "penalised_mult", "is_promo": "penalised_promo"}
+    )
+    given_up = zero_if_null(F.col("best_revenue") - F.col("revenue_pred"))
+    return pairs.groupBy("revenue_mult", "revenue_promo", "penalised_mult", "penalised_promo").agg(
+        F.count("*").alias("contexts"), F.sum(given_up).alias("revenue_given_up")
+    )
+
+
+def recommendation_gain(contexts: DataFrame, space: ActionSpace, scorer: Scorer) -> DataFrame:
     """Per policy and category, the revenue predicted for the recommended and for the observed actions.
 
     Only contexts with a positive price and base price count. What was observed rides along with the
@@ -97,8 +101,7 @@ def recommendation_gain(
         "revenue_actual": F.col("price") * F.col("units"),
     }
     priced = contexts.where((F.col("price") > 0) & (F.col("base_price") > 0))
-    scored = score_candidates(scorer(priced).withColumns(observed).drop("units_pred"), patterns, scorer, settings)
-    decisions = stack_policies(best_per_policy(scored, (*CONTEXT, "category", *observed)))
+    decisions = decide(scorer(priced).withColumns(observed).drop("units_pred"), space, scorer, "category", *observed)
     return decisions.groupBy("policy", "category").agg(
         F.count("*").alias("decisions"),
         F.count_if(F.col("is_promo") != F.col("was_promo")).alias("promo_switches"),
@@ -108,6 +111,24 @@ def recommendation_gain(
     )
 
 
+def action_precedents(decisions: DataFrame, history: DataFrame) -> DataFrame:
+    """How often history saw each product under each action chosen for it; with 0 the choice is an extrapolation.
+
+    An action is a pattern and a discount to the nearest five percentage points. Only positive base prices count.
+    Both sides are reduced to counts before they meet.
+    """
+    action = ["upc", *PATTERN, "discount_points"]
+
+    def by_action(rows: DataFrame, discount: str, *others: str) -> GroupedData:
+        points = 5 * F.rint(F.col(discount) * 20).cast("int")
+        return rows.where(F.col("base_price") > 0).withColumn("discount_points", points).groupBy(*others, *action)
+
+    chosen = by_action(decisions, "discount_rec", "policy").agg(F.count("*").alias("decisions"))
+    seen = by_action(history, "discount_pct").agg(F.count("*").alias("history_rows"), F.max(WEEK).alias("last_seen"))
+    precedents = chosen.join(seen, action, "left").fillna({"history_rows": 0})
+    return precedents.select(*chosen.columns, "history_rows", "last_seen")
+
+
 def response_curves(scored: DataFrame) -> DataFrame:
     """Each product's mean predicted demand and revenue for every price and pattern, over positive base prices."""
     return scored.where(F.col("base_price") > 0).groupBy("upc", "price_mult", "pattern_rank").agg(

@@ -3,14 +3,18 @@
 Each analysis first reduces the panel to a few sums per series, so a best-selling product is no hot key.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislecast.functions.numbers import log_target
 from aislecast.functions.pricing import any_promo, observed_discount
 from aislecast.operators.accuracy import tail_quantiles
 from aislecast.operators.features import promo_flags
-from aislecast.schemas import PATTERN, SERIES
+from aislecast.operators.history import series_window
+from aislecast.operators.lookups import join_products
+from aislecast.schemas import FLAGS, PATTERN, SERIES, WEEK
 from aislecast.sources.scratch import materialize
 
 SWEEPS_PER_CHECKPOINT = 5
@@ -18,12 +22,42 @@ SWEEPS_PER_CHECKPOINT = 5
 
 def promo_lift(panel: DataFrame) -> DataFrame:
     """Each product's sales under each promotion pattern, against the same stores' mean unpromoted week."""
-    cells = promo_flags(panel).groupBy(*SERIES, *PATTERN).agg(F.count("*").alias("rows"), F.sum("units").alias("sold"))
-    promoted = any_promo(*PATTERN) == 1
-    baseline = F.max(F.when(~promoted, F.col("sold") / F.col("rows"))).over(Window.partitionBy(*SERIES))
-    comparable = cells.withColumn("baseline", baseline).where(promoted & F.col("baseline").isNotNull())
-    return comparable.groupBy("upc", *PATTERN).agg(
-        F.sum("rows").alias("promo_rows"),
+    return _lift(promo_flags(panel), PATTERN, any_promo(*PATTERN) == 0).withColumnRenamed("n_rows", "promo_rows")
+
+
+def post_promo_dip(panel: DataFrame, weeks: int = 4) -> DataFrame:
+    """Each product's unpromoted sales 1 to ``weeks`` weeks after a promotion, against its other unpromoted weeks.
+
+    A lift below 1 means that promotions borrow from later weeks, which a decision for a single week does not see.
+    """
+    promoted = any_promo(*FLAGS) == 1
+    last_promotion = F.max(F.when(promoted, F.col(WEEK))).over(series_window())
+    elapsed = F.round(F.datediff(WEEK, last_promotion) / 7).cast("int")
+    plain = panel.withColumn("elapsed", elapsed).where(~promoted)
+    weeks_after = F.when(F.col("elapsed") <= weeks, F.greatest("elapsed", F.lit(1)))
+    return _lift(plain.withColumn("weeks_after", weeks_after), ["weeks_after"], F.col("weeks_after").isNull())
+
+
+def promo_cannibalisation(panel: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product's unpromoted sales while the store promotes another of its category, against weeks without.
+
+    A lift below 1 means that promotions take sales from their neighbours. Products without a category take no
+    part, so the product list bounds a store's category in one week.
+    """
+    listed = join_products(panel, products).where(F.col("category").isNotNull())
+    promoted = any_promo(*FLAGS) == 1
+    contested = F.bool_or(promoted).over(Window.partitionBy("store_num", WEEK, "category"))
+    plain = listed.withColumn("contested", contested).where(~promoted)
+    return _lift(plain, ["contested"], ~F.col("contested")).drop("contested")
+
+
+def _lift(rows: DataFrame, situation: Sequence[str], is_baseline: Column) -> DataFrame:
+    """Each product's sales in each situation, against the same stores' mean sales in the one baseline situation."""
+    cells = rows.groupBy(*SERIES, *situation).agg(F.count("*").alias("rows"), F.sum("units").alias("sold"))
+    baseline = F.max(F.when(is_baseline, F.col("sold") / F.col("rows"))).over(Window.partitionBy(*SERIES))
+    comparable = cells.withColumn("baseline", baseline).where(~is_baseline & F.col("baseline").isNotNull())
+    return comparable.groupBy("upc", *situation).agg(
+        F.sum("rows").alias("n_rows"),
         F.count("*").alias("stores"),
         F.sum("sold").alias("units_sold"),
         F.sum(F.col("rows") * F.col("baseline")).alias("baseline_units"),
@@ -67,10 +101,10 @@ def store_product_effects(history: DataFrame, sweeps: int = 10) -> DataFrame:
     series = materialize(history.groupBy(*SERIES).agg(F.count("*").alias("rows"), demand.alias("demand")))
     overall = series.agg(F.sum("demand") / F.sum("rows")).first()[0] or 0.0
     series = series.withColumn("demand", F.col("demand") - F.col("rows") * overall)
+    mean_unexplained = F.sum(F.col("demand") - F.col("rows") * F.col("effect")) / F.sum("rows")
 
     def fit(key: str, given: DataFrame) -> DataFrame:
-        unexplained = F.sum(F.col("demand") - F.col("rows") * F.col("effect"))
-        return given.groupBy(key).agg(F.sum("rows").alias("history_rows"), (unexplained / F.sum("rows")).alias("effect"))
+        return given.groupBy(key).agg(F.sum("rows").alias("history_rows"), mean_unexplained.alias("effect"))
 
     given_products = series.withColumn("effect", F.lit(0.0))
     for sweep in range(1, sweeps + 1):

@@ -2,134 +2,105 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislecast.functions.literals import nested_literal
-from aislecast.operators.decisions import (
-    CONTEXT,
-    POLICIES,
-    best_per_policy,
-    cap_discount,
-    expand_price_grid,
-    expand_promo_patterns,
-    stack_policies,
-    value_candidates,
-)
-from aislecast.operators.patterns import PATTERNS_TYPE, Pattern, promo_action_set
+from aislecast.operators.actions import ActionSpace
+from aislecast.operators.decisions import POLICIES, decide
+from aislecast.operators.patterns import Pattern, expand_promo_patterns
 from aislecast.operators.reports import decision_rates
 from aislecast.operators.scorers import Scorer
-from aislecast.schemas import PATTERN, POLICY_CONFIGS, ddl
+from aislecast.schemas import PATTERN, POLICY_CONFIGS, POLICY_SETTINGS, ddl
+from aislecast.session import small_table
 from aislecast.settings import PolicySettings
 
 log = logging.getLogger(__name__)
 
-# Settings travel in the plan, and each one costs a decision per context. Run a longer list in parts.
-MAX_STORED_SETTINGS = 10_000
-
-SETTING_NAMES = tuple(name for name in POLICY_CONFIGS if name != "config_id")
+# Settings travel in the plan, and each one costs a decision per context. A longer list is refused.
+MAX_SCENARIOS = 10_000
 
 
 @dataclass(frozen=True)
-class StoredSettings:
-    """A table of policy settings by ``config_id``, and what is wrong with the invalid ones.
-
-    Only a price list can be invalid. Such an entry keeps its other settings, and takes part in no decision.
-    """
+class Scenarios:
+    """Valid policy settings by ``config_id``, and what is wrong with the invalid ones."""
 
     settings: dict[int, PolicySettings]
-    problems: dict[int, str]
+    problems: dict[int, str] = field(default_factory=dict)
 
     @classmethod
-    def load(cls, configs: DataFrame) -> "StoredSettings":
-        """Read the table, in which null means the default. Invalid entries are logged and stop nothing."""
-        rows = configs.select(*POLICY_CONFIGS).take(MAX_STORED_SETTINGS + 1)
-        if len(rows) > MAX_STORED_SETTINGS:
-            raise ValueError(f"more than {MAX_STORED_SETTINGS} policy settings; run them in parts")
+    def load(cls, configs: DataFrame) -> "Scenarios":
+        """Read a table of settings, in which null means the default. Invalid ones are logged and stop nothing."""
+        rows = configs.select(*POLICY_CONFIGS).take(MAX_SCENARIOS + 1)
+        if len(rows) > MAX_SCENARIOS:
+            raise ValueError(f"more than {MAX_SCENARIOS} policy settings; run them in parts")
         settings, problems = {}, {}
         for row in rows:
-            values = {name: row[name] for name in SETTING_NAMES}
             try:
-                settings[row.config_id] = PolicySettings.from_mapping(values)
+                settings[row.config_id] = PolicySettings.from_mapping({name: row[name] for name in POLICY_SETTINGS})
             except ValueError as problem:
                 log.warning("policy config %s is invalid: %s", row.config_id, problem)
                 problems[row.config_id] = str(problem)
-                settings[row.config_id] = PolicySettings.from_mapping(values | {"price_multipliers": None})
         return cls(settings, problems)
 
-    def expand(self, rows: DataFrame, patterns: Sequence[Pattern] = (), with_invalid: bool = False) -> DataFrame:
-        """Each row once per valid entry, with the entry's settings and its ``patterns`` on offer as columns."""
-        entries = [
-            {
-                "config_id": config_id,
-                **{name: getattr(settings, name) for name in SETTING_NAMES},
-                "valid": config_id not in self.problems,
-                "patterns": [pattern._asdict() for pattern in promo_action_set(patterns, settings.promo_combo_cap)],
-            }
-            for config_id, settings in sorted(self.settings.items())
-            if with_invalid or config_id not in self.problems
-        ]
-        entry_type = ddl({**POLICY_CONFIGS, "valid": "boolean", "patterns": PATTERNS_TYPE})
-        return rows.select("*", F.inline(nested_literal(entries, f"array<struct<{entry_type}>>")))
+    def expand(self, rows: DataFrame) -> DataFrame:
+        """Each row once per valid setting, with its ``config_id`` and its place in the list as ``scenario``."""
+        ids = nested_literal(list(self.settings), "array<bigint>")
+        return rows.select("*", F.posexplode(ids).alias("scenario", "config_id"))
 
-    def as_table(self, spark: SparkSession, patterns: Sequence[Pattern]) -> DataFrame:
-        """One row per entry, valid or not."""
-        return self.expand(spark.range(1, numPartitions=1), patterns, with_invalid=True).drop("id")
+    def action_space(self, patterns: Sequence[Pattern] = ()) -> ActionSpace:
+        """The actions of rows that have a ``scenario``."""
+        entries = [{name: getattr(entry, name) for name in POLICY_SETTINGS} for entry in self.settings.values()]
+        listed = nested_literal(entries, f"array<struct<{ddl(POLICY_SETTINGS)}>>")
+        return ActionSpace(patterns, listed[F.col("scenario")])
 
 
-def action_sets(spark: SparkSession, stored: StoredSettings, patterns: Sequence[Pattern]) -> DataFrame:
-    """The patterns that each entry offers; ``forced`` marks the promotion that was kept beyond the cap."""
-    offered = stored.as_table(spark, patterns).select("config_id", "promo_combo_cap", F.inline("patterns"))
-    forced = F.col("pattern_rank") > F.col("promo_combo_cap")
-    return offered.select("config_id", "pattern_rank", *PATTERN, forced.alias("forced"))
+def promo_action_sets(configs: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
+    """The patterns that each stored setting offers; ``forced`` marks the promotion that was kept beyond the cap."""
+    cap = F.coalesce("promo_combo_cap", F.lit(PolicySettings.promo_combo_cap))
+    offered = expand_promo_patterns(configs, patterns, cap)
+    return offered.select("config_id", "pattern_rank", *PATTERN, (F.col("pattern_rank") > cap).alias("forced"))
 
 
-def allowed_prices(contexts: DataFrame, stored: StoredSettings, patterns: Sequence[Pattern] = ()) -> DataFrame:
-    """The candidate prices that each valid entry allows for each context."""
-    prices = expand_price_grid(stored.expand(contexts, patterns), F.col("price_multipliers"))
-    return cap_discount(prices, F.col("max_discount_pct"))
+def allowed_prices(contexts: DataFrame, scenarios: Scenarios) -> DataFrame:
+    """The candidate prices that each valid setting allows for each context."""
+    return scenarios.action_space().expand_price_grid(scenarios.expand(contexts))
 
 
-def candidate_counts(contexts: DataFrame, stored: StoredSettings, patterns: Sequence[Pattern]) -> DataFrame:
-    """The size of the decision job under each entry, without scoring anything; null for invalid entries.
+def candidate_counts(contexts: DataFrame, scenarios: Scenarios, patterns: Sequence[Pattern]) -> DataFrame:
+    """The size of the decision job under each setting, without scoring anything; null for invalid settings.
 
-    Whether a price is allowed depends on the base price alone, so contexts are counted per base price first.
+    Whether a price is allowed depends on the base price alone, so contexts are counted per base price first. A
+    count of 0 is added, so that every setting gets its row even without contexts.
     """
-    base_prices = contexts.groupBy("base_price").agg(F.count("*").alias("n"))
-    per_price = (
-        expand_price_grid(stored.expand(base_prices), F.col("price_multipliers"))
-        .groupBy("base_price", "n", "config_id")
-        .agg(F.count_if(F.col("discount_rec") <= F.col("max_discount_pct")).alias("allowed"))
-    )
-    totals = per_price.groupBy("config_id").agg(
-        F.sum("n").alias("contexts"),
-        F.sum(F.col("n") * F.col("allowed")).alias("prices"),
-        F.sum(F.when(F.col("allowed") > 0, F.col("n"))).alias("decided"),
-    )
-    counts = {
-        "contexts": F.col("contexts"),
-        "multipliers": F.size("price_multipliers"),
-        "patterns": F.size("patterns"),
-        "candidates": F.col("prices") * F.size("patterns"),
-        "recommendations": F.when(F.size("patterns") > 0, F.col("decided") * len(POLICIES)).otherwise(0),
-    }
-    entries = stored.as_table(contexts.sparkSession, patterns).join(totals, "config_id", "left").fillna(0)
-    return entries.select(
-        "config_id",
-        F.when(F.col("valid"), "ok").otherwise("invalid").alias("status"),
-        *[F.when(F.col("valid"), count).cast("bigint").alias(name) for name, count in counts.items()],
-    )
+    spark = contexts.sparkSession
+    no_contexts = small_table(spark, [{"count": 0}], {"base_price": "double", "count": "bigint"})
+    base_prices = contexts.groupBy("base_price").count().union(no_contexts)
+    sizes = _job_sizes(scenarios.action_space(patterns), F.col("count"))
+    valid = scenarios.expand(base_prices).groupBy("config_id").agg(F.lit("ok").alias("status"), *sizes)
+    invalid = small_table(spark, [{"config_id": key} for key in scenarios.problems], {"config_id": "bigint"})
+    return valid.unionByName(invalid.withColumn("status", F.lit("invalid")), allowMissingColumns=True)
 
 
 def policy_scenarios(
-    contexts: DataFrame, stored: StoredSettings, patterns: Sequence[Pattern], scorer: Scorer
+    contexts: DataFrame, scenarios: Scenarios, patterns: Sequence[Pattern], scorer: Scorer
 ) -> DataFrame:
-    """Promotion use, discount depth and predicted revenue per valid entry and policy."""
-    candidates = expand_promo_patterns(allowed_prices(contexts, stored, patterns), F.col("patterns"))
-    scored = value_candidates(candidates, scorer, F.col("lambda_discount"), F.col("lambda_promo"))
-    decisions = stack_policies(best_per_policy(scored, (*CONTEXT, "config_id")))
+    """Promotion use, discount depth and predicted revenue per valid setting and policy."""
+    decisions = decide(scenarios.expand(contexts), scenarios.action_space(patterns), scorer, "scenario", "config_id")
     return decisions.groupBy("config_id", "policy").agg(
         *decision_rates(), F.avg("price_mult").alias("mean_price_mult"), F.sum("revenue_pred").alias("revenue_pred")
     )
+
+
+def _job_sizes(space: ActionSpace, contexts: Column) -> list[Column]:
+    patterns = space.offered_patterns()
+    candidates = space.allowed_prices() * patterns
+    return [
+        F.sum(contexts).alias("contexts"),
+        F.max(F.size(space.settings["price_multipliers"])).cast("bigint").alias("multipliers"),
+        F.max(patterns).cast("bigint").alias("patterns"),
+        F.sum(contexts * candidates).alias("candidates"),
+        F.sum(F.when(candidates > 0, contexts * len(POLICIES)).otherwise(0)).alias("recommendations"),
+    ]

@@ -46,6 +46,17 @@ def promo_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return response.promo_lift(Inputs(spark, data_dir).panel)
 
 
+def post_promo_dip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each product sold in the four weeks after a promotion, to see whether promotions borrow from them."""
+    return response.post_promo_dip(Inputs(spark, data_dir).panel)
+
+
+def promo_cannibalisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each product sold while its store promoted another of its category instead."""
+    inputs = Inputs(spark, data_dir)
+    return response.promo_cannibalisation(inputs.panel, inputs.products)
+
+
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's observed price response within stores, as a check on the price grid and on the model."""
     return response.price_elasticity(Inputs(spark, data_dir).panel)

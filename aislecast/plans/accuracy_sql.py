@@ -43,13 +43,39 @@ SELECT category, (row_number() OVER (PARTITION BY category ORDER BY abs_error DE
     store_num, upc, test_rows, abs_error
 FROM series QUALIFY error_rank <= 10"""
 
+_LIFT = """count(DISTINCT store_num) AS stores, sum(units)::BIGINT AS units_sold, sum(baseline) AS baseline_units,
+    sum(units) / nullif(sum(baseline), 0) AS lift"""
+
 PROMO_LIFT = f"""
 WITH {FEATURES},
 baselines AS (SELECT store_num, upc, avg(units) AS baseline FROM features WHERE is_promo = 0 GROUP BY ALL)
-SELECT upc, {PATTERN}, count(*) AS promo_rows, count(DISTINCT store_num) AS stores, sum(units)::BIGINT AS units_sold,
-    sum(baseline) AS baseline_units, sum(units) / nullif(sum(baseline), 0) AS lift
+SELECT upc, {PATTERN}, count(*) AS promo_rows, {_LIFT}
 FROM features JOIN baselines USING (store_num, upc) WHERE is_promo = 1 GROUP BY ALL"""
 
+POST_PROMO_DIP = f"""
+WITH {FEATURES},
+plain AS (
+    SELECT store_num, upc, units, (
+        SELECT min(greatest((week.week_end_date - week_end_date + 3) // 7, 1))::INT FROM features
+        WHERE store_num = week.store_num AND upc = week.upc AND week_end_date < week.week_end_date AND is_promo = 1
+    ) AS weeks_after
+    FROM features AS week WHERE is_promo = 0),
+baselines AS (
+    SELECT store_num, upc, avg(units) AS baseline FROM plain WHERE weeks_after IS NULL OR weeks_after > 4 GROUP BY ALL)
+SELECT upc, weeks_after, count(*) AS n_rows, {_LIFT}
+FROM plain JOIN baselines USING (store_num, upc) WHERE weeks_after <= 4 GROUP BY ALL"""
+
+PROMO_CANNIBALISATION = f"""
+WITH {FRAME},
+plain AS (
+    SELECT store_num, upc, units, EXISTS (
+        FROM frame WHERE is_promo = 1
+            AND store_num = own.store_num AND week_end_date = own.week_end_date AND category = own.category
+    ) AS contested
+    FROM frame AS own WHERE is_promo = 0 AND category IS NOT NULL),
+baselines AS (SELECT store_num, upc, avg(units) AS baseline FROM plain WHERE NOT contested GROUP BY ALL)
+SELECT upc, count(*) AS n_rows, {_LIFT} FROM plain JOIN baselines USING (store_num, upc) WHERE contested GROUP BY ALL"""
+
 PRICE_ELASTICITY = f"""
 WITH {PANEL},
 centred AS (

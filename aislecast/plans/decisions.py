@@ -1,7 +1,5 @@
 """Queries that decide on prices and promotions and report on the decisions, with the formula as the scorer."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from aislecast.jobs import export, report
@@ -11,11 +9,9 @@ from aislecast.operators.lookups import join_products, join_stores
 from aislecast.operators.scorers import formula_scorer
 from aislecast.plans.inputs import Inputs
 from aislecast.schemas import ACTION, FLAGS, KEY
-from aislecast.settings import STANDARD_POLICY, PolicySettings
+from aislecast.settings import TRIAL_POLICY
 from aislecast.sources.warehouse import Warehouse
 
-TRIAL_SAMPLE_ROWS = 200
-
 
 def promo_pattern_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """History's promotion patterns, counted and ranked; they are the promotions on offer."""
@@ -26,12 +22,13 @@ def sample_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded sample of exactly 200 holdout rows, for quick policy trials."""
     inputs = Inputs(spark, data_dir)
     holdout = inputs.panel.where(inputs.cut.is_holdout).select(*KEY, "units", "price", "base_price", *FLAGS)
-    return decisions.sample_contexts(holdout, TRIAL_SAMPLE_ROWS)
+    return decisions.sample_contexts(holdout, TRIAL_POLICY.sample_rows)
 
 
 def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price and promotion candidate of every holdout row with its predictions, to audit decisions."""
-    return _scored(Inputs(spark, data_dir)).select(*KEY, "pattern_rank", *ACTION)
+    inputs = Inputs(spark, data_dir)
+    return inputs.actions.score_candidates(inputs.contexts, formula_scorer).select(*KEY, "pattern_rank", *ACTION)
 
 
 def recommend_by_formula(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +47,7 @@ def policy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write metrics and recommendations, run the report job on them, and return its three tables stacked."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     publish_together(
-        metrics=(warehouse.metrics, accuracy.holdout_metrics(formula_scorer(_holdout(inputs)))),
+        metrics=(warehouse.metrics, accuracy.holdout_metrics(formula_scorer(inputs.contexts))),
         recommendations=(warehouse.recommendations, _recommendations(inputs)),
     )
     report.policy_report(warehouse)
@@ -63,40 +60,47 @@ def policy_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_policy_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same two shares, estimated from the written recommendations for a sample of 200 contexts."""
-    warehouse, settings = Warehouse.scratch(spark), replace(STANDARD_POLICY, sample_rows=TRIAL_SAMPLE_ROWS)
-    warehouse.recommendations.replace(_recommendations(Inputs(spark, data_dir), settings))
+    """Each policy's promotion rate and full-price share, estimated from a written sample of 200 contexts."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.recommendations.replace(_recommendations(Inputs(spark, data_dir), TRIAL_POLICY.sample_rows))
     return reports.rates_by_policy(warehouse.recommendations.read())
 
 
 def discount_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discount distributions of both policies beside the discounts that stores really gave."""
     inputs = Inputs(spark, data_dir)
-    return reports.compare_discounts(_holdout(inputs), inputs.profile.patterns, formula_scorer)
+    return reports.compare_discounts(inputs.contexts, inputs.actions, formula_scorer)
 
 
 def policy_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the penalties move decisions away from the revenue policy, and what predicted revenue that costs."""
-    return reports.policy_disagreement(_scored(Inputs(spark, data_dir)))
+    inputs = Inputs(spark, data_dir)
+    return reports.policy_disagreement(inputs.contexts, inputs.actions, formula_scorer)
 
 
 def recommendation_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per policy and category, predicted revenue of the recommended actions and of those that stores took."""
     inputs = Inputs(spark, data_dir)
-    contexts = join_products(_holdout(inputs), inputs.products)
-    return reports.recommendation_gain(contexts, inputs.profile.patterns, formula_scorer)
+    return reports.recommendation_gain(join_products(inputs.contexts, inputs.products), inputs.actions, formula_scorer)
+
+
+def action_precedents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each product's recommended actions occurred in history, to tell experience from extrapolation."""
+    inputs = Inputs(spark, data_dir)
+    chosen = decisions.decide(inputs.contexts, inputs.actions, formula_scorer)
+    return reports.action_precedents(chosen, inputs.features.where(inputs.profile.cut.is_history))
 
 
 def promo_action_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The promotion patterns on offer under each stored policy setting."""
     inputs = Inputs(spark, data_dir)
-    return scenarios.action_sets(spark, _stored_settings(inputs), inputs.profile.patterns)
+    return scenarios.promo_action_sets(inputs.table("policy_configs"), inputs.profile.patterns)
 
 
 def expand_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate prices that each valid stored setting allows for each holdout row."""
     inputs = Inputs(spark, data_dir)
-    prices = scenarios.allowed_prices(inputs.panel.where(inputs.cut.is_holdout), _stored_settings(inputs))
+    prices = scenarios.allowed_prices(inputs.panel.where(inputs.cut.is_holdout), inputs.scenarios)
     return prices.select("config_id", *KEY, "mult_rank", "price_mult", "price_rec", "discount_rec")
 
 
@@ -104,51 +108,41 @@ def candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the decision job under each stored setting."""
     inputs = Inputs(spark, data_dir)
     holdout = inputs.panel.where(inputs.profile.cut.is_holdout)
-    return scenarios.candidate_counts(holdout, _stored_settings(inputs), inputs.profile.patterns)
+    return scenarios.candidate_counts(holdout, inputs.scenarios, inputs.profile.patterns)
 
 
 def policy_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promotion use, discount depth and predicted revenue under every valid stored setting."""
     inputs = Inputs(spark, data_dir)
-    stored = _stored_settings(inputs)
-    return scenarios.policy_scenarios(_holdout(inputs), stored, inputs.profile.patterns, formula_scorer)
+    return scenarios.policy_scenarios(inputs.contexts, inputs.scenarios, inputs.profile.patterns, formula_scorer)
 
 
 def limit_promos_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two products per store and week that gain most from a promotion slot."""
-    return planning.limit_promos_per_store(_scored(Inputs(spark, data_dir)))
+    inputs = Inputs(spark, data_dir)
+    return planning.limit_promos_per_store(inputs.contexts, inputs.actions, formula_scorer)
 
 
 def calibrate_promo_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each week, the smallest promotion penalty that keeps promotions within a tenth of the decisions."""
-    return planning.calibrate_promo_penalty(_scored(Inputs(spark, data_dir)))
+    inputs = Inputs(spark, data_dir)
+    return planning.calibrate_promo_penalty(inputs.contexts, inputs.actions, formula_scorer)
 
 
 def promo_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' best sequence of actions over the holdout when promotions may not run twice in a row."""
-    return planning.promo_calendar(_scored(Inputs(spark, data_dir)))
+    inputs = Inputs(spark, data_dir)
+    return planning.promo_calendar(inputs.contexts, inputs.actions, formula_scorer)
 
 
 def multi_week_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The penalised policy's actions for the next eight weeks, each building on the predictions before it."""
     inputs = Inputs(spark, data_dir)
-    return planning.multi_week_plan(inputs.next_week, inputs.profile.patterns, formula_scorer)
-
-
-def _stored_settings(inputs: Inputs) -> scenarios.StoredSettings:
-    return scenarios.StoredSettings.load(inputs.table("policy_configs"))
-
-
-def _holdout(inputs: Inputs) -> DataFrame:
-    return inputs.features.where(inputs.profile.cut.is_holdout)
-
-
-def _scored(inputs: Inputs, settings: PolicySettings = STANDARD_POLICY) -> DataFrame:
-    contexts = decisions.holdout_contexts(inputs.features, inputs.profile, settings)
-    return decisions.score_candidates(contexts, inputs.profile.patterns, formula_scorer, settings)
+    return planning.multi_week_plan(inputs.next_week, inputs.actions, formula_scorer)
 
 
-def _recommendations(inputs: Inputs, settings: PolicySettings = STANDARD_POLICY) -> DataFrame:
+def _recommendations(inputs: Inputs, sample_rows: int | None = None) -> DataFrame:
     """The formula needs no store columns, so they are attached to the winners rather than to every candidate."""
-    winners = decisions.stack_policies(decisions.best_per_policy(_scored(inputs, settings)))
+    contexts = decisions.sample_contexts(inputs.contexts, sample_rows)
+    winners = decisions.decide(contexts, inputs.actions, formula_scorer)
     return decisions.format_recommendations(join_stores(winners, inputs.stores))

@@ -80,7 +80,8 @@ scored AS ({scored_candidates("contexts")}), {_decisions(f"config_id, {KEY}")}""
 
 PROMO_PATTERN_COUNTS = f"WITH {PATTERNS} SELECT * FROM patterns"
 
-SAMPLED_CONTEXTS = f"WITH {FEATURES} SELECT {KEY}, units, price, base_price, feature, display, tpr_only FROM ({_SAMPLE})"
+SAMPLED_CONTEXTS = f"""
+WITH {FEATURES} SELECT {KEY}, units, price, base_price, feature, display, tpr_only FROM ({_SAMPLE})"""
 
 SCORED_CANDIDATES = f"WITH {_STANDARD} SELECT {KEY}, pattern_rank, {ACTION} FROM scored"
 
@@ -140,6 +141,17 @@ SELECT policy, category, count(*) AS decisions, count(*) FILTER (is_promo != was
     sum(revenue_pred) AS revenue_recommended, sum(unchanged) AS revenue_unchanged, sum(actual) AS revenue_actual
 FROM decisions JOIN observed USING ({KEY}) LEFT JOIN products USING (upc) GROUP BY ALL"""
 
+ACTION_PRECEDENTS = f"""
+WITH {_STANDARD},
+chosen AS (
+    SELECT policy, upc, {PATTERN}, 5 * round_even(discount_rec * 20, 0)::INT AS discount_points, count(*) AS decisions
+    FROM decisions WHERE base_price > 0 GROUP BY ALL),
+observed AS (
+    SELECT upc, {PATTERN}, 5 * round_even(discount_pct * 20, 0)::INT AS discount_points, week_end_date
+    FROM features WHERE side = 'history' AND base_price > 0)
+SELECT chosen.*, count(week_end_date) AS history_rows, max(week_end_date) AS last_seen
+FROM chosen LEFT JOIN observed USING (upc, {PATTERN}, discount_points) GROUP BY ALL"""
+
 PROMO_ACTION_SETS = f"""
 WITH {_CONFIGURED} SELECT config_id, pattern_rank, {PATTERN}, pattern_rank > promo_combo_cap AS forced FROM offered"""
 
@@ -199,11 +211,12 @@ FROM ({_promotions_at("(SELECT *, low AS tried FROM bounds_17)")})"""
 _PLAN_STEPS = ",".join(
     f"""
 week_{step} AS (
-    SELECT week_end_date + 7 AS week_end_date, store_num, upc, base_price, sold[-4:] AS recent, {step} AS step,
-        list_reduce(recent, lambda total, units: total + units) / len(recent) AS units_roll_4, {STANDARD_SETTINGS}
+    SELECT week_end_date + 7 AS week_end_date, store_num, upc, base_price, sold AS sold_before, {step} AS step,
+        list_reduce(sold[-4:], lambda total, units: total + units) / len(sold[-4:]) AS units_roll_4,
+        {STANDARD_SETTINGS}
     FROM plan_{step - 1}),
 plan_{step} AS MATERIALIZED (
-    SELECT *, list_append(recent, units_pred) AS sold
+    SELECT *, list_append(sold_before, units_pred) AS sold
     FROM ({best_candidates("(" + scored_candidates(f"week_{step}") + ")", "score_penalised")}))"""
     for step in range(1, 9)
 )

@@ -49,5 +49,5 @@ def normalize_types(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     extract.extract_text_export(warehouse, Inputs(spark, data_dir).table("tx_cells"))
     columns = ("src_row", *TRANSACTIONS, "bad_cells", "accepted")
-    accepted, quarantined = warehouse.extracted("transactions").read(), warehouse.quarantine("text_rows").read()
+    accepted, quarantined = warehouse.extracted("text_export").read(), warehouse.quarantine("text_rows").read()
     return accepted.select(*columns).unionByName(quarantined.select(*columns))

@@ -5,35 +5,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislecast.operators.actions import ActionSpace
 from aislecast.operators.features import build_feature_frame, next_week_contexts, panel_features
 from aislecast.operators.landing import build_panel, is_valid
 from aislecast.operators.lookups import resolve_products, resolve_stores
 from aislecast.operators.patterns import HistoryProfile, profile_history
+from aislecast.operators.scenarios import Scenarios
 from aislecast.operators.split import Cut, latest_week, time_cutoff
-from aislecast.schemas import (
-    FEED,
-    KEY,
-    POLICY_CONFIGS,
-    PRODUCTS,
-    SOURCE_POSITION,
-    STORES,
-    TRANSACTIONS,
-    WORKBOOKS,
-    Schema,
-)
+from aislecast.schemas import INPUT_TABLES, KEY
 from aislecast.sources.formats import scan_parquet
 
-# Each input table, stored as <name>.parquet, and the columns that it must have.
-INPUT_TABLES: dict[str, Schema] = {
-    "weekly_tx": {**SOURCE_POSITION, **TRANSACTIONS},
-    "tx_feed": FEED,
-    "tx_cells": {**SOURCE_POSITION, **dict.fromkeys(TRANSACTIONS, "string")},
-    "workbooks": WORKBOOKS,
-    "store_lookup": {**SOURCE_POSITION, **STORES},
-    "product_lookup": {**SOURCE_POSITION, **PRODUCTS},
-    "policy_configs": POLICY_CONFIGS,
-}
-
 
 @dataclass
 class Inputs:
@@ -87,6 +68,20 @@ class Inputs:
     def profile(self) -> HistoryProfile:
         return profile_history(self.panel)
 
+    @cached_property
+    def contexts(self) -> DataFrame:
+        """The holdout rows to decide on."""
+        return self.features.where(self.profile.cut.is_holdout)
+
+    @cached_property
+    def actions(self) -> ActionSpace:
+        """The standard prices and penalties, with history's patterns."""
+        return ActionSpace.of(self.profile.patterns)
+
+    @cached_property
+    def scenarios(self) -> Scenarios:
+        return Scenarios.load(self.table("policy_configs"))
+
     @cached_property
     def next_week(self) -> DataFrame:
         """The coming week's contexts."""

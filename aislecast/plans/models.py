@@ -1,25 +1,25 @@
 """Queries that train the demand model and put it to work.
 
-They fit the quick model unless given other settings; ``ModelSettings()`` is the full one.
+They fit the quick model unless given other settings; ``FULL_MODEL`` is the one meant to serve.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislecast.jobs import features, landing, recommend, stages, training
+from aislecast.jobs import features, landing, recommend, report, stages, training
 from aislecast.model import explanation, intervals, selection
 from aislecast.model.demand import DemandModel, fit_demand_model
 from aislecast.model.registry import save_model, serve_model
 from aislecast.operators import planning
-from aislecast.operators.decisions import score_candidates
+from aislecast.operators.actions import ActionSpace
 from aislecast.operators.encoding import select_model_inputs
-from aislecast.operators.lookups import join_products, join_stores
-from aislecast.operators.patterns import Pattern, profile_history
+from aislecast.operators.lookups import join_lookups
+from aislecast.operators.patterns import profile_history
 from aislecast.operators.reports import response_curves
 from aislecast.operators.split import time_split
 from aislecast.plans.inputs import Inputs
 from aislecast.plans.landing import land_inputs
 from aislecast.schemas import FLAGS, KEY
-from aislecast.settings import QUICK_MODEL, STANDARD_POLICY, ModelSettings
+from aislecast.settings import QUICK_MODEL, STANDARD_POLICY, TRIAL_POLICY, ModelSettings
 from aislecast.sources.warehouse import Warehouse
 
 
@@ -38,6 +38,15 @@ def recommend_actions(spark: SparkSession, data_dir: str, settings: ModelSetting
     return warehouse.recommendations.read()
 
 
+def trial_policy_report(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
+    """Train, decide a seeded sample of 200 holdout rows with the model, and return the report's tables stacked."""
+    warehouse = _with_frame(Inputs(spark, data_dir))
+    training.train_and_evaluate(warehouse, settings)
+    recommend.recommend_for_holdout(warehouse, TRIAL_POLICY)
+    report.policy_report(warehouse)
+    return report.stacked_report(warehouse)
+
+
 def run_all_stages(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
     """Run every stage from the delivered workbooks to the report, and return the recommendations."""
     warehouse = Warehouse.scratch(spark)
@@ -69,7 +78,7 @@ def retrain_after_feed(spark: SparkSession, data_dir: str, settings: ModelSettin
     landing.merge_feed(warehouse, inputs.table("tx_feed"))
     features.build_features(warehouse)
     training.retrain(warehouse)
-    return warehouse.report("retraining").read().drop("name")
+    return warehouse.report("retraining").read().drop("saved_as")
 
 
 def tune_demand_model(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
@@ -107,20 +116,20 @@ def multi_week_forecast(spark: SparkSession, data_dir: str, settings: ModelSetti
     inputs = Inputs(spark, data_dir)
     history, _ = time_split(_stored_frame(inputs))
     model = fit_demand_model(history, settings)
-    contexts = join_products(join_stores(inputs.next_week, inputs.stores), inputs.products)
+    contexts = join_lookups(inputs.next_week, inputs.stores, inputs.products)
     return planning.multi_week_forecast(model.encode(contexts), model.score)
 
 
 def model_response_curves(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
     """Each product's predicted demand and revenue across the price grid and the patterns, to review the model."""
-    model, contexts, patterns = _decision_inputs(Inputs(spark, data_dir), settings)
-    return response_curves(score_candidates(contexts, patterns, model.score))
+    model, contexts, space = _decision_inputs(Inputs(spark, data_dir), settings)
+    return response_curves(space.score_candidates(contexts, model.score))
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
     """What the price and each promotion flag add to every recommendation, against full price without promotion."""
-    model, contexts, patterns = _decision_inputs(Inputs(spark, data_dir), settings)
-    return explanation.explain_recommendations(contexts, patterns, model.score)
+    model, contexts, space = _decision_inputs(Inputs(spark, data_dir), settings)
+    return explanation.explain_recommendations(contexts, space, model.score)
 
 
 def _with_frame(inputs: Inputs) -> Warehouse:
@@ -141,9 +150,9 @@ def _trained(inputs: Inputs, settings: ModelSettings) -> Warehouse:
     return warehouse
 
 
-def _decision_inputs(inputs: Inputs, settings: ModelSettings) -> tuple[DemandModel, DataFrame, tuple[Pattern, ...]]:
+def _decision_inputs(inputs: Inputs, settings: ModelSettings) -> tuple[DemandModel, DataFrame, ActionSpace]:
     frame = _stored_frame(inputs)
     profile = profile_history(frame)
     history, holdout = profile.cut.split(frame)
     model = fit_demand_model(history, settings)
-    return model, model.encode(holdout), profile.patterns
+    return model, model.encode(holdout), ActionSpace.of(profile.patterns)

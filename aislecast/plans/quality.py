@@ -39,7 +39,7 @@ def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' length and calendar gaps, across which lags by row reach further back than they seem."""
-    return quality.series_coverage(Inputs(spark, data_dir).panel_keys)
+    return quality.series_coverage(Inputs(spark, data_dir).panel)
 
 
 def quality_ratio_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +47,11 @@ def quality_ratio_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_ratio_report(Inputs(spark, data_dir).panel)
 
 
+def suspect_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices that are not positive or far from their series' usual one, to correct before deciding on them."""
+    return quality.suspect_prices(Inputs(spark, data_dir).panel)
+
+
 def approx_weekly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated weekly and running numbers of stores, products and series, to notice missing deliveries."""
     return quality.approx_weekly_coverage(Inputs(spark, data_dir).transactions)

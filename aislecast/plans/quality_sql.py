@@ -60,6 +60,18 @@ SELECT store_num, count(*) AS n_rows, avg(units_per_visit) AS mean_units_per_vis
     count(*) FILTER (visits > units) AS visits_over_units, count(*) FILTER (hhs > visits) AS hhs_over_visits
 FROM (SELECT *, {QUALITY_RATIOS} FROM panel) GROUP BY ALL"""
 
+SUSPECT_PRICES = f"""
+WITH {PANEL},
+usual AS (SELECT store_num, upc, median(base_price) AS usual_price FROM panel WHERE base_price > 0 GROUP BY ALL),
+amounts AS (
+    SELECT {KEY}, unnest(['price', 'base_price']) AS price_column, unnest([price, base_price]) AS amount FROM panel)
+SELECT *, CASE
+    WHEN amount <= 0 THEN 'not_positive'
+    WHEN amount > 3 * usual_price THEN 'too_high'
+    WHEN 3 * amount < usual_price THEN 'too_low'
+END AS problem
+FROM amounts LEFT JOIN usual USING (store_num, upc) WHERE problem IS NOT NULL"""
+
 # What the approximate weekly coverage estimates.
 EXACT_WEEKLY_COVERAGE = """
 SELECT week_end_date, count(*) AS n_rows, count(DISTINCT store_num) AS stores, count(DISTINCT upc) AS products,

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aislecast.operators.scorers import formula_scorer
-from aislecast.plans.inputs import INPUT_TABLES, Inputs
-from aislecast.schemas import DEMAND_HISTORY, KEY
+from aislecast.plans.inputs import Inputs
+from aislecast.schemas import INPUT_TABLES
 from aislecast.sources.warehouse import Warehouse
 from aislecast.streaming import derived, latest
 from aislecast.streaming.runner import replay
@@ -35,7 +35,7 @@ def stream_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand lags, kept current as transactions arrive in any order."""
     warehouse = Warehouse.scratch(spark)
     derived.keep_history_features(warehouse, _stream(Inputs(spark, data_dir), "weekly_tx")).awaitTermination()
-    return warehouse.live("history").read().select(*KEY, "units", *DEMAND_HISTORY)
+    return warehouse.live("history").read()
 
 
 def stream_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:

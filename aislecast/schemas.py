@@ -9,6 +9,8 @@ Schema = Mapping[str, str]
 WEEK = "week_end_date"
 SERIES = ("store_num", "upc")
 KEY = (WEEK, *SERIES)
+# The key in the order in which a panel is sorted, which makes grouping by it cheap.
+SERIES_KEY = (*SERIES, WEEK)
 MONEY = ("spend", "price", "base_price")
 FLAGS = ("feature", "display", "tpr_only")
 PATTERN = ("promo_feature", "promo_display", "promo_tpr_only")
@@ -57,14 +59,25 @@ PRODUCTS: Schema = {
 SOURCE_POSITION: Schema = {"src_row": "bigint"}
 FEED: Schema = {**TRANSACTIONS, "feed_id": "bigint"}
 WORKBOOKS: Schema = {"workbook_id": "bigint", "file_name": "string", "content": "binary"}
-POLICY_CONFIGS: Schema = {
-    "config_id": "bigint",
+POLICY_SETTINGS: Schema = {
     "price_multipliers": "array<double>",
     "max_discount_pct": "double",
     "promo_combo_cap": "int",
     "lambda_discount": "double",
     "lambda_promo": "double",
 }
+POLICY_CONFIGS: Schema = {"config_id": "bigint", **POLICY_SETTINGS}
+
+# Each input table, stored as <name>.parquet, and the columns that it must have.
+INPUT_TABLES: dict[str, Schema] = {
+    "weekly_tx": {**SOURCE_POSITION, **TRANSACTIONS},
+    "tx_feed": FEED,
+    "tx_cells": {**SOURCE_POSITION, **dict.fromkeys(TRANSACTIONS, "string")},
+    "workbooks": WORKBOOKS,
+    "store_lookup": {**SOURCE_POSITION, **STORES},
+    "product_lookup": {**SOURCE_POSITION, **PRODUCTS},
+    "policy_configs": POLICY_CONFIGS,
+}
 
 ACTION: Schema = {
     "price_rec": "double",

@@ -1,6 +1,6 @@
 """The Spark session that the command line uses, and two helpers for working with any session."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -10,12 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from aislecast.schemas import Schema, ddl
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column expression doubles the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 8
 
@@ -36,7 +41,6 @@ def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
         return [task.result() for task in running]
 
 
-def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: list[dict[str, Any]], schema: Schema) -> DataFrame:
     """A few summary rows as a DataFrame. Passing them through Arrow spares every later action a Python worker."""
-    columns = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(ddl(schema)))))

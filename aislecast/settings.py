@@ -2,8 +2,8 @@
 
 import json
 import math
-from collections.abc import Mapping
-from dataclasses import dataclass, fields
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, fields, replace
 from pathlib import Path
 from typing import Any
 
@@ -27,8 +27,8 @@ class PolicySettings:
     sample_rows: int | None = None
 
     def __post_init__(self) -> None:
-        if not self.price_multipliers:
-            raise ValueError("price_multipliers is empty")
+        if not self.price_multipliers or not isinstance(self.price_multipliers, Sequence):
+            raise ValueError("price_multipliers is empty or no list")
         if not all(map(_is_finite, self.price_multipliers)):
             raise ValueError("price_multipliers holds a missing or non-finite value")
         for name in ("max_discount_pct", "promo_combo_cap", "lambda_discount", "lambda_promo"):
@@ -75,6 +75,12 @@ class ModelSettings:
     input_share: float = 0.8
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if self.trees < 1 or self.leaves < 2:
+            raise ValueError("a model needs at least one tree of two leaves")
+        if not (0 < self.rate <= 1 and 0 < self.input_share <= 1):
+            raise ValueError("rate and input_share must be above 0 and at most 1")
+
 
 def _is_finite(value: Any) -> bool:
     return isinstance(value, (int, float)) and math.isfinite(value)
@@ -95,5 +101,11 @@ def _parse_yaml(text: str) -> Any:
 # The standard penalties: 75 per unit of discount and 25 per promotion.
 STANDARD_POLICY = PolicySettings(lambda_discount=75.0, lambda_promo=25.0)
 
+# The same on a sample of 200 contexts, for a quick look.
+TRIAL_POLICY = replace(STANDARD_POLICY, sample_rows=200)
+
+# Many trees at a low rate, for the model that is to serve.
+FULL_MODEL = ModelSettings()
+
 # Few trees at a high rate, for interactive work and for the named queries.
 QUICK_MODEL = ModelSettings(trees=20, rate=0.5)

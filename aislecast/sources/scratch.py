@@ -26,7 +26,8 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         current = context.getCheckpointDir()
         if current is None or (configured and urlparse(configured).path not in current):
-            context.setCheckpointDir(configured or _local_folder(context))
+            folder = configured or _local_folder(context)
+            context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 
 

@@ -26,21 +26,18 @@ class Table(Versions):
         super().__init__(spark, path)
         self.key = list(key)
 
-    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> int:
-        """Make ``rows`` the table's whole content, and return their number.
-
-        ``check`` sees the rows as written, before any reader does; if it raises, the table stays as it was.
-        """
-        return self._write(rows, patch=False, check=check)
+    def replace(self, rows: DataFrame) -> int:
+        """Make ``rows`` the table's whole content, and return their number."""
+        return self._write(rows, patch_key=None)
 
     def upsert(self, rows: DataFrame) -> int:
         """Add ``rows`` in place of earlier rows with the same non-null key, and return their number."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
-        layers = len(self._layers())
+        layers = len(self.layers())
         if layers > MAX_PATCHES:
             self.replace(self.read())
-        return self._write(rows, patch=layers > 0)
+        return self._write(rows, patch_key=self.key if layers else None)
 
     def last_written(self) -> DataFrame:
         """The rows of the latest write alone."""
@@ -48,37 +45,37 @@ class Table(Versions):
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
-        base, *patches = map(self._scan, self._layers() or [self.current()])
+        layers = self.layers() or [self.current()]
+        base, *patches = map(self._scan, layers)
         if not patches:
             return base
+        key = layers[-1].note["patch_key"]
         numbered = reduce(_stack, [patch.withColumn("_patch", F.lit(n)) for n, patch in enumerate(patches)])
-        newest = numbered.groupBy(*self.key).agg(F.max("_patch").alias("_patch"))
+        newest = numbered.groupBy(*key).agg(F.max("_patch").alias("_patch"))
         changes = numbered.join(newest, newest.columns, "left_semi") if len(patches) > 1 else numbered
-        unchanged = base.join(newest, self.key, "left_anti").select(base["*"])
+        unchanged = base.join(newest, key, "left_anti").select(base["*"])
         return _stack(unchanged, changes.drop("_patch"))
 
-    def superseded(self) -> list[str]:
-        """The folders of complete versions that the current rows no longer depend on."""
-        return [version.path for version in self.newest_first()][len(self._layers()):]
-
-    def _layers(self) -> list[Version]:
+    def layers(self) -> list[Version]:
+        """The newest full version and the patches after it, oldest first."""
         layers = []
         for version in self.newest_first():
             layers.insert(0, version)
-            if not version.note["patch"]:
+            if not version.note.get("patch_key"):
                 break
         return layers
 
+    def superseded(self) -> list[str]:
+        """The folders of complete versions that the current rows no longer depend on."""
+        return [version.path for version in self.newest_first()][len(self.layers()):]
+
     def _scan(self, version: Version) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(version.note["schema"])).parquet(version.path)
 
-    def _write(self, rows: DataFrame, patch: bool, check: Callable[[DataFrame], None] | None = None) -> int:
+    def _write(self, rows: DataFrame, patch_key: list[str] | None) -> int:
         def write(folder: str) -> dict:
             count = _write_counted(rows, lambda counted: counted.write.parquet(folder))
-            note = {"rows": count, "patch": patch, "schema": rows.schema.jsonValue()}
-            if check is not None:
-                check(self._scan(Version(folder, note)))
-            return note
+            return {"rows": count, "patch_key": patch_key, "schema": rows.schema.jsonValue()}
 
         return self.publish(write).note["rows"]
 

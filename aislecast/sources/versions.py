@@ -14,6 +14,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from aislecast.sources.filesystem import FileSystem
+
 NOTE_FILE = "_published.json"
 VERSION_NAME = re.compile(r"v[0-9]{8}")
 
@@ -36,22 +38,14 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = FileSystem(spark, self.path)
 
     def publish(self, write: Callable[[str], dict[str, Any]]) -> Version:
         """Have ``write`` fill a new folder and return its note, then make that folder the current version."""
         number = max((int(name[1:]) for name in self._names()), default=0) + 1
         folder = f"{self.path}/v{number:08d}"
         note = write(folder)
-        draft = self._hadoop_path(f"{folder}/{NOTE_FILE}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(note).encode())
-        finally:
-            stream.close()
-        if not self._files.rename(draft, self._hadoop_path(f"{folder}/{NOTE_FILE}")):
-            raise OSError(f"could not publish {folder}")
+        self._files.create_text(f"{folder}/{NOTE_FILE}", json.dumps(note))
         return Version(folder, note)
 
     def record(self, note: dict[str, Any]) -> Version:
@@ -61,9 +55,9 @@ class Versions:
     def newest_first(self) -> Iterator[Version]:
         """The complete versions. What a stopped writer left behind is passed over."""
         for name in sorted(self._names(), reverse=True):
-            note_path = self._hadoop_path(f"{self.path}/{name}/{NOTE_FILE}")
-            if self._files.exists(note_path):
-                yield Version(f"{self.path}/{name}", self._read_note(note_path))
+            folder = f"{self.path}/{name}"
+            if self._files.exists(f"{folder}/{NOTE_FILE}"):
+                yield Version(folder, json.loads(self._files.read_text(f"{folder}/{NOTE_FILE}")))
 
     def latest(self) -> Version | None:
         """The current version, or None if nothing was published."""
@@ -76,19 +70,15 @@ class Versions:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
         return version
 
+    def named(self, name: str) -> Version:
+        """The complete version of that name, which must exist."""
+        for version in self.newest_first():
+            if version.name == name:
+                return version
+        raise FileNotFoundError(f"{self.path} has no version {name}")
+
     def exists(self) -> bool:
         return self.latest() is not None
 
     def _names(self) -> list[str]:
-        root = self._hadoop_path(self.path)
-        if not self._files.exists(root):
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(root))
-        return [name for name in names if VERSION_NAME.fullmatch(name)]
-
-    def _read_note(self, note_path: Any) -> dict[str, Any]:
-        stream = self._files.open(note_path)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return [name for name in self._files.names_in(self.path) if VERSION_NAME.fullmatch(name)]

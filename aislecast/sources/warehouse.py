@@ -47,7 +47,7 @@ class Warehouse:
         return CsvTable(self.spark, self.path(name), schema)
 
     def extracted(self, name: str) -> Table:
-        """Typed but unchecked 'transactions', 'stores' or 'products', as they were delivered."""
+        """Typed but unchecked deliveries: 'transactions', 'stores', 'products' or the 'text_export'."""
         return self.table(f"extracted/{name}")
 
     def quarantine(self, name: str, key: tuple[str, ...] = ()) -> Table:
@@ -79,6 +79,16 @@ class Warehouse:
         """The panel with its store, product and derived columns."""
         return self.table("frame", KEY)
 
+    @property
+    def models(self) -> Versions:
+        """Every saved model; a model goes by its version's name."""
+        return self.versions("models")
+
+    @property
+    def serving(self) -> Versions:
+        """The record of which model serves."""
+        return self.versions("serving")
+
     @property
     def forecasts(self) -> Table:
         return self.table("forecasts")

@@ -6,7 +6,7 @@ rows. Tasks only unzip the cell text. Typing, filtering and everything after it
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from itertools import batched
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -40,7 +40,6 @@ TRANSACTION_SHEET = Sheet("dh Transaction Data", TRANSACTIONS)
 SHEETS = (STORE_SHEET, PRODUCT_SHEET, TRANSACTION_SHEET)
 
 SHEET_POSITION = ("workbook_id", "sheet_row")
-UNREADABLE = "unreadable"
 
 # Each workbook and sheet has one status row, which takes the number that no sheet row has.
 STATUS_ROW = 0
@@ -55,6 +54,7 @@ DECODED = pa.schema([
     ("data_rows", pa.int64()),
 ])
 ROWS_PER_BATCH = 10_000
+TASKS_PER_SPLIT = 4
 
 
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
@@ -85,10 +85,10 @@ def decode_workbooks(workbooks: DataFrame, sheets: Sequence[Sheet] = SHEETS, wit
     Take the result apart with ``sheet_status`` and ``sheet_rows``. No file stops the job.
     """
     files = workbooks.select("workbook_id", "content")
-    cores = workbooks.sparkSession.sparkContext.defaultParallelism
-    # Unzipping costs far more than moving the zipped bytes, so a scan with few splits is worth spreading.
-    if not files.isStreaming and files.rdd.getNumPartitions() < cores:
-        files = files.repartition(cores, "workbook_id")
+    # Unzipping costs far more than moving the zipped bytes, so the files are worth spreading over more tasks.
+    if not files.isStreaming:
+        cores = workbooks.sparkSession.sparkContext.defaultParallelism
+        files = files.repartition(max(cores, TASKS_PER_SPLIT * files.rdd.getNumPartitions()), "workbook_id")
     return files.mapInArrow(_decoder(sheets, with_rows), from_arrow_schema(DECODED))
 
 
@@ -116,31 +116,34 @@ def ingest_workbooks(workbooks: DataFrame, sheet: Sheet) -> DataFrame:
 
 
 def _decoder(sheets: Sequence[Sheet], with_rows: bool) -> Callable:
-    layouts = {sheet.name: (sheet.header_row, [name.upper() for name in sheet.schema]) for sheet in sheets}
-
-    def records(workbook_id: int, content: bytes) -> Iterator[tuple]:
-        found = xlsx.read_sheets(content, layouts)
-        for name, (header_row, columns) in layouts.items():
-            if found is None or name not in found:
-                yield workbook_id, name, STATUS_ROW, None, UNREADABLE if found is None else "missing_sheet", None, None
-                continue
-            header = next((cells for number, cells in found[name] if number == header_row), {})
-            leftmost = {title: place for place, title in sorted(header.items(), reverse=True)}
-            missing = sorted(set(columns) - set(leftmost))
-            data = [(number, cells) for number, cells in found[name] if number > header_row]
-            yield workbook_id, name, STATUS_ROW, None, "missing_columns" if missing else "ok", missing, len(data)
-            places = [leftmost.get(column) for column in columns]
-            for number, cells in data if with_rows else ():
-                yield workbook_id, name, number, [cells.get(place) for place in places], None, None, None
+    layouts = [(sheet.name, sheet.header_row, [name.upper() for name in sheet.schema]) for sheet in sheets]
+
+    def sheet_records(workbook: xlsx.Workbook | None, name: str, header_row: int, titles: list[str]) -> Iterator[tuple]:
+        if workbook is None or name not in workbook.sheets:
+            yield STATUS_ROW, None, "unreadable" if workbook is None else "missing_sheet", None, None
+            return
+        places, data_rows = [None] * len(titles), 0
+        for number, cells in workbook.rows(name):
+            if number == header_row:
+                leftmost = {title: place for place, title in sorted(cells.items(), reverse=True)}
+                places = [leftmost.get(title) for title in titles]
+            elif number > header_row:
+                data_rows += 1
+                if with_rows:
+                    yield number, [cells.get(place) for place in places], None, None, None
+        missing = sorted(title for title, place in zip(titles, places) if place is None)
+        yield STATUS_ROW, None, "missing_columns" if missing else "ok", missing, data_rows
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for workbook_id, content in zip(batch["workbook_id"].to_pylist(), batch["content"]):
+                workbook = xlsx.Workbook.open(content.as_py() or b"")
+                for name, header_row, titles in layouts:
+                    for record in sheet_records(workbook, name, header_row, titles):
+                        yield workbook_id, name, *record
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            record
-            for batch in batches
-            for workbook_id, content in zip(*batch.columns)
-            for record in records(workbook_id.as_py(), content.as_py() or b"")
-        )
-        while chunk := list(islice(rows, ROWS_PER_BATCH)):
+        for chunk in batched(records(batches), ROWS_PER_BATCH):
             yield pa.record_batch(list(zip(*chunk)), schema=DECODED)
 
     return decode

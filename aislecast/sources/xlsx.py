@@ -1,11 +1,11 @@
-"""The cell text of named sheets in one .xlsx file. This runs inside tasks; Spark gives the cells their types."""
+"""The cell text of one .xlsx file. This runs inside tasks; Spark gives the cells their types."""
 
 import io
 import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from xml.etree import ElementTree
 from xml.parsers import expat
 
@@ -14,78 +14,92 @@ SheetRow = tuple[int, dict[int, str | None]]
 
 DAMAGE = (
     zipfile.BadZipFile, zlib.error, ElementTree.ParseError, expat.ExpatError,
-    EOFError, LookupError, OSError, RuntimeError, ValueError,
+    EOFError, LookupError, OSError, OverflowError, RuntimeError, ValueError,
 )
 
 # Characters that XML cannot hold are stored as _x000D_; a literal underscore before an x is stored as _x005F_.
 ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
-MAX_SHEET_ROWS = 1_048_576
-
-
-def read_sheets(content: bytes, names: Collection[str]) -> dict[str, list[SheetRow]] | None:
-    """The non-blank rows of each named sheet that the workbook has, or None if it is no complete workbook.
-
-    Other sheets are only checked for damage, so that a file is unreadable whichever sheets are asked for.
-    """
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            (book,) = [part for kind, part in _related(archive, "").values() if kind == "officeDocument"]
-            related = _related(archive, book)
-            shared = [
-                _text(item)
-                for kind, part in related.values() if kind == "sharedStrings"
-                for item in _elements(archive, part, "}si")
-            ]
-            sheets = {}
-            for sheet in _elements(archive, book, "}sheet"):
-                (part,) = [related[value][1] for name, value in sheet.items() if name.endswith("}id")]
-                if sheet.get("name") in names:
-                    sheets[sheet.get("name")] = list(_rows(archive, part, shared))
-                else:
-                    with archive.open(part) as stream:
-                        expat.ParserCreate().ParseFile(stream)
-            return sheets
-    except DAMAGE:
-        return None
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(tag):
-                yield element
-                element.clear()
+class Workbook:
+    """A complete workbook. All of it is checked for damage first, so its rows can then be passed on one by one."""
+
+    def __init__(self, content: bytes):
+        self._archive = zipfile.ZipFile(io.BytesIO(content))
+        (book,) = [part for kind, part in self._related("").values() if kind == "officeDocument"]
+        related = self._related(book)
+        self._shared = [
+            _text(item)
+            for kind, part in related.values() if kind == "sharedStrings"
+            for item in self._elements(part, "}si")
+        ]
+        self.sheets = {}
+        for sheet in self._elements(book, "}sheet"):
+            (part,) = [related[value][1] for name, value in sheet.items() if name.endswith("}id")]
+            with self._archive.open(part) as stream:
+                expat.ParserCreate(namespace_separator="}").ParseFile(stream)
+            self.sheets[sheet.get("name")] = part
+
+    @classmethod
+    def open(cls, content: bytes) -> "Workbook | None":
+        """The workbook, or None if the bytes are no complete one."""
+        try:
+            return cls(content)
+        except DAMAGE:
+            return None
+
+    def rows(self, sheet: str) -> Iterator[SheetRow]:
+        """The sheet's non-blank rows. A row or cell without an address follows the one before it."""
+        number = 0
+        for row in self._elements(self.sheets[sheet], "}row"):
+            number = _index(row.get("r", "")) or number + 1
+            cells, column = {}, 0
+            for cell in row:
+                column = _column_number(cell.get("r", "")) or column + 1
+                for value in cell:
+                    if value.tag.endswith("}v") and (value.text or cell.get("t") == "str"):
+                        cells[column] = self._stored_value(value.text or "", cell.get("t", "n"))
+                    elif value.tag.endswith("}is"):
+                        cells[column] = _text(value)
+            if cells:
+                yield number, cells
+
+    def _stored_value(self, stored: str, kind: str) -> str | None:
+        match kind:
+            case "n":
+                return stored
+            case "s" if (place := _index(stored)) is not None and place < len(self._shared):
+                return self._shared[place]
+            case "str":
+                return _unescape(stored)
+            case "d":
+                return stored.partition("T")[0]
+            case "b":
+                return "TRUE" if stored == "1" else "FALSE"
+        return None
 
+    def _elements(self, part: str, tag: str) -> Iterator[ElementTree.Element]:
+        with self._archive.open(part) as stream:
+            for _, element in ElementTree.iterparse(stream):
+                if element.tag.endswith(tag):
+                    yield element
+                    element.clear()
 
-def _related(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
-    """The kind and the archive name of each part that ``part`` refers to, by relationship id."""
-    folder, name = posixpath.split(part)
-    return {
-        link.attrib["Id"]: (
-            posixpath.basename(link.attrib["Type"]),
-            posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/"),
-        )
-        for link in _elements(archive, posixpath.join(folder, "_rels", f"{name}.rels"), "}Relationship")
-    }
+    def _related(self, part: str) -> dict[str, tuple[str, str]]:
+        """The kind and the archive name of each part that ``part`` refers to, by relationship id."""
+        folder, name = posixpath.split(part)
+        return {
+            link.attrib["Id"]: (
+                posixpath.basename(link.attrib["Type"]),
+                posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/"),
+            )
+            for link in self._elements(posixpath.join(folder, "_rels", f"{name}.rels"), "}Relationship")
+        }
 
 
-def _rows(archive: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[SheetRow]:
-    """Rows and cells may leave out their address, and then follow the one before."""
-    number = 0
-    for row in _elements(archive, part, "}row"):
-        number = int(row.get("r", number + 1))
-        if not 1 <= number <= MAX_SHEET_ROWS:
-            raise ValueError(f"row {number} lies outside the sheet")
-        cells, column = {}, 0
-        for cell in row:
-            column = _column_number(cell.get("r", "")) or column + 1
-            for value in cell:
-                if value.tag.endswith("}is"):
-                    cells[column] = _text(value)
-                elif value.tag.endswith("}v") and (value.text or cell.get("t") == "str"):
-                    cells[column] = _stored_value(value.text or "", cell.get("t", "n"), shared)
-        if cells:
-            yield number, cells
+def _index(text: str) -> int | None:
+    """A row number or string index, which fits 32 bits."""
+    return int(text) if text.isdecimal() and len(text) <= 9 else None
 
 
 def _column_number(address: str) -> int:
@@ -95,21 +109,6 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _stored_value(stored: str, kind: str, shared: list[str]) -> str | None:
-    match kind:
-        case "n":
-            return stored
-        case "s":
-            return shared[int(stored)]
-        case "str":
-            return _unescape(stored)
-        case "d":
-            return stored.partition("T")[0]
-        case "b":
-            return "TRUE" if stored == "1" else "FALSE"
-    return None
-
-
 def _text(item: ElementTree.Element) -> str:
     """A plain or formatted string, without its phonetic hints."""
     return _unescape("".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t")))

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aislecast.functions.numbers import zero_if_null
 from aislecast.operators.accuracy import weekly_errors
-from aislecast.operators.decisions import CONTEXT, best_action, score_candidates
+from aislecast.operators.actions import ActionSpace, best_bids, bid
 from aislecast.operators.features import following_week_contexts, promo_flags, recent_rows
-from aislecast.operators.history import demand_lags, fill_history, series_window, trailing_mean
+from aislecast.operators.history import REACH, demand_lags, fill_history, series_window, trailing_mean
 from aislecast.operators.keys import keep_last_per_key
 from aislecast.operators.landing import clean_money, is_valid
 from aislecast.operators.lookups import join_products
@@ -21,7 +21,7 @@ from aislecast.operators.merging import FEED_ORDER
 from aislecast.operators.patterns import profile_history
 from aislecast.operators.scorers import Scorer
 from aislecast.operators.split import latest_week
-from aislecast.schemas import ACTION, DEMAND_HISTORY, KEY, PATTERN, SERIES, WEEK
+from aislecast.schemas import ACTION, DEMAND_HISTORY, KEY, PATTERN, SERIES, SERIES_KEY, WEEK
 from aislecast.settings import STANDARD_POLICY, PolicySettings
 from aislecast.sources.scratch import materialize
 from aislecast.sources.warehouse import Warehouse
@@ -32,18 +32,22 @@ RECENT_COLUMNS = (*KEY, "units", "visits", "hhs", "price", "base_price")
 
 
 def keep_history_features(warehouse: Warehouse, transactions: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep 'live/history': each key's units and demand lags, revised when a late row or correction arrives."""
-    table = warehouse.live("history")
+    """Keep 'live/history': each key's units and demand lags, revised when a late row or correction arrives.
+
+    A batch rewrites the keys that it holds and the four rows after each, whose lags reach back to them.
+    """
 
     def revise(batch: DataFrame) -> None:
-        rows = batch.where(is_valid()).select(*KEY, "units", "src_row", F.lit(None).cast("array<double>").alias("old"))
-        if table.exists():
-            stored = _of_same_series(table.read(), rows)
-            rows = rows.unionByName(stored.select(*KEY, "units", "src_row", F.array(*DEMAND_HISTORY).alias("old")))
-        # A redelivered row ties with its stored self, which wins by having lags already.
-        winners, series = keep_last_per_key(rows, CONTEXT, ("src_row", "old")), series_window()
-        revised = fill_history(winners.withColumns(demand_lags(series) | trailing_mean(series)), DEMAND_HISTORY)
-        table.upsert(revised.where(~F.col("old").eqNullSafe(F.array(*DEMAND_HISTORY))).drop("old"))
+        arrivals = batch.where(is_valid()).select(*KEY, "units", "src_row")
+        known = _of_same_series(_ledger(warehouse, "history", arrivals), arrivals)
+        versions = known.withColumn("arrived", F.lit(False)).unionByName(arrivals.withColumn("arrived", F.lit(True)))
+        winners = versions.groupBy(*SERIES_KEY).agg(
+            F.max_by("units", "src_row").alias("units"), F.bool_or("arrived").alias("arrived")
+        )
+        series = series_window()
+        in_reach = {"in_reach": F.bool_or("arrived").over(series.rowsBetween(-REACH, 0))}
+        revised = winners.withColumns(demand_lags(series) | trailing_mean(series) | in_reach).where("in_reach")
+        warehouse.live("history").upsert(fill_history(revised, DEMAND_HISTORY).select(*KEY, "units", *DEMAND_HISTORY))
 
     return start(warehouse, "history", transactions, revise, every)
 
@@ -97,17 +101,17 @@ def keep_recommendations(
     Nothing is ever deleted from a series, so its last four rows are all the state that is needed. The scorer
     sees the numeric model inputs, the store and the product.
     """
-    patterns, recent = profile_history(panel).patterns, warehouse.live("recent_rows")
+    space, recent = ActionSpace.of(profile_history(panel).patterns, settings), warehouse.live("recent_rows")
     if not recent.exists():
         recent.replace(recent_rows(panel).select(*RECENT_COLUMNS, F.lit(None).cast("bigint").alias("feed_id")))
 
     def decide(batch: DataFrame) -> None:
         messages = clean_money(batch.where(is_valid())).select(*RECENT_COLUMNS, "feed_id")
         versions = _of_same_series(recent.read(), messages).unionByName(messages)
-        recent.upsert(recent_rows(keep_last_per_key(versions, CONTEXT, FEED_ORDER)).drop("age"))
-        scored = score_candidates(following_week_contexts(recent.last_written()), patterns, scorer, settings)
-        best = scored.groupBy(*CONTEXT).agg(best_action("score_penalised").alias("action"))
-        warehouse.live("recommendations").upsert(best.select(*KEY, *[f"action.{name}" for name in ACTION]))
+        recent.upsert(recent_rows(keep_last_per_key(versions, SERIES_KEY, FEED_ORDER)).drop("age"))
+        scored = space.score_candidates(following_week_contexts(recent.last_written()), scorer)
+        actions = space.spell_out(best_bids(scored, bid=bid("score_penalised")), "bid")
+        warehouse.live("recommendations").upsert(actions.select(*KEY, *ACTION))
 
     return start(warehouse, "recommendations", feed, decide, every)
 
@@ -116,14 +120,18 @@ def _of_same_series(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     return stored.join(arrivals.select(*SERIES).distinct(), list(SERIES), "left_semi")
 
 
+def _ledger(warehouse: Warehouse, name: str, arrivals: DataFrame) -> DataFrame:
+    """Add rows to a job's ledger and return all that it holds. A repeated batch adds copies, which win nothing."""
+    path = warehouse.path(f"ledgers/{name}")
+    arrivals.write.parquet(path, mode="append")
+    return warehouse.spark.read.schema(arrivals.schema).parquet(path)
+
+
 def _winners_of_same_weeks(warehouse: Warehouse, name: str, messages: DataFrame) -> DataFrame:
     """Add messages to the job's ledger, and return the current winners of the weeks that they fall in.
 
-    A repeated batch only adds copies, which win nothing new. The calendar bounds the list of weeks, and as a
-    literal it lets the scan skip the ledger's other row groups.
+    The calendar bounds the list of weeks, and as a literal it lets the scan skip the ledger's other row groups.
     """
-    ledger = warehouse.path(f"ledgers/{name}")
-    messages.sortWithinPartitions(WEEK).write.parquet(ledger, mode="append")
+    versions = _ledger(warehouse, name, messages.sortWithinPartitions(WEEK))
     weeks = messages.agg(F.collect_set(WEEK)).first()[0]
-    versions = warehouse.spark.read.schema(messages.schema).parquet(ledger).where(F.col(WEEK).isin(weeks))
-    return keep_last_per_key(versions, CONTEXT, FEED_ORDER)
+    return keep_last_per_key(versions.where(F.col(WEEK).isin(weeks)), SERIES_KEY, FEED_ORDER)

@@ -14,8 +14,6 @@ from aislecast.operators.landing import clean_money, fault
 from aislecast.operators.lookups import resolve_stores
 from aislecast.operators.merging import FEED_ORDER
 from aislecast.schemas import KEY, TRANSACTIONS
-from aislecast.session import in_parallel
-from aislecast.sources.scratch import checkpoint
 from aislecast.sources.warehouse import Warehouse
 from aislecast.sources.workbooks import (
     SHEET_POSITION,
@@ -61,11 +59,11 @@ def _keep_latest(
     )
 
     def publish(batch: DataFrame) -> None:
-        changes = checkpoint(batch)
-        in_parallel(
-            warehouse.spark,
-            lambda: warehouse.live(name).upsert(changes.where(~rejected).drop("reason")),
-            lambda: warehouse.quarantine(f"live_{name}", tuple(position)).upsert(changes.where(rejected).drop(count)),
-        )
+        changes = batch.persist()
+        try:
+            warehouse.live(name).upsert(changes.where(~rejected).drop("reason"))
+            warehouse.quarantine(f"live_{name}", tuple(position)).upsert(changes.where(rejected).drop(count))
+        finally:
+            changes.unpersist()
 
     return start(warehouse, name, latest.select("row.*", count), publish, every)

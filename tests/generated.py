@@ -7,8 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from aislecast.plans.inputs import INPUT_TABLES
-from aislecast.schemas import FLAGS, TRANSACTIONS
+from aislecast.schemas import FLAGS, INPUT_TABLES, TRANSACTIONS
 
 NAN, INF = float("nan"), float("inf")
 FIRST_WEEK = date(2020, 10, 3)
@@ -40,6 +39,7 @@ def arrow_table(rows: list[dict], schema: dict[str, str]) -> pa.Table:
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write every input table; those that are not given are empty."""
+    folder.mkdir(exist_ok=True)
     for name, schema in INPUT_TABLES.items():
         extra = {"loaded_at": "timestamp_ntz"} if name == "weekly_tx" else {}
         pq.write_table(arrow_table(tables.get(name, []), {**schema, **extra}), folder / f"{name}.parquet")

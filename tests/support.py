@@ -1,16 +1,22 @@
 """Building small tables, and comparing results."""
 
 import math
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
+from functools import partial
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from aislecast.plans.inputs import INPUT_TABLES
-from aislecast.schemas import FEED, PRODUCTS, SOURCE_POSITION, STORES, TRANSACTIONS
+from aislecast.schemas import FEED, INPUT_TABLES, PRODUCTS, SOURCE_POSITION, STORES, TRANSACTIONS
+from aislecast.session import in_parallel
 from tests.generated import arrow_table
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 ORDINARY_SALE = {
     "week_end_date": date(2021, 1, 2), "store_num": 1, "upc": 1, "units": 10, "visits": 5, "hhs": 5,
     "spend": 20.0, "price": 2.0, "base_price": 2.0, "feature": 0, "display": 0, "tpr_only": 0,
@@ -49,6 +55,12 @@ def product_listings(spark, rows: list[dict]) -> DataFrame:
     return table(spark, numbered(rows), SOURCE_POSITION | PRODUCTS)
 
 
+def deliver(folder: Path, rows: list[dict], schema: dict[str, str]) -> None:
+    """Add one Parquet file to a folder of deliveries."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(rows, schema), folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The named columns as sorted tuples, nulls first."""
     return sorted((tuple(row) for row in rows.select(*columns or "*").collect()), key=_sort_key)
@@ -61,6 +73,31 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def for_each(spark, function: Callable, cases: Iterable) -> list:
+    """Run the cases side by side, since small Spark jobs mostly wait. A failure names its case."""
+
+    def run(case):
+        try:
+            return function(case)
+        except Exception as failure:
+            failure.add_note(f"case: {case}")
+            raise
+
+    return in_parallel(spark, *[partial(run, case) for case in cases])
+
+
+@contextmanager
+def session_settings(spark, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings that the session does not otherwise have."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -75,7 +112,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def _layout(rows: pa.Table) -> list[tuple]:
-    return [(field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in rows.schema]
+    kinds = [[kind.value_type] if pa.types.is_list(kind) else kind for kind in rows.schema.types]
+    return list(zip(rows.column_names, kinds))
 
 
 def _sorted_rows(rows: pa.Table) -> list[tuple]:
