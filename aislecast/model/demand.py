@@ -6,7 +6,9 @@ history. An unseen value has effect 0, as its all-zero one-hot block would.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import Any
 
 from pyspark.ml.functions import array_to_vector
@@ -18,7 +20,7 @@ from aislecast.functions.numbers import log_target, units_from_log
 from aislecast.operators.encoding import ValueTable, select_model_inputs, totals_by_value
 from aislecast.operators.split import Cut
 from aislecast.schemas import CATEGORICAL_INPUTS, KEY, NUMERIC_INPUTS, WEEK
-from aislecast.session import in_parallel
+from aislecast.session import in_parallel, task_count
 from aislecast.settings import FULL_MODEL, ModelSettings
 from aislecast.sources.scratch import checkpoint
 
@@ -30,9 +32,6 @@ EFFECTS_SCHEMA = "input_name string, input_value string, effect float"
 # An effect is shrunk as if its value had this many more rows of average demand, so rare values stay near 0.
 PRIOR_ROWS = 20
 
-MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 1_000_000
-
 
 @dataclass(frozen=True)
 class DemandModel:
@@ -96,26 +95,40 @@ class DemandModel:
 
 def fit_demand_model(history: DataFrame, settings: ModelSettings = FULL_MODEL) -> DemandModel:
     """Learn effects, fill values and trees from these rows of a stored feature frame, and from nothing else."""
+    return fit_demand_models(history, [settings])[0]
+
+
+def fit_demand_models(history: DataFrame, grid: Sequence[ModelSettings]) -> list[DemandModel]:
+    """One model for each of the settings. They share one encoding of the rows, and are fitted side by side."""
     labelled = select_model_inputs(history, "units").withColumn("label", log_target(F.col("units")))
-    rows, mean_label, last_day, *medians = labelled.agg(
-        F.count("*"),
-        F.avg("label"),
-        F.unix_date(F.max(WEEK)),
-        *[F.percentile_approx(name, 0.5) for name in NULLABLE_INPUTS],
-    ).first()
-    fills = {name: median or 0.0 for name, median in zip(NULLABLE_INPUTS, medians)}
-    encoder = DemandModel(settings, _learn_effects(labelled, mean_label or 0.0), fills, rows, Cut(last_day))
-    if rows == 0:
-        return encoder
+    encoder = _learn_encoding(labelled, grid[0])
+    if encoder.train_rows == 0:
+        return [replace(encoder, settings=settings) for settings in grid]
     # Placing and ordering rows by their key balances the tasks, and frees the seeded fit from the storage layout.
     # Boosting runs a job per tree level; the checkpoint keeps the plan that made the rows out of all those tasks.
     examples = checkpoint(
         encoder.encode(labelled)
-        .repartition(_training_tasks(history.sparkSession, rows), *KEY)
+        .repartition(task_count(history.sparkSession, encoder.train_rows), *KEY)
         .sortWithinPartitions(*KEY)
         .select("label", encoder.feature_vector().alias("_features"))
     )
-    return replace(encoder, trees=_learner(settings).fit(examples))
+
+    def boost(settings: ModelSettings) -> DemandModel:
+        return replace(encoder, settings=settings, trees=_learner(settings).fit(examples))
+
+    return in_parallel(history.sparkSession, *[partial(boost, settings) for settings in grid])
+
+
+def _learn_encoding(labelled: DataFrame, settings: ModelSettings) -> DemandModel:
+    """A model without trees."""
+    rows, mean_label, last_day, *medians = labelled.agg(
+        F.count("*"),
+        F.avg("label"),
+        F.unix_date(F.max(WEEK)),
+        *[F.percentile_approx(name, 0.5) for name in NULLABLE_INPUTS],
+    ).first()
+    fills = {name: median or 0.0 for name, median in zip(NULLABLE_INPUTS, medians)}
+    return DemandModel(settings, _learn_effects(labelled, mean_label or 0.0), fills, rows, Cut(last_day))
 
 
 def _learn_effects(labelled: DataFrame, mean_label: float) -> ValueTable:
@@ -126,12 +139,6 @@ def _learn_effects(labelled: DataFrame, mean_label: float) -> ValueTable:
     return ValueTable.measure(checkpoint(effects), "effect")
 
 
-def _training_tasks(spark: SparkSession, rows: int) -> int:
-    """Small fits get few tasks, and large ones at least every core."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_TASK))
-    return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))
-
-
 def _learner(settings: ModelSettings) -> GBTRegressor:
     return GBTRegressor(
         featuresCol="_features",

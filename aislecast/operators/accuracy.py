@@ -72,7 +72,8 @@ def worst_series(scored: DataFrame, products: DataFrame, n: int = 10) -> DataFra
 def baseline_backtest(panel: DataFrame, cut: Cut) -> DataFrame:
     """The holdout errors of four simple forecasts made from a panel. A missing forecast counts as 0."""
     series = Window.partitionBy(*SERIES).orderBy("_day")
-    forecasts = {name.removeprefix("units_"): value for name, value in (demand_lags(series) | trailing_mean(series)).items()}
+    by_row = demand_lags(series) | trailing_mean(series)
+    forecasts = {name.removeprefix("units_"): forecast for name, forecast in by_row.items()}
     forecasts["last_year"] = F.max("units").over(series.rangeBetween(-DAYS_IN_52_WEEKS, -DAYS_IN_52_WEEKS))
     holdout = panel.withColumn("_day", F.unix_date(WEEK)).withColumns(forecasts).where(cut.is_holdout)
 

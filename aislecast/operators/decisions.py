@@ -40,8 +40,8 @@ def best_per_policy(scored: DataFrame, *keep: str) -> DataFrame:
 
 def stack_policies(winners: DataFrame, space: ActionSpace) -> DataFrame:
     """Turn the winners of ``best_per_policy`` into one row per ``policy`` and context, with the action's columns."""
-    context = [name for name in winners.columns if name not in POLICIES]
-    return space.spell_out(winners.unpivot(context, list(POLICIES), "policy", "bid"), "bid")
+    bids = F.array(*[F.struct(F.lit(policy).alias("policy"), F.col(policy).alias("bid")) for policy in POLICIES])
+    return space.spell_out(winners.select("*", F.inline(bids)).drop(*POLICIES), "bid")
 
 
 def decide(contexts: DataFrame, space: ActionSpace, scorer: Scorer, *keep: str) -> DataFrame:

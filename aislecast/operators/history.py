@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aislecast.functions.numbers import zero_if_null
-from aislecast.operators.keys import CROWDED_ROWS, crowded_keys
+from aislecast.operators.keys import CROWDED_ROWS, estimate_key_sizes
 from aislecast.operators.landing import is_valid
 from aislecast.operators.ordering import sort_panel
 from aislecast.schemas import DEMAND_HISTORY, HISTORY, KEY, SERIES, WEEK
@@ -58,7 +58,8 @@ def add_unchecked_history(
     cluster; all others take one plain window.
     """
     in_order = Window.partitionBy(*SERIES).orderBy(F.asc_nulls_last(WEEK), *source_order)
-    long_series = crowded_keys(transactions, SERIES, block_rows)
+    sizes = estimate_key_sizes(transactions, SERIES, block_rows)
+    long_series = sizes.where(F.col("estimated_rows") > block_rows).select(*SERIES)
     if long_series.isEmpty():
         return add_history(transactions, in_order)
     long_series = materialize(long_series)

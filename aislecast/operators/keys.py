@@ -1,4 +1,4 @@
-"""Choosing one row per key, in ways that hold up when one key owns much of the table."""
+"""Sizing, ranking and joining by key, in ways that hold up when one key owns much of the table."""
 
 from collections.abc import Sequence
 
@@ -12,14 +12,14 @@ CROWDED_ROWS = 4000
 PROBE_HITS = 20
 
 
-def crowded_keys(rows: DataFrame, key: Sequence[str], crowded_rows: int = CROWDED_ROWS) -> DataFrame:
-    """The keys that hold more than about ``crowded_rows`` rows.
+def estimate_key_sizes(rows: DataFrame, key: Sequence[str], crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+    """Keys with their ``estimated_rows``, exact enough to size a shuffle and to tell which keys are crowded.
 
     The answer only chooses between plans that give the same whole result, so a thin random probe is enough. Its
-    chance of overlooking a key with five times the limit is below one in 10**20.
+    chance of overlooking a key with five times ``crowded_rows`` is below one in 10**20.
     """
-    probe = rows.select(*key).sample(min(PROBE_HITS / crowded_rows, 1.0), seed=0)
-    return probe.groupBy(*key).count().where(F.col("count") > min(PROBE_HITS, crowded_rows)).select(*key)
+    rate = min(PROBE_HITS / crowded_rows, 1.0)
+    return rows.select(*key).sample(rate, seed=0).groupBy(*key).agg((F.count("*") / rate).alias("estimated_rows"))
 
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
@@ -41,6 +41,15 @@ def keep_last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     return keep_first_per_key(rows, key, [F.desc(name) for name in order])
 
 
+def join_per_key(rows: DataFrame, per_key: DataFrame, on: Column | str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows that may crowd into one key with a table that was just grouped by that key.
+
+    Spark broadcasts that table if it is small, and otherwise splits a hot key over many tasks. It can only split
+    where both sides come straight from a shuffle, so the table is made to give up the partitions of its grouping.
+    """
+    return rows.join(per_key.hint("rebalance"), on, how)
+
+
 def require_unique(rows: DataFrame, key: Sequence[str], table: str) -> DataFrame:
     """The same rows, which fail to compute if two of them share a key.
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from aislecast.functions.numbers import finite
 from aislecast.functions.parsing import parse_export_text
-from aislecast.operators.keys import CROWDED_ROWS, crowded_keys, keep_last_per_key
+from aislecast.operators.keys import CROWDED_ROWS, estimate_key_sizes, join_per_key, keep_last_per_key
 from aislecast.schemas import FLAGS, KEY, MONEY, SERIES, SERIES_KEY, TRANSACTIONS, WEEK
+from aislecast.session import task_count
 
 
 def has_key() -> Column:
@@ -55,10 +56,13 @@ def build_panel(
     So one shuffle and one sort serve the deduplication and every window or grouping by series that follows. Only
     if some series is crowded with repeats are these first reduced within each task and by key.
     """
+    sizes = estimate_key_sizes(transactions, SERIES, crowded_rows)
+    total, largest = sizes.agg(F.sum("estimated_rows"), F.max("estimated_rows")).fillna(0).first()
     valid = transactions.where(is_valid())
-    if not crowded_keys(transactions, SERIES, crowded_rows).isEmpty():
+    if largest > crowded_rows:
         valid = keep_last_per_key(valid, SERIES_KEY, source_order)
-    return clean_money(keep_last_per_key(valid.repartition(*SERIES), SERIES_KEY, source_order))
+    by_series = valid.repartition(task_count(transactions.sparkSession, total), *SERIES)
+    return clean_money(keep_last_per_key(by_series, SERIES_KEY, source_order))
 
 
 def invalid_rows(transactions: DataFrame) -> DataFrame:
@@ -77,7 +81,7 @@ def rejected_rows(transactions: DataFrame, source_order: Sequence[str] = ("src_r
     kept = [F.max_by(name, position).alias(f"kept_{name}") for name in source_order]
     repeated = valid.groupBy(*KEY).agg(F.count("*").alias("_copies"), *kept).where(F.col("_copies") > 1)
     is_other_row = reduce(operator.or_, [F.col(name) != F.col(f"kept_{name}") for name in source_order])
-    superseded = valid.join(repeated.drop("_copies"), list(KEY)).where(is_other_row)
+    superseded = join_per_key(valid, repeated.drop("_copies"), list(KEY)).where(is_other_row)
     return invalid.unionByName(superseded.withColumn("reason", F.lit("superseded")), allowMissingColumns=True)
 
 

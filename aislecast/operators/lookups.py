@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislecast.operators.keys import keep_first_per_key
+from aislecast.operators.keys import join_per_key, keep_first_per_key
 from aislecast.schemas import PRODUCTS
 
 AMBIGUOUS = "AMBIGUOUS"
@@ -72,7 +72,7 @@ def join_lookups(rows: DataFrame, stores: DataFrame, products: DataFrame) -> Dat
 def _attach(rows: DataFrame, row_key: str, lookup: DataFrame, lookup_key: str) -> DataFrame:
     """A left join in which the rows keep their own column wherever the lookup has one of the same name."""
     attributes = lookup.withColumn("_id", F.col(lookup_key)).drop(*PROVENANCE, *rows.columns)
-    return rows.join(attributes, F.col(row_key) == F.col("_id"), "left").drop("_id")
+    return join_per_key(rows, attributes, F.col(row_key) == F.col("_id"), "left").drop("_id")
 
 
 def _first_listing(source_order: Sequence[str]) -> Column:

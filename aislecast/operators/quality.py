@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aislecast.operators.features import quality_ratios
 from aislecast.operators.history import series_window
+from aislecast.operators.keys import join_per_key
 from aislecast.operators.landing import clean_money
 from aislecast.schemas import KEY, MEASURES, SERIES, WEEK
 
@@ -72,7 +73,7 @@ def repeated_uploads(workbooks: DataFrame) -> DataFrame:
     """The workbooks whose bytes came before, with the first such delivery in ``copy_of``. Only digests move."""
     digests = workbooks.select("workbook_id", F.sha2("content", 256).alias("digest"))
     originals = digests.groupBy("digest").agg(F.min("workbook_id").alias("copy_of"), F.count("*").alias("uploads"))
-    copies = digests.join(originals.where(F.col("uploads") > 1), "digest")
+    copies = join_per_key(digests, originals.where(F.col("uploads") > 1), "digest")
     return copies.where(F.col("copy_of") < F.col("workbook_id")).select("workbook_id", "copy_of")
 
 

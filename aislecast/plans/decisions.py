@@ -8,8 +8,9 @@ from aislecast.operators import accuracy, decisions, patterns, planning, reports
 from aislecast.operators.lookups import join_products, join_stores
 from aislecast.operators.scorers import formula_scorer
 from aislecast.plans.inputs import Inputs
-from aislecast.schemas import ACTION, FLAGS, KEY
+from aislecast.schemas import ACTION, FLAGS, KEY, PATTERN
 from aislecast.settings import TRIAL_POLICY
+from aislecast.sources.scratch import materialize
 from aislecast.sources.warehouse import Warehouse
 
 
@@ -33,22 +34,24 @@ def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_by_formula(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holdout row's best allowed price and promotion under the revenue policy and the penalised policy."""
-    return _recommendations(Inputs(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return _recommendations(inputs, inputs.contexts)
 
 
 def export_recommendations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the recommendations as CSV with store and product names, and return them as read back."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    export.export_recommendations(warehouse, _recommendations(inputs), inputs.stores, inputs.products)
+    export.export_recommendations(warehouse, _recommendations(inputs, inputs.contexts), inputs.stores, inputs.products)
     return warehouse.buyer_export.read()
 
 
 def policy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write metrics and recommendations, run the report job on them, and return its three tables stacked."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    holdout = materialize(inputs.contexts.select(*KEY, "units", "base_price", "units_roll_4", "discount_pct", *PATTERN))
     publish_together(
-        metrics=(warehouse.metrics, accuracy.holdout_metrics(formula_scorer(inputs.contexts))),
-        recommendations=(warehouse.recommendations, _recommendations(inputs)),
+        metrics=(warehouse.metrics, accuracy.holdout_metrics(formula_scorer(holdout))),
+        recommendations=(warehouse.recommendations, _recommendations(inputs, holdout)),
     )
     report.policy_report(warehouse)
     return report.stacked_report(warehouse)
@@ -56,13 +59,15 @@ def policy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy's promotion rate and full-price share, overall and by store segment and state."""
-    return reports.policy_rates(_recommendations(Inputs(spark, data_dir)))
+    inputs = Inputs(spark, data_dir)
+    return reports.policy_rates(_recommendations(inputs, inputs.contexts))
 
 
 def sampled_policy_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy's promotion rate and full-price share, estimated from a written sample of 200 contexts."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.recommendations.replace(_recommendations(Inputs(spark, data_dir), TRIAL_POLICY.sample_rows))
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    sample = decisions.sample_contexts(inputs.contexts, TRIAL_POLICY.sample_rows)
+    warehouse.recommendations.replace(_recommendations(inputs, sample))
     return reports.rates_by_policy(warehouse.recommendations.read())
 
 
@@ -141,8 +146,7 @@ def multi_week_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.multi_week_plan(inputs.next_week, inputs.actions, formula_scorer)
 
 
-def _recommendations(inputs: Inputs, sample_rows: int | None = None) -> DataFrame:
+def _recommendations(inputs: Inputs, contexts: DataFrame) -> DataFrame:
     """The formula needs no store columns, so they are attached to the winners rather than to every candidate."""
-    contexts = decisions.sample_contexts(inputs.contexts, sample_rows)
     winners = decisions.decide(contexts, inputs.actions, formula_scorer)
     return decisions.format_recommendations(join_stores(winners, inputs.stores))

@@ -1,5 +1,6 @@
-"""The Spark session that the command line uses, and two helpers for working with any session."""
+"""The Spark session that the command line uses, and helpers for working with any session."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -24,6 +25,10 @@ SESSION_DEFAULTS = {
 }
 MAX_CONCURRENT_JOBS = 8
 
+# Fewer rows are not worth a task of their own; more would not sort in a task's memory with their candidates.
+MIN_ROWS_PER_TASK = 10_000
+MAX_ROWS_PER_TASK = 1_000_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session that splits skewed joins at run time. Without ``master``, spark-submit's choice stands."""
@@ -31,6 +36,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_count(spark: SparkSession, rows: float) -> int:
+    """Over how many tasks to spread so many rows: a few for a small table, else whole waves of all the cores."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(rows / (cores * MAX_ROWS_PER_TASK))
+    return max(min(waves * cores, math.ceil(rows / MIN_ROWS_PER_TASK)), 1)
+
+
 def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that one fills the executors that another leaves idle.
 

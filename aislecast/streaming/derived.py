@@ -17,7 +17,7 @@ from aislecast.operators.history import REACH, demand_lags, fill_history, series
 from aislecast.operators.keys import keep_last_per_key
 from aislecast.operators.landing import clean_money, is_valid
 from aislecast.operators.lookups import join_products
-from aislecast.operators.merging import FEED_ORDER
+from aislecast.operators.merging import FEED_ORDER, of_same_series
 from aislecast.operators.patterns import profile_history
 from aislecast.operators.scorers import Scorer
 from aislecast.operators.split import latest_week
@@ -39,7 +39,7 @@ def keep_history_features(warehouse: Warehouse, transactions: DataFrame, every:
 
     def revise(batch: DataFrame) -> None:
         arrivals = batch.where(is_valid()).select(*KEY, "units", "src_row")
-        known = _of_same_series(_ledger(warehouse, "history", arrivals), arrivals)
+        known = of_same_series(_ledger(warehouse, "history", arrivals), arrivals)
         versions = known.withColumn("arrived", F.lit(False)).unionByName(arrivals.withColumn("arrived", F.lit(True)))
         winners = versions.groupBy(*SERIES_KEY).agg(
             F.max_by("units", "src_row").alias("units"), F.bool_or("arrived").alias("arrived")
@@ -107,7 +107,7 @@ def keep_recommendations(
 
     def decide(batch: DataFrame) -> None:
         messages = clean_money(batch.where(is_valid())).select(*RECENT_COLUMNS, "feed_id")
-        versions = _of_same_series(recent.read(), messages).unionByName(messages)
+        versions = of_same_series(recent.read(), messages).unionByName(messages)
         recent.upsert(recent_rows(keep_last_per_key(versions, SERIES_KEY, FEED_ORDER)).drop("age"))
         scored = space.score_candidates(following_week_contexts(recent.last_written()), scorer)
         actions = space.spell_out(best_bids(scored, bid=bid("score_penalised")), "bid")
@@ -116,10 +116,6 @@ def keep_recommendations(
     return start(warehouse, "recommendations", feed, decide, every)
 
 
-def _of_same_series(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    return stored.join(arrivals.select(*SERIES).distinct(), list(SERIES), "left_semi")
-
-
 def _ledger(warehouse: Warehouse, name: str, arrivals: DataFrame) -> DataFrame:
     """Add rows to a job's ledger and return all that it holds. A repeated batch adds copies, which win nothing."""
     path = warehouse.path(f"ledgers/{name}")

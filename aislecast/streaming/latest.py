@@ -4,8 +4,10 @@ Spark's state store holds the identities seen and each key's winner, so a batch
 and only the rows that it changes are written. For large state, give the session the RocksDB state store.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +29,7 @@ from aislecast.streaming.runner import start
 
 def upsert_feed(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep 'live/feed': each key's valid message with the highest ``feed_id``, and its number of ``versions``."""
-    messages = clean_money(feed.dropDuplicates(list(FEED_ORDER))).withColumn("reason", fault())
+    messages = clean_money(_first_deliveries(feed, "feed_id")).withColumn("reason", fault())
     return _keep_latest(warehouse, "feed", messages, FEED_ORDER, "versions", every)
 
 
@@ -48,6 +50,17 @@ def keep_stores_resolved(warehouse: Warehouse, listings: DataFrame, every: str |
     return start(warehouse, "stores", stores, warehouse.live("stores").upsert, every)
 
 
+def _first_deliveries(stream: DataFrame, identity: str) -> DataFrame:
+    """Each identity's row, once. Copies are thinned within each task first, which a streaming deduplication omits."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_places = np.unique(batch[identity].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(first_places)
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([identity])
+
+
 def _keep_latest(
     warehouse: Warehouse, name: str, rows: DataFrame, position: Sequence[str], count: str, every: str | None
 ) -> StreamingQuery:

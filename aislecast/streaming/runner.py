@@ -15,6 +15,8 @@ from aislecast.schemas import Schema, ddl
 from aislecast.sources.scratch import scratch_path
 from aislecast.sources.warehouse import Warehouse
 
+MIN_FILES_PER_BATCH = 4
+
 
 def read_deliveries(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with a declared schema."""
@@ -23,10 +25,11 @@ def read_deliveries(spark: SparkSession, folder: str, schema: Schema, files_per_
 
 def replay(table: DataFrame, schema: Schema, batches: int = 3) -> DataFrame:
     """A stored table as a stream of several batches, to backfill a streaming job. Each row is delivered as it is."""
-    rows, folder = table.select(*schema), scratch_path(table.sparkSession, "deliveries")
-    files_per_batch = math.ceil(max(rows.rdd.getNumPartitions(), 1) / batches)
-    rows.repartition(batches * files_per_batch).write.parquet(folder)
-    return read_deliveries(table.sparkSession, folder, schema, files_per_batch)
+    spark, folder = table.sparkSession, scratch_path(table.sparkSession, "deliveries")
+    rows_per_file = math.ceil(table.count() / (batches * MIN_FILES_PER_BATCH))
+    table.select(*schema).write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    files = len(spark.read.schema(ddl(schema)).parquet(folder).inputFiles())
+    return read_deliveries(spark, folder, schema, math.ceil(files / batches))
 
 
 def start(

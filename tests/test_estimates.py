@@ -30,7 +30,8 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(
 
 def test_weekly_coverage_is_close_to_the_exact_counts(spark, medium_dir, messy_dir, empty_dir):
     def check(data_dir):
-        exact = {row.pop("week_end_date"): row for row in run_sql(quality_sql.EXACT_WEEKLY_COVERAGE, data_dir).to_pylist()}
+        weeks = run_sql(quality_sql.EXACT_WEEKLY_COVERAGE, data_dir).to_pylist()
+        exact = {row.pop("week_end_date"): row for row in weeks}
         for row in quality.approx_weekly_coverage(spark, data_dir).collect():
             counts = exact.pop(row.week_end_date)
             assert row.n_rows == counts["n_rows"]

@@ -12,7 +12,7 @@ from aislecast.jobs.features import build_features, refresh_features
 from aislecast.jobs.landing import merge_feed, prepare_tables
 from aislecast.operators import ordering
 from aislecast.operators.features import build_feature_frame
-from aislecast.operators.keys import crowded_keys, require_unique
+from aislecast.operators.keys import estimate_key_sizes, require_unique
 from aislecast.operators.landing import build_panel
 from aislecast.operators.lookups import resolve_stores
 from aislecast.operators.merging import with_origin
@@ -83,7 +83,7 @@ def test_a_table_with_a_repeated_key_is_not_published(spark, warehouse):
 
 def test_a_crowded_series_is_found_and_lands_like_any_other(spark, messy_dir):
     rows = Inputs(spark, messy_dir).transactions.drop("loaded_at")
-    assert values(crowded_keys(rows, SERIES, 200)) == [(2, 100)]
+    assert values(estimate_key_sizes(rows, SERIES, 200).where("estimated_rows > 200"), *SERIES) == [(2, 100)]
     assert_same_rows(build_panel(rows, crowded_rows=200), run_sql(LANDED_TRANSACTIONS, messy_dir))
 
 

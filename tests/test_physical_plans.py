@@ -6,12 +6,23 @@ import pytest
 
 from aislecast.operators.features import panel_features
 from aislecast.operators.keys import require_unique
-from aislecast.operators.landing import build_panel
+from aislecast.operators.landing import build_panel, rejected_rows
+from aislecast.operators.lookups import join_products, join_stores, resolve_products, resolve_stores
+from aislecast.operators.merging import of_same_series
+from aislecast.operators.quality import repeated_uploads
 from aislecast.plans import accuracy, decisions, features, landing, quality
 from aislecast.plans.inputs import Inputs
-from aislecast.schemas import SERIES_KEY
+from aislecast.schemas import FLAGS, SERIES_KEY
+from aislecast.sources.scratch import materialize
 from tests.support import NO_BROADCASTS, for_each, physical_plan, session_settings
 
+SMALL_SKEW_LIMITS = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "128",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.files.minPartitionNum": "8",
+}
+
 
 def shuffles(rows):
     return len(re.findall(r"\bExchange ", physical_plan(rows)))
@@ -57,3 +68,22 @@ def test_no_plan_pairs_all_rows_forces_a_broadcast_or_calls_python(spark, small_
             decisions.policy_scenarios,
             decisions.calibrate_promo_penalty,
         ])
+
+
+@pytest.mark.parametrize("operator", [
+    rejected_rows,
+    lambda rows: join_stores(rows, resolve_stores(rows.selectExpr("*", "upc AS store_id", "'' AS seg_value_name"))),
+    lambda rows: join_products(rows, resolve_products(rows.selectExpr("src_row", "upc", "units AS category"))),
+    lambda rows: repeated_uploads(rows.selectExpr("src_row AS workbook_id", "binary(string(upc)) AS content")),
+    lambda rows: of_same_series(rows, rows.where("units > 3")),
+], ids=["rejected", "stores", "products", "uploads", "series"])
+def test_a_hot_key_is_split_where_nothing_can_be_broadcast(spark, operator):
+    hot_or_unique = "IF(id % 3 = 0, 0, id)"
+    rows = materialize(spark.range(30_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS src_row", "DATE '2021-01-02' AS week_end_date", f"{hot_or_unique} AS store_num",
+        f"{hot_or_unique} AS upc", "id AS units", *[f"0 AS {flag}" for flag in FLAGS],
+    ))
+    with session_settings(spark, NO_BROADCASTS | SMALL_SKEW_LIMITS):
+        result = operator(rows)
+        result.collect()
+        assert "skew=true" in physical_plan(result)

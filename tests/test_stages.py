@@ -84,7 +84,8 @@ def test_retraining_switches_last_and_only_to_a_better_model(spark, warehouse, m
     def sales(weeks, units):
         return [sale(number, upc=upc, units=units) for number in weeks for upc in range(5)]
 
-    prepare_tables(warehouse, transactions(spark, sales(range(10), 5)), store_listings(spark, []), product_listings(spark, []))
+    slow_weeks = transactions(spark, sales(range(10), 5))
+    prepare_tables(warehouse, slow_weeks, store_listings(spark, []), product_listings(spark, []))
     build_features(warehouse)
     training.train_and_evaluate(warehouse, TINY_MODEL)
     first = serving_model(warehouse)

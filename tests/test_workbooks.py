@@ -51,12 +51,8 @@ def delivered(tmp_path_factory):
 def test_odd_transactions_survive_the_round_trip(spark, tmp_path):
     sales, draw = messy_tables(rows=300)["weekly_tx"], random.Random(1)
     books = [sales[start::5] for start in range(5)]
-    files = [
-        workbook_bytes(
-            {TRANSACTION_SHEET.name: grid(TRANSACTION_SHEET, rows, draw.sample(list(TRANSACTIONS), 12))}, number % 2 == 0
-        )
-        for number, rows in enumerate(books)
-    ]
+    sheets = [grid(TRANSACTION_SHEET, rows, draw.sample(list(TRANSACTIONS), len(TRANSACTIONS))) for rows in books]
+    files = [workbook_bytes({TRANSACTION_SHEET.name: sheet}, shared=n % 2 == 0) for n, sheet in enumerate(sheets)]
     written = table(spark, [
         row | {"workbook_id": number, "sheet_row": place}
         for number, rows in enumerate(books, start=1) for place, row in enumerate(rows, start=3)
