@@ -1,4 +1,4 @@
-"""Small nested constants, such as a list of promotion patterns, as single literals."""
+"""Small constants, such as a date or a list of promotion patterns, as literals in a plan."""
 
 import json
 from typing import Any
@@ -7,6 +7,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def date_literal(day: int | None) -> Column:
+    """The date so many days after 1970-01-01. Unlike Python's dates, day numbers cover every date that Spark has."""
+    return F.expr(f"date_from_unix_date({_sql(day)})")
+
+
 def nested_literal(value: Any, kind: str) -> Column:
     """Lists and dictionaries of numbers as one constant of the given SQL type."""
     return F.expr(_sql(value)).cast(kind)

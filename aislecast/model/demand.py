@@ -1,142 +1,96 @@
-"""One boosted-tree regression of ln(1 + units) on the 26 model inputs, with the encoding that it needs.
-
-Spark's trees keep one bin per input for every row, so a one-hot column per store would make training grow with
-rows times stores. Each categorical input therefore enters as one number: its value's mean effect on the label in
-history. An unseen value has effect 0, as its all-zero one-hot block would.
-"""
+"""One boosted-tree regression of ln(1 + units) on the 26 model inputs, with the encoding that it needs."""
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislecast.functions.numbers import log_target, units_from_log
-from aislecast.operators.encoding import ValueTable, select_model_inputs, totals_by_value
+from aislecast.model.inputs import EFFECT_COLUMNS, InputEncoding
 from aislecast.operators.split import Cut
-from aislecast.schemas import CATEGORICAL_INPUTS, KEY, NUMERIC_INPUTS, WEEK
+from aislecast.schemas import KEY
 from aislecast.session import in_parallel, task_count
 from aislecast.settings import FULL_MODEL, ModelSettings
 from aislecast.sources.scratch import checkpoint
 
-# The inputs in the order of the feature vector, and the column that holds each one as a number.
-INPUT_COLUMNS = {**{name: f"{name}_effect" for name in CATEGORICAL_INPUTS}, **{name: name for name in NUMERIC_INPUTS}}
-NULLABLE_INPUTS = ("price", "base_price", "discount_pct")
-EFFECTS_SCHEMA = "input_name string, input_value string, effect float"
-
-# An effect is shrunk as if its value had this many more rows of average demand, so rare values stay near 0.
-PRIOR_ROWS = 20
-
 
 @dataclass(frozen=True)
 class DemandModel:
-    """A fitted model. ``cut`` is the last day it learned from; ``trees`` is None if there were no rows."""
+    """A model that was fitted on the ``train_rows`` up to ``cut``. Without any such rows it has no trees."""
 
     settings: ModelSettings
-    effects: ValueTable
-    fills: dict[str, float]
-    train_rows: int
     cut: Cut
-    trees: GBTRegressionModel | None = None
+    train_rows: int
+    encoding: InputEncoding
+    trees: GBTRegressionModel | None
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the effects of the categorical inputs. Do this before rows are multiplied into candidates."""
-        return self.effects.look_up(rows)
+        return self.encoding.effects.look_up(rows)
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """A scorer for encoded rows: adds ``log_pred`` and the finite, non-negative ``units_pred``."""
         if self.trees is None:
             predicted = encoded.withColumn("log_pred", F.lit(0.0))
         else:
-            predicted = self.trees.transform(encoded.withColumn("_features", self.feature_vector())).drop("_features")
+            vectors = encoded.withColumn("_features", self.encoding.feature_vector())
+            predicted = self.trees.transform(vectors).drop("_features")
         return predicted.withColumn("units_pred", units_from_log(F.col("log_pred")))
 
     def predict_units(self, rows: DataFrame) -> DataFrame:
         """A scorer for rows of a feature frame."""
-        return self.score(self.encode(rows)).drop(*[INPUT_COLUMNS[name] for name in CATEGORICAL_INPUTS])
-
-    def feature_vector(self) -> Column:
-        """The 26 numbers of an encoded row, with history's medians in place of missing prices."""
-        values = [f"coalesce({column}, {self.fills.get(name, 0.0)!r}D)" for name, column in INPUT_COLUMNS.items()]
-        return array_to_vector(F.expr(f"array({', '.join(values)})"))
+        return self.score(self.encode(rows)).drop(*EFFECT_COLUMNS.values())
 
     def save(self, folder: str) -> dict[str, Any]:
-        """Write effects and trees to a new folder, and return the description that ``load`` needs with it."""
-        writes = [lambda: self.effects.rows.write.parquet(f"{folder}/effects")]
+        """Write encoding and trees to a new folder, and return the description that ``load`` needs with it."""
         if self.trees is not None:
-            writes.append(lambda: self.trees.save(f"{folder}/trees"))
-        in_parallel(self.effects.rows.sparkSession, *writes)
+            self.trees.save(f"{folder}/trees")
         return {
             "settings": asdict(self.settings),
-            "effect_sizes": self.effects.sizes,
-            "fills": self.fills,
+            "cut_day": self.cut.day,
             "train_rows": self.train_rows,
-            "last_train_day": self.cut.day,
+            "encoding": self.encoding.save(f"{folder}/effects"),
         }
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, description: dict[str, Any]) -> "DemandModel":
         """The model that ``save`` wrote."""
-        effects = spark.read.schema(EFFECTS_SCHEMA).parquet(f"{folder}/effects")
         return cls(
             ModelSettings(**description["settings"]),
-            ValueTable(effects, "effect", description["effect_sizes"]),
-            description["fills"],
+            Cut(description["cut_day"]),
             description["train_rows"],
-            Cut(description["last_train_day"]),
+            InputEncoding.load(spark, f"{folder}/effects", description["encoding"]),
             GBTRegressionModel.load(f"{folder}/trees") if description["train_rows"] else None,
         )
 
 
-def fit_demand_model(history: DataFrame, settings: ModelSettings = FULL_MODEL) -> DemandModel:
-    """Learn effects, fill values and trees from these rows of a stored feature frame, and from nothing else."""
-    return fit_demand_models(history, [settings])[0]
+def fit_demand_model(frame: DataFrame, cut: Cut, settings: ModelSettings = FULL_MODEL) -> DemandModel:
+    """Learn encoding and trees from the rows of a stored feature frame up to the cut, and from no later row."""
+    return fit_demand_models(frame, cut, [settings])[0]
 
 
-def fit_demand_models(history: DataFrame, grid: Sequence[ModelSettings]) -> list[DemandModel]:
+def fit_demand_models(frame: DataFrame, cut: Cut, grid: Sequence[ModelSettings]) -> list[DemandModel]:
     """One model for each of the settings. They share one encoding of the rows, and are fitted side by side."""
-    labelled = select_model_inputs(history, "units").withColumn("label", log_target(F.col("units")))
-    encoder = _learn_encoding(labelled, grid[0])
-    if encoder.train_rows == 0:
-        return [replace(encoder, settings=settings) for settings in grid]
+    spark, history, label = frame.sparkSession, frame.where(cut.is_history), log_target(F.col("units"))
+    rows, encoding = in_parallel(spark, history.count, partial(InputEncoding.learn, history, label))
     # Placing and ordering rows by their key balances the tasks, and frees the seeded fit from the storage layout.
     # Boosting runs a job per tree level; the checkpoint keeps the plan that made the rows out of all those tasks.
     examples = checkpoint(
-        encoder.encode(labelled)
-        .repartition(task_count(history.sparkSession, encoder.train_rows), *KEY)
+        encoding.effects.look_up(history)
+        .repartition(task_count(spark, rows), *KEY)
         .sortWithinPartitions(*KEY)
-        .select("label", encoder.feature_vector().alias("_features"))
+        .select(label.alias("label"), encoding.feature_vector().alias("_features"))
     )
 
     def boost(settings: ModelSettings) -> DemandModel:
-        return replace(encoder, settings=settings, trees=_learner(settings).fit(examples))
-
-    return in_parallel(history.sparkSession, *[partial(boost, settings) for settings in grid])
-
-
-def _learn_encoding(labelled: DataFrame, settings: ModelSettings) -> DemandModel:
-    """A model without trees."""
-    rows, mean_label, last_day, *medians = labelled.agg(
-        F.count("*"),
-        F.avg("label"),
-        F.unix_date(F.max(WEEK)),
-        *[F.percentile_approx(name, 0.5) for name in NULLABLE_INPUTS],
-    ).first()
-    fills = {name: median or 0.0 for name, median in zip(NULLABLE_INPUTS, medians)}
-    return DemandModel(settings, _learn_effects(labelled, mean_label or 0.0), fills, rows, Cut(last_day))
-
+        return DemandModel(settings, cut, rows, encoding, _learner(settings).fit(examples) if rows else None)
 
-def _learn_effects(labelled: DataFrame, mean_label: float) -> ValueTable:
-    totals = totals_by_value(labelled, rows=F.count("*"), excess=F.sum(F.col("label") - mean_label))
-    # Single precision hides the last digits, which depend on the order of summation.
-    effect = (F.sum("excess") / (F.sum("rows") + PRIOR_ROWS)).cast("float")
-    effects = totals.groupBy("input_name", "input_value").agg(effect.alias("effect"))
-    return ValueTable.measure(checkpoint(effects), "effect")
+    return in_parallel(spark, *[partial(boost, settings) for settings in grid])
 
 
 def _learner(settings: ModelSettings) -> GBTRegressor:

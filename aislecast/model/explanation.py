@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislecast.functions.errors import absolute_error
-from aislecast.model.demand import INPUT_COLUMNS, DemandModel
+from aislecast.model.demand import DemandModel
+from aislecast.model.inputs import INPUT_COLUMNS
 from aislecast.operators.actions import ActionSpace, apply_action, set_price
 from aislecast.operators.decisions import decide
 from aislecast.operators.scorers import Scorer

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aislecast.functions.literals import nested_literal
 from aislecast.functions.numbers import clip, log_target, units_from_log
 from aislecast.model.demand import fit_demand_model
-from aislecast.operators.split import time_split
+from aislecast.operators.split import time_cutoff
 from aislecast.settings import ModelSettings
 
 # The model learns from this share of history; its misses on the remaining weeks set the bounds.
@@ -21,8 +21,8 @@ def prediction_intervals(
     history: DataFrame, rows: DataFrame, settings: ModelSettings, coverage: float = 0.8
 ) -> DataFrame:
     """Add ``units_pred`` and a central interval from ``units_low`` to ``units_high``, learned from history only."""
-    fitting, calibration = time_split(history, FITTING_SHARE)
-    model = fit_demand_model(fitting, settings)
+    model = fit_demand_model(history, time_cutoff(history, FITTING_SHARE), settings)
+    fitting, calibration = model.cut.split(history)
     margins = _margins(model.predict_units(fitting if calibration.isEmpty() else calibration), coverage)
     margin = F.get(nested_literal(margins, "array<array<double>>"), _demand_level())
     return model.predict_units(rows).withColumns({

@@ -1,11 +1,11 @@
 """The feature frame that the model learns from, and the contexts of weeks that have no sales row yet."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislecast.functions.literals import date_literal
 from aislecast.functions.numbers import guarded_ratio, zero_if_null
 from aislecast.functions.pricing import any_promo, observed_discount
 from aislecast.operators.history import LAG_SOURCES, REACH, add_history, demand_history_of, push_units, series_window
@@ -75,9 +75,9 @@ def following_week_contexts(panel: DataFrame) -> DataFrame:
     return _one_week_later(priced, CONTEXT_HISTORY).select(*KEY, *CALENDAR, "base_price", *HISTORY, "recent_units")
 
 
-def next_week_contexts(panel: DataFrame, latest_week: date | None) -> DataFrame:
-    """The coming week's contexts for the active series: those with a row in the panel's latest week."""
-    return following_week_contexts(panel).where(F.col(WEEK) == F.date_add(F.lit(latest_week).cast("date"), 7))
+def next_week_contexts(panel: DataFrame, latest_day: int | None) -> DataFrame:
+    """The coming week's contexts for the active series: those with a row on the panel's latest day."""
+    return following_week_contexts(panel).where(F.col(WEEK) == F.date_add(date_literal(latest_day), 7))
 
 
 def advance_week(settled: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislecast.functions.literals import date_literal
 from aislecast.schemas import WEEK
 
 HISTORY_SHARE = 0.8
@@ -39,7 +39,7 @@ class Cut:
         return rows.where(self.is_history), rows.where(self.is_holdout)
 
     def _last_history_date(self) -> Column:
-        return F.date_from_unix_date(F.lit(None if self.day is None else math.floor(self.day)).cast("int"))
+        return date_literal(None if self.day is None else math.floor(self.day))
 
 
 def cut_day(quantile: float, rows_on_date: Column) -> Column:
@@ -63,6 +63,6 @@ def time_split(frame: DataFrame, quantile: float = HISTORY_SHARE) -> tuple[DataF
     return time_cutoff(frame, quantile).split(frame)
 
 
-def latest_week(rows: DataFrame) -> date | None:
-    """The last date, or None without rows."""
-    return rows.agg(F.max(WEEK)).first()[0]
+def last_day(rows: DataFrame) -> int | None:
+    """The latest date as days since 1970-01-01, or None without rows."""
+    return rows.agg(F.unix_date(F.max(WEEK))).first()[0]

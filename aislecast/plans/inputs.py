@@ -11,7 +11,7 @@ from aislecast.operators.landing import build_panel, is_valid
 from aislecast.operators.lookups import resolve_products, resolve_stores
 from aislecast.operators.patterns import HistoryProfile, profile_history
 from aislecast.operators.scenarios import Scenarios
-from aislecast.operators.split import Cut, latest_week, time_cutoff
+from aislecast.operators.split import Cut, last_day, time_cutoff
 from aislecast.schemas import INPUT_TABLES, KEY
 from aislecast.sources.formats import scan_parquet
 
@@ -85,4 +85,4 @@ class Inputs:
     @cached_property
     def next_week(self) -> DataFrame:
         """The coming week's contexts."""
-        return next_week_contexts(self.panel, latest_week(self.transactions.where(is_valid())))
+        return next_week_contexts(self.panel, last_day(self.transactions.where(is_valid())))

@@ -15,7 +15,7 @@ from aislecast.operators.encoding import select_model_inputs
 from aislecast.operators.lookups import join_lookups
 from aislecast.operators.patterns import profile_history
 from aislecast.operators.reports import response_curves
-from aislecast.operators.split import time_split
+from aislecast.operators.split import time_cutoff, time_split
 from aislecast.plans.inputs import Inputs
 from aislecast.plans.landing import land_inputs
 from aislecast.schemas import FLAGS, KEY
@@ -57,8 +57,8 @@ def run_all_stages(spark: SparkSession, data_dir: str, settings: ModelSettings =
 def predict_units(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
     """The saved and reloaded model's forecast for each holdout row, beside that of the model before saving."""
     warehouse = _with_frame(Inputs(spark, data_dir))
-    history, _ = time_split(warehouse.frame.read())
-    model = fit_demand_model(history, settings)
+    frame = warehouse.frame.read()
+    model = fit_demand_model(frame, time_cutoff(frame), settings)
     serve_model(warehouse, save_model(warehouse, model))
     training.forecast_holdout(warehouse, as_fitted=model)
     return warehouse.forecasts.read()
@@ -100,8 +100,8 @@ def per_category_models(spark: SparkSession, data_dir: str, settings: ModelSetti
 
 def input_importance(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
     """The 26 inputs, ranked by how much the holdout error grows when each is shuffled."""
-    history, holdout = time_split(_stored_frame(Inputs(spark, data_dir)))
-    return explanation.input_importance(fit_demand_model(history, settings), holdout)
+    model, holdout, _ = _fitted(Inputs(spark, data_dir), settings)
+    return explanation.input_importance(model, holdout)
 
 
 def prediction_intervals(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
@@ -114,22 +114,21 @@ def prediction_intervals(spark: SparkSession, data_dir: str, settings: ModelSett
 def multi_week_forecast(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
     """Four weeks of regular-price demand for every active series, each forecast feeding the next one's lags."""
     inputs = Inputs(spark, data_dir)
-    history, _ = time_split(_stored_frame(inputs))
-    model = fit_demand_model(history, settings)
+    model, _, _ = _fitted(inputs, settings)
     contexts = join_lookups(inputs.next_week, inputs.stores, inputs.products)
     return planning.multi_week_forecast(model.encode(contexts), model.score)
 
 
 def model_response_curves(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
     """Each product's predicted demand and revenue across the price grid and the patterns, to review the model."""
-    model, contexts, space = _decision_inputs(Inputs(spark, data_dir), settings)
-    return response_curves(space.score_candidates(contexts, model.score))
+    model, holdout, space = _fitted(Inputs(spark, data_dir), settings)
+    return response_curves(space.score_candidates(model.encode(holdout), model.score))
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
     """What the price and each promotion flag add to every recommendation, against full price without promotion."""
-    model, contexts, space = _decision_inputs(Inputs(spark, data_dir), settings)
-    return explanation.explain_recommendations(contexts, space, model.score)
+    model, holdout, space = _fitted(Inputs(spark, data_dir), settings)
+    return explanation.explain_recommendations(model.encode(holdout), space, model.score)
 
 
 def _with_frame(inputs: Inputs) -> Warehouse:
@@ -150,9 +149,9 @@ def _trained(inputs: Inputs, settings: ModelSettings) -> Warehouse:
     return warehouse
 
 
-def _decision_inputs(inputs: Inputs, settings: ModelSettings) -> tuple[DemandModel, DataFrame, ActionSpace]:
+def _fitted(inputs: Inputs, settings: ModelSettings) -> tuple[DemandModel, DataFrame, ActionSpace]:
+    """A model of history, the holdout, and the standard actions."""
     frame = _stored_frame(inputs)
     profile = profile_history(frame)
-    history, holdout = profile.cut.split(frame)
-    model = fit_demand_model(history, settings)
-    return model, model.encode(holdout), ActionSpace.of(profile.patterns)
+    model = fit_demand_model(frame, profile.cut, settings)
+    return model, frame.where(profile.cut.is_holdout), ActionSpace.of(profile.patterns)

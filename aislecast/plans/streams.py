@@ -1,6 +1,9 @@
 """Queries that backfill a streaming job from a stored table, and return the table that the job keeps current."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from aislecast.operators.scorers import formula_scorer
 from aislecast.plans.inputs import Inputs
@@ -12,52 +15,52 @@ from aislecast.streaming.runner import replay
 
 def stream_extract_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current transactions from workbooks as they arrive, with later deliveries replacing earlier ones."""
-    warehouse = Warehouse.scratch(spark)
-    latest.load_workbooks(warehouse, _stream(Inputs(spark, data_dir), "workbooks")).awaitTermination()
-    return warehouse.live("transactions").read()
+    return _backfill_state(Inputs(spark, data_dir), "workbooks", latest.load_workbooks).live("transactions").read()
 
 
 def stream_upsert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid version of every row in a feed that repeats and reorders its messages."""
-    warehouse = Warehouse.scratch(spark)
-    latest.upsert_feed(warehouse, _stream(Inputs(spark, data_dir), "tx_feed")).awaitTermination()
-    return warehouse.live("feed").read()
+    return _backfill_state(Inputs(spark, data_dir), "tx_feed", latest.upsert_feed).live("feed").read()
 
 
 def stream_resolve_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resolved store table, kept current as listings arrive."""
-    warehouse = Warehouse.scratch(spark)
-    latest.keep_stores_resolved(warehouse, _stream(Inputs(spark, data_dir), "store_lookup")).awaitTermination()
-    return warehouse.live("stores").read()
+    return _backfill_state(Inputs(spark, data_dir), "store_lookup", latest.keep_stores_resolved).live("stores").read()
 
 
 def stream_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand lags, kept current as transactions arrive in any order."""
-    warehouse = Warehouse.scratch(spark)
-    derived.keep_history_features(warehouse, _stream(Inputs(spark, data_dir), "weekly_tx")).awaitTermination()
-    return warehouse.live("history").read()
+    return _backfill(Inputs(spark, data_dir), "weekly_tx", derived.keep_history_features).live("history").read()
 
 
 def stream_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live sales per week, category and promotion pattern, in which a correction replaces its original."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    derived.keep_weekly_totals(warehouse, _stream(inputs, "tx_feed"), inputs.products).awaitTermination()
+    inputs = Inputs(spark, data_dir)
+    warehouse = _backfill(inputs, "tx_feed", derived.keep_weekly_totals, products=inputs.products)
     return warehouse.live("weekly_totals").read()
 
 
 def stream_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly error of the panel's last trailing mean, as the actual sales arrive."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    derived.track_forecast_error(warehouse, _stream(inputs, "tx_feed"), inputs.panel).awaitTermination()
-    return warehouse.live("forecast_error").read()
+    inputs = Inputs(spark, data_dir)
+    return _backfill(inputs, "tx_feed", derived.track_forecast_error, panel=inputs.panel).live("forecast_error").read()
 
 
 def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' next price and promotion by the formula scorer, kept current as its sales arrive."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    derived.keep_recommendations(warehouse, _stream(inputs, "tx_feed"), inputs.panel, formula_scorer).awaitTermination()
+    inputs = Inputs(spark, data_dir)
+    warehouse = _backfill(inputs, "tx_feed", derived.keep_recommendations, panel=inputs.panel, scorer=formula_scorer)
     return warehouse.live("recommendations").read()
 
 
-def _stream(inputs: Inputs, name: str) -> DataFrame:
-    return replay(inputs.table(name), INPUT_TABLES[name])
+def _backfill(inputs: Inputs, table: str, job: Callable[..., StreamingQuery], **arguments) -> Warehouse:
+    """A scratch warehouse in which the job has taken in the whole table."""
+    warehouse = Warehouse.scratch(inputs.spark)
+    job(warehouse, replay(inputs.table(table), INPUT_TABLES[table]), **arguments).awaitTermination()
+    return warehouse
+
+
+def _backfill_state(inputs: Inputs, table: str, job: Callable[..., StreamingQuery]) -> Warehouse:
+    """The same for a job with state, which gets a partition per split of the table and at least one per core."""
+    partitions = max(inputs.table(table).rdd.getNumPartitions(), inputs.spark.sparkContext.defaultParallelism)
+    return _backfill(inputs, table, job, state_partitions=partitions)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aislecast.functions.literals import date_literal
 from aislecast.functions.numbers import zero_if_null
 from aislecast.operators.accuracy import weekly_errors
 from aislecast.operators.actions import ActionSpace, best_bids, bid
@@ -20,7 +21,7 @@ from aislecast.operators.lookups import join_products
 from aislecast.operators.merging import FEED_ORDER, of_same_series
 from aislecast.operators.patterns import profile_history
 from aislecast.operators.scorers import Scorer
-from aislecast.operators.split import latest_week
+from aislecast.operators.split import last_day
 from aislecast.schemas import ACTION, DEMAND_HISTORY, KEY, PATTERN, SERIES, SERIES_KEY, WEEK
 from aislecast.settings import STANDARD_POLICY, PolicySettings
 from aislecast.sources.scratch import materialize
@@ -76,8 +77,8 @@ def track_forecast_error(
     forecasts = materialize(
         recent_rows(panel).groupBy(*SERIES).agg(F.avg("units").alias("units_pred"), F.max(WEEK).alias(WEEK))
     )
-    panel_end = latest_week(forecasts)
-    is_new = F.lit(True) if panel_end is None else F.col(WEEK) > panel_end
+    panel_end = last_day(forecasts)
+    is_new = F.lit(True) if panel_end is None else F.col(WEEK) > date_literal(panel_end)
 
     def track(batch: DataFrame) -> None:
         messages = batch.where(is_valid() & is_new).select(*KEY, "units", "feed_id")
@@ -129,5 +130,5 @@ def _winners_of_same_weeks(warehouse: Warehouse, name: str, messages: DataFrame)
     The calendar bounds the list of weeks, and as a literal it lets the scan skip the ledger's other row groups.
     """
     versions = _ledger(warehouse, name, messages.sortWithinPartitions(WEEK))
-    weeks = messages.agg(F.collect_set(WEEK)).first()[0]
+    weeks = [date_literal(day) for day in messages.agg(F.collect_set(F.unix_date(WEEK))).first()[0]]
     return keep_last_per_key(versions.where(F.col(WEEK).isin(weeks)), SERIES_KEY, FEED_ORDER)

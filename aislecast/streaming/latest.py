@@ -27,13 +27,17 @@ from aislecast.sources.workbooks import (
 from aislecast.streaming.runner import start
 
 
-def upsert_feed(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+def upsert_feed(
+    warehouse: Warehouse, feed: DataFrame, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep 'live/feed': each key's valid message with the highest ``feed_id``, and its number of ``versions``."""
     messages = clean_money(_first_deliveries(feed, "feed_id")).withColumn("reason", fault())
-    return _keep_latest(warehouse, "feed", messages, FEED_ORDER, "versions", every)
+    return _keep_latest(warehouse, "feed", messages, FEED_ORDER, "versions", every, state_partitions)
 
 
-def load_workbooks(warehouse: Warehouse, workbooks: DataFrame, every: str | None = None) -> StreamingQuery:
+def load_workbooks(
+    warehouse: Warehouse, workbooks: DataFrame, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep 'live/transactions': each key's valid sheet row from the latest delivery, and its number of ``copies``.
 
     An unreadable file or incomplete sheet is quarantined as row 0 of its workbook.
@@ -41,13 +45,15 @@ def load_workbooks(warehouse: Warehouse, workbooks: DataFrame, every: str | None
     decoded = decode_workbooks(workbooks.dropDuplicates(["workbook_id"]), [TRANSACTION_SHEET])
     rows = type_cells(decoded, TRANSACTION_SHEET).where((F.col("sheet_row") != STATUS_ROW) | (F.col("status") != "ok"))
     checked = rows.select(*TRANSACTIONS, *SHEET_POSITION, F.coalesce("status", fault()).alias("reason"))
-    return _keep_latest(warehouse, "transactions", checked, SHEET_POSITION, "copies", every)
+    return _keep_latest(warehouse, "transactions", checked, SHEET_POSITION, "copies", every, state_partitions)
 
 
-def keep_stores_resolved(warehouse: Warehouse, listings: DataFrame, every: str | None = None) -> StreamingQuery:
+def keep_stores_resolved(
+    warehouse: Warehouse, listings: DataFrame, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep 'live/stores': each store's first listing, marked once its segment labels conflict."""
     stores = resolve_stores(listings.dropDuplicates(["src_row"]))
-    return start(warehouse, "stores", stores, warehouse.live("stores").upsert, every)
+    return start(warehouse, "stores", stores, warehouse.live("stores").upsert, every, state_partitions)
 
 
 def _first_deliveries(stream: DataFrame, identity: str) -> DataFrame:
@@ -62,7 +68,13 @@ def _first_deliveries(stream: DataFrame, identity: str) -> DataFrame:
 
 
 def _keep_latest(
-    warehouse: Warehouse, name: str, rows: DataFrame, position: Sequence[str], count: str, every: str | None
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    position: Sequence[str],
+    count: str,
+    every: str | None,
+    state_partitions: int | None,
 ) -> StreamingQuery:
     """A row with a ``reason`` forms a group of its own, so one pass feeds both the table and the quarantine."""
     rejected = F.col("reason").isNotNull()
@@ -79,4 +91,4 @@ def _keep_latest(
         finally:
             changes.unpersist()
 
-    return start(warehouse, name, latest.select("row.*", count), publish, every)
+    return start(warehouse, name, latest.select("row.*", count), publish, every, state_partitions)

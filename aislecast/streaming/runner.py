@@ -6,7 +6,9 @@ watermark, because no row may be dropped for being late.
 """
 
 import math
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +18,9 @@ from aislecast.sources.scratch import scratch_path
 from aislecast.sources.warehouse import Warehouse
 
 MIN_FILES_PER_BATCH = 4
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_start_lock = threading.Lock()
 
 
 def read_deliveries(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int = 1000) -> DataFrame:
@@ -33,16 +38,31 @@ def replay(table: DataFrame, schema: Schema, batches: int = 3) -> DataFrame:
 
 
 def start(
-    warehouse: Warehouse, name: str, stream: DataFrame, on_batch: Callable[[DataFrame], object], every: str | None
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    on_batch: Callable[[DataFrame], object],
+    every: str | None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start or resume the named job; ``on_batch`` gets the new or changed rows of each batch.
 
-    With ``every``, such as '5 minutes', the job keeps running. Without, it takes what has arrived and ends.
+    With ``every``, such as '5 minutes', the job keeps running. Without, it takes what has arrived and ends. A job
+    keeps the ``state_partitions`` of its first start for good; the default is the session's shuffle partitions.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: on_batch(batch))
-        .trigger(**trigger)
-        .start(checkpointLocation=warehouse.path(f"checkpoints/{name}"))
-    )
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: on_batch(batch))
+    with _shuffle_partitions(stream.sparkSession, state_partitions) if state_partitions else nullcontext():
+        return writer.trigger(**trigger).start(checkpointLocation=warehouse.path(f"checkpoints/{name}"))
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so the session gets its own back straight after."""
+    with _start_lock:
+        usual = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions)
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)

@@ -18,7 +18,7 @@ from aislecast.operators.actions import ActionSpace
 from aislecast.operators.decisions import POLICIES, decide
 from aislecast.operators.patterns import Pattern, profile_history
 from aislecast.operators.reports import response_curves
-from aislecast.operators.split import time_split
+from aislecast.operators.split import time_cutoff, time_split
 from aislecast.plans.inputs import Inputs
 from aislecast.schemas import CATEGORICAL_INPUTS, KEY, NUMERIC_INPUTS
 from aislecast.sources.scratch import materialize
@@ -43,8 +43,8 @@ def holdout(frame):
 
 
 @pytest.fixture(scope="module")
-def model(history):
-    return fit_demand_model(history, QUICK_MODEL)
+def model(frame):
+    return fit_demand_model(frame, time_cutoff(frame), QUICK_MODEL)
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +84,7 @@ def test_saving_loses_nothing(warehouse, model, holdout):
     serve_model(warehouse, save_model(warehouse, model))
     loaded = load_model(warehouse)
     assert (loaded.settings, loaded.cut, loaded.train_rows) == (model.settings, model.cut, model.train_rows)
-    assert all(warehouse.root in path for path in loaded.effects.rows.inputFiles())
+    assert all(warehouse.root in path for path in loaded.encoding.effects.rows.inputFiles())
     assert predictions(loaded, holdout) == predictions(model, holdout)
 
     with pytest.raises(FileNotFoundError):
@@ -94,9 +94,10 @@ def test_saving_loses_nothing(warehouse, model, holdout):
 
 def test_the_fit_sees_neither_the_holdout_nor_the_storage_layout(spark, small_dir):
     frame = materialize(Inputs(spark, small_dir).frame)
-    history, holdout = time_split(frame)
+    cut = time_cutoff(frame)
+    history, holdout = cut.split(frame)
     altered = history.unionByName(holdout.withColumns({"units": F.lit(5000), "price": F.lit(99.0)})).repartition(3)
-    first, second = for_each(spark, lambda rows: fit_demand_model(time_split(rows)[0], TINY_MODEL), [frame, altered])
+    first, second = for_each(spark, lambda rows: fit_demand_model(rows, cut, TINY_MODEL), [frame, altered])
     assert predictions(first, holdout) == predictions(second, holdout)
 
 

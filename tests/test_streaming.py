@@ -12,7 +12,7 @@ from aislecast.schemas import FEED, INPUT_TABLES, WORKBOOKS
 from aislecast.sources.tables import Table
 from aislecast.sources.workbooks import TRANSACTION_SHEET
 from aislecast.streaming import derived, latest
-from aislecast.streaming.runner import read_deliveries
+from aislecast.streaming.runner import SHUFFLE_PARTITIONS, read_deliveries, replay
 from tests.generated import messy_tables, write_tables
 from tests.generated_workbooks import deliveries, grid, workbook_bytes
 from tests.support import assert_same_rows, deliver, run_sql, sale, values, week
@@ -84,11 +84,20 @@ def test_an_older_or_invalid_message_replaces_nothing(spark, warehouse, tmp_path
     invalid = sale(feed_id=9, units=None)
     for batch in ([sale(feed_id=5, units=50), invalid], [sale(feed_id=3, units=30), invalid]):
         deliver(tmp_path / "inbox", batch, FEED)
-    latest.upsert_feed(warehouse, read_deliveries(spark, str(tmp_path / "inbox"), FEED, 1)).awaitTermination()
+    messages = read_deliveries(spark, str(tmp_path / "inbox"), FEED, files_per_batch=1)
+    latest.upsert_feed(warehouse, messages).awaitTermination()
     assert values(warehouse.live("feed").read(), "feed_id", "units", "versions") == [(5, 50, 2)]
     assert values(warehouse.quarantine("live_feed").read(), "feed_id", "reason") == [(9, "bad_units")]
 
 
+def test_a_replay_takes_several_batches_with_the_state_partitions_asked_for(spark, warehouse, messy_dir):
+    usual = spark.conf.get(SHUFFLE_PARTITIONS)
+    query = latest.upsert_feed(warehouse, replay(Inputs(spark, messy_dir).table("tx_feed"), FEED), state_partitions=2)
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == usual
+    query.awaitTermination()
+    assert [batch.stateOperators[0].numShufflePartitions for batch in query.recentProgress] == [2, 2, 2]
+
+
 def test_redelivered_workbooks_count_once_and_faults_are_quarantined(spark, warehouse, tmp_path):
     def book(*sales):
         return workbook_bytes({TRANSACTION_SHEET.name: grid(TRANSACTION_SHEET, sales)})
