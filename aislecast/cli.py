@@ -234,8 +234,8 @@ def stream_recommendations(
 
 @command("show")
 def show(warehouse: Warehouse, table: str) -> None:
-    """Show the first rows of a Parquet table in the warehouse."""
-    warehouse.table(table).read().show(SHOWN_ROWS)
+    """Show the first rows of a table in the warehouse."""
+    warehouse.read(table).show(SHOWN_ROWS)
 
 
 @command("folders")

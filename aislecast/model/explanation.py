@@ -38,6 +38,7 @@ def input_importance(model: DemandModel, holdout: DataFrame, seed: int = 42) ->
     errors = model.score(variants).groupBy("place").agg(
         F.avg("base_error").alias("base_error"), F.avg(error - F.col("base_error")).alias("rise")
     )
+    # From here on there is one row per input.
     name = F.get(F.lit(list(INPUT_COLUMNS)), "place")
     base_mae = F.first("base_error").over(Window.orderBy("place"))
     inputs = errors.select(

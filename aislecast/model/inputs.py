@@ -30,7 +30,7 @@ PRIOR_ROWS = 20
 
 @dataclass(frozen=True)
 class InputEncoding:
-    """The effect of each categorical value, and the medians that stand in for missing prices."""
+    """The effect of each categorical value, and the typical values that stand in for missing prices."""
 
     effects: ValueTable
     fills: dict[str, float]
@@ -38,17 +38,17 @@ class InputEncoding:
     @classmethod
     def learn(cls, history: DataFrame, label: Column) -> "InputEncoding":
         """Learn from these rows of a stored feature frame, and from nothing else."""
-        overall = history.agg(F.avg(label), *[F.percentile_approx(name, 0.5) for name in NULLABLE_INPUTS])
+        overall = history.agg(F.avg(label), *map(_typical_value, NULLABLE_INPUTS))
         partial_totals = totals_by_value(history, rows=F.count("*"), total=F.sum(label))
         totals = partial_totals.groupBy("input_name", "input_value").agg(
             F.sum("rows").alias("rows"), F.sum("total").alias("total")
         )
         summary, values = in_parallel(history.sparkSession, overall.first, lambda: checkpoint(totals))
-        mean_label, *medians = [figure or 0.0 for figure in summary]
+        mean_label, *fills = [figure or 0.0 for figure in summary]
         # Single precision hides the last digits, which depend on the order of summation.
         effect = ((F.col("total") - F.col("rows") * mean_label) / (F.col("rows") + PRIOR_ROWS)).cast("float")
         effects = values.select("input_name", "input_value", effect.alias("effect"))
-        return cls(ValueTable.measure(effects, "effect"), dict(zip(NULLABLE_INPUTS, medians)))
+        return cls(ValueTable.measure(effects, "effect"), dict(zip(NULLABLE_INPUTS, fills)))
 
     def feature_vector(self) -> Column:
         """The 26 numbers of a row that has its effects."""
@@ -65,3 +65,8 @@ class InputEncoding:
         """The encoding that ``save`` wrote."""
         effects = spark.read.schema(EFFECTS_SCHEMA).parquet(folder)
         return cls(ValueTable(effects, "effect", description["effect_sizes"]), description["fills"])
+
+
+def _typical_value(name: str) -> Column:
+    """Aggregate: the mean on a log-like scale, which a mistyped price barely moves."""
+    return F.round(F.sinh(F.avg(F.asinh(name))), 4)

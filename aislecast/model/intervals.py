@@ -36,10 +36,14 @@ def _demand_level() -> Column:
 
 
 def _margins(predicted: DataFrame, coverage: float) -> list[tuple[float, float]]:
-    """How far each level's bounds lie from the log prediction. A level with few rows takes the overall margins."""
+    """How far each level's bounds lie from the log prediction. A level with few rows takes the overall margins.
+
+    The quantiles come from a histogram of the rounded misses, whose size the log scale bounds.
+    """
     miss, tail = log_target(F.col("units")) - F.col("log_pred"), (1 - coverage) / 2
-    levels = predicted.withColumn("level", _demand_level()).rollup("level").agg(
-        F.count("*").alias("rows"), F.percentile_approx(miss, [tail, 1 - tail]).alias("misses")
+    histogram = predicted.groupBy(_demand_level().alias("level"), F.round(miss, 3).alias("miss")).count()
+    levels = histogram.rollup("level").agg(
+        F.sum("count").alias("rows"), F.percentile("miss", [tail, 1 - tail], F.col("count")).alias("misses")
     )
     usable = levels.where(F.col("level").isNull() | (F.col("rows") >= MIN_ROWS_PER_LEVEL))
     misses = dict(usable.select("level", "misses").collect())

@@ -33,7 +33,7 @@ class ValueTable:
 
     @classmethod
     def measure(cls, rows: DataFrame, column: str) -> "ValueTable":
-        """Wrap rows that are already stored, since they are read once per input."""
+        """Wrap rows that are already stored, since they are read once per input. Only the nine sizes are fetched."""
         size = F.count("*") * BYTES_PER_ENTRY + F.coalesce(F.sum(F.octet_length("input_value")), F.lit(0))
         return cls(rows, column, dict(rows.groupBy("input_name").agg(size).collect()))
 

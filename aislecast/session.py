@@ -29,6 +29,9 @@ MAX_CONCURRENT_JOBS = 8
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
 
+# Beyond this many tasks, tracking a shuffle's blocks costs more than letting larger tasks spill.
+MAX_TASKS = 200_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session that splits skewed joins at run time. Without ``master``, spark-submit's choice stands."""
@@ -36,11 +39,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def task_count(spark: SparkSession, rows: float) -> int:
+def task_count(spark: SparkSession, rows: float, rows_per_task: int = MAX_ROWS_PER_TASK) -> int:
     """Over how many tasks to spread so many rows: a few for a small table, else whole waves of all the cores."""
     cores = spark.sparkContext.defaultParallelism
-    waves = math.ceil(rows / (cores * MAX_ROWS_PER_TASK))
-    return max(min(waves * cores, math.ceil(rows / MIN_ROWS_PER_TASK)), 1)
+    waves = math.ceil(rows / (cores * rows_per_task))
+    return max(min(waves * cores, math.ceil(rows / MIN_ROWS_PER_TASK), MAX_TASKS), 1)
 
 
 def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:

@@ -18,8 +18,8 @@ MAX_PATCHES = 16
 class Table(Versions):
     """A Parquet table: its newest full version, amended by the patches published after it.
 
-    An upsert writes only its own rows, as a patch, so its cost does not grow with the table. A patch replaces
-    all earlier rows that share its values of ``key``; with a coarse key such as the week it replaces whole weeks.
+    An upsert writes only its own rows, as a patch, until ``MAX_PATCHES`` have gathered. A patch replaces all
+    earlier rows that share its values of ``key``; with a coarse key such as the week it replaces whole weeks.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
@@ -91,7 +91,8 @@ class CsvTable(Versions):
         """Make ``rows`` the table's whole content, and return their number."""
 
         def write(folder: str) -> dict:
-            return {"rows": _write_counted(rows.select(*self.schema), lambda counted: write_csv(counted, folder))}
+            count = _write_counted(rows.select(*self.schema), lambda counted: write_csv(counted, folder))
+            return {"rows": count, "csv_schema": dict(self.schema)}
 
         return self.publish(write).note["rows"]
 

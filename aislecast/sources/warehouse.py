@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from aislecast.schemas import KEY, METRICS, RECOMMENDATIONS, SERIES, WEEK, Schema
 from aislecast.sources.scratch import scratch_path
@@ -46,6 +46,11 @@ class Warehouse:
     def csv(self, name: str, schema: Schema) -> CsvTable:
         return CsvTable(self.spark, self.path(name), schema)
 
+    def read(self, name: str) -> DataFrame:
+        """The current rows of any Parquet or CSV table, with the schema that it was written with."""
+        csv_schema = self.versions(name).current().note.get("csv_schema")
+        return (self.csv(name, csv_schema) if csv_schema else self.table(name)).read()
+
     def extracted(self, name: str) -> Table:
         """Typed but unchecked deliveries: 'transactions', 'stores', 'products' or the 'text_export'."""
         return self.table(f"extracted/{name}")

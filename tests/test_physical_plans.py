@@ -13,6 +13,7 @@ from aislecast.operators.quality import repeated_uploads
 from aislecast.plans import accuracy, decisions, features, landing, quality
 from aislecast.plans.inputs import Inputs
 from aislecast.schemas import FLAGS, SERIES_KEY
+from aislecast.session import MAX_TASKS, task_count
 from aislecast.sources.scratch import materialize
 from tests.support import NO_BROADCASTS, for_each, physical_plan, session_settings
 
@@ -34,6 +35,12 @@ def test_deduplication_the_key_check_and_all_features_share_one_shuffle(spark, s
     assert physical_plan(rows).count("Sort [") == 1
 
 
+def test_the_number_of_tasks_follows_the_rows(spark):
+    cores = spark.sparkContext.defaultParallelism
+    sizes = [0, 500, 200_000 * cores, 2_500_000 * cores, 10**15]
+    assert [task_count(spark, rows) for rows in sizes] == [1, 1, cores, 3 * cores, MAX_TASKS]
+
+
 def test_the_repeats_of_a_crowded_series_are_reduced_before_any_shuffle(spark, messy_dir):
     plan = physical_plan(build_panel(Inputs(spark, messy_dir).transactions, crowded_rows=200))
     assert re.search(r"WindowGroupLimit .* Partial", plan[plan.rindex("Exchange"):])

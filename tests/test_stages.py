@@ -121,13 +121,14 @@ def test_the_command_line_runs_each_job_alone(spark, warehouse, inbox, tmp_path,
     assert json.loads(run("recommend", "--policy", policy))["candidates"] == 20
     assert json.loads(run("report"))["promo_rate"] == 2
     assert "revenue_only" in run("show", "--table", "reports/promo_rate")
+    assert "smape" in run("show", "--table", "metrics")
     assert json.loads(run("export-recommendations"))["recommendations"] == 10
 
     run("stream-recommendations", "--source", messages, "--policy", policy)
     assert values(warehouse.live("recommendations").read(), "week_end_date") == [(week(11),)]
     assert json.loads(run("merge", "--feed", messages))["merged"] == 1
     assert json.loads(run("refresh")) == {"refreshed": 1}
-    assert json.loads(run("next-week", "--policy", policy, "--formula")) == {"recommendations": 2}
+    assert json.loads(run("next-week", "--policy", policy, "--formula"))["recommendations"] == 2
     assert len(json.loads(run("folders", "--table", "frame"))["current"]) == 2
 
 
