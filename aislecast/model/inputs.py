@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislecast.operators.encoding import ValueTable, totals_by_value
+from aislecast.operators.encoding import ValueTable, group_by_value
 from aislecast.schemas import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 from aislecast.session import in_parallel
 from aislecast.sources.scratch import checkpoint
@@ -39,10 +39,8 @@ class InputEncoding:
     def learn(cls, history: DataFrame, label: Column) -> "InputEncoding":
         """Learn from these rows of a stored feature frame, and from nothing else."""
         overall = history.agg(F.avg(label), *map(_typical_value, NULLABLE_INPUTS))
-        partial_totals = totals_by_value(history, rows=F.count("*"), total=F.sum(label))
-        totals = partial_totals.groupBy("input_name", "input_value").agg(
-            F.sum("rows").alias("rows"), F.sum("total").alias("total")
-        )
+        series = history.groupBy(*CATEGORICAL_INPUTS).agg(F.count("*").alias("rows"), F.sum(label).alias("total"))
+        totals = group_by_value(series).agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"))
         summary, values = in_parallel(history.sparkSession, overall.first, lambda: checkpoint(totals))
         mean_label, *fills = [figure or 0.0 for figure in summary]
         # Single precision hides the last digits, which depend on the order of summation.

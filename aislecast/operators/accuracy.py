@@ -10,7 +10,7 @@ from aislecast.functions.errors import absolute_error, mae, smape, symmetric_err
 from aislecast.functions.numbers import zero_if_null
 from aislecast.operators.history import demand_lags, trailing_mean
 from aislecast.operators.keys import top_per_key
-from aislecast.operators.lookups import join_products
+from aislecast.operators.lookups import join_lookups, join_products
 from aislecast.operators.split import Cut
 from aislecast.schemas import KEY, METRICS, SERIES, WEEK
 
@@ -48,12 +48,15 @@ def error_quantiles(scored: DataFrame) -> DataFrame:
     return scored.groupBy(WEEK).agg(F.count("*").alias("test_rows"), *tail_quantiles(error))
 
 
-def error_rollup(scored: DataFrame) -> DataFrame:
+def error_rollup(scored: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Errors overall, by store segment, by product category and by both. Null is a group of its own."""
     by_seg, by_category = F.grouping("seg") == 0, F.grouping("category") == 0
     breakdown = F.when(by_seg & by_category, "seg_category").when(by_seg, "seg").when(by_category, "category")
-    groups = scored.withColumnRenamed("seg_value_name", "seg").cube("seg", "category").agg(
-        *error_metrics(),
+    series = join_lookups(_series_totals(scored), stores, products).withColumnRenamed("seg_value_name", "seg")
+    groups = series.cube("seg", "category").agg(
+        F.sum("test_rows").alias("test_rows"),
+        (F.sum("abs_error") / F.sum("test_rows")).alias("mae"),
+        (F.sum("symmetric_error") / F.sum("test_rows")).alias("smape"),
         F.sum("units").alias("units_actual"),
         F.sum("units_pred").alias("units_forecast"),
         breakdown.otherwise("all").alias("breakdown"),
@@ -63,12 +66,23 @@ def error_rollup(scored: DataFrame) -> DataFrame:
 
 def worst_series(scored: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` series of each category with the largest summed error, rounded to four decimals."""
-    error = absolute_error(F.col("units"), F.col("units_pred"))
-    series = scored.groupBy(*SERIES).agg(F.count("*").alias("test_rows"), F.round(F.sum(error), 4).alias("abs_error"))
-    worst = top_per_key(join_products(series, products), ["category"], [F.desc("abs_error"), *SERIES], n, "error_rank")
+    series = join_products(_series_totals(scored), products).withColumn("abs_error", F.round("abs_error", 4))
+    worst = top_per_key(series, ["category"], [F.desc("abs_error"), *SERIES], n, "error_rank")
     return worst.select("category", "error_rank", *SERIES, "test_rows", "abs_error")
 
 
+def _series_totals(scored: DataFrame) -> DataFrame:
+    """Sums per series, so that a lookup meets one row for all of a series' weeks."""
+    actual, forecast = F.col("units"), F.col("units_pred")
+    return scored.groupBy(*SERIES).agg(
+        F.count("*").alias("test_rows"),
+        F.sum(absolute_error(actual, forecast)).alias("abs_error"),
+        F.sum(symmetric_error(actual, forecast)).alias("symmetric_error"),
+        F.sum(actual).alias("units"),
+        F.sum(forecast).alias("units_pred"),
+    )
+
+
 def baseline_backtest(panel: DataFrame, cut: Cut) -> DataFrame:
     """The holdout errors of four simple forecasts made from a panel. A missing forecast counts as 0."""
     series = Window.partitionBy(*SERIES).orderBy("_day")

@@ -3,16 +3,24 @@
 What is learned about categorical values lives in tables, because the number of stores grows with the data.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from aislecast.functions.numbers import log_target
+from aislecast.operators.lookups import join_lookups
 from aislecast.operators.ordering import number_rows
 from aislecast.operators.split import Cut
-from aislecast.schemas import CATEGORICAL_INPUTS, KEY, NUMERIC_INPUTS, WEEK
+from aislecast.schemas import (
+    CATEGORICAL_INPUTS,
+    KEY,
+    NUMERIC_INPUTS,
+    PRODUCT_ATTRIBUTES,
+    SERIES,
+    STORE_ATTRIBUTES,
+    WEEK,
+)
 from aislecast.sources.scratch import materialize
 
 # The largest input that is broadcast, and what an entry is taken to need beside its text.
@@ -58,24 +66,32 @@ def select_model_inputs(frame: DataFrame, *others: str) -> DataFrame:
     return frame.select(WEEK, *CATEGORICAL_INPUTS, *NUMERIC_INPUTS, *others)
 
 
-def totals_by_value(frame: DataFrame, **totals: Column) -> DataFrame:
-    """Partial ``totals`` for each ``input_name`` and ``input_value``, to be combined by a further aggregation.
+def describe_series(panel: DataFrame, stores: DataFrame, products: DataFrame, cut: Cut) -> DataFrame:
+    """One row per series, with its nine categorical inputs and its size on each side of the cut.
 
-    The frame is first reduced to one row per series, so that only those rows are repeated for the nine inputs.
+    All rows of a series share those inputs, so the lookups and the encoding need only meet this much smaller table.
     """
-    series = frame.groupBy(*CATEGORICAL_INPUTS).agg(*[total.alias(name) for name, total in totals.items()])
-    as_text = series.selectExpr(*totals, *[f"CAST({name} AS string) AS {name}" for name in CATEGORICAL_INPUTS])
-    return as_text.unpivot(list(totals), list(CATEGORICAL_INPUTS), "input_name", "input_value")
+    sizes = panel.groupBy(*SERIES).agg(
+        F.count_if(cut.is_history).alias("history_rows"),
+        F.count_if(cut.is_holdout).alias("holdout_rows"),
+        F.sum(F.when(cut.is_holdout, F.col("units"))).alias("holdout_units"),
+        F.min(WEEK).alias("first_week"),
+    )
+    return join_lookups(sizes, stores, products).select(*sizes.columns, *STORE_ATTRIBUTES, *PRODUCT_ATTRIBUTES)
 
 
-def category_vocabulary(history: DataFrame) -> DataFrame:
-    """The one-hot ``slot`` of every categorical value in history: by input, then by value, with null last."""
-    values = (
-        totals_by_value(history, rows=F.count("*"))
-        .groupBy("input_name", "input_value")
-        .agg(F.sum("rows").alias("history_rows"))
-    )
-    numbers = [name for name, kind in history.select(*CATEGORICAL_INPUTS).dtypes if kind != "string"]
+def group_by_value(series: DataFrame) -> GroupedData:
+    """Group each row nine times, by ``input_name`` and by its ``input_value`` as text or null."""
+    figures = [name for name in series.columns if name not in CATEGORICAL_INPUTS]
+    as_text = series.selectExpr(*figures, *[f"CAST({name} AS string) AS {name}" for name in CATEGORICAL_INPUTS])
+    values = as_text.unpivot(figures, list(CATEGORICAL_INPUTS), "input_name", "input_value")
+    return values.groupBy("input_name", "input_value")
+
+
+def category_vocabulary(series: DataFrame) -> DataFrame:
+    """The one-hot ``slot`` of every value in the described series' history: by input, then by value, null last."""
+    values = group_by_value(series.where(F.col("history_rows") > 0)).agg(F.sum("history_rows").alias("history_rows"))
+    numbers = [name for name, kind in series.select(*CATEGORICAL_INPUTS).dtypes if kind != "string"]
     order = [
         F.array_position(F.lit(list(CATEGORICAL_INPUTS)), F.col("input_name")),
         F.when(F.col("input_name").isin(numbers), F.col("input_value").cast("bigint")).asc_nulls_last(),
@@ -84,44 +100,42 @@ def category_vocabulary(history: DataFrame) -> DataFrame:
     return number_rows(values, order, "slot", start=0)
 
 
-def one_hot_encode(frame: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def unseen_categories(series: DataFrame) -> DataFrame:
+    """The values of the described series that first appear in the holdout, with how much they sell there."""
+    values = group_by_value(series).agg(
+        F.sum("history_rows").alias("history_rows"),
+        F.sum("holdout_rows").alias("holdout_rows"),
+        F.sum("holdout_units").alias("units_sold"),
+        F.min("first_week").alias("first_week"),
+    )
+    return values.where(F.col("history_rows") == 0).drop("history_rows")
+
+
+def one_hot_encode(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add ``hot_slots``, the ascending slots of the row's values. An unseen value leaves its block all zeros."""
     slots = [f"{name}_slot" for name in CATEGORICAL_INPUTS]
-    encoded = ValueTable.measure(vocabulary, "slot").look_up(frame)
+    encoded = ValueTable.measure(vocabulary, "slot").look_up(rows)
     return encoded.withColumn("hot_slots", F.array_compact(F.array(*slots))).drop(*slots)
 
 
-def assemble_features(frame: DataFrame, cut: Cut) -> DataFrame:
-    """Every row as a label, sparse one-hot blocks learned from history, and 17 unscaled numbers."""
-    vocabulary = materialize(category_vocabulary(frame.where(cut.is_history)))
-    return one_hot_encode(select_model_inputs(frame, "units"), vocabulary).select(
+def assemble_features(features: DataFrame, series: DataFrame, cut: Cut) -> DataFrame:
+    """Every row as a label, its series' sparse one-hot blocks learned from history, and 17 unscaled numbers."""
+    series = materialize(series.select(*CATEGORICAL_INPUTS, "history_rows"))
+    vocabulary = materialize(category_vocabulary(series))
+    slots = one_hot_encode(series, vocabulary).select(*SERIES, "hot_slots")
+    return features.join(slots, list(SERIES), "left").select(
         *KEY,
         cut.side.alias("side"),
         log_target(F.col("units")).alias("label"),
         "hot_slots",
-        as_doubles(NUMERIC_INPUTS).alias("numeric_inputs"),
+        _numeric_inputs().alias("numeric_inputs"),
         F.lit(vocabulary.count() + len(NUMERIC_INPUTS)).cast("bigint").alias("width"),
     )
 
 
-def as_doubles(names: Sequence[str]) -> Column:
-    """The named columns as one array of doubles."""
-    return F.expr("array(" + ", ".join(f"CAST({name} AS double)" for name in names) + ")")
-
-
-def unseen_categories(frame: DataFrame, cut: Cut) -> DataFrame:
-    """The categorical values that first appear in the holdout, with how much they sell there."""
-    values = (
-        totals_by_value(frame, rows=F.count("*"), sold=F.sum(F.when(cut.is_holdout, F.col("units"))), first=F.min(WEEK))
-        .groupBy("input_name", "input_value")
-        .agg(F.sum("rows").alias("holdout_rows"), F.sum("sold").alias("units_sold"), F.min("first").alias(WEEK))
-    )
-    return values.where(cut.is_holdout).withColumnRenamed(WEEK, "first_week")
-
-
 def feature_drift(frame: DataFrame, cut: Cut) -> DataFrame:
     """Missing values, mean, spread and range of each numeric input, in history and in the holdout."""
-    inputs = frame.select(cut.side.alias("side"), F.posexplode(as_doubles(NUMERIC_INPUTS)).alias("place", "value"))
+    inputs = frame.select(cut.side.alias("side"), F.posexplode(_numeric_inputs()).alias("place", "value"))
     profile = inputs.groupBy("place", "side").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("value").isNull()).alias("null_rows"),
@@ -131,3 +145,7 @@ def feature_drift(frame: DataFrame, cut: Cut) -> DataFrame:
         F.max("value").alias("max_value"),
     )
     return profile.select(F.get(F.lit(list(NUMERIC_INPUTS)), "place").alias("input_name"), "*").drop("place")
+
+
+def _numeric_inputs() -> Column:
+    return F.array(*NUMERIC_INPUTS).cast("array<double>")

@@ -13,6 +13,7 @@ from aislecast.functions.pricing import any_promo, observed_discount
 from aislecast.operators.accuracy import tail_quantiles
 from aislecast.operators.features import promo_flags
 from aislecast.operators.history import series_window
+from aislecast.operators.keys import join_per_key
 from aislecast.operators.lookups import join_products
 from aislecast.schemas import FLAGS, PATTERN, SERIES, WEEK
 from aislecast.sources.scratch import materialize
@@ -111,8 +112,8 @@ def store_product_effects(history: DataFrame, sweeps: int = 10) -> DataFrame:
         stores = fit("store_num", given_products)
         if sweep % SWEEPS_PER_CHECKPOINT == 0 or sweep == sweeps:
             stores = materialize(stores)
-        products = fit("upc", series.join(stores, "store_num"))
-        given_products = series.join(products, "upc")
+        products = fit("upc", join_per_key(series, stores, "store_num"))
+        given_products = join_per_key(series, products, "upc")
 
     def labelled(effects: DataFrame, kind: str, key: str) -> DataFrame:
         return effects.select(F.lit(kind).alias("kind"), F.col(key).alias("id"), "history_rows", "effect")

@@ -22,7 +22,7 @@ def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailing mean's holdout error overall, by store segment, by product category and by both."""
     inputs = Inputs(spark, data_dir)
-    return accuracy.error_rollup(trailing_mean_scorer(inputs.frame.where(inputs.cut.is_holdout)))
+    return accuracy.error_rollup(_trailing_mean_forecasts(inputs), inputs.stores, inputs.products)
 
 
 def worst_series(spark: SparkSession, data_dir: str) -> DataFrame:

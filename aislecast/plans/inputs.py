@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from aislecast.operators.actions import ActionSpace
+from aislecast.operators.encoding import describe_series
 from aislecast.operators.features import build_feature_frame, next_week_contexts, panel_features
 from aislecast.operators.landing import build_panel, is_valid
 from aislecast.operators.lookups import resolve_products, resolve_stores
@@ -64,6 +65,10 @@ class Inputs:
     def cut(self) -> Cut:
         return time_cutoff(self.panel_keys)
 
+    @cached_property
+    def series(self) -> DataFrame:
+        return describe_series(self.panel, self.stores, self.products, self.cut)
+
     @cached_property
     def profile(self) -> HistoryProfile:
         return profile_history(self.panel)
