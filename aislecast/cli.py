@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from aislecast.jobs import export, extract, features, landing, recommend, report, stages, training
 from aislecast.model.registry import load_model, serve_model
 from aislecast.operators.lookups import join_lookups
+from aislecast.operators.ordering import with_source_position
 from aislecast.operators.scorers import Scorer, formula_scorer
 from aislecast.plans.catalog import named_queries
-from aislecast.schemas import INPUT_TABLES
+from aislecast.schemas import INPUT_TABLES, conform
 from aislecast.session import build_session
 from aislecast.settings import FULL_MODEL, ModelSettings, PolicySettings
-from aislecast.sources.formats import scan_parquet
 from aislecast.sources.warehouse import Warehouse
 from aislecast.sources.workbooks import read_workbooks
 from aislecast.streaming import derived, latest
@@ -99,7 +99,8 @@ def land(warehouse: Warehouse) -> dict:
 @command("land-tables")
 def land_tables(warehouse: Warehouse, transactions: str, stores: str, products: str) -> dict:
     """Validate and deduplicate tables that were delivered as Parquet."""
-    return landing.prepare_tables(warehouse, *map(warehouse.spark.read.parquet, (transactions, stores, products)))
+    tables = [_delivered(warehouse, path) for path in (transactions, stores, products)]
+    return landing.prepare_tables(warehouse, *tables)
 
 
 @command("features")
@@ -173,7 +174,7 @@ def use_model(warehouse: Warehouse, model: str) -> None:
 @command("export-transactions")
 def export_transactions(warehouse: Warehouse, transactions: str) -> dict:
     """Write transactions as Parquet files in store, product and week order."""
-    rows = scan_parquet(warehouse.spark, transactions, INPUT_TABLES["weekly_tx"])
+    rows = conform(_delivered(warehouse, transactions), INPUT_TABLES["weekly_tx"], transactions)
     return export.export_sorted_transactions(warehouse, rows) | {"folder": warehouse.sorted_export.current().path}
 
 
@@ -261,6 +262,10 @@ def run_query(name: str, tables: str, output: str | None = None) -> None:
         result.write.parquet(output)
 
 
+def _delivered(warehouse: Warehouse, path: str) -> DataFrame:
+    return with_source_position(warehouse.spark.read.parquet(path))
+
+
 def _arriving(warehouse: Warehouse, source: str, table: str) -> DataFrame:
     return read_deliveries(warehouse.spark, source, INPUT_TABLES[table])
 

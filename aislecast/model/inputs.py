@@ -66,5 +66,6 @@ class InputEncoding:
 
 
 def _typical_value(name: str) -> Column:
-    """Aggregate: the mean on a log-like scale, which a mistyped price barely moves."""
-    return F.round(F.sinh(F.avg(F.asinh(name))), 4)
+    """Aggregate: the mean on a signed log scale, which a mistyped price barely moves."""
+    mean = F.avg(F.signum(name) * F.log1p(F.abs(name)))
+    return F.round(F.signum(mean) * F.expm1(F.abs(mean)), 4)

@@ -32,6 +32,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "row
     return numbered.drop("_range", "_local", "_shift")
 
 
+def with_source_position(scanned: DataFrame) -> DataFrame:
+    """Rows straight from a Parquet scan with their ``src_row``; if they lack one, their place in the sorted files."""
+    if "src_row" in map(str.lower, scanned.columns):
+        return scanned
+    place = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+    return number_rows(scanned.withColumns(place), list(place), "src_row").drop(*place)
+
+
 def limit_rows(rows: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame:
     """The first ``n`` rows in the given total order, numbered from 1 in ``row_no``."""
     if n > MAX_TOP_K:

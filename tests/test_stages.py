@@ -11,7 +11,7 @@ from aislecast.jobs.features import build_features
 from aislecast.jobs.landing import merge_feed, prepare_tables
 from aislecast.model.registry import serving_model
 from aislecast.plans.catalog import named_queries
-from aislecast.schemas import FEED
+from aislecast.schemas import FEED, PRODUCTS, STORES, TRANSACTIONS
 from aislecast.sources.tables import Table
 from aislecast.sources.workbooks import PRODUCT_SHEET, STORE_SHEET, TRANSACTION_SHEET
 from tests.generated_workbooks import grid, workbook_bytes
@@ -132,6 +132,21 @@ def test_the_command_line_runs_each_job_alone(spark, warehouse, inbox, tmp_path,
     assert len(json.loads(run("folders", "--table", "frame"))["current"]) == 2
 
 
+def test_parquet_without_positions_is_taken_in_file_order(warehouse, tmp_path):
+    for batch in ([sale(0, units=1), sale(1, units=2)], [sale(0, units=3), sale(0, units=4)]):
+        deliver(tmp_path / "transactions", batch, TRANSACTIONS)
+    deliver(tmp_path / "stores", [{"store_id": 1, "store_name": name} for name in ("Quay", "Mill")], STORES)
+    deliver(tmp_path / "products", [{"UPC": 1}], {name.upper(): kind for name, kind in PRODUCTS.items()})
+    options = [f"--{name}={tmp_path / name}" for name in ("warehouse", "transactions", "stores", "products")]
+
+    cli.main(["land-tables", *options])
+    assert values(warehouse.transactions.read(), "week_end_date", "units") == [(week(0), 4), (week(1), 2)]
+    assert values(warehouse.stores.read(), "store_name") == [("Quay",)]
+
+    cli.main(["export-transactions", *options[:2]])
+    assert values(warehouse.sorted_export.read(), "row_no", "units") == [(1, 1), (2, 3), (3, 4), (4, 2)]
+
+
 def test_the_command_line_lists_and_runs_named_queries(spark, small_dir, tmp_path, capsys):
     cli.main(["queries"])
     described = json.loads(capsys.readouterr().out)
