@@ -1,7 +1,7 @@
 """How far forecasts miss. Unless stated otherwise, rows bring their ``units`` and a scorer's ``units_pred``."""
 
 import math
-from itertools import accumulate
+from itertools import accumulate, count, takewhile
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -139,10 +139,11 @@ def metric_confidence_interval(
     )
 
 
-def _poisson_draw(uniform: Column, largest: int = 12) -> Column:
-    """A Poisson(1) count from a uniform number; the chance of exceeding ``largest`` is below one in 10**10."""
-    bounds = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(largest)))
+def _poisson_draw(uniform: Column) -> Column:
+    """A Poisson(1) count from a uniform number. The table runs until a count's chance is lost in a double."""
+    chances = takewhile(lambda chance: 1 + chance > 1, (math.exp(-1) / math.factorial(drawn) for drawn in count()))
+    bounds = list(accumulate(chances))
     draw = F.when(uniform < bounds[0], 0)
-    for count, bound in enumerate(bounds[1:], start=1):
-        draw = draw.when(uniform < bound, count)
-    return draw.otherwise(largest)
+    for drawn, bound in enumerate(bounds[1:], start=1):
+        draw = draw.when(uniform < bound, drawn)
+    return draw.otherwise(len(bounds))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislecast.operators.features import quality_ratios
@@ -11,8 +11,8 @@ from aislecast.operators.keys import join_per_key
 from aislecast.operators.landing import clean_money
 from aislecast.schemas import KEY, MEASURES, SERIES, WEEK
 
-# Distinct-count sketches with 2**14 registers take at most 16 KB and err by under 1%.
-SKETCH_BITS = 14
+# The relative standard error of a distinct-count sketch; at this value it takes 13 KB.
+SKETCH_ERROR = 0.01
 
 
 def ingest_counts(transactions: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
@@ -129,26 +129,20 @@ def suspect_prices(panel: DataFrame, factor: float = 3.0) -> DataFrame:
 def approx_weekly_coverage(transactions: DataFrame) -> DataFrame:
     """Estimated weekly and running numbers of stores, products and series, to notice a missing delivery.
 
-    One pass leaves three mergeable sketches per date; the running counts merge those, one row per date.
+    The weekly counts are sketches whose registers depend only on the set of values, so repeats change nothing. The
+    running counts add up the stores and series by their first date, one row per date.
     """
-
-    def sketch(value: Column | str) -> Column:
-        return F.hll_sketch_agg(value, SKETCH_BITS)
-
-    def so_far(name: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg(name).over(Window.orderBy(WEEK)))
-
-    weeks = transactions.where(F.col(WEEK).isNotNull()).groupBy(WEEK).agg(
+    dated = transactions.where(F.col(WEEK).isNotNull())
+    weeks = dated.groupBy(WEEK).agg(
         F.count("*").alias("n_rows"),
-        sketch("store_num").alias("store_sketch"),
-        sketch("upc").alias("product_sketch"),
-        sketch(F.xxhash64(*SERIES)).alias("series_sketch"),
+        F.approx_count_distinct("store_num", SKETCH_ERROR).alias("stores"),
+        F.approx_count_distinct("upc", SKETCH_ERROR).alias("products"),
     )
-    return weeks.select(
-        WEEK,
-        "n_rows",
-        F.hll_sketch_estimate("store_sketch").alias("stores"),
-        F.hll_sketch_estimate("product_sketch").alias("products"),
-        so_far("store_sketch").alias("stores_so_far"),
-        so_far("series_sketch").alias("series_so_far"),
+    series = dated.groupBy(*SERIES).agg(F.min(WEEK).alias(WEEK)).groupBy("store_num", WEEK).count()
+    opens = F.col("store_num").isNotNull() & (F.row_number().over(Window.partitionBy("store_num").orderBy(WEEK)) == 1)
+    debuts = series.withColumn("opens", opens).groupBy(WEEK).agg(
+        F.count_if("opens").alias("stores_so_far"), F.sum("count").alias("series_so_far")
     )
+    return weeks.join(debuts, WEEK, "left").withColumns({
+        name: F.sum(name).over(Window.orderBy(WEEK)) for name in ("stores_so_far", "series_so_far")
+    })

@@ -3,8 +3,10 @@
 import numpy as np
 import pytest
 
+from aislecast.operators.quality import approx_weekly_coverage
 from aislecast.plans import accuracy, accuracy_sql, quality, quality_sql
-from tests.support import for_each, run_sql
+from aislecast.sources.scratch import materialize
+from tests.support import for_each, run_sql, values
 
 
 @pytest.mark.parametrize(("query", "definition", "column"), [
@@ -41,6 +43,16 @@ def test_weekly_coverage_is_close_to_the_exact_counts(spark, medium_dir, messy_d
     for_each(spark, check, [medium_dir, messy_dir, empty_dir])
 
 
+def test_repeats_and_partitioning_change_no_coverage_estimate(spark):
+    rows = materialize(spark.range(9000, numPartitions=1).selectExpr(
+        "date_add(DATE '2021-01-02', int(id % 3) * 7) AS week_end_date", "id DIV 2 AS store_num", "id % 2500 AS upc"
+    ))
+    repeated = materialize(rows.union(rows.repartition(5)).union(rows.where("upc < 99"))).repartition(7)
+    once, again = for_each(spark, lambda table: values(approx_weekly_coverage(table).drop("n_rows")), [rows, repeated])
+    assert once == again
+    assert once[-1][1:] == pytest.approx((3000, 2500, 4500, 9000), rel=0.05)
+
+
 def test_bootstrap_intervals_are_about_two_standard_errors_wide(spark, medium_dir):
     terms = run_sql(accuracy_sql.TRAILING_MEAN_ERRORS, medium_dir)
     intervals = accuracy.metric_confidence_interval(spark, medium_dir).collect()
