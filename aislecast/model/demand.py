@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislecast.functions.numbers import log_target, units_from_log
-from aislecast.model.inputs import EFFECT_COLUMNS, InputEncoding
+from aislecast.model.inputs import EFFECT_COLUMNS, InputEncoding, LabelTotals
 from aislecast.operators.split import Cut
 from aislecast.schemas import KEY
 from aislecast.session import in_parallel, task_count
@@ -76,16 +76,11 @@ def fit_demand_model(frame: DataFrame, cut: Cut, settings: ModelSettings = FULL_
 
 def fit_demand_models(frame: DataFrame, cut: Cut, grid: Sequence[ModelSettings]) -> list[DemandModel]:
     """One model for each of the settings. They share one encoding of the rows, and are fitted side by side."""
-    spark, history, label = frame.sparkSession, frame.where(cut.is_history), log_target(F.col("units"))
-    rows, encoding = in_parallel(spark, history.count, partial(InputEncoding.learn, history, label))
-    # Placing and ordering rows by their key balances the tasks, and frees the seeded fit from the storage layout.
+    spark, history = frame.sparkSession, frame.where(cut.is_history)
+    totals = LabelTotals.gather(history, log_target(F.col("units")))
+    rows, encoding = totals.rows, totals.encoding()
     # Boosting runs a job per tree level; the checkpoint keeps the plan that made the rows out of all those tasks.
-    examples = checkpoint(
-        encoding.effects.look_up(history)
-        .repartition(task_count(spark, rows), *KEY)
-        .sortWithinPartitions(*KEY)
-        .select(label.alias("label"), encoding.feature_vector().alias("_features"))
-    )
+    examples = checkpoint(training_examples(history, totals).select("label", "_features"))
 
     def boost(settings: ModelSettings) -> DemandModel:
         return DemandModel(settings, cut, rows, encoding, _learner(settings).fit(examples) if rows else None)
@@ -93,6 +88,20 @@ def fit_demand_models(frame: DataFrame, cut: Cut, grid: Sequence[ModelSettings])
     return in_parallel(spark, *[partial(boost, settings) for settings in grid])
 
 
+def training_examples(history: DataFrame, totals: LabelTotals) -> DataFrame:
+    """Each history row's key, ``label`` and ``_features``.
+
+    Placing and ordering rows by their key balances the tasks, and frees the seeded fit from the storage layout.
+    Where an input is too large to broadcast, its join has placed the rows already.
+    """
+    encoding, encoded = totals.encoding(), totals.encode_out_of_fold(history)
+    if encoding.effects.is_small:
+        encoded = encoded.repartition(task_count(history.sparkSession, totals.rows), *KEY)
+    return encoded.sortWithinPartitions(*KEY).select(
+        *KEY, log_target(F.col("units")).alias("label"), encoding.feature_vector().alias("_features")
+    )
+
+
 def _learner(settings: ModelSettings) -> GBTRegressor:
     return GBTRegressor(
         featuresCol="_features",

@@ -2,18 +2,21 @@
 
 Spark's trees keep one bin per input for every row, so a one-hot column per store would make training grow with
 rows times stores. Each categorical input therefore enters as one number: its value's mean effect on the label in
-history. An unseen value has effect 0, as its all-zero one-hot block would.
+history. An unseen value has effect 0, as its all-zero one-hot block would. The rows that the trees learn from take
+their effects from other folds of history than their own.
 """
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from aislecast.operators.encoding import ValueTable, group_by_value
-from aislecast.schemas import CATEGORICAL_INPUTS, NUMERIC_INPUTS
+from aislecast.schemas import CATEGORICAL_INPUTS, KEY, NUMERIC_INPUTS
 from aislecast.session import in_parallel
 from aislecast.sources.scratch import checkpoint
 
@@ -27,6 +30,9 @@ EFFECTS_SCHEMA = "input_name string, input_value string, effect float"
 # An effect is shrunk as if its value had this many more rows of average demand, so rare values stay near 0.
 PRIOR_ROWS = 20
 
+# History is dealt into this many folds by a hash of the key.
+FOLDS = 5
+
 
 @dataclass(frozen=True)
 class InputEncoding:
@@ -38,15 +44,7 @@ class InputEncoding:
     @classmethod
     def learn(cls, history: DataFrame, label: Column) -> "InputEncoding":
         """Learn from these rows of a stored feature frame, and from nothing else."""
-        overall = history.agg(F.avg(label), *map(_typical_value, NULLABLE_INPUTS))
-        series = history.groupBy(*CATEGORICAL_INPUTS).agg(F.count("*").alias("rows"), F.sum(label).alias("total"))
-        totals = group_by_value(series).agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"))
-        summary, values = in_parallel(history.sparkSession, overall.first, lambda: checkpoint(totals))
-        mean_label, *fills = [figure or 0.0 for figure in summary]
-        # Single precision hides the last digits, which depend on the order of summation.
-        effect = ((F.col("total") - F.col("rows") * mean_label) / (F.col("rows") + PRIOR_ROWS)).cast("float")
-        effects = values.select("input_name", "input_value", effect.alias("effect"))
-        return cls(ValueTable.measure(effects, "effect"), dict(zip(NULLABLE_INPUTS, fills)))
+        return LabelTotals.gather(history, label).encoding()
 
     def feature_vector(self) -> Column:
         """The 26 numbers of a row that has its effects."""
@@ -65,7 +63,63 @@ class InputEncoding:
         return cls(ValueTable(effects, "effect", description["effect_sizes"]), description["fills"])
 
 
-def _typical_value(name: str) -> Column:
-    """Aggregate: the mean on a signed log scale, which a mistyped price barely moves."""
-    mean = F.avg(F.signum(name) * F.log1p(F.abs(name)))
-    return F.round(F.signum(mean) * F.expm1(F.abs(mean)), 4)
+@dataclass(frozen=True)
+class LabelTotals:
+    """What one pass over history tells: each fold's rows and label sum, overall and per categorical value."""
+
+    overall: Row
+    per_value: DataFrame
+    sizes: dict[str, int]
+
+    @classmethod
+    def gather(cls, history: DataFrame, label: Column) -> "LabelTotals":
+        in_fold = [F.col("_fold") == fold for fold in range(FOLDS)]
+        amounts = {
+            **{f"rows_{fold}": is_in.cast("int") for fold, is_in in enumerate(in_fold)},
+            **{f"total_{fold}": F.when(is_in, label).otherwise(0.0) for fold, is_in in enumerate(in_fold)},
+        }
+        # Prices are averaged on a signed log scale, which a mistyped one barely moves.
+        prices = {
+            **{f"{name}_rows": F.col(name).isNotNull().cast("int") for name in NULLABLE_INPUTS},
+            **{f"{name}_total": F.signum(name) * F.log1p(F.abs(name)) for name in NULLABLE_INPUTS},
+        }
+        series = checkpoint(history.withColumn("_fold", _fold()).groupBy(*CATEGORICAL_INPUTS).agg(
+            *[F.sum(amount).alias(name) for name, amount in (amounts | prices).items()]
+        ))
+        overall, per_value = in_parallel(
+            history.sparkSession,
+            series.selectExpr(*[f"coalesce(sum({name}), 0) AS {name}" for name in amounts | prices]).first,
+            lambda: checkpoint(group_by_value(series).agg(*[F.sum(name).alias(name) for name in amounts])),
+        )
+        return cls(overall, per_value, ValueTable.measure(per_value, "effect").sizes)
+
+    @property
+    def rows(self) -> int:
+        return sum(self.overall[f"rows_{fold}"] for fold in range(FOLDS))
+
+    def encoding(self) -> InputEncoding:
+        """The encoding for rows outside history, from all folds."""
+        means = {name: self.overall[f"{name}_total"] / max(self.overall[f"{name}_rows"], 1) for name in NULLABLE_INPUTS}
+        fills = {name: round(math.copysign(math.expm1(abs(mean)), mean), 4) for name, mean in means.items()}
+        return InputEncoding(self._table(self._effect(range(FOLDS))), fills)
+
+    def encode_out_of_fold(self, history: DataFrame) -> DataFrame:
+        """History's own rows with effects from the other folds alone, so that no row's label reaches its inputs."""
+        effects = [self._effect([fold for fold in range(FOLDS) if fold != own]) for own in range(FOLDS)]
+        looked_up = self._table(f"array({', '.join(effects)})").look_up(history)
+        return looked_up.withColumns({column: F.get(column, _fold()) for column in EFFECT_COLUMNS.values()})
+
+    def _effect(self, folds: Sequence[int]) -> str:
+        rows, totals = ([f"{kind}_{fold}" for fold in folds] for kind in ("rows", "total"))
+        mean = sum(self.overall[name] for name in totals) / max(sum(self.overall[name] for name in rows), 1)
+        count = " + ".join(rows)
+        # Single precision hides the last digits, which depend on the order of summation.
+        return f"float(({' + '.join(totals)} - ({count}) * {mean!r}D) / ({count} + {PRIOR_ROWS}))"
+
+    def _table(self, effect: str) -> ValueTable:
+        effects = self.per_value.selectExpr("input_name", "input_value", f"{effect} AS effect")
+        return ValueTable(effects, "effect", self.sizes)
+
+
+def _fold() -> Column:
+    return F.pmod(F.hash(*KEY), F.lit(FOLDS))

@@ -1,10 +1,12 @@
 """Prediction intervals by split conformal calibration inside history."""
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislecast.functions.literals import nested_literal
-from aislecast.functions.numbers import clip, log_target, units_from_log
+from aislecast.functions.numbers import floor_at_zero, log_target, units_from_log
 from aislecast.model.demand import fit_demand_model
 from aislecast.operators.split import time_cutoff
 from aislecast.settings import ModelSettings
@@ -12,41 +14,46 @@ from aislecast.settings import ModelSettings
 # The model learns from this share of history; its misses on the remaining weeks set the bounds.
 FITTING_SHARE = 0.85
 
-# Slow sellers miss by more on the log scale, so misses are pooled by the whole part of the log prediction.
-DEMAND_LEVELS = 8
-MIN_ROWS_PER_LEVEL = 200
+# Slow sellers miss by more on the log scale, so each whole part of the log prediction has margins of its own. They
+# are blended with those of all rows, which count as so many rows of the level.
+PRIOR_ROWS = 50
 
 
 def prediction_intervals(
     history: DataFrame, rows: DataFrame, settings: ModelSettings, coverage: float = 0.8
 ) -> DataFrame:
-    """Add ``units_pred`` and a central interval from ``units_low`` to ``units_high``, learned from history only."""
+    """Add ``units_pred`` and a central interval from ``units_low`` to ``units_high``, learned from history only.
+
+    The bounds never come from rows that the model was fitted on. A history too short to spare any gives no width.
+    """
     model = fit_demand_model(history, time_cutoff(history, FITTING_SHARE), settings)
-    fitting, calibration = model.cut.split(history)
-    margins = _margins(model.predict_units(fitting if calibration.isEmpty() else calibration), coverage)
-    margin = F.get(nested_literal(margins, "array<array<double>>"), _demand_level())
+    margins = calibrate_margins(model.predict_units(history.where(model.cut.is_holdout)), coverage)
+    level = F.least(_demand_level(), F.lit(len(margins) - 1))
+    margin = F.get(nested_literal(margins, "array<array<double>>"), level)
     return model.predict_units(rows).withColumns({
         "units_low": units_from_log(F.col("log_pred") + margin[0]),
         "units_high": units_from_log(F.col("log_pred") + margin[1]),
     })
 
 
-def _demand_level() -> Column:
-    return clip(F.col("log_pred"), 0.0, DEMAND_LEVELS - 1.0).cast("int")
-
-
-def _margins(predicted: DataFrame, coverage: float) -> list[tuple[float, float]]:
-    """How far each level's bounds lie from the log prediction. A level with few rows takes the overall margins.
+def calibrate_margins(predicted: DataFrame, coverage: float) -> list[tuple[float, float]]:
+    """How far each level's bounds lie from the log prediction. The last entry is for all levels above those seen.
 
     The quantiles come from a histogram of the rounded misses, whose size the log scale bounds.
     """
     miss, tail = log_target(F.col("units")) - F.col("log_pred"), (1 - coverage) / 2
     histogram = predicted.groupBy(_demand_level().alias("level"), F.round(miss, 3).alias("miss")).count()
-    levels = histogram.rollup("level").agg(
-        F.sum("count").alias("rows"), F.percentile("miss", [tail, 1 - tail], F.col("count")).alias("misses")
-    )
-    usable = levels.where(F.col("level").isNull() | (F.col("rows") >= MIN_ROWS_PER_LEVEL))
-    misses = dict(usable.select("level", "misses").collect())
-    overall = misses.get(None) or (0.0, 0.0)
-    by_level = [misses.get(level, overall) for level in range(DEMAND_LEVELS)]
-    return [(min(low, 0.0), max(high, 0.0)) for low, high in by_level]
+    levels = histogram.rollup("level").agg(F.sum("count"), F.percentile("miss", [tail, 1 - tail], F.col("count")))
+    measured = defaultdict(lambda: (0, (0.0, 0.0)), {level: figures for level, *figures in levels.collect()})
+    _, pooled = measured.pop(None, (0, (0.0, 0.0)))
+
+    def blend(level: int) -> tuple[float, float]:
+        count, own = measured[level]
+        low, high = ((count * mine + PRIOR_ROWS * others) / (count + PRIOR_ROWS) for mine, others in zip(own, pooled))
+        return min(low, 0.0), max(high, 0.0)
+
+    return [blend(level) for level in range(max(measured, default=-1) + 2)]
+
+
+def _demand_level() -> Column:
+    return floor_at_zero(F.col("log_pred")).cast("int")

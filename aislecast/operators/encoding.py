@@ -45,6 +45,11 @@ class ValueTable:
         size = F.count("*") * BYTES_PER_ENTRY + F.coalesce(F.sum(F.octet_length("input_value")), F.lit(0))
         return cls(rows, column, dict(rows.groupBy("input_name").agg(size).collect()))
 
+    @property
+    def is_small(self) -> bool:
+        """Whether every input is broadcast, so that looking values up moves no row."""
+        return all(size <= MAX_BROADCAST_BYTES for size in self.sizes.values())
+
     def look_up(self, frame: DataFrame) -> DataFrame:
         """Add ``<input>_<column>`` for the nine inputs; it is null for an unknown value. Null is a value.
 

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislecast import QUICK_MODEL, ModelSettings, PolicySettings
-from aislecast.model.demand import fit_demand_model
+from aislecast.model.demand import fit_demand_model, training_examples
 from aislecast.model.explanation import LEVERS, explain_recommendations, input_importance
-from aislecast.model.inputs import InputEncoding
-from aislecast.model.intervals import prediction_intervals
+from aislecast.model.inputs import InputEncoding, LabelTotals
+from aislecast.model.intervals import PRIOR_ROWS, calibrate_margins, prediction_intervals
 from aislecast.model.registry import load_model, save_model, serve_model, serving_model
 from aislecast.model.selection import measure, per_category_models
 from aislecast.operators.actions import ActionSpace
@@ -109,6 +109,21 @@ def test_the_fit_sees_neither_the_holdout_nor_the_storage_layout(spark, small_di
     assert predictions(first, holdout) == predictions(second, holdout)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**25])
+def test_a_rows_own_units_do_not_reach_its_training_vector(history, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("aislecast.operators.encoding.MAX_BROADCAST_BYTES", broadcast_bytes)
+    chosen = tuple(history.select(*KEY).first())
+    is_chosen = F.concat_ws(" ", *KEY) == " ".join(map(str, chosen))
+    altered = history.withColumn("units", F.when(is_chosen, 10**6).otherwise(F.col("units")))
+
+    def vectors(rows):
+        examples = training_examples(rows, LabelTotals.gather(rows, F.log1p("units"))).where(F.col("upc") == chosen[2])
+        return {row[:3]: row["_features"] for row in examples.collect()}
+
+    before, after = for_each(history.sparkSession, vectors, [history, altered])
+    assert before[chosen] == after[chosen] and before != after
+
+
 def test_each_policy_takes_its_best_scored_candidate(model, holdout, space):
     contexts, shown = model.encode(holdout), [*KEY, "price_mult", "pattern_rank", "units_pred"]
     candidates = space.score_candidates(contexts, model.score).select(*shown, "mult_rank", *POLICIES.values())
@@ -146,6 +161,14 @@ def test_intervals_cover_about_four_rows_in_five_and_are_narrow(history, holdout
     assert (rows.units_high - rows.units_low).mean() < (high - low) / 2
 
 
+@pytest.mark.parametrize("count", [1, 199, 200])
+def test_a_levels_margins_follow_one_rule_at_every_size(spark, count):
+    rows = spark.createDataFrame([(0, 0.5)] * 5000 + [(0, 11.5)] * count, "units long, log_pred double")
+    margins = calibrate_margins(rows, 0.8)
+    assert margins[11] == pytest.approx(((count * -11.5 + PRIOR_ROWS * -0.5) / (count + PRIOR_ROWS), 0.0))
+    assert margins[0] == margins[5] == margins[-1] == (-0.5, 0.0)
+
+
 def test_only_large_categories_get_a_model_of_their_own(frame, holdout, median_mae):
     rows = per_category_models(frame, TINY_MODEL, min_rows=5000).collect()
     assert {row.category: row.test_rows for row in rows} == dict(holdout.groupBy("category").count().collect())
