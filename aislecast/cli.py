@@ -5,21 +5,24 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from aislecast.jobs import export, extract, features, landing, recommend, report, stages, training
+from aislecast.jobs import export, extract, features, landing, recommend, report, stages, training, weekly
 from aislecast.model.registry import load_model, serve_model
+from aislecast.operators.decisions import POLICIES
 from aislecast.operators.lookups import join_lookups
 from aislecast.operators.ordering import with_source_position
+from aislecast.operators.outcomes import plan_outcomes
 from aislecast.operators.scorers import Scorer, formula_scorer
 from aislecast.plans.catalog import named_queries
 from aislecast.schemas import INPUT_TABLES, conform
 from aislecast.session import build_session
 from aislecast.settings import FULL_MODEL, ModelSettings, PolicySettings
 from aislecast.sources.warehouse import Warehouse
-from aislecast.sources.workbooks import read_workbooks
+from aislecast.sources.workbooks import SOURCE_FORMATS, read_workbooks
 from aislecast.streaming import derived, latest
 from aislecast.streaming.runner import read_deliveries
 
@@ -36,12 +39,16 @@ def _policy_file(path: str) -> PolicySettings:
 # A command's parameters are its options. Those without a default are required.
 OPTIONS: dict[str, dict[str, Any]] = {
     "warehouse": {"help": "the folder that holds the tables, models and reports"},
-    "workbooks": {"help": "an .xlsx file, a folder or glob of them, or a .parquet table of their bytes"},
+    "workbooks": {"help": "an .xlsx file, a folder or glob of them, or a Parquet table of their bytes"},
+    "source_format": {"choices": SOURCE_FORMATS, "help": "which of those the workbooks are (default: %(default)s)"},
     "cells": {"help": "a Parquet table of transactions as text"},
     "transactions": {"help": "a Parquet table of typed transactions"},
     "stores": {"help": "a Parquet table of store listings"},
     "products": {"help": "a Parquet table of product listings"},
     "feed": {"help": "a Parquet table of feed messages"},
+    "costs": {"help": "a Parquet table of unit costs per product and week"},
+    "monday": {"type": date.fromisoformat, "help": "the first day of the week whose messages to take in"},
+    "followed": {"choices": list(POLICIES), "help": "the policy that stores were to follow (default: %(default)s)"},
     "source": {"help": "the folder in which Parquet files arrive"},
     "every": {"help": "keep running at this interval, such as '5 minutes', rather than end when caught up"},
     "max_rows": {"type": int, "help": "keep only the first transactions, for a trial"},
@@ -73,15 +80,19 @@ def run_all(
     rate: float = FULL_MODEL.rate,
     leaves: int = FULL_MODEL.leaves,
     max_rows: int | None = None,
+    source_format: str = "xlsx",
 ) -> dict:
     """Run or resume every stage from workbooks to the report."""
-    return stages.run_all_stages(warehouse, workbooks, policy, ModelSettings(trees, rate, leaves), max_rows)
+    model = ModelSettings(trees, rate, leaves)
+    return stages.run_all_stages(warehouse, workbooks, policy, model, max_rows, source_format)
 
 
 @command("extract")
-def extract_workbooks(warehouse: Warehouse, workbooks: str, max_rows: int | None = None) -> dict:
+def extract_workbooks(
+    warehouse: Warehouse, workbooks: str, max_rows: int | None = None, source_format: str = "xlsx"
+) -> dict:
     """Turn workbooks into typed transaction, store and product tables."""
-    return extract.extract_workbooks(warehouse, read_workbooks(warehouse.spark, workbooks), max_rows)
+    return extract.extract_workbooks(warehouse, read_workbooks(warehouse.spark, workbooks, source_format), max_rows)
 
 
 @command("extract-text")
@@ -135,6 +146,13 @@ def recommend_for_holdout(warehouse: Warehouse, policy: PolicySettings, formula:
     return recommend.recommend_for_holdout(warehouse, policy, formula_scorer if formula else None)
 
 
+@command("recommend-by-margin")
+def recommend_by_margin(warehouse: Warehouse, costs: str, policy: PolicySettings, formula: bool = False) -> dict:
+    """Choose each holdout row's price and promotion by predicted margin."""
+    scorer = formula_scorer if formula else None
+    return recommend.recommend_by_margin(warehouse, _delivered(warehouse, costs), policy, scorer)
+
+
 @command("next-week")
 def recommend_next_week(warehouse: Warehouse, policy: PolicySettings, formula: bool = False) -> dict:
     """Choose the coming week's price and promotion for every active series."""
@@ -159,6 +177,20 @@ def refresh(warehouse: Warehouse) -> dict:
     return features.refresh_features(warehouse)
 
 
+@command("week")
+def run_week(warehouse: Warehouse, feed: str, monday: date, policy: PolicySettings) -> dict:
+    """Merge one week's messages, refresh the features and decide the coming week."""
+    return weekly.run_week(warehouse, warehouse.spark.read.parquet(feed), monday, policy)
+
+
+@command("outcomes")
+def track_outcomes(warehouse: Warehouse, table: str, followed: str = "penalised") -> dict:
+    """Compare one policy's published decisions with the landed sales, as reports/outcomes."""
+    decisions = warehouse.published(table).read()
+    outcomes = plan_outcomes(decisions.where(decisions.policy == followed), warehouse.transactions.read())
+    return {"outcomes": warehouse.report("outcomes").replace(outcomes)}
+
+
 @command("retrain")
 def retrain(warehouse: Warehouse) -> dict:
     """Refit on the present frame, and switch to the new model only if it is more accurate."""
@@ -175,14 +207,14 @@ def use_model(warehouse: Warehouse, model: str) -> None:
 def export_transactions(warehouse: Warehouse, transactions: str) -> dict:
     """Write transactions as Parquet files in store, product and week order."""
     rows = conform(_delivered(warehouse, transactions), INPUT_TABLES["weekly_tx"], transactions)
-    return export.export_sorted_transactions(warehouse, rows) | {"folder": warehouse.sorted_export.current().path}
+    return export.export_sorted_transactions(warehouse, rows) | {"folder": warehouse.sorted_export.path}
 
 
 @command("export-recommendations")
 def export_recommendations(warehouse: Warehouse) -> dict:
     """Write the recommendations as CSV with store and product names."""
     tables = warehouse.recommendations.read(), warehouse.stores.read(), warehouse.products.read()
-    return export.export_recommendations(warehouse, *tables) | {"folder": warehouse.buyer_export.current().path}
+    return export.export_recommendations(warehouse, *tables) | {"folder": warehouse.buyer_export.path}
 
 
 @command("stream-workbooks")
@@ -236,14 +268,14 @@ def stream_recommendations(
 @command("show")
 def show(warehouse: Warehouse, table: str) -> None:
     """Show the first rows of a table in the warehouse."""
-    warehouse.read(table).show(SHOWN_ROWS)
+    warehouse.published(table).read().show(SHOWN_ROWS)
 
 
 @command("folders")
 def folders(warehouse: Warehouse, table: str) -> dict:
     """List the folders that hold a table's current rows, and those that it no longer needs."""
-    stored = warehouse.table(table)
-    return {"current": [version.path for version in stored.layers()], "superseded": stored.superseded()}
+    stored = warehouse.published(table)
+    return {"current": stored.folders(), "superseded": stored.superseded()}
 
 
 @command("queries")

@@ -30,7 +30,7 @@ def parse_export_text(text: Column, kind: str) -> Column:
             .when(text.rlike(MONTH_FIRST_DATE), F.regexp_replace(text, MONTH_FIRST_DATE, "$3-$1-$2"))
         )
     if kind == "double":
-        return _double(text, DECIMAL_NUMBER)
+        return parse_plain_number(text)
     return F.when(text.rlike(WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(kind))
 
 
@@ -52,6 +52,11 @@ def parse_sheet_cell(text: Column, kind: str) -> Column:
     )
 
 
+def parse_plain_number(text: Column) -> Column:
+    """Decimal text without spaces or exponent as a double."""
+    return _double(text, DECIMAL_NUMBER)
+
+
 def _double(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), finite(text.try_cast("double")))
 

@@ -1,5 +1,7 @@
 """Bring deliveries into the warehouse as typed but unchecked tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,34 +10,48 @@ from aislecast.operators.landing import has_key, normalize_types
 from aislecast.operators.lookups import resolve_product_versions, resolve_stores
 from aislecast.operators.ordering import limit_rows
 from aislecast.schemas import TRANSACTIONS, WORKBOOKS, conform
+from aislecast.sources.extras import extra_columns
 from aislecast.sources.scratch import materialize
 from aislecast.sources.warehouse import Warehouse
 from aislecast.sources.workbooks import (
-    PRODUCT_SHEET,
     SHEET_POSITION,
-    STORE_SHEET,
-    TRANSACTION_SHEET,
+    SHEETS,
+    Sheet,
     decode_workbooks,
+    extra_titles,
     sheet_rows,
     sheet_status,
 )
 
 
 @reported
-def extract_workbooks(warehouse: Warehouse, workbooks: DataFrame, max_rows: int | None = None) -> Counts:
+def extract_workbooks(
+    warehouse: Warehouse, workbooks: DataFrame, max_rows: int | None = None, sheets: Sequence[Sheet] = SHEETS
+) -> Counts:
     """Turn workbooks into extracted transaction, store and product tables, opening each file once.
 
+    ``sheets`` describes the store, product and transaction sheet. Columns that it does not declare are carried along
+    as text, under names such as ``store_extra_manager``; standard columns that it leaves out are null.
+
     Unreadable files, incomplete sheets and rows without a key go to the quarantine. Transactions are not cleaned
     any further. For a quick trial, ``max_rows`` keeps only the first transactions in delivery order.
     """
     workbooks = conform(workbooks, WORKBOOKS, "workbooks")
-    decoded = materialize(decode_workbooks(workbooks), "sheet")
-    rows = sheet_rows(decoded, TRANSACTION_SHEET)
+    decoded = materialize(decode_workbooks(workbooks, sheets), "sheet")
+    titles = extra_titles(decoded)
+
+    def rows_of(sheet: Sheet, standard: Sheet, prefix: str) -> DataFrame:
+        absent = [
+            F.lit(None).cast(kind).alias(name) for name, kind in standard.schema.items() if name not in sheet.schema
+        ]
+        return sheet_rows(decoded, sheet, *absent, *extra_columns(sheet.name, titles.get(sheet.name, ()), prefix))
+
+    stores, products, rows = map(rows_of, sheets, SHEETS, ("store", "product", "transaction"))
     transactions = rows.where(has_key()).drop("cells")
     if max_rows is not None:
         transactions = limit_rows(transactions, max_rows, SHEET_POSITION).drop("row_no")
-    stores = resolve_stores(sheet_rows(decoded, STORE_SHEET).drop("cells"), SHEET_POSITION)
-    products = resolve_product_versions(sheet_rows(decoded, PRODUCT_SHEET).drop("cells"), SHEET_POSITION)
+    stores = resolve_stores(stores.drop("cells"), SHEET_POSITION)
+    products = resolve_product_versions(products.drop("cells"), SHEET_POSITION)
     faulty = sheet_status(decoded).where(F.col("status") != "ok")
     return publish_together(
         transactions=(warehouse.extracted("transactions"), transactions),

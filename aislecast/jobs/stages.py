@@ -41,13 +41,14 @@ def run_all_stages(
     policy: PolicySettings,
     model: ModelSettings = FULL_MODEL,
     max_rows: int | None = None,
+    source_format: str = "xlsx",
 ) -> dict[str, Counts]:
     """Run or resume all stages on a folder or table of workbooks, and return each stage's counts."""
     stages = [
         Stage(
             "extract",
-            lambda: extract_workbooks(warehouse, read_workbooks(warehouse.spark, source), max_rows),
-            settings=[_fingerprint(warehouse, source), max_rows],
+            lambda: extract_workbooks(warehouse, read_workbooks(warehouse.spark, source, source_format), max_rows),
+            settings=[_fingerprint(warehouse, source), source_format, max_rows],
         ),
         Stage("land", lambda: land_extracted(warehouse), [warehouse.extracted(name) for name in STAR_SCHEMA]),
         Stage("features", lambda: build_features(warehouse), [warehouse.table(name) for name in STAR_SCHEMA]),

@@ -3,6 +3,8 @@
 The choices follow predictions under observed correlations; they are no causal estimates.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,15 +35,15 @@ def sample_contexts(contexts: DataFrame, n: int | None, seed: int = SAMPLE_SEED)
     return limit_rows(drawn, n, ["_draw", *KEY]).drop("_draw", "row_no")
 
 
-def best_per_policy(scored: DataFrame, *keep: str) -> DataFrame:
+def best_per_policy(scored: DataFrame, *keep: str, policies: Mapping[str, str] = POLICIES) -> DataFrame:
     """One row per context, with each policy's winning bid in a column of the policy's name."""
-    return best_bids(scored, *keep, **{policy: bid(objective) for policy, objective in POLICIES.items()})
+    return best_bids(scored, *keep, **{policy: bid(objective) for policy, objective in policies.items()})
 
 
-def stack_policies(winners: DataFrame, space: ActionSpace) -> DataFrame:
+def stack_policies(winners: DataFrame, space: ActionSpace, policies: Mapping[str, str] = POLICIES) -> DataFrame:
     """Turn the winners of ``best_per_policy`` into one row per ``policy`` and context, with the action's columns."""
-    bids = F.array(*[F.struct(F.lit(policy).alias("policy"), F.col(policy).alias("bid")) for policy in POLICIES])
-    return space.spell_out(winners.select("*", F.inline(bids)).drop(*POLICIES), "bid")
+    bids = F.array(*[F.struct(F.lit(policy).alias("policy"), F.col(policy).alias("bid")) for policy in policies])
+    return space.spell_out(winners.select("*", F.inline(bids)).drop(*policies), "bid")
 
 
 def decide(contexts: DataFrame, space: ActionSpace, scorer: Scorer, *keep: str) -> DataFrame:

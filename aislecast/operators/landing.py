@@ -8,14 +8,15 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislecast.functions.numbers import finite
 from aislecast.functions.parsing import parse_export_text
-from aislecast.operators.keys import CROWDED_ROWS, estimate_key_sizes, join_per_key, keep_last_per_key
+from aislecast.operators.keys import CROWDED_ROWS, estimate_key_sizes, join_per_key, keep_last_per_key, require_unique
 from aislecast.schemas import FLAGS, KEY, MONEY, SERIES, SERIES_KEY, TRANSACTIONS, WEEK
 from aislecast.session import task_count
+from aislecast.sources.scratch import materialize
 
 
 def has_key() -> Column:
@@ -56,13 +57,38 @@ def build_panel(
     So one shuffle and one sort serve the deduplication and every window or grouping by series that follows. Only
     if some series is crowded with repeats are these first reduced within each task and by key.
     """
-    sizes = estimate_key_sizes(transactions, SERIES, crowded_rows)
-    total, largest = sizes.agg(F.sum("estimated_rows"), F.max("estimated_rows")).fillna(0).first()
-    valid = transactions.where(is_valid())
-    if largest > crowded_rows:
-        valid = keep_last_per_key(valid, SERIES_KEY, source_order)
-    by_series = valid.repartition(task_count(transactions.sparkSession, total), *SERIES)
-    return clean_money(keep_last_per_key(by_series, SERIES_KEY, source_order))
+    return _panel(transactions, source_order, *_plan_shuffle(transactions, crowded_rows))
+
+
+def split_transactions(
+    transactions: DataFrame, source_order: Sequence[str] = ("src_row",), crowded_rows: int = CROWDED_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """The panel, with its keys checked to be unique, and the ``rejected_rows``.
+
+    One pass ranks the versions of every key, and so tags winners and losers together. It would bring all repeats of
+    a crowded series into one task, so where there is one, the two results are made apart.
+    """
+    tasks, is_crowded = _plan_shuffle(transactions, crowded_rows)
+    if is_crowded:
+        panel = require_unique(_panel(transactions, source_order, tasks, is_crowded), SERIES_KEY, "transactions")
+        return panel, rejected_rows(transactions, source_order)
+    version = [*SERIES_KEY, "_fault"]
+    last_first = Window.partitionBy(*version).orderBy(*map(F.desc, source_order))
+    so_far = last_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = transactions.withColumn("_fault", fault()).repartition(tasks, *SERIES).withColumns({
+        "_rank": F.row_number().over(last_first),
+        **{f"_kept_{name}": F.first(name).over(so_far) for name in source_order},
+    })
+    is_superseded = F.col("_fault").isNull() & (F.col("_rank") > 1)
+    is_rejected = (F.col("_fault").isNotNull() | is_superseded).cast("int")
+    checked = require_unique(ranked, [*version, "_rank"], "transactions")
+    tagged = materialize(checked.withColumn("rejected_", is_rejected), "rejected_")
+    rejected = tagged.where("rejected_ = 1").withColumns({
+        "reason": F.coalesce("_fault", F.lit("superseded")),
+        **{f"kept_{name}": F.when(is_superseded, F.col(f"_kept_{name}")) for name in source_order},
+    })
+    tags = tagged.columns[len(transactions.columns):]
+    return clean_money(tagged.where("rejected_ = 0")).drop(*tags), rejected.drop(*tags)
 
 
 def invalid_rows(transactions: DataFrame) -> DataFrame:
@@ -99,5 +125,19 @@ def normalize_types(cells: DataFrame) -> DataFrame:
     return typed.withColumns({"bad_cells": F.expr(" + ".join(unreadable)), "accepted": has_key()})
 
 
+def _plan_shuffle(transactions: DataFrame, crowded_rows: int) -> tuple[int, bool]:
+    """Over how many tasks to spread the series, and whether any of them is crowded."""
+    sizes = estimate_key_sizes(transactions, SERIES, crowded_rows)
+    total, largest = sizes.agg(F.sum("estimated_rows"), F.max("estimated_rows")).fillna(0).first()
+    return task_count(transactions.sparkSession, total), largest > crowded_rows
+
+
+def _panel(transactions: DataFrame, source_order: Sequence[str], tasks: int, is_crowded: bool) -> DataFrame:
+    valid = transactions.where(is_valid())
+    if is_crowded:
+        valid = keep_last_per_key(valid, SERIES_KEY, source_order)
+    return clean_money(keep_last_per_key(valid.repartition(tasks, *SERIES), SERIES_KEY, source_order))
+
+
 def _flags_are_binary() -> Column:
     return F.expr(" AND ".join(f"{flag} IN (0, 1)" for flag in FLAGS))

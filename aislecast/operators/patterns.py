@@ -34,28 +34,33 @@ class Pattern(NamedTuple):
 
 @dataclass(frozen=True)
 class HistoryProfile:
-    """What a decision needs to know of a panel: where history ends, and its patterns by rank."""
+    """What a decision needs to know of a panel: where history ends, its patterns by rank, and the rows after it."""
 
     cut: Cut
     patterns: tuple[Pattern, ...]
+    holdout_rows: int
 
 
 def promo_pattern_counts(panel: DataFrame, quantile: float = HISTORY_SHARE) -> DataFrame:
-    """History's patterns with their row count ``n``, their ``pattern_rank`` and the ``cut_day``.
+    """History's patterns with their row count ``n`` and ``pattern_rank``, beside ``cut_day`` and ``panel_rows``.
 
     Ranks go by descending count, then by ascending flags. One pass over the panel leaves at most eight counts per
     date, and the cut, the totals and the ranks all come from those.
     """
     per_date = promo_flags(panel).groupBy(WEEK, *PATTERN).agg(F.count("*").alias("n"))
-    calendar = per_date.agg(cut_day(quantile, F.col("n")).alias("cut_day"), F.collect_list(F.struct("*")).alias("days"))
+    calendar = per_date.agg(
+        cut_day(quantile, F.col("n")).alias("cut_day"),
+        F.sum("n").alias("panel_rows"),
+        F.collect_list(F.struct("*")).alias("days"),
+    )
     totals = (
-        calendar.select("cut_day", F.inline("days"))
+        calendar.select("cut_day", "panel_rows", F.inline("days"))
         .where(F.unix_date(WEEK) <= F.col("cut_day"))
-        .groupBy(*PATTERN, "cut_day")
+        .groupBy(*PATTERN, "cut_day", "panel_rows")
         .agg(F.sum("n").alias("n"))
     )
     rank = F.row_number().over(Window.partitionBy("cut_day").orderBy(F.desc("n"), *PATTERN))
-    return totals.select(*PATTERN, "n", rank.alias("pattern_rank"), "cut_day")
+    return totals.select(*PATTERN, "n", rank.alias("pattern_rank"), "cut_day", "panel_rows")
 
 
 def profile_history(panel: DataFrame, quantile: float = HISTORY_SHARE) -> HistoryProfile:
@@ -63,8 +68,10 @@ def profile_history(panel: DataFrame, quantile: float = HISTORY_SHARE) -> Histor
     counts = promo_pattern_counts(panel, quantile).take(MAX_PATTERNS + 1)
     if len(counts) > MAX_PATTERNS:
         raise ValueError("promotion flags must be 0 or 1; land the transactions first")
+    if not counts:
+        return HistoryProfile(Cut(None), (), 0)
     patterns = sorted(Pattern(*(row[name] for name in Pattern._fields)) for row in counts)
-    return HistoryProfile(Cut(counts[0].cut_day if counts else None), tuple(patterns))
+    return HistoryProfile(Cut(counts[0].cut_day), tuple(patterns), counts[0].panel_rows - sum(row.n for row in counts))
 
 
 def pattern_array(patterns: Sequence[Pattern]) -> Column:

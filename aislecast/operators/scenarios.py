@@ -2,59 +2,54 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from aislecast.functions.literals import nested_literal
+from aislecast.functions.numbers import finite
 from aislecast.operators.actions import ActionSpace
-from aislecast.operators.decisions import POLICIES, decide
+from aislecast.operators.decisions import POLICIES, best_per_policy, stack_policies
 from aislecast.operators.patterns import Pattern, expand_promo_patterns
 from aislecast.operators.reports import decision_rates
 from aislecast.operators.scorers import Scorer
-from aislecast.schemas import PATTERN, POLICY_CONFIGS, POLICY_SETTINGS, ddl
+from aislecast.schemas import PATTERN, POLICY_SETTINGS
 from aislecast.session import small_table
 from aislecast.settings import PolicySettings
 
 log = logging.getLogger(__name__)
 
-# Settings travel in the plan, and each one costs a decision per context. A longer list is refused.
-MAX_SCENARIOS = 10_000
+LOGGED_PROBLEMS = 20
 
 
 @dataclass(frozen=True)
 class Scenarios:
-    """Valid policy settings by ``config_id``, and what is wrong with the invalid ones."""
+    """A table of the ``valid`` configs with their ``settings`` as a struct, and one of the ``invalid`` configs' ids."""
 
-    settings: dict[int, PolicySettings]
-    problems: dict[int, str] = field(default_factory=dict)
+    valid: DataFrame
+    invalid: DataFrame
 
     @classmethod
     def load(cls, configs: DataFrame) -> "Scenarios":
-        """Read a table of settings, in which null means the default. Invalid ones are logged and stop nothing."""
-        rows = configs.select(*POLICY_CONFIGS).take(MAX_SCENARIOS + 1)
-        if len(rows) > MAX_SCENARIOS:
-            raise ValueError(f"more than {MAX_SCENARIOS} policy settings; run them in parts")
-        settings, problems = {}, {}
-        for row in rows:
-            try:
-                settings[row.config_id] = PolicySettings.from_mapping({name: row[name] for name in POLICY_SETTINGS})
-            except ValueError as problem:
-                log.warning("policy config %s is invalid: %s", row.config_id, problem)
-                problems[row.config_id] = str(problem)
-        return cls(settings, problems)
+        """From a table of any length, in which a null or non-finite setting means the default.
+
+        Invalid configs stop nothing. The first few are logged, and ``candidate_counts`` lists them all.
+        """
+        settings = F.struct(*[_or_default(name, kind).alias(name) for name, kind in POLICY_SETTINGS.items()])
+        completed, multipliers = configs.select("config_id", settings.alias("settings")), "settings.price_multipliers"
+        is_valid = (F.size(multipliers) > 0) & F.forall(multipliers, lambda value: finite(value).isNotNull())
+        invalid = completed.where(~is_valid).select("config_id")
+        for (config_id,) in invalid.take(LOGGED_PROBLEMS):
+            log.warning("policy config %s is invalid: its multipliers are none, or not all finite", config_id)
+        return cls(completed.where(is_valid), invalid)
 
     def expand(self, rows: DataFrame) -> DataFrame:
-        """Each row once per valid setting, with its ``config_id`` and its place in the list as ``scenario``."""
-        ids = nested_literal(list(self.settings), "array<bigint>")
-        return rows.select("*", F.posexplode(ids).alias("scenario", "config_id"))
+        """Each row once per valid config. Spark broadcasts the configs only if it finds them small."""
+        return rows.crossJoin(self.valid)
 
     def action_space(self, patterns: Sequence[Pattern] = ()) -> ActionSpace:
-        """The actions of rows that have a ``scenario``."""
-        entries = [{name: getattr(entry, name) for name in POLICY_SETTINGS} for entry in self.settings.values()]
-        listed = nested_literal(entries, f"array<struct<{ddl(POLICY_SETTINGS)}>>")
-        return ActionSpace(patterns, listed[F.col("scenario")])
+        """The actions of rows that have ``settings``."""
+        return ActionSpace(patterns, F.col("settings"))
 
 
 def promo_action_sets(configs: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
@@ -75,25 +70,39 @@ def candidate_counts(contexts: DataFrame, scenarios: Scenarios, patterns: Sequen
     Whether a price is allowed depends on the base price alone, so contexts are counted per base price first. A
     count of 0 is added, so that every setting gets its row even without contexts.
     """
-    spark = contexts.sparkSession
-    no_contexts = small_table(spark, [{"count": 0}], {"base_price": "double", "count": "bigint"})
-    base_prices = contexts.groupBy("base_price").count().union(no_contexts)
     sizes = _job_sizes(scenarios.action_space(patterns), F.col("count"))
-    valid = scenarios.expand(base_prices).groupBy("config_id").agg(F.lit("ok").alias("status"), *sizes)
-    invalid = small_table(spark, [{"config_id": key} for key in scenarios.problems], {"config_id": "bigint"})
-    return valid.unionByName(invalid.withColumn("status", F.lit("invalid")), allowMissingColumns=True)
+    valid = scenarios.expand(_per_base_price(contexts)).groupBy("config_id").agg(F.lit("ok").alias("status"), *sizes)
+    return valid.unionByName(scenarios.invalid.withColumn("status", F.lit("invalid")), allowMissingColumns=True)
+
+
+def job_size(contexts: DataFrame, space: ActionSpace) -> Row:
+    """The counts of ``candidate_counts`` under a single setting."""
+    return _per_base_price(contexts).agg(*_job_sizes(space, F.col("count"))).first()
 
 
 def policy_scenarios(
     contexts: DataFrame, scenarios: Scenarios, patterns: Sequence[Pattern], scorer: Scorer
 ) -> DataFrame:
     """Promotion use, discount depth and predicted revenue per valid setting and policy."""
-    decisions = decide(scenarios.expand(contexts), scenarios.action_space(patterns), scorer, "scenario", "config_id")
-    return decisions.groupBy("config_id", "policy").agg(
+    space = scenarios.action_space(patterns)
+    # The settings are attached again to the winners, rather than sorted along with every candidate.
+    winners = best_per_policy(space.score_candidates(scenarios.expand(contexts), scorer), "config_id")
+    return stack_policies(winners.join(scenarios.valid, "config_id"), space).groupBy("config_id", "policy").agg(
         *decision_rates(), F.avg("price_mult").alias("mean_price_mult"), F.sum("revenue_pred").alias("revenue_pred")
     )
 
 
+def _or_default(name: str, kind: str) -> Column:
+    default = getattr(PolicySettings, name)
+    given = finite(F.col(name)) if kind == "double" else F.col(name)
+    return F.coalesce(given, F.lit(list(default) if isinstance(default, tuple) else default).cast(kind))
+
+
+def _per_base_price(contexts: DataFrame) -> DataFrame:
+    no_contexts = small_table(contexts.sparkSession, [{"count": 0}], {"base_price": "double", "count": "bigint"})
+    return contexts.groupBy("base_price").count().union(no_contexts)
+
+
 def _job_sizes(space: ActionSpace, contexts: Column) -> list[Column]:
     patterns = space.offered_patterns()
     candidates = space.allowed_prices() * patterns

@@ -2,21 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislecast.jobs import export, report
+from aislecast.jobs import export, recommend, report
 from aislecast.jobs.counts import publish_together
-from aislecast.operators import accuracy, decisions, patterns, planning, reports, scenarios
+from aislecast.operators import accuracy, decisions, outcomes, patterns, planning, reports, scenarios
 from aislecast.operators.lookups import join_products, join_stores
 from aislecast.operators.scorers import formula_scorer
 from aislecast.plans.inputs import Inputs
+from aislecast.plans.landing import merged_panel
 from aislecast.schemas import ACTION, FLAGS, KEY, PATTERN
-from aislecast.settings import TRIAL_POLICY
-from aislecast.sources.scratch import materialize
+from aislecast.settings import STANDARD_POLICY, TRIAL_POLICY
 from aislecast.sources.warehouse import Warehouse
 
 
 def promo_pattern_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """History's promotion patterns, counted and ranked; they are the promotions on offer."""
-    return patterns.promo_pattern_counts(Inputs(spark, data_dir).panel).drop("cut_day")
+    return patterns.promo_pattern_counts(Inputs(spark, data_dir).panel).drop("cut_day", "panel_rows")
 
 
 def sample_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,14 @@ def recommend_by_formula(spark: SparkSession, data_dir: str) -> DataFrame:
     return _recommendations(inputs, inputs.contexts)
 
 
+def recommend_by_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each holdout row's best price and promotion by predicted margin over its product's latest known cost."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    warehouse.frame.replace(inputs.features.select(*KEY, "base_price", *FLAGS, "units_roll_4"))
+    recommend.recommend_by_margin(warehouse, inputs.table("unit_costs"), STANDARD_POLICY, formula_scorer)
+    return warehouse.margin_recommendations.read()
+
+
 def export_recommendations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the recommendations as CSV with store and product names, and return them as read back."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
@@ -48,10 +56,10 @@ def export_recommendations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def policy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write metrics and recommendations, run the report job on them, and return its three tables stacked."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    holdout = materialize(inputs.contexts.select(*KEY, "units", "base_price", "units_roll_4", "discount_pct", *PATTERN))
+    holdout = inputs.offers.where(inputs.profile.cut.is_holdout)
     publish_together(
         metrics=(warehouse.metrics, accuracy.holdout_metrics(formula_scorer(holdout))),
-        recommendations=(warehouse.recommendations, _recommendations(inputs, holdout)),
+        recommendations=(warehouse.recommendations, _recommendations(inputs, inputs.contexts)),
     )
     report.policy_report(warehouse)
     return report.stacked_report(warehouse)
@@ -112,7 +120,7 @@ def expand_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the decision job under each stored setting."""
     inputs = Inputs(spark, data_dir)
-    holdout = inputs.panel.where(inputs.profile.cut.is_holdout)
+    holdout = inputs.offers.where(inputs.profile.cut.is_holdout)
     return scenarios.candidate_counts(holdout, inputs.scenarios, inputs.profile.patterns)
 
 
@@ -146,6 +154,11 @@ def multi_week_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.multi_week_plan(inputs.next_week, inputs.actions, formula_scorer)
 
 
+def track_plan_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where stores followed the eight-week plan and what they really sold, by the sales that the feed brought."""
+    return outcomes.plan_outcomes(multi_week_plan(spark, data_dir), merged_panel(Inputs(spark, data_dir)))
+
+
 def _recommendations(inputs: Inputs, contexts: DataFrame) -> DataFrame:
     """The formula needs no store columns, so they are attached to the winners rather than to every candidate."""
     winners = decisions.decide(contexts, inputs.actions, formula_scorer)

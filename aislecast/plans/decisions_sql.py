@@ -1,7 +1,7 @@
 """DuckDB definitions of the decision queries."""
 
 from aislecast.plans.accuracy_sql import FORMULA_HOLDOUT_METRICS
-from aislecast.plans.inputs_sql import FEATURES, KEY, PATTERN, PRODUCTS, STORES, formula_units
+from aislecast.plans.inputs_sql import FEATURES, KEY, MERGED, PANEL, PATTERN, PRODUCTS, STORES, formula_units
 
 ACTION = f"price_rec, discount_rec, price_mult, {PATTERN}, is_promo, units_pred, revenue_pred, score_penalised"
 STANDARD_SETTINGS = """[1.0e0, 0.95e0, 0.90e0, 0.85e0] AS price_multipliers, 0.30e0 AS max_discount_pct,
@@ -229,3 +229,29 @@ plan_0 AS (
     FROM panel GROUP BY ALL HAVING max(week_end_date) = (SELECT max(week_end_date) FROM panel)), {_PLAN_STEPS}
 SELECT {KEY}, step, units_roll_4, {ACTION}
 FROM ({" UNION ALL ".join(f"FROM plan_{step}" for step in range(1, 9))})"""
+
+MARGIN_RECOMMENDATIONS = f"""
+WITH {_STANDARD},
+costs AS (
+    SELECT upc, week_end_date, arg_max(unit_cost, src_row) AS unit_cost FROM unit_costs
+    WHERE week_end_date IS NOT NULL AND isfinite(unit_cost) AND unit_cost > 0 GROUP BY ALL),
+margins AS (
+    SELECT *, units_pred * (price_rec - unit_cost) AS margin_pred, margin_pred - lambda_promo * is_promo AS score_margin
+    FROM scored ASOF LEFT JOIN costs USING (upc, week_end_date))
+SELECT policy, {KEY}, price_rec, discount_rec, price_mult, {PATTERN}, is_promo, units_pred, revenue_pred,
+    unit_cost, margin_pred, score_margin
+FROM (SELECT 'margin_only' AS policy, * FROM ({best_candidates("margins", "margin_pred")})
+    UNION ALL SELECT 'margin_penalised', * FROM ({best_candidates("margins", "score_margin")}))"""
+
+PLAN_OUTCOMES = f"""
+WITH {PANEL}, {MERGED}
+SELECT week_end_date, store_num,
+    CASE WHEN week_end_date > (SELECT max(week_end_date) FROM merged) THEN 'pending'
+        WHEN origin IS NULL THEN 'no_sales_row'
+        WHEN coalesce(price, 0) <= 0 OR coalesce(price_rec, 0) <= 0 THEN 'unpriced'
+        WHEN feature <> promo_feature OR display <> promo_display OR tpr_only <> promo_tpr_only THEN 'other_promo'
+        WHEN abs(price - price_rec) > 0.025e0 * price_rec THEN 'other_price'
+        ELSE 'followed' END AS status,
+    count(*) AS decisions, sum(units_pred) AS units_pred, sum(revenue_pred) AS revenue_pred,
+    sum(units)::BIGINT AS units_actual, sum(units * price) AS revenue_actual
+FROM ({EIGHT_WEEK_PLAN}) LEFT JOIN merged USING ({KEY}) GROUP BY 1, 2, 3"""

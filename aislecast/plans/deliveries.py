@@ -1,46 +1,67 @@
 """Queries that turn delivered workbooks and text exports into typed tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aislecast.jobs import extract
+from aislecast.jobs.features import build_features
+from aislecast.jobs.landing import land_extracted
 from aislecast.operators.lookups import resolve_product_versions, resolve_stores
 from aislecast.operators.quality import repeated_uploads
 from aislecast.plans.inputs import Inputs
-from aislecast.schemas import PRODUCTS, STORES, TRANSACTIONS
+from aislecast.schemas import KEY, PRODUCTS, STORES, TRANSACTIONS
+from aislecast.sources.extras import extra_cells
 from aislecast.sources.warehouse import Warehouse
 from aislecast.sources.workbooks import (
     PRODUCT_SHEET,
     SHEET_POSITION,
+    SHEETS,
     STORE_SHEET,
     decode_workbooks,
     ingest_workbooks,
     sheet_status,
 )
 
+OPTIONAL_COLUMNS = ("spend", "store_name", "description")
+
 
 def extract_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the extract job, and return its transactions: every sheet row that has a week, store and product."""
     warehouse = Warehouse.scratch(spark)
-    extract.extract_workbooks(warehouse, Inputs(spark, data_dir).table("workbooks"))
-    return warehouse.extracted("transactions").read()
+    extract.extract_workbooks(warehouse, Inputs(spark, data_dir).workbooks)
+    return warehouse.extracted("transactions").read().select(*SHEET_POSITION, *TRANSACTIONS)
+
+
+def carry_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The undeclared workbook cells that reach each frame row, when only the needed columns are declared."""
+    sheets = [
+        replace(sheet, schema={name: kind for name, kind in sheet.schema.items() if name not in OPTIONAL_COLUMNS})
+        for sheet in SHEETS
+    ]
+    warehouse = Warehouse.scratch(spark)
+    extract.extract_workbooks(warehouse, Inputs(spark, data_dir).workbooks, sheets=sheets)
+    land_extracted(warehouse)
+    build_features(warehouse)
+    return extra_cells(warehouse.frame.read(), KEY)
 
 
 def audit_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workbook's three sheets, checked for damage, missing columns and repeated uploads before loading."""
-    workbooks = Inputs(spark, data_dir).table("workbooks")
-    sheets = sheet_status(decode_workbooks(workbooks, with_rows=False))
-    return sheets.join(repeated_uploads(workbooks), "workbook_id", "left")
+    inputs = Inputs(spark, data_dir)
+    sheets = sheet_status(decode_workbooks(inputs.workbooks, with_rows=False))
+    return sheets.join(repeated_uploads(inputs.table("workbooks")), "workbook_id", "left")
 
 
 def extract_store_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per store from the store sheets of all workbooks, marked where its segment labels conflict."""
-    listings = ingest_workbooks(Inputs(spark, data_dir).table("workbooks"), STORE_SHEET)
+    listings = ingest_workbooks(Inputs(spark, data_dir).workbooks, STORE_SHEET)
     return resolve_stores(listings, SHEET_POSITION).select(*STORES, "workbook_id", "listings")
 
 
 def extract_product_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per product from the overlapping product sheets, with how often and how differently it is listed."""
-    listings = ingest_workbooks(Inputs(spark, data_dir).table("workbooks"), PRODUCT_SHEET)
+    listings = ingest_workbooks(Inputs(spark, data_dir).workbooks, PRODUCT_SHEET)
     return resolve_product_versions(listings, SHEET_POSITION).select(*PRODUCTS, "workbook_id", "listings", "versions")
 
 

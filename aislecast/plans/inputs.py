@@ -7,14 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislecast.operators.actions import ActionSpace
 from aislecast.operators.encoding import describe_series
-from aislecast.operators.features import build_feature_frame, next_week_contexts, panel_features
+from aislecast.operators.features import (
+    build_feature_frame,
+    next_week_contexts,
+    offer_features,
+    panel_features,
+    promo_flags,
+)
 from aislecast.operators.landing import build_panel, is_valid
 from aislecast.operators.lookups import resolve_products, resolve_stores
 from aislecast.operators.patterns import HistoryProfile, profile_history
 from aislecast.operators.scenarios import Scenarios
 from aislecast.operators.split import Cut, last_day, time_cutoff
-from aislecast.schemas import INPUT_TABLES, KEY
+from aislecast.schemas import FLAGS, INPUT_TABLES, KEY, SERIES
+from aislecast.session import task_count
 from aislecast.sources.formats import scan_parquet
+from aislecast.sources.scratch import materialize
+from aislecast.sources.workbooks import read_workbooks
 
 
 @dataclass
@@ -30,6 +39,10 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return scan_parquet(self.spark, self.path(name), INPUT_TABLES[name])
 
+    @cached_property
+    def workbooks(self) -> DataFrame:
+        return read_workbooks(self.spark, self.path("workbooks"), "parquet")
+
     @cached_property
     def transactions(self) -> DataFrame:
         """Typed but unchecked transactions."""
@@ -69,14 +82,21 @@ class Inputs:
     def series(self) -> DataFrame:
         return describe_series(self.panel, self.stores, self.products, self.cut)
 
+    @cached_property
+    def offers(self) -> DataFrame:
+        """What the formula needs of the panel, computed once for the cut, the patterns and the contexts."""
+        narrow = materialize(self.features.select(*KEY, "units", "price", "base_price", *FLAGS, "units_roll_4"))
+        return promo_flags(offer_features(narrow))
+
     @cached_property
     def profile(self) -> HistoryProfile:
-        return profile_history(self.panel)
+        return profile_history(self.offers)
 
     @cached_property
     def contexts(self) -> DataFrame:
-        """The holdout rows to decide on."""
-        return self.features.where(self.profile.cut.is_holdout)
+        """The holdout rows to decide on, spread by series so that their candidates never leave a task."""
+        tasks = task_count(self.spark, self.profile.holdout_rows)
+        return self.offers.where(self.profile.cut.is_holdout).repartition(tasks, *SERIES)
 
     @cached_property
     def actions(self) -> ActionSpace:

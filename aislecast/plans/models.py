@@ -1,11 +1,11 @@
 """Queries that train the demand model and put it to work.
 
-They fit the quick model unless given other settings; ``FULL_MODEL`` is the one meant to serve.
+Unless given other settings they fit the quick model, or for tuning a longer one; ``FULL_MODEL`` is meant to serve.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislecast.jobs import features, landing, recommend, report, stages, training
+from aislecast.jobs import features, landing, recommend, report, stages, training, weekly
 from aislecast.model import explanation, intervals, selection
 from aislecast.model.demand import DemandModel, fit_demand_model
 from aislecast.model.registry import save_model, serve_model
@@ -19,7 +19,7 @@ from aislecast.operators.split import time_cutoff, time_split
 from aislecast.plans.inputs import Inputs
 from aislecast.plans.landing import land_inputs
 from aislecast.schemas import FLAGS, KEY
-from aislecast.settings import QUICK_MODEL, STANDARD_POLICY, TRIAL_POLICY, ModelSettings
+from aislecast.settings import QUICK_MODEL, STANDARD_POLICY, TRIAL_POLICY, TUNING_MODEL, ModelSettings
 from aislecast.sources.warehouse import Warehouse
 
 
@@ -50,7 +50,8 @@ def trial_policy_report(spark: SparkSession, data_dir: str, settings: ModelSetti
 def run_all_stages(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
     """Run every stage from the delivered workbooks to the report, and return the recommendations."""
     warehouse = Warehouse.scratch(spark)
-    stages.run_all_stages(warehouse, Inputs(spark, data_dir).path("workbooks"), STANDARD_POLICY, settings)
+    source = Inputs(spark, data_dir).path("workbooks")
+    stages.run_all_stages(warehouse, source, STANDARD_POLICY, settings, source_format="parquet")
     return warehouse.recommendations.read()
 
 
@@ -71,6 +72,16 @@ def recommend_next_week(spark: SparkSession, data_dir: str, settings: ModelSetti
     return warehouse.weekly_recommendations.read()
 
 
+def run_weekly_cycle(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
+    """Train, run each week of the feed in turn, and return all runs' decisions with their recorded penalties."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, feed = _trained(inputs, settings), inputs.table("tx_feed")
+    for (monday,) in sorted(feed.select(weekly.sent_in_week()).dropna().distinct().collect()):
+        weekly.run_week(warehouse, feed, monday, STANDARD_POLICY)
+    records = weekly.run_records(warehouse).select("feed_week", "lambda_discount", "lambda_promo", "candidates")
+    return weekly.run_decisions(warehouse).join(records, "feed_week")
+
+
 def retrain_after_feed(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
     """Train, merge the feed, retrain, and return both models' errors with which of them now serves."""
     inputs = Inputs(spark, data_dir)
@@ -81,7 +92,7 @@ def retrain_after_feed(spark: SparkSession, data_dir: str, settings: ModelSettin
     return warehouse.report("retraining").read().drop("saved_as")
 
 
-def tune_demand_model(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
+def tune_demand_model(spark: SparkSession, data_dir: str, settings: ModelSettings = TUNING_MODEL) -> DataFrame:
     """Four settings of tree size and rate, compared inside history; the chosen one is refitted and saved."""
     warehouse = _with_frame(Inputs(spark, data_dir))
     training.tune_and_evaluate(warehouse, settings)

@@ -30,7 +30,8 @@ def stream_resolve_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand lags, kept current as transactions arrive in any order."""
-    return _backfill(Inputs(spark, data_dir), "weekly_tx", derived.keep_history_features).live("history").read()
+    warehouse = _backfill(Inputs(spark, data_dir), "weekly_tx", derived.keep_history_features)
+    return warehouse.live("history").read().drop("src_row")
 
 
 def stream_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:

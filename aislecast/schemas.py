@@ -67,6 +67,7 @@ POLICY_SETTINGS: Schema = {
     "lambda_promo": "double",
 }
 POLICY_CONFIGS: Schema = {"config_id": "bigint", **POLICY_SETTINGS}
+UNIT_COSTS: Schema = {**SOURCE_POSITION, "week_end_date": "date", "upc": "bigint", "unit_cost": "double"}
 
 # Each input table, stored as <name>.parquet, and the columns that it must have.
 INPUT_TABLES: dict[str, Schema] = {
@@ -77,6 +78,7 @@ INPUT_TABLES: dict[str, Schema] = {
     "store_lookup": {**SOURCE_POSITION, **STORES},
     "product_lookup": {**SOURCE_POSITION, **PRODUCTS},
     "policy_configs": POLICY_CONFIGS,
+    "unit_costs": UNIT_COSTS,
 }
 
 ACTION: Schema = {
@@ -100,6 +102,18 @@ RECOMMENDATIONS: Schema = {
     "state": "string",
     **ACTION,
 }
+MARGIN_RECOMMENDATIONS: Schema = {
+    **{name: kind for name, kind in RECOMMENDATIONS.items() if name not in ("seg", "state", "score_penalised")},
+    **dict.fromkeys(("unit_cost", "margin_pred", "score_margin"), "double"),
+}
+WEEKLY_DECISIONS: Schema = {
+    "feed_week": "date",
+    "policy": "string",
+    **{name: TRANSACTIONS[name] for name in (*KEY, "base_price")},
+    "units_lag_1": "double",
+    "units_roll_4": "double",
+    **ACTION,
+}
 METRICS: Schema = {"mae": "double", "smape": "double", "test_rows": "bigint"}
 
 

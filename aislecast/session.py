@@ -1,8 +1,10 @@
 """The Spark session that the command line uses, and helpers for working with any session."""
 
 import math
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -20,6 +22,14 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streams remember every key for good, which would outgrow the default store on the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A table has a few hundred weeks, whose folders are not worth a task each to list.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+    # Iterative jobs run the same few hundred pieces of generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python line of every column expression doubles the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,6 +42,8 @@ MAX_ROWS_PER_TASK = 1_000_000
 # Beyond this many tasks, tracking a shuffle's blocks costs more than letting larger tasks spill.
 MAX_TASKS = 200_000
 
+_settings_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session that splits skewed joins at run time. Without ``master``, spark-submit's choice stands."""
@@ -39,6 +51,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give the session a setting for a while. Other threads see it too, so it must bear on speed alone."""
+    with _settings_lock:
+        usual = spark.conf.get(name)
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if usual != value:
+            with _settings_lock:
+                spark.conf.set(name, usual)
+
+
 def task_count(spark: SparkSession, rows: float, rows_per_task: int = MAX_ROWS_PER_TASK) -> int:
     """Over how many tasks to spread so many rows: a few for a small table, else whole waves of all the cores."""
     cores = spark.sparkContext.defaultParallelism

@@ -109,3 +109,6 @@ FULL_MODEL = ModelSettings()
 
 # Few trees at a high rate, for interactive work and for the named queries.
 QUICK_MODEL = ModelSettings(trees=20, rate=0.5)
+
+# For comparing rates. After 150 trees, rate 0.03 has made 99% of its correction, so it competes as a finished fit.
+TUNING_MODEL = ModelSettings(trees=150)

@@ -1,6 +1,18 @@
 """The few file operations that the library needs, on whichever Hadoop file system a path belongs to."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_files(scanned: DataFrame) -> DataFrame:
+    """The ``uri`` of every file behind a scan, including the empty ones, which the scan itself skips.
+
+    Spark already holds this list to plan the scan. It is dealt out to tasks from there, and never enters Python.
+    """
+    spark, jvm = scanned.sparkSession, scanned.sparkSession._jvm
+    listing = jvm.scala.Predef.genericWrapArray(scanned._jdf.inputFiles()).toVector()
+    uris = spark._jsc.sc().parallelize(listing, spark.sparkContext.defaultParallelism, jvm.scala.reflect.ClassTag.Any())
+    strings = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(strings.toDF(), spark).toDF("uri")
 
 
 class FileSystem:
@@ -28,11 +40,15 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Make a new file that appears whole or not at all."""
-        draft = self._path(f"{path}.draft")
-        stream = self._files.create(draft, False)
+        stream = self._files.create(self._path(f"{path}.draft"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path(path)):
-            raise OSError(f"could not create {path}")
+        self.move(f"{path}.draft", path)
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a name that nothing else has."""
+        self._files.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not create {target}")

@@ -1,83 +1,135 @@
 """Published Parquet and CSV tables, which are replaced or amended in one step."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aislecast.schemas import Schema
+from aislecast.schemas import WEEK, Schema, quoted
+from aislecast.session import setting
+from aislecast.sources.filesystem import FileSystem
 from aislecast.sources.formats import scan_csv, write_csv
 from aislecast.sources.versions import Version, Versions
 
-# After this many patches an upsert first writes the table whole again, which bounds the cost of reading it.
-MAX_PATCHES = 16
+# A table that grows by upserts stays in one piece up to this many rows; rewriting those costs less than many files.
+SMALL_TABLE_ROWS = 100_000
+
+BUCKET = "key_bucket"
+WHOLE = ""
+
+# What Spark calls the partition of a null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Opening a file per week takes long even for few rows, so such a write is spread over all cores.
+SMALLEST_TASK = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
 
 
 class Table(Versions):
-    """A Parquet table: its newest full version, amended by the patches published after it.
+    """A Parquet table, partitioned by the first column of its ``key``: by its value if it is the week, else by hash.
 
-    An upsert writes only its own rows, as a patch, until ``MAX_PATCHES`` have gathered. A patch replaces all
-    earlier rows that share its values of ``key``; with a coarse key such as the week it replaces whole weeks.
+    An upsert rewrites only the partitions that its rows fall in. Each version notes the current folder of every
+    partition, so reading is a plain scan of those, and a filter on the week skips whole folders.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
         super().__init__(spark, path)
         self.key = list(key)
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the table's whole content, and return their number."""
-        return self._write(rows, patch_key=None)
+    def replace(self, rows: DataFrame, **remarks: Any) -> int:
+        """Make ``rows`` the table's whole content, and return their number. The ``remarks`` are noted with them."""
+        return self.publish(lambda folder: self._store(rows, folder, self._new_layout()) | remarks).note["rows"]
 
-    def upsert(self, rows: DataFrame) -> int:
-        """Add ``rows`` in place of earlier rows with the same non-null key, and return their number."""
+    def upsert(self, rows: DataFrame, **remarks: Any) -> int:
+        """Put ``rows`` in place of all earlier rows with one of their keys, and return their number."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
-        layers = len(self.layers())
-        if layers > MAX_PATCHES:
-            self.replace(self.read())
-        return self._write(rows, patch_key=self.key if layers else None)
+        before = self.latest()
 
-    def last_written(self) -> DataFrame:
-        """The rows of the latest write alone."""
-        return self._scan(self.current())
+        def write(folder: str) -> dict:
+            written = self._store(rows, folder, None, "changes")
+            changes = self._scan(written)
+            if before is not None:
+                stored = self._merge(before, changes, written["rows"], folder)
+            elif written["rows"] > SMALL_TABLE_ROWS:
+                stored = self._store(changes, folder, self._new_layout())
+            else:
+                stored = written
+            return stored | {"changes": written} | remarks
+
+        return self.publish(write).note["changes"]["rows"]
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
-        layers = self.layers() or [self.current()]
-        base, *patches = map(self._scan, layers)
-        if not patches:
-            return base
-        key = layers[-1].note["patch_key"]
-        numbered = reduce(_stack, [patch.withColumn("_patch", F.lit(n)) for n, patch in enumerate(patches)])
-        newest = numbered.groupBy(*key).agg(F.max("_patch").alias("_patch"))
-        changes = numbered.join(newest, newest.columns, "left_semi") if len(patches) > 1 else numbered
-        unchanged = base.join(newest, key, "left_anti").select(base["*"])
-        return _stack(unchanged, changes.drop("_patch"))
-
-    def layers(self) -> list[Version]:
-        """The newest full version and the patches after it, oldest first."""
-        layers = []
-        for version in self.newest_first():
-            layers.insert(0, version)
-            if not version.note.get("patch_key"):
-                break
-        return layers
+        return self._scan(self.current().note)
 
-    def superseded(self) -> list[str]:
-        """The folders of complete versions that the current rows no longer depend on."""
-        return [version.path for version in self.newest_first()][len(self.layers()):]
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the partitions that ``rows`` fall in; none if nothing has been published."""
+        version = self.latest()
+        if version is None:
+            return rows.limit(0)
+        return self._scan(version.note, _partitions_of(rows, version.note["layout"]))
 
-    def _scan(self, version: Version) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(version.note["schema"])).parquet(version.path)
+    def last_written(self) -> DataFrame:
+        """The rows that the latest write was given."""
+        note = self.current().note
+        return self._scan(note.get("changes", note))
 
-    def _write(self, rows: DataFrame, patch_key: list[str] | None) -> int:
-        def write(folder: str) -> dict:
-            count = _write_counted(rows, lambda counted: counted.write.parquet(folder))
-            return {"rows": count, "patch_key": patch_key, "schema": rows.schema.jsonValue()}
+    def folders(self) -> list[str]:
+        """The folders that hold the current rows."""
+        return self._folders(self.current().note)
 
-        return self.publish(write).note["rows"]
+    def superseded(self) -> list[str]:
+        """The folders of earlier versions that the current rows no longer depend on."""
+        _, *earlier = (version.note for version in self.newest_first())
+        notes = [*earlier, *(note["changes"] for note in earlier if "changes" in note)]
+        return sorted({folder for note in notes for folder in self._folders(note)} - set(self.folders()))
+
+    def _new_layout(self) -> list[str] | None:
+        """The name of the partition column, and its value as SQL. Hashes get a bucket per core of the cluster."""
+        if not self.key:
+            return None
+        if self.key[0] == WEEK:
+            return [WEEK, WEEK]
+        return [BUCKET, f"pmod(xxhash64(string({quoted(self.key[0])})), {self.spark.sparkContext.defaultParallelism})"]
+
+    def _merge(self, before: Version, changes: DataFrame, changed: int, folder: str) -> dict:
+        layout, folders = before.note["layout"], before.note["folders"]
+        touched = _partitions_of(changes, layout)
+        if layout is None and before.note["rows"] + changed > SMALL_TABLE_ROWS:
+            layout = self._new_layout()
+        old, keys = self._scan(before.note, touched), changes.select(*self.key).distinct()
+        kept = old.join(keys.hint("rebalance"), [old[name].eqNullSafe(keys[name]) for name in self.key], "left_anti")
+        stored = self._store(kept.unionByName(changes, allowMissingColumns=True), folder, layout)
+        untouched = {name: place for name, place in folders.items() if name not in touched}
+        return stored | {"folders": untouched | stored["folders"]}
+
+    def _store(self, rows: DataFrame, folder: str, layout: list[str] | None, label: str = "rows") -> dict:
+        """Write rows below a version's folder, and return what ``_scan`` needs to read them."""
+        path = f"{folder}/{label}"
+        place = path.removeprefix(f"{self.path}/")
+        if layout is None:
+            count, folders = _write_counted(rows, lambda counted: counted.write.parquet(path)), {WHOLE: place}
+        else:
+            column, value = layout
+            # Rebalancing gives each partition few files, and still spreads a large one over many tasks.
+            placed = rows.withColumn(column, F.expr(value)).hint("rebalance", column)
+            with setting(rows.sparkSession, *SMALLEST_TASK):
+                count = _write_counted(placed, lambda counted: counted.write.partitionBy(column).parquet(path))
+            folders = {name: f"{place}/{name}" for name in self._files.names_in(path) if name.startswith(f"{column}=")}
+        return {"rows": count, "schema": rows.schema.jsonValue(), "layout": layout, "folders": folders}
+
+    def _folders(self, note: dict, partitions: Collection[str] | None = None) -> list[str]:
+        chosen = note["folders"].keys() if partitions is None else note["folders"].keys() & partitions
+        return [f"{self.path}/{note['folders'][name]}" for name in sorted(chosen)]
+
+    def _scan(self, note: dict, partitions: Collection[str] | None = None) -> DataFrame:
+        schema = StructType.fromJson(note["schema"])
+        # The options let Spark take partition values from folders that lie below different versions.
+        reader = self.spark.read.schema(schema).options(basePath=self.path, ignoreInvalidPartitionPaths=True)
+        return reader.parquet(*self._folders(note, partitions)).selectExpr(*map(quoted, schema.names))
 
 
 class CsvTable(Versions):
@@ -87,12 +139,12 @@ class CsvTable(Versions):
         super().__init__(spark, path)
         self.schema = schema
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the table's whole content, and return their number."""
+    def replace(self, rows: DataFrame, **remarks: Any) -> int:
+        """Make ``rows`` the table's whole content, and return their number. The ``remarks`` are noted with them."""
 
         def write(folder: str) -> dict:
             count = _write_counted(rows.select(*self.schema), lambda counted: write_csv(counted, folder))
-            return {"rows": count, "csv_schema": dict(self.schema)}
+            return {"rows": count, "csv_schema": dict(self.schema)} | remarks
 
         return self.publish(write).note["rows"]
 
@@ -101,8 +153,37 @@ class CsvTable(Versions):
         return scan_csv(self.spark, self.current().path, self.schema)
 
 
-def _stack(upper: DataFrame, lower: DataFrame) -> DataFrame:
-    return upper.unionByName(lower, allowMissingColumns=True)
+class Export:
+    """Files for other tools at one fixed ``path``: CSV if a schema is given, else Parquet."""
+
+    def __init__(self, spark: SparkSession, path: str, archive: str, csv_schema: Schema | None = None):
+        self.spark, self.path, self.archive, self.csv_schema = spark, path, archive, csv_schema
+
+    def replace(self, rows: DataFrame) -> int:
+        """Write the rows aside and swap them in, and return their number. The earlier export is kept in the archive."""
+        run, files = f"{self.archive}/{uuid.uuid4().hex}", FileSystem(self.spark, self.path)
+        if self.csv_schema:
+            count = _write_counted(rows.select(*self.csv_schema), lambda counted: write_csv(counted, f"{run}/draft"))
+        else:
+            count = _write_counted(rows, lambda counted: counted.write.parquet(f"{run}/draft"))
+        if files.exists(self.path):
+            files.move(self.path, f"{run}/replaced")
+        files.move(f"{run}/draft", self.path)
+        return count
+
+    def read(self) -> DataFrame:
+        if self.csv_schema:
+            return scan_csv(self.spark, self.path, self.csv_schema)
+        return self.spark.read.parquet(self.path)
+
+
+def _partitions_of(rows: DataFrame, layout: list[str] | None) -> set[str]:
+    """The names of the partitions that the rows fall in. The calendar or the number of buckets bounds them."""
+    if layout is None:
+        return {WHOLE}
+    column, value = layout
+    names = rows.agg(F.collect_set(F.coalesce(F.expr(value).cast("string"), F.lit(NULL_PARTITION)))).first()[0]
+    return {f"{column}={name}" for name in names}
 
 
 def _write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:

@@ -80,5 +80,13 @@ class Versions:
     def exists(self) -> bool:
         return self.latest() is not None
 
+    def folders(self) -> list[str]:
+        """The folders that hold the current output."""
+        return [self.current().path]
+
+    def superseded(self) -> list[str]:
+        """The folders that the current output no longer depends on."""
+        return [version.path for version in self.newest_first()][1:]
+
     def _names(self) -> list[str]:
         return [name for name in self._files.names_in(self.path) if VERSION_NAME.fullmatch(name)]

@@ -2,18 +2,18 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from aislecast.schemas import KEY, METRICS, RECOMMENDATIONS, SERIES, WEEK, Schema
+from aislecast.schemas import KEY, MARGIN_RECOMMENDATIONS, METRICS, RECOMMENDATIONS, SERIES, SERIES_KEY, WEEK, Schema
 from aislecast.sources.scratch import scratch_path
-from aislecast.sources.tables import CsvTable, Table
+from aislecast.sources.tables import CsvTable, Export, Table
 from aislecast.sources.versions import Versions
 
 # The tables of the streaming jobs, and the key by which each batch replaces their rows.
 LIVE_KEYS = {
     "feed": KEY,
     "transactions": KEY,
-    "history": KEY,
+    "history": SERIES_KEY,
     "stores": ("store_id",),
     "weekly_totals": (WEEK,),
     "forecast_error": (WEEK,),
@@ -46,10 +46,15 @@ class Warehouse:
     def csv(self, name: str, schema: Schema) -> CsvTable:
         return CsvTable(self.spark, self.path(name), schema)
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of any Parquet or CSV table, with the schema that it was written with."""
+    def export(self, name: str, csv_schema: Schema | None = None) -> Export:
+        return Export(self.spark, self.path(f"exports/{name}"), self.path(f"archive/{name}"), csv_schema)
+
+    def published(self, name: str) -> Table | CsvTable:
+        """Any Parquet or CSV table, with the schema that it was written with."""
+        if name == "metrics":
+            return self.metrics
         csv_schema = self.versions(name).current().note.get("csv_schema")
-        return (self.csv(name, csv_schema) if csv_schema else self.table(name)).read()
+        return self.csv(name, csv_schema) if csv_schema else self.table(name)
 
     def extracted(self, name: str) -> Table:
         """Typed but unchecked deliveries: 'transactions', 'stores', 'products' or the 'text_export'."""
@@ -98,24 +103,40 @@ class Warehouse:
     def forecasts(self) -> Table:
         return self.table("forecasts")
 
+    def metrics_of(self, model: str) -> CsvTable:
+        """A saved model's holdout errors, which are kept with it."""
+        return self.csv(f"models/{model}/metrics", METRICS)
+
     @property
     def metrics(self) -> CsvTable:
-        return self.csv("metrics", METRICS)
+        """The errors of the model that serves, so they switch with it; without one, those of the caller's scorer."""
+        serving = self.serving.latest()
+        return self.metrics_of(serving.note["model"]) if serving else self.csv("metrics", METRICS)
 
     @property
     def recommendations(self) -> CsvTable:
         """The best actions for the holdout weeks."""
         return self.csv("recommendations", RECOMMENDATIONS)
 
+    @property
+    def margin_recommendations(self) -> CsvTable:
+        """The best actions for the holdout weeks by predicted margin."""
+        return self.csv("margin_recommendations", MARGIN_RECOMMENDATIONS)
+
+    @property
+    def weekly_runs(self) -> Table:
+        """The decisions of each weekly run, by the Monday of its messages."""
+        return self.table("weekly_runs", ("feed_week",))
+
     @property
     def weekly_recommendations(self) -> Table:
         """The actions chosen ahead of each week; an upsert replaces whole weeks."""
         return self.table("weekly_recommendations", (WEEK,))
 
     @property
-    def sorted_export(self) -> Table:
-        return self.table("exports/sorted_transactions")
+    def sorted_export(self) -> Export:
+        return self.export("sorted_transactions")
 
     @property
-    def buyer_export(self) -> CsvTable:
-        return self.csv("exports/recommendations", {**RECOMMENDATIONS, "store_name": "string", "description": "string"})
+    def buyer_export(self) -> Export:
+        return self.export("recommendations", {**RECOMMENDATIONS, "store_name": "string", "description": "string"})

@@ -11,13 +11,15 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from aislecast.functions.parsing import parse_sheet_cell
+from aislecast.operators.ordering import number_rows
 from aislecast.schemas import PRODUCTS, STORES, TRANSACTIONS, WORKBOOKS, Schema
 from aislecast.sources import xlsx
+from aislecast.sources.filesystem import listed_files
 from aislecast.sources.formats import scan_parquet
 
 # The cell reader travels with each task, so executors need no copy of this package.
@@ -52,31 +54,35 @@ DECODED = pa.schema([
     ("status", pa.string()),
     ("missing_columns", pa.list_(pa.string())),
     ("data_rows", pa.int64()),
+    ("extras", pa.map_(pa.string(), pa.string())),
 ])
 ROWS_PER_BATCH = 10_000
 TASKS_PER_SPLIT = 4
+SOURCE_FORMATS = ("xlsx", "parquet")
 
 
-def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """Workbooks from a Parquet table, if ``path`` ends in .parquet, or else from .xlsx files at or below it."""
-    if path.rstrip("/").endswith(".parquet"):
-        return scan_parquet(spark, path, WORKBOOKS)
+def read_workbooks(spark: SparkSession, path: str, source_format: str = "xlsx") -> DataFrame:
+    """Workbooks from the .xlsx files at or below ``path``, or with format 'parquet' from a table of their bytes."""
+    if source_format not in SOURCE_FORMATS:
+        raise ValueError(f"the format of workbooks must be one of {', '.join(SOURCE_FORMATS)}")
+    if source_format == "parquet":
+        return _spread(scan_parquet(spark, path, WORKBOOKS), "workbook_id")
     return read_workbook_files(spark, path)
 
 
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per .xlsx file of a folder or glob, numbered from 1 in the order of their paths."""
+    """One row per .xlsx file of a folder or glob, numbered from 1 in the order of their paths.
+
+    A source that has files but no workbook is refused, since loading it would replace all tables by empty ones.
+    """
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True)
-    # Spark's own file listing also holds the empty files, which its scan skips but which must be reported.
-    uris = sorted(files.inputFiles(), key=unquote)
-    listing = spark.createDataFrame(pa.table({
-        "workbook_id": pa.array(range(1, len(uris) + 1), pa.int64()),
-        "file_name": pa.array([unquote(uri.rsplit("/", 1)[-1]) for uri in uris], pa.string()),
-        "uri": pa.array(uris, pa.string()),
-    }))
+    listed = listed_files(files).withColumn("path", F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))))
+    if listed.isEmpty() and not spark.read.load(path, "binaryFile", recursiveFileLookup=True).isEmpty():
+        raise ValueError(f"{path} holds files but no .xlsx workbook; a table of workbooks needs the format 'parquet'")
+    listing = number_rows(listed, ["path"], "workbook_id").withColumn("file_name", F.substring_index("path", "/", -1))
     contents = files.select(F.input_file_name().alias("uri"), "content")
     empty = listing.join(contents.select("uri"), "uri", "left_anti").withColumn("content", F.lit(b""))
-    return contents.join(listing, "uri").unionByName(empty).select(*WORKBOOKS)
+    return _spread(contents, "uri").join(listing, "uri", "left").unionByName(empty).select(*WORKBOOKS)
 
 
 def decode_workbooks(workbooks: DataFrame, sheets: Sequence[Sheet] = SHEETS, with_rows: bool = True) -> DataFrame:
@@ -85,22 +91,24 @@ def decode_workbooks(workbooks: DataFrame, sheets: Sequence[Sheet] = SHEETS, wit
     Take the result apart with ``sheet_status`` and ``sheet_rows``. No file stops the job.
     """
     files = workbooks.select("workbook_id", "content")
-    # Unzipping costs far more than moving the zipped bytes, so the files are worth spreading over more tasks.
-    if not files.isStreaming:
-        cores = workbooks.sparkSession.sparkContext.defaultParallelism
-        files = files.repartition(max(cores, TASKS_PER_SPLIT * files.rdd.getNumPartitions()), "workbook_id")
     return files.mapInArrow(_decoder(sheets, with_rows), from_arrow_schema(DECODED))
 
 
 def sheet_status(decoded: DataFrame) -> DataFrame:
     """One row per workbook and sheet: 'unreadable', 'missing_sheet', 'missing_columns' or 'ok'."""
-    return decoded.where(F.col("sheet_row") == STATUS_ROW).drop("sheet_row", "cells")
+    return decoded.where(F.col("sheet_row") == STATUS_ROW).drop("sheet_row", "cells", "extras")
+
 
+def extra_titles(decoded: DataFrame) -> dict[str, list[str]]:
+    """The undeclared column titles that any workbook has, by sheet."""
+    titles = decoded.where(F.col("sheet_row") == STATUS_ROW).select("sheet", F.explode(F.map_keys("extras")))
+    return dict(titles.groupBy("sheet").agg(F.collect_set("col")).collect())
 
-def sheet_rows(decoded: DataFrame, sheet: Sheet) -> DataFrame:
-    """The typed data rows of one sheet, with their position and their original text in ``cells``."""
+
+def sheet_rows(decoded: DataFrame, sheet: Sheet, *others: Column) -> DataFrame:
+    """The typed data rows of one sheet, with their position, their original text in ``cells`` and any ``others``."""
     rows = decoded.where((F.col("sheet") == sheet.name) & (F.col("sheet_row") != STATUS_ROW))
-    return type_cells(rows, sheet).select(*SHEET_POSITION, *sheet.schema, "cells")
+    return type_cells(rows, sheet).select(*SHEET_POSITION, *sheet.schema, "cells", *others)
 
 
 def type_cells(decoded: DataFrame, sheet: Sheet) -> DataFrame:
@@ -115,24 +123,33 @@ def ingest_workbooks(workbooks: DataFrame, sheet: Sheet) -> DataFrame:
     return sheet_rows(decode_workbooks(workbooks, [sheet]), sheet).drop("cells")
 
 
+def _spread(scanned: DataFrame, key: str) -> DataFrame:
+    """Unzipping costs far more than moving the zipped bytes once, so the files are worth spreading over more tasks."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(max(cores, TASKS_PER_SPLIT * scanned.rdd.getNumPartitions()), key)
+
+
 def _decoder(sheets: Sequence[Sheet], with_rows: bool) -> Callable:
     layouts = [(sheet.name, sheet.header_row, [name.upper() for name in sheet.schema]) for sheet in sheets]
 
     def sheet_records(workbook: xlsx.Workbook | None, name: str, header_row: int, titles: list[str]) -> Iterator[tuple]:
         if workbook is None or name not in workbook.sheets:
-            yield STATUS_ROW, None, "unreadable" if workbook is None else "missing_sheet", None, None
+            yield STATUS_ROW, None, "unreadable" if workbook is None else "missing_sheet", None, None, None
             return
-        places, data_rows = [None] * len(titles), 0
+        places, extras, data_rows = [None] * len(titles), [], 0
         for number, cells in workbook.rows(name):
             if number == header_row:
                 leftmost = {title: place for place, title in sorted(cells.items(), reverse=True)}
                 places = [leftmost.get(title) for title in titles]
+                extras = [(title, place) for title, place in leftmost.items() if title and title not in titles]
             elif number > header_row:
                 data_rows += 1
                 if with_rows:
-                    yield number, [cells.get(place) for place in places], None, None, None
+                    undeclared = [(title, cells.get(place)) for title, place in extras]
+                    yield number, [cells.get(place) for place in places], None, None, None, undeclared
         missing = sorted(title for title, place in zip(titles, places) if place is None)
-        yield STATUS_ROW, None, "missing_columns" if missing else "ok", missing, data_rows
+        undeclared = [(title, None) for title, _ in extras]
+        yield STATUS_ROW, None, "missing_columns" if missing else "ok", missing, data_rows, undeclared
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:

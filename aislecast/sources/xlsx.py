@@ -4,18 +4,16 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree
 from xml.parsers import expat
 
 # A sheet row: its number, and its non-blank cells by column number. An error cell holds None.
 SheetRow = tuple[int, dict[int, str | None]]
 
-DAMAGE = (
-    zipfile.BadZipFile, zlib.error, ElementTree.ParseError, expat.ExpatError,
-    EOFError, LookupError, OSError, OverflowError, RuntimeError, ValueError,
-)
+# A number that is stored with an exponent is spelled out, so that it cannot be taken for text such as a code.
+WITH_EXPONENT = re.compile(r"-?[0-9]+(?:\.[0-9]*)?[eE][-+]?[0-9]{1,3}")
 
 # Characters that XML cannot hold are stored as _x000D_; a literal underscore before an x is stored as _x005F_.
 ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
@@ -45,7 +43,10 @@ class Workbook:
         """The workbook, or None if the bytes are no complete one."""
         try:
             return cls(content)
-        except DAMAGE:
+        except MemoryError:
+            raise
+        except Exception:
+            # Each compression method and parser has errors of its own, and nothing here fails but for the bytes.
             return None
 
     def rows(self, sheet: str) -> Iterator[SheetRow]:
@@ -67,7 +68,7 @@ class Workbook:
     def _stored_value(self, stored: str, kind: str) -> str | None:
         match kind:
             case "n":
-                return stored
+                return format(Decimal(stored), "f") if WITH_EXPONENT.fullmatch(stored) else stored
             case "s" if (place := _index(stored)) is not None and place < len(self._shared):
                 return self._shared[place]
             case "str":

@@ -1,8 +1,8 @@
 """Streams that keep figures derived from the current versions: lags, totals, errors and decisions.
 
 A correction has to take back what its original contributed, which a streaming aggregation cannot do. These jobs
-therefore keep the versions in tables and recompute, with the batch operators, just the series or weeks that a
-batch touches.
+therefore keep the current versions in partitioned tables and recompute, with the batch operators, just the stores or
+weeks that a batch touches.
 """
 
 from pyspark.sql import DataFrame
@@ -35,20 +35,24 @@ RECENT_COLUMNS = (*KEY, "units", "visits", "hhs", "price", "base_price")
 def keep_history_features(warehouse: Warehouse, transactions: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep 'live/history': each key's units and demand lags, revised when a late row or correction arrives.
 
-    A batch rewrites the keys that it holds and the four rows after each, whose lags reach back to them.
+    A batch revises the keys that it holds and the four rows after each, whose lags reach back to them. The table is
+    the job's only state: it has each winner's ``src_row``, and a batch reads just the buckets of its own stores.
     """
+    history = warehouse.live("history")
 
     def revise(batch: DataFrame) -> None:
         arrivals = batch.where(is_valid()).select(*KEY, "units", "src_row")
-        known = of_same_series(_ledger(warehouse, "history", arrivals), arrivals)
+        known = history.read_near(arrivals).select(*arrivals.columns)
         versions = known.withColumn("arrived", F.lit(False)).unionByName(arrivals.withColumn("arrived", F.lit(True)))
         winners = versions.groupBy(*SERIES_KEY).agg(
-            F.max_by("units", "src_row").alias("units"), F.bool_or("arrived").alias("arrived")
+            F.max_by("units", "src_row").alias("units"),
+            F.max("src_row").alias("src_row"),
+            F.bool_or("arrived").alias("arrived"),
         )
         series = series_window()
         in_reach = {"in_reach": F.bool_or("arrived").over(series.rowsBetween(-REACH, 0))}
         revised = winners.withColumns(demand_lags(series) | trailing_mean(series) | in_reach).where("in_reach")
-        warehouse.live("history").upsert(fill_history(revised, DEMAND_HISTORY).select(*KEY, "units", *DEMAND_HISTORY))
+        history.upsert(fill_history(revised, DEMAND_HISTORY).select(*KEY, "units", *DEMAND_HISTORY, "src_row"))
 
     return start(warehouse, "history", transactions, revise, every)
 
@@ -108,7 +112,7 @@ def keep_recommendations(
 
     def decide(batch: DataFrame) -> None:
         messages = clean_money(batch.where(is_valid())).select(*RECENT_COLUMNS, "feed_id")
-        versions = of_same_series(recent.read(), messages).unionByName(messages)
+        versions = of_same_series(recent.read_near(messages), messages).unionByName(messages)
         recent.upsert(recent_rows(keep_last_per_key(versions, SERIES_KEY, FEED_ORDER)).drop("age"))
         scored = space.score_candidates(following_week_contexts(recent.last_written()), scorer)
         actions = space.spell_out(best_bids(scored, bid=bid("score_penalised")), "bid")
@@ -117,18 +121,8 @@ def keep_recommendations(
     return start(warehouse, "recommendations", feed, decide, every)
 
 
-def _ledger(warehouse: Warehouse, name: str, arrivals: DataFrame) -> DataFrame:
-    """Add rows to a job's ledger and return all that it holds. A repeated batch adds copies, which win nothing."""
-    path = warehouse.path(f"ledgers/{name}")
-    arrivals.write.parquet(path, mode="append")
-    return warehouse.spark.read.schema(arrivals.schema).parquet(path)
-
-
 def _winners_of_same_weeks(warehouse: Warehouse, name: str, messages: DataFrame) -> DataFrame:
-    """Add messages to the job's ledger, and return the current winners of the weeks that they fall in.
-
-    The calendar bounds the list of weeks, and as a literal it lets the scan skip the ledger's other row groups.
-    """
-    versions = _ledger(warehouse, name, messages.sortWithinPartitions(WEEK))
-    weeks = [date_literal(day) for day in messages.agg(F.collect_set(F.unix_date(WEEK))).first()[0]]
-    return keep_last_per_key(versions.where(F.col(WEEK).isin(weeks)), SERIES_KEY, FEED_ORDER)
+    """Merge messages into the job's table of current winners, and return the whole weeks that were rewritten."""
+    winners = warehouse.table(f"winners/{name}", (WEEK,))
+    winners.upsert(keep_last_per_key(winners.read_near(messages).unionByName(messages), SERIES_KEY, FEED_ORDER))
+    return winners.last_written()

@@ -1,13 +1,11 @@
 """Streams that keep the current version of each row.
 
-Spark's state store holds the identities seen and each key's winner, so a batch costs as much as its own rows,
-and only the rows that it changes are written. For large state, give the session the RocksDB state store.
+Spark's state store holds the identities seen and each key's winner, and a batch rewrites only the partitions whose
+rows it changes. The state grows for good, so ``build_session`` keeps it in RocksDB.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aislecast.operators.landing import clean_money, fault
 from aislecast.operators.lookups import resolve_stores
 from aislecast.operators.merging import FEED_ORDER
-from aislecast.schemas import KEY, TRANSACTIONS
+from aislecast.schemas import KEY, TRANSACTIONS, WEEK
 from aislecast.sources.warehouse import Warehouse
 from aislecast.sources.workbooks import (
     SHEET_POSITION,
@@ -31,7 +29,7 @@ def upsert_feed(
     warehouse: Warehouse, feed: DataFrame, every: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Keep 'live/feed': each key's valid message with the highest ``feed_id``, and its number of ``versions``."""
-    messages = clean_money(_first_deliveries(feed, "feed_id")).withColumn("reason", fault())
+    messages = clean_money(feed.dropDuplicates(["feed_id"])).withColumn("reason", fault())
     return _keep_latest(warehouse, "feed", messages, FEED_ORDER, "versions", every, state_partitions)
 
 
@@ -56,17 +54,6 @@ def keep_stores_resolved(
     return start(warehouse, "stores", stores, warehouse.live("stores").upsert, every, state_partitions)
 
 
-def _first_deliveries(stream: DataFrame, identity: str) -> DataFrame:
-    """Each identity's row, once. Copies are thinned within each task first, which a streaming deduplication omits."""
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_places = np.unique(batch[identity].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch.take(first_places)
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([identity])
-
-
 def _keep_latest(
     warehouse: Warehouse,
     name: str,
@@ -87,7 +74,7 @@ def _keep_latest(
         changes = batch.persist()
         try:
             warehouse.live(name).upsert(changes.where(~rejected).drop("reason"))
-            warehouse.quarantine(f"live_{name}", tuple(position)).upsert(changes.where(rejected).drop(count))
+            warehouse.quarantine(f"live_{name}", (WEEK, *position)).upsert(changes.where(rejected).drop(count))
         finally:
             changes.unpersist()
 

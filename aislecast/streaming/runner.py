@@ -33,7 +33,7 @@ def replay(table: DataFrame, schema: Schema, batches: int = 3) -> DataFrame:
     spark, folder = table.sparkSession, scratch_path(table.sparkSession, "deliveries")
     rows_per_file = math.ceil(table.count() / (batches * MIN_FILES_PER_BATCH))
     table.select(*schema).write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = len(spark.read.schema(ddl(schema)).parquet(folder).inputFiles())
+    files = spark.read.load(folder, "binaryFile").count()
     return read_deliveries(spark, folder, schema, math.ceil(files / batches))
 
 

@@ -22,6 +22,8 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "array<double>": pa.list_(pa.float64()),
 }
+ARRIVAL_TIMES = {"weekly_tx": "loaded_at", "tx_feed": "sent_at"}
+FEED_MONDAY = datetime(2022, 5, 2)
 STORE_IDS = (-3, 2, 10, 11, 9_000_000_000)
 UPCS = (7, 100, 410_000_000_001, 410_000_000_002)
 LABELS = (None, "", "THRIFT", "THRIFT", "THRIFT ", "thrift", "CAFÉ", "CAFE\u0301", "\uff21", "\U0001f6d2", 'a,"b"\nc\\')
@@ -41,7 +43,7 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write every input table; those that are not given are empty."""
     folder.mkdir(exist_ok=True)
     for name, schema in INPUT_TABLES.items():
-        extra = {"loaded_at": "timestamp_ntz"} if name == "weekly_tx" else {}
+        extra = {ARRIVAL_TIMES[name]: "timestamp_ntz"} if name in ARRIVAL_TIMES else {}
         pq.write_table(arrow_table(tables.get(name, []), {**schema, **extra}), folder / f"{name}.parquet")
     return str(folder)
 
@@ -59,6 +61,8 @@ def messy_tables(weeks: int = 70, rows: int = 1800, seed: int = 7) -> dict[str,
         delay = timedelta(days=draw.choice((-8, 2, 3, 7, 7, 14, 60)), seconds=draw.choice((-1, 0, 0, 1)))
         sale["loaded_at"] = datetime.combine(sale["week_end_date"] or FIRST_WEEK, time()) + delay
     feed = _numbered(draw, [_sale(draw, weeks + 12) for _ in range(rows // 6)], "feed_id")
+    for message in feed:
+        message["sent_at"] = FEED_MONDAY - timedelta(seconds=message["feed_id"] % 2)
     stores = [
         {"store_id": store, "msa_code": draw.choice((None, 9, 10, -1)),
          **{name: draw.choice(LABELS) for name in ("store_name", "address_state_prov_code", "seg_value_name")}}
@@ -77,6 +81,7 @@ def messy_tables(weeks: int = 70, rows: int = 1800, seed: int = 7) -> dict[str,
         "store_lookup": _numbered(draw, stores, "src_row"),
         "product_lookup": _numbered(draw, products, "src_row"),
         "policy_configs": _numbered(draw, _policy_configs(), "config_id"),
+        "unit_costs": _numbered(draw, [_cost(draw, weeks) for _ in range(rows // 9)], "src_row"),
     }
 
 
@@ -105,6 +110,14 @@ def _sale(draw: random.Random, weeks: int) -> dict:
     }
 
 
+def _cost(draw: random.Random, weeks: int) -> dict:
+    return {
+        "week_end_date": _sale(draw, weeks)["week_end_date"],
+        "upc": draw.choice((None, 5, *UPCS[:3])),
+        "unit_cost": draw.choice((0.5, 0.9, 2.0, 3.5, 300.0, None, NAN, INF, 0.0, -1.0)),
+    }
+
+
 def _policy_configs() -> list[dict]:
     return [
         {},

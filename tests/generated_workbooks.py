@@ -31,7 +31,12 @@ def grid(sheet: Sheet, rows: list[dict], columns: Sequence[str] | None = None) -
     return [["Weekly return"], [name.upper() for name in columns], *[list(map(row.get, columns)) for row in rows]]
 
 
-def workbook_bytes(sheets: dict[str, list[list]], shared: bool = True, parts: dict[str, str] | None = None) -> bytes:
+def workbook_bytes(
+    sheets: dict[str, list[list]],
+    shared: bool = True,
+    parts: dict[str, str] | None = None,
+    compression: int = zipfile.ZIP_DEFLATED,
+) -> bytes:
     """A workbook with shared or inline strings. ``parts`` replaces files of the archive."""
     strings = [] if shared else None
     sheet_parts = {f"worksheets/sheet{n}.xml": _sheet_xml(rows, strings) for n, rows in enumerate(sheets.values())}
@@ -47,7 +52,7 @@ def workbook_bytes(sheets: dict[str, list[list]], shared: bool = True, parts: di
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, xml in (files | (parts or {})).items():
-            archive.writestr(zipfile.ZipInfo(name), xml, zipfile.ZIP_DEFLATED)
+            archive.writestr(zipfile.ZipInfo(name), xml, compression)
     return content.getvalue()
 
 

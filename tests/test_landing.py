@@ -1,25 +1,27 @@
 """Landing, merging and exporting transactions."""
 
+import csv
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from aislecast.jobs.export import export_sorted_transactions
+from aislecast.jobs.export import export_recommendations, export_sorted_transactions
 from aislecast.jobs.extract import extract_text_export
 from aislecast.jobs.features import build_features, refresh_features
 from aislecast.jobs.landing import merge_feed, prepare_tables
 from aislecast.operators import ordering
 from aislecast.operators.features import build_feature_frame
 from aislecast.operators.keys import estimate_key_sizes, require_unique
-from aislecast.operators.landing import build_panel
+from aislecast.operators.landing import build_panel, clean_money, split_transactions
 from aislecast.operators.lookups import resolve_stores
 from aislecast.operators.merging import with_origin
 from aislecast.plans.features import FRAME_COLUMNS
 from aislecast.plans.inputs import Inputs
 from aislecast.plans.landing_sql import LANDED_TRANSACTIONS
-from aislecast.schemas import SERIES, TRANSACTIONS
+from aislecast.schemas import RECOMMENDATIONS, SERIES, TRANSACTIONS
+from aislecast.sources.filesystem import FileSystem
 from tests.generated import NAN
 from tests.support import (
     assert_same_rows,
@@ -128,7 +130,7 @@ def test_a_refreshed_frame_equals_a_rebuilt_one(spark, warehouse, messy_dir):
 def test_the_export_is_sorted_within_and_across_files(spark, warehouse, messy_dir):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         count = export_sorted_transactions(warehouse, Inputs(spark, messy_dir).transactions)["transactions"]
-    files = sorted(Path(warehouse.sorted_export.current().path).glob("part-*.parquet"))
+    files = sorted(Path(warehouse.sorted_export.path).glob("part-*.parquet"))
     numbers = [number for file in files for number in pq.read_table(file)["row_no"].to_pylist()]
     assert len(files) > 1
     assert numbers == list(range(1, count + 1))
@@ -139,3 +141,30 @@ def test_a_limit_beyond_one_task_gives_the_same_rows(spark, messy_dir, monkeypat
     in_one_task = ordering.limit_rows(rows, 700, ["src_row"])
     monkeypatch.setattr(ordering, "MAX_TOP_K", 10)
     assert_same_rows(ordering.limit_rows(rows, 700, ["src_row"]), in_one_task)
+
+
+def test_one_pass_tags_the_rows_as_the_plan_for_crowded_series_does(spark, messy_dir):
+    rows = Inputs(spark, messy_dir).transactions
+    for tagged, apart in zip(split_transactions(rows), split_transactions(rows, crowded_rows=200)):
+        assert_same_rows(clean_money(tagged), clean_money(apart))
+
+
+def test_a_merge_that_stops_before_its_last_step_leaves_the_old_table(spark, warehouse, monkeypatch):
+    land(spark, warehouse, transactions(spark, [sale(0), sale(1)]))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(FileSystem, "move", lambda *paths: 1 / 0)
+        merge_feed(warehouse, feed(spark, [sale(1, units=5)]))
+    assert values(warehouse.transactions.read(), "units") == [(10,), (10,)]
+    merge_feed(warehouse, feed(spark, [sale(1, units=5)]))
+    assert values(warehouse.transactions.read(), "units") == [(5,), (10,)]
+
+
+def test_other_tools_find_only_the_latest_export_at_its_fixed_path(spark, warehouse):
+    for upcs in ([1, 2, 3], [4, 5]):
+        export_sorted_transactions(warehouse, transactions(spark, [sale(upc=upc) for upc in upcs]))
+        chosen = table(spark, [{"upc": upc} for upc in upcs], RECOMMENDATIONS)
+        export_recommendations(warehouse, chosen, store_listings(spark, []), product_listings(spark, []))
+    exports = Path(warehouse.root, "exports")
+    assert pq.read_table(exports / "sorted_transactions")["upc"].to_pylist() == [4, 5]
+    files = (exports / "recommendations").rglob("*.csv")
+    assert sorted(row["upc"] for file in files for row in csv.DictReader(file.read_text().splitlines())) == ["4", "5"]

@@ -10,10 +10,13 @@ import pytest
 
 from aislecast import ModelSettings
 from aislecast.plans import models
+from aislecast.plans.decisions_sql import SAMPLED_CONTEXTS
 from aislecast.plans.features_sql import NEXT_WEEK_CONTEXTS, TIME_SPLIT
 from aislecast.plans.landing_sql import MERGED_TRANSACTIONS
 from aislecast.schemas import DEMAND_HISTORY, KEY
-from tests.support import for_each, run_sql
+from aislecast.sources.warehouse import Warehouse
+from tests.generated import FEED_MONDAY
+from tests.support import for_each, run_sql, values
 
 TINY_MODEL = ModelSettings(trees=2, rate=0.5, leaves=4)
 
@@ -24,6 +27,7 @@ QUERIES = {
     models.trial_policy_report: 2,
     models.predict_units: 0,
     models.recommend_next_week: 0,
+    models.run_weekly_cycle: 0,
     models.retrain_after_feed: 2,
     models.tune_demand_model: 4,
     models.rolling_origin_backtest: 3,
@@ -111,6 +115,24 @@ def test_the_trial_report_has_whole_distributions(results):
     assert shares.to_dict() == pytest.approx({"revenue_only": 1, "penalised": 1})
 
 
+def test_the_trial_decides_exactly_the_200_sampled_contexts(spark, small_dir, warehouse, monkeypatch):
+    monkeypatch.setattr(Warehouse, "scratch", lambda session: warehouse)
+    report = models.trial_policy_report(spark, small_dir, TINY_MODEL)
+    decided = warehouse.recommendations.read().where("policy = 'penalised'").toArrow().to_pandas()
+    assert len(decided) == 200 and listed(decided) == listed(run_sql(SAMPLED_CONTEXTS, small_dir).to_pandas())
+    promo_rate = report.where("report = 'promo_rate' AND policy = 'penalised'")
+    assert values(promo_rate, "figure") == [(decided.is_promo.sum() / 200,)]
+
+
+def test_the_last_weekly_run_decides_the_week_after_all_merged_rows(results, messy_dir):
+    runs, merged = results[models.run_weekly_cycle], run_sql(MERGED_TRANSACTIONS, messy_dir).to_pandas()
+    assert set(runs.feed_week) == {FEED_MONDAY.date() - timedelta(weeks=1), FEED_MONDAY.date()}
+    last = runs[(runs.feed_week == FEED_MONDAY.date()) & (runs.policy == "penalised")]
+    active = merged[merged.week_end_date == merged.week_end_date.max()]
+    assert listed(last, ("store_num", "upc", "units_lag_1")) == listed(active, ("store_num", "upc", "units"))
+    assert set(last.week_end_date) == {merged.week_end_date.max() + timedelta(weeks=1)}
+
+
 def test_forecasts_start_from_next_weeks_contexts(results, next_week):
     forecasts, columns = results[models.multi_week_forecast], (*KEY, *DEMAND_HISTORY)
     assert listed(forecasts[forecasts.step == 1], columns) == listed(next_week, columns)

@@ -72,11 +72,21 @@ def test_no_plan_pairs_all_rows_forces_a_broadcast_or_calls_python(spark, small_
             accuracy.metric_confidence_interval,
             accuracy.promo_cannibalisation,
             decisions.recommend_by_formula,
-            decisions.policy_scenarios,
             decisions.calibrate_promo_penalty,
         ])
 
 
+def test_stored_settings_are_broadcast_only_if_spark_finds_them_small(spark, small_dir):
+    assert "Broadcast" in physical_plan(decisions.policy_scenarios(spark, small_dir))
+    with session_settings(spark, NO_BROADCASTS):
+        assert not re.search("Broadcast|Python|Pandas", physical_plan(decisions.policy_scenarios(spark, small_dir)))
+
+
+@pytest.mark.parametrize("query", [decisions.recommend_by_formula, decisions.action_precedents])
+def test_decisions_reuse_the_panel_that_gave_their_patterns(spark, small_dir, query):
+    assert not any("weekly_tx" in name for name in query(spark, small_dir).inputFiles())
+
+
 @pytest.mark.parametrize("operator", [
     rejected_rows,
     lambda rows: join_stores(rows, resolve_stores(rows.selectExpr("*", "upc AS store_id", "'' AS seg_value_name"))),

@@ -2,20 +2,32 @@
 
 import json
 from dataclasses import replace
+from datetime import date, datetime, time
 
 import pytest
 
 from aislecast import STANDARD_POLICY, ModelSettings, cli
-from aislecast.jobs import stages, training
+from aislecast.jobs import stages, training, weekly
 from aislecast.jobs.features import build_features
 from aislecast.jobs.landing import merge_feed, prepare_tables
-from aislecast.model.registry import serving_model
+from aislecast.model.registry import serve_model, serving_model
 from aislecast.plans.catalog import named_queries
 from aislecast.schemas import FEED, PRODUCTS, STORES, TRANSACTIONS
-from aislecast.sources.tables import Table
+from aislecast.sources.filesystem import FileSystem
 from aislecast.sources.workbooks import PRODUCT_SHEET, STORE_SHEET, TRANSACTION_SHEET
 from tests.generated_workbooks import grid, workbook_bytes
-from tests.support import deliver, feed, numbered, product_listings, sale, store_listings, transactions, values, week
+from tests.support import (
+    deliver,
+    feed,
+    numbered,
+    product_listings,
+    sale,
+    store_listings,
+    table,
+    transactions,
+    values,
+    week,
+)
 
 TINY_MODEL = ModelSettings(trees=1, rate=0.5, leaves=2)
 
@@ -92,16 +104,50 @@ def test_retraining_switches_last_and_only_to_a_better_model(spark, warehouse, m
     merge_feed(warehouse, feed(spark, sales(range(10, 30), 50)))
     build_features(warehouse)
 
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "replace", stop)
-        training.retrain(warehouse)
-    assert serving_model(warehouse) == first
+    first_metrics, create_text = warehouse.metrics.read().first(), FileSystem.create_text
+    for output in ("/models/", "/reports/", "/metrics/", "/serving/"):
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(
+                FileSystem, "create_text",
+                lambda files, path, text: stop() if output in path else create_text(files, path, text),
+            )
+            training.retrain(warehouse)
+        assert (serving_model(warehouse), warehouse.metrics.read().first()) == (first, first_metrics)
 
     assert training.retrain(warehouse)["switched"] == 1
     better = serving_model(warehouse)
     assert better != first and warehouse.metrics.read().first().mae < 5
     assert training.retrain(warehouse)["switched"] == 0
     assert serving_model(warehouse) == better
+    serve_model(warehouse, first)
+    assert warehouse.metrics.read().first() == first_metrics
+
+
+def test_weekly_runs_keep_their_own_decisions_through_stops_and_redelivery(spark, warehouse, monkeypatch):
+    panel = transactions(spark, [sale(number) for number in range(5)])
+    prepare_tables(warehouse, panel, store_listings(spark, []), product_listings(spark, []))
+    build_features(warehouse)
+    training.train_and_evaluate(warehouse, TINY_MODEL)
+    first, second = date(2021, 2, 8), date(2021, 2, 15)
+    messages = table(spark, numbered([
+        sale(5, units=30, sent_at=datetime.combine(first, time())),
+        sale(0, feature=1, sent_at=datetime(2021, 2, 14, 23, 59, 59)),
+        sale(5, units=50, sent_at=datetime.combine(second, time())),
+    ], "feed_id"), {**FEED, "sent_at": "timestamp_ntz"})
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(weekly, "refresh_features", stop)
+        weekly.run_week(warehouse, messages, first, STANDARD_POLICY)
+    assert weekly.run_decisions(warehouse).isEmpty() and weekly.run_records(warehouse).isEmpty()
+
+    for monday in (first, second, first):
+        weekly.run_week(warehouse, messages, monday, STANDARD_POLICY)
+    decided = weekly.run_decisions(warehouse).where("policy = 'penalised'")
+    assert values(decided, "feed_week", "week_end_date", "units_lag_1", "units_roll_4") == [
+        (first, week(6), 30.0, 15.0), (second, week(6), 50.0, 20.0),
+    ]
+    assert values(weekly.run_records(warehouse), "lambda_promo", "patterns", "candidates") == [(25.0, 1, 4)] * 2
+    assert values(warehouse.frame.read(), "units")[-1] == (50,)
 
 
 def test_the_command_line_runs_each_job_alone(spark, warehouse, inbox, tmp_path, capsys):
@@ -129,7 +175,8 @@ def test_the_command_line_runs_each_job_alone(spark, warehouse, inbox, tmp_path,
     assert json.loads(run("merge", "--feed", messages))["merged"] == 1
     assert json.loads(run("refresh")) == {"refreshed": 1}
     assert json.loads(run("next-week", "--policy", policy, "--formula"))["recommendations"] == 2
-    assert len(json.loads(run("folders", "--table", "frame"))["current"]) == 2
+    assert len(json.loads(run("folders", "--table", "frame"))["current"]) == 11
+    assert json.loads(run("outcomes", "--table", "weekly_recommendations")) == {"outcomes": 1}
 
 
 def test_parquet_without_positions_is_taken_in_file_order(warehouse, tmp_path):

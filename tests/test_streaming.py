@@ -1,6 +1,7 @@
 """Streams stay current and reach the same tables however their input is cut, ordered, repeated or interrupted."""
 
 import random
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -68,16 +69,20 @@ def test_a_stream_resumes_after_dying_between_its_write_and_its_commit(spark, wa
         upsert(table, changes)
         raise RuntimeError("stopped")
 
+    def assert_current(data_dir):
+        expected = run_sql(definition, data_dir)
+        assert_same_rows(warehouse.live(name).read().select(*expected.column_names), expected)
+
     deliver(inbox, early, schema)
     catch_up()
-    assert_same_rows(warehouse.live(name).read(), run_sql(definition, so_far))
+    assert_current(so_far)
 
     deliver(inbox, overlapping_rest, schema)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(Table, "upsert", upsert_and_die)
         catch_up()
     catch_up()
-    assert_same_rows(warehouse.live(name).read(), run_sql(definition, everything))
+    assert_current(everything)
 
 
 def test_an_older_or_invalid_message_replaces_nothing(spark, warehouse, tmp_path):
@@ -96,6 +101,27 @@ def test_a_replay_takes_several_batches_with_the_state_partitions_asked_for(spar
     assert spark.conf.get(SHUFFLE_PARTITIONS) == usual
     query.awaitTermination()
     assert [batch.stateOperators[0].numShufflePartitions for batch in query.recentProgress] == [2, 2, 2]
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert not re.search("Python|Arrow|Pandas", query._jsq.explainInternal(False))
+
+
+@pytest.mark.parametrize("name", ["history", "weekly_totals"])
+def test_rows_read_do_not_grow_with_earlier_batches(spark, warehouse, tmp_path, monkeypatch, empty_dir, name):
+    source, start, _ = JOBS[name]
+    schema, read, read_near = INPUT_TABLES[source], [], Table.read_near
+
+    def counted(table, rows):
+        read.append(read_near(table, rows).count())
+        return read_near(table, rows)
+
+    monkeypatch.setattr("aislecast.sources.tables.SMALL_TABLE_ROWS", 0)
+    monkeypatch.setattr(Table, "read_near", counted)
+    everything = [sale(number, store_num=store) for number in range(4) for store in range(40)]
+    for position, batch in enumerate([everything, *[[sale(3, units=units)] for units in range(4)]]):
+        deliver(tmp_path / "inbox", [row | {"src_row": position, "feed_id": position} for row in batch], schema)
+        arriving = read_deliveries(spark, str(tmp_path / "inbox"), schema)
+        start(warehouse, arriving, Inputs(spark, empty_dir)).awaitTermination()
+    assert read[1:] == [read[1]] * 4 and 0 < read[1] < len(everything)
 
 
 def test_redelivered_workbooks_count_once_and_faults_are_quarantined(spark, warehouse, tmp_path):

@@ -1,5 +1,6 @@
 """Published tables: replacing, upserting, surviving a stopped writer, and the CSV round trip."""
 
+import re
 from datetime import date
 from itertools import product
 from pathlib import Path
@@ -9,10 +10,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from aislecast.schemas import conform
+from aislecast.operators.split import time_cutoff
+from aislecast.schemas import KEY, SERIES_KEY, conform
 from aislecast.sources import tables
 from aislecast.sources.scratch import checkpoint, materialize, shared_folder
-from tests.support import table, values
+from tests.support import physical_plan, sale, table, transactions, values, week
 
 SCHEMA = {"key": "bigint", "text": "string"}
 
@@ -24,11 +26,11 @@ def pairs(spark, *rows):
 def test_replacing_leaves_only_the_new_rows_and_spares_running_readers(spark, warehouse):
     stored = warehouse.table("pairs")
     stored.replace(pairs(spark, (1, "old"), (2, "old")))
-    earlier, first_folder = stored.read(), stored.current().path
+    earlier, first_folders = stored.read(), stored.folders()
     assert stored.replace(pairs(spark, (3, "new"))) == 1
     assert values(stored.read()) == [(3, "new")]
     assert values(earlier) == [(1, "old"), (2, "old")]
-    assert stored.superseded() == [first_folder]
+    assert stored.superseded() == first_folders
 
 
 def test_an_upsert_replaces_all_rows_of_its_keys(spark, warehouse):
@@ -40,13 +42,34 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, warehouse):
     assert values(warehouse.table("pairs").read()) == [(1, "c"), (2, "e"), (3, None), (4, "a")]
 
 
-def test_patches_are_folded_into_the_table(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PATCHES", 2)
-    stored = warehouse.table("pairs", ("key",))
-    for number in range(5):
-        stored.upsert(pairs(spark, (number % 3, str(number))))
-        assert len(stored.layers()) <= 3
-    assert values(stored.read()) == [(0, "3"), (1, "4"), (2, "2")]
+def test_upserts_leave_other_weeks_alone_and_reading_stays_a_plain_scan(spark, warehouse):
+    panel = warehouse.transactions
+    panel.replace(transactions(spark, [sale(number, upc=upc) for number in range(4) for upc in (1, 2)]))
+    other_weeks = {name for name in panel.read().inputFiles() if str(week(3)) not in name}
+    for units in range(40):
+        panel.upsert(transactions(spark, [sale(3, units=units)]))
+    assert len(other_weeks) == 3 and other_weeks < set(panel.read().inputFiles())
+    assert all(str(week(3)) in folder or folder.endswith("changes") for folder in panel.superseded())
+
+    holdout = panel.read().where(time_cutoff(panel.read(), 0.7).is_holdout)
+    assert values(holdout, "upc", "units") == [(1, 39), (2, 10)]
+    assert "Join" not in physical_plan(holdout)
+    assert re.search(r"PartitionFilters: \[[^]]*week_end_date#\d+ > ", physical_plan(holdout))
+
+
+@pytest.mark.parametrize("key", [KEY, SERIES_KEY], ids=["by_week", "by_hash"])
+def test_a_growing_table_is_partitioned_and_takes_null_keys_and_new_columns(spark, warehouse, monkeypatch, key):
+    monkeypatch.setattr(tables, "SMALL_TABLE_ROWS", 3)
+    stored = warehouse.table("sales", key)
+    stored.upsert(transactions(spark, [sale(week_end_date=None, store_num=None), sale(0)]))
+    assert len(stored.folders()) == 1
+    stored.upsert(transactions(spark, [sale(number, store_num=number) for number in (1, 2, 3)]))
+    assert stored.current().note["layout"]
+    corrected = transactions(spark, [sale(week_end_date=None, store_num=None, units=7)])
+    stored.upsert(corrected.withColumn("shelf.no", F.lit(4)))
+    assert values(stored.read(), "week_end_date", "units", "`shelf.no`") == [
+        (None, 7, 4), *[(week(number), 10, None) for number in range(4)]
+    ]
 
 
 def test_a_failed_write_is_never_seen_and_can_be_repeated(spark, warehouse):

@@ -3,7 +3,9 @@
 All files here, including the deliberately corrupted ones, are made up for the tests.
 """
 
+import lzma
 import random
+import zipfile
 from datetime import date
 
 import pytest
@@ -14,12 +16,12 @@ from aislecast.jobs.extract import extract_workbooks
 from aislecast.operators.landing import clean_money, has_key
 from aislecast.plans import deliveries as queries
 from aislecast.plans.streams import stream_extract_workbooks
-from aislecast.schemas import TRANSACTIONS
+from aislecast.schemas import TRANSACTIONS, WORKBOOKS
 from aislecast.sources.workbooks import PRODUCT_SHEET, STORE_SHEET, TRANSACTION_SHEET, read_workbooks
 from aislecast.sources.xlsx import Workbook
 from tests.generated import messy_tables, write_tables
 from tests.generated_workbooks import ERROR_CELL, MAIN, RawCell, deliveries, grid, workbook_bytes
-from tests.support import assert_same_rows, sale, table, values, week
+from tests.support import assert_same_rows, deliver, for_each, sale, table, values, week
 
 FIRST = workbook_bytes({
     "Notes": [["ignored"]],
@@ -107,8 +109,8 @@ def test_streamed_workbooks_leave_the_latest_valid_row(spark, delivered):
 
 
 def test_without_workbooks_every_table_is_empty(spark, empty_dir):
-    for query in (queries.extract_workbooks, queries.audit_workbooks, stream_extract_workbooks):
-        assert query(spark, empty_dir).isEmpty()
+    batch = (queries.extract_workbooks, queries.audit_workbooks, queries.carry_extra_columns)
+    assert all(for_each(spark, lambda query: query(spark, empty_dir).isEmpty(), [*batch, stream_extract_workbooks]))
 
 
 def test_a_folder_is_extracted_in_name_order_with_a_quarantine(spark, warehouse, tmp_path):
@@ -128,6 +130,48 @@ def test_a_folder_is_extracted_in_name_order_with_a_quarantine(spark, warehouse,
     assert values(warehouse.extracted("transactions").read(), "workbook_id", "sheet_row") == [(1, 3), (1, 5)]
 
 
+def test_a_parquet_folder_of_any_name_is_loaded_or_refused(spark, tmp_path):
+    deliver(tmp_path / "uploads", deliveries([FIRST, SECOND]), WORKBOOKS)
+    assert read_workbooks(spark, str(tmp_path / "uploads"), "parquet").count() == 2
+    with pytest.raises(ValueError, match="no .xlsx workbook"):
+        read_workbooks(spark, str(tmp_path / "uploads"))
+
+
+def test_a_corrupt_lzma_archive_stops_neither_batch_nor_stream(spark, tmp_path):
+    whole = workbook_bytes({"sheet": []}, compression=zipfile.ZIP_LZMA)
+    corrupt = whole[:50] + b"\xff" * 20 + whole[70:]
+    with pytest.raises(lzma.LZMAError):
+        Workbook(corrupt)
+    folder = write_tables(tmp_path, {"workbooks": deliveries([corrupt, SECOND])})
+    assert values(queries.audit_workbooks(spark, folder).where("workbook_id = 1"), "status") == [("unreadable",)] * 3
+    assert values(stream_extract_workbooks(spark, folder), "workbook_id") == [(2,)]
+
+
+def test_undeclared_columns_reach_the_frame_from_the_winning_rows(spark, tmp_path):
+    def with_extras(sheet, rows, titles, *cells):
+        title, header, *body = grid(sheet, rows)
+        return {sheet.name: [title, header + titles, *[row + extra for row, extra in zip(body, cells)]]}
+
+    earlier = workbook_bytes(
+        with_extras(TRANSACTION_SHEET, [sale(0), sale(1, spend=None)], ["Lost", "NOTE"], [1, 2], [ERROR_CELL, ""])
+        | with_extras(STORE_SHEET, [{"store_id": 1}] * 2, ["NOTE", "units"], [" 7", None], ["second", 3])
+    )
+    later = workbook_bytes(
+        with_extras(TRANSACTION_SHEET, [sale(0)], ["NOTE", "Note", "NOTE", "a.b"], ["1E5", 1e-07, "right", "-2.50"])
+    )
+    carried = queries.carry_extra_columns(spark, write_tables(tmp_path, {"workbooks": deliveries([earlier, later])}))
+    stores, sales = STORE_SHEET.name, TRANSACTION_SHEET.name
+    assert values(carried.drop("store_num", "upc")) == [
+        (week(0), stores, "NOTE", None, " 7"),
+        (week(0), sales, "NOTE", None, "1E5"),
+        (week(0), sales, "Note", 1e-07, None),
+        (week(0), sales, "SPEND", 20.0, None),
+        (week(0), sales, "a.b", -2.5, None),
+        (week(1), stores, "NOTE", None, " 7"),
+        (week(1), sales, "NOTE", None, ""),
+    ]
+
+
 def test_every_way_of_storing_a_value_is_read():
     cells = {
         RawCell("inlineStr", "<is><r><t>two </t></r><r><t>runs</t></r><rPh><t>hint</t></rPh></is>"): "two runs",
