@@ -7,7 +7,6 @@ rows. Tasks only unzip the cell text. Typing, filtering and everything after it
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle

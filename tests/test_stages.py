@@ -11,6 +11,7 @@ from aislecast.jobs import stages, training, weekly
 from aislecast.jobs.features import build_features
 from aislecast.jobs.landing import merge_feed, prepare_tables
 from aislecast.model.registry import serve_model, serving_model
+from aislecast.operators.split import time_cutoff
 from aislecast.plans.catalog import named_queries
 from aislecast.schemas import FEED, PRODUCTS, STORES, TRANSACTIONS
 from aislecast.sources.filesystem import FileSystem
@@ -104,6 +105,9 @@ def test_retraining_switches_last_and_only_to_a_better_model(spark, warehouse, m
     merge_feed(warehouse, feed(spark, sales(range(10, 30), 50)))
     build_features(warehouse)
 
+    frame = warehouse.frame.read()
+    refitted = training.fit_demand_model(frame, time_cutoff(frame), TINY_MODEL)
+    monkeypatch.setattr(training, "fit_demand_model", lambda *inputs: refitted)
     first_metrics, create_text = warehouse.metrics.read().first(), FileSystem.create_text
     for output in ("/models/", "/reports/", "/metrics/", "/serving/"):
         with monkeypatch.context() as patch, pytest.raises(Stopped):
