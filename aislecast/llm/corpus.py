@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from aislecast.operators.keys import keep_last_per_key
-from aislecast.session import MAX_TASKS
+from aislecast.session import MAX_TASKS, setting
 from aislecast.sources.scratch import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -54,13 +54,8 @@ def settle(rows: DataFrame) -> DataFrame:
     Spark would otherwise keep those until its next garbage collection, so that a job of many steps would need the
     disk of all its shuffles together.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP)
-    conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(rows.sparkSession, SHUFFLE_CLEANUP, "true"):
         return materialize(rows)
-    finally:
-        conf.set(SHUFFLE_CLEANUP, before)
 
 
 def total(rows: DataFrame, amount: Column) -> int:

@@ -33,7 +33,7 @@ def match_threshold(similarity: float, miss_rate: float, coordinates: int = COOR
 
 
 def tune_bands(similarity: float, miss_rate: float, coordinates: int = COORDINATES) -> tuple[int, int]:
-    """The fewest and longest ``(bands, rows)`` in which a pair just at ``similarity`` collides but for ``miss_rate``."""
+    """The longest, then fewest ``(bands, rows)`` that miss a pair at ``similarity`` with at most ``miss_rate``."""
     for rows in range(coordinates, 0, -1):
         for bands in range(1, coordinates // rows + 1):
             if (1 - similarity ** rows) ** bands <= miss_rate:

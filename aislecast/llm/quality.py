@@ -12,7 +12,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislecast.llm.arrays import bounds_of, flat_bytes, group_sums, list_column, mix, owners, ranges, sliced, text_slices
+from aislecast.llm.arrays import (
+    bounds_of,
+    flat_bytes,
+    group_sums,
+    list_column,
+    mix,
+    owners,
+    ranges,
+    sliced,
+    text_slices,
+)
 from aislecast.llm.chain_field import ChainField, Chains, fit_field
 from aislecast.llm.corpus import doc_id, settle, text_bytes
 from aislecast.llm.words import distinct_share, split_lines, split_words

@@ -70,7 +70,7 @@ def test_a_score_is_the_length_weighted_mean_of_its_lines(spark, model, small_te
 def test_odd_rows(spark, model, small_texts):
     lines = [line for text in small_texts.values() for line in text.split("\n") if line.endswith(".")]
     long = "\n".join(random.Random(1).choices(lines, k=5000))
-    rows = [(1, None), (2, ""), (3, " \n\n"), (4, small_texts[0]), (4, small_texts[0]), (None, small_texts[0]), (5, long)]
+    rows = [(1, None), (2, ""), (3, " \n\n"), *((name, small_texts[0]) for name in (4, 4, None)), (5, long)]
     scored = values(classify_quality(with_clashing_columns(documents(spark, rows)), model, 0.3))
     assert scored[1:4] == [(1, 0.0, 0), (2, 0.0, 0), (3, 0.0, 0)]
     assert scored[0][1:] == scored[4][1:] == scored[5][1:] and 0 <= scored[6][1] <= 1
