@@ -1,12 +1,12 @@
 """From posting lists of texts that may be similar to the components of those that are.
 
-Two texts are linked if they share a list, their sketches agree in enough coordinates, and their full shingle sets are
-similar enough. The components are those of all such links, yet a list's pairs are never spelled out:
+Two texts that share a list are linked if their sketches agree in enough coordinates and their full shingle sets are
+similar enough. The components are those of all such links, yet a list's pairs never become rows:
 
 1. Each member is compared with its list's *pivot*, the most typical member. That settles a group of near copies of
    any size with one comparison per member.
-2. Where a list's other members are still in different components, those are compared with each other, in blocks
-   that spread a long list over many tasks. Only pairs whose sketches agree leave a task.
+2. Where a pivot's followers are still in different components, those are compared with each other, in blocks that
+   spread many followers over many tasks. Only links that join two components leave a task.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,11 +22,16 @@ from pyspark.sql import functions as F
 from aislecast.llm.arrays import flat_bytes, owners
 from aislecast.llm.components import connected_components, with_component
 from aislecast.llm.corpus import hashed_group, settle, shuffle_partitions
-from aislecast.llm.words import shingle_set
+from aislecast.llm.words import distinct_shingles, shingle_set, split_words
 from aislecast.operators.keys import join_per_key, keep_first_per_key
 
-BLOCK_MEMBERS = 256
+BLOCK_MEMBERS = 512
+
+# A longer text counts as several members of its block.
+MEMBER_BYTES = 4096
 COORDINATES_PER_STRIDE = 32
+SHINGLES_PER_PRODUCT = 4096
+LINKS = "a long, b long"
 
 
 @dataclass(frozen=True)
@@ -42,10 +47,21 @@ class LinkRule:
         if self.width < 1 or not 0 < self.similarity <= 1:
             raise ValueError("width must be positive, and similarity above 0 and at most 1")
 
+    def exact_test(self) -> Callable[[pa.Scalar, pa.Scalar], bool]:
+        """A test of two texts on their words themselves, in whole numbers."""
+        needed, shingles_of = Fraction(str(self.similarity)), lru_cache(2)(partial(shingle_set, width=self.width))
+
+        def is_similar(one: pa.Scalar, other: pa.Scalar) -> bool:
+            left, right = shingles_of(one.as_py()), shingles_of(other.as_py())
+            common = len(left & right)
+            return common * needed.denominator >= (len(left) + len(right) - common) * needed.numerator
+
+        return is_similar
+
 
 def shared_postings(keyed: DataFrame) -> DataFrame:
-    """From each ``node``'s array of ``keys``, the rows ``key, slot, node, members`` of lists with several members."""
-    postings = keyed.select("node", F.posexplode("keys").alias("slot", "key"))
+    """From each ``node``'s array of ``keys``, the rows ``key, node, members`` of the lists with several members."""
+    postings = keyed.select("node", F.explode("keys").alias("key"))
     lists = postings.groupBy("key").agg(F.count("*").alias("members")).where(F.col("members") > 1)
     return postings.join(settle(lists), "key")
 
@@ -58,21 +74,18 @@ def link_components(
     ``postings`` is ``shared_postings`` or a part of it, ``sketches`` has each node's ``sketch`` of a byte per
     coordinate, and ``fetch_texts`` turns a table of nodes into one of ``node`` and ``text`` bytes.
     """
-    listed = postings.groupBy("node").agg(
-        F.collect_list(F.struct("slot", "key")).alias("lists"), F.sum("members").alias("typicality")
-    )
-    members = settle(listed.join(sketches, "node"))
-    texts = settle(fetch_texts(settle(members.select("node"))).select("node", "text"))
-
-    entries = members.select("node", "typicality", F.inline("lists"))
-    pivots = keep_first_per_key(entries, ["key"], [F.desc("typicality"), "node"])
-    with_pivots = join_per_key(entries, pivots.select("key", F.col("node").alias("pivot")), "key")
-    followers = settle(with_pivots.where(F.col("node") != F.col("pivot")).drop("typicality"))
-    spokes = followers.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-    components = connected_components(_confirmed(_colliding(spokes, members, rule), texts, rule))
-
-    bridges = _confirmed(_unsettled_pairs(with_component(followers, components), members, rule), texts, rule)
-    if bridges.isEmpty():
+    by_node = postings.groupBy("node")
+    listed = settle(by_node.agg(F.collect_list("key").alias("keys"), F.sum("members").alias("company")))
+    nodes = settle(listed.select("node"))
+    members = settle(fetch_texts(nodes).select("node", "text").join(sketches.join(nodes, "node", "semi"), "node"))
+
+    entries = listed.select("node", "company", F.explode("keys").alias("key"))
+    pivots = keep_first_per_key(entries, ["key"], [F.desc("company"), "node"]).selectExpr("key", "node AS pivot")
+    spokes = settle(join_per_key(entries, pivots, "key").where("node != pivot").select("node", "pivot").distinct())
+    components = connected_components(settle(_linked_spokes(spokes.toDF("a", "b"), members, rule)))
+
+    bridges = settle(_bridges(with_component(spokes, components), members, rule))
+    if bridges.count() == 0:
         return components
     return connected_components(components.toDF("a", "b").unionByName(bridges))
 
@@ -90,88 +103,89 @@ def count_collisions(sketches: np.ndarray, left: np.ndarray, right: np.ndarray,
     return alive
 
 
-def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """The pairs with the value of node ``a`` as ``left`` and that of ``b`` as ``right``."""
-    return join_per_key(values.toDF("b", "right"), pairs, "b").join(values.toDF("a", "left"), "a")
-
-
 def _as_matrix(sketches: pa.Array) -> np.ndarray:
     return flat_bytes(sketches)[0].reshape(len(sketches), -1)
 
 
-def _colliding(pairs: DataFrame, members: DataFrame, rule: LinkRule) -> DataFrame:
+def _linked_spokes(pairs: DataFrame, members: DataFrame, rule: LinkRule) -> DataFrame:
+    """The pairs that are linked. Texts are fetched only for those whose sketches agree."""
+
+    def with_both(rows: DataFrame, column: str) -> DataFrame:
+        values = members.select("node", column)
+        return rows.join(values.toDF("b", "right"), "b").join(values.toDF("a", "left"), "a")
+
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sketches, rows = np.vstack([_as_matrix(batch["left"]), _as_matrix(batch["right"])]), np.arange(len(batch))
             yield batch.select(["a", "b"]).take(count_collisions(sketches, rows, rows + len(batch), rule.min_matches))
 
-    return _with_both(pairs, members.select("node", "sketch")).mapInArrow(screen, "a long, b long")
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, rule: LinkRule) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough, in exact arithmetic."""
-    needed = Fraction(str(rule.similarity))
-
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles_of = lru_cache(maxsize=2)(partial(shingle_set, width=rule.width))
-
-        def is_similar(one: pa.Scalar, other: pa.Scalar) -> bool:
-            left, right = shingles_of(one.as_py()), shingles_of(other.as_py())
-            common = len(left & right)
-            return common * needed.denominator >= (len(left) + len(right) - common) * needed.numerator
-
+        is_similar = rule.exact_test()
         for batch in batches:
             yield batch.select(["a", "b"]).filter(pa.array(map(is_similar, batch["left"], batch["right"]), pa.bool_()))
 
-    return settle(_with_both(pairs, texts).mapInArrow(verify, "a long, b long"))
+    return with_both(with_both(pairs, "sketch").mapInArrow(screen, LINKS), "text").mapInArrow(verify, LINKS)
 
 
-def _unsettled_pairs(followers: DataFrame, members: DataFrame, rule: LinkRule) -> DataFrame:
-    """The colliding pairs that share a list but no component. A list's largest component is not paired with itself."""
-    parts = followers.groupBy("key", "component").agg(F.count("*").alias("size"))
-    lists = parts.groupBy("key").agg(F.sum("size").alias("size"), F.max(F.struct("size", "component")).alias("main"))
+def _bridges(followers: DataFrame, members: DataFrame, rule: LinkRule) -> DataFrame:
+    """Links between the components among each pivot's followers. The largest one is not compared with itself."""
+    weights = members.select("node", F.ceil(F.length("text") / MEMBER_BYTES).alias("size"))
+    parts = followers.join(weights, "node").groupBy("pivot", "component").agg(F.sum("size").alias("size"))
+    groups = parts.groupBy("pivot").agg(F.sum("size").alias("size"), F.max(F.struct("size", "component")).alias("main"))
     outsiders = F.col("size") - F.col("main.size")
-    unsettled = settle(lists.where(outsiders > 0).select(
-        "key",
+    unsettled = settle(groups.where(outsiders > 0).select(
+        "pivot",
         F.col("main.component").alias("main"),
         F.ceil(outsiders / rule.block_members).alias("outer_blocks"),
         F.ceil(F.col("main.size") / rule.block_members).alias("main_blocks"),
     ))
-    placements = F.struct("slot", "key", "main", "outer_blocks", "main_blocks")
-    waiting = followers.join(unsettled, "key").groupBy("node", "component").agg(F.collect_list(placements).alias("at"))
-    entries = waiting.join(members.select("node", "sketch"), "node").select(
-        "node", "component", "sketch", F.col("at.slot").alias("slots"), F.col("at.key").alias("keys"), F.inline("at")
-    )
 
     outer, inner = F.col("outer_blocks"), F.col("main_blocks")
     is_main = F.col("component") == F.col("main")
-    cells = entries.select(
-        "node", "component", "sketch", "slots", "keys", "slot", "key",
+    cells = followers.join(unsettled, "pivot").join(members, "node").select(
+        "pivot", "component", "sketch", "text",
         F.when(is_main, outer + hashed_group(inner, "node")).otherwise(hashed_group(outer, "node")).alias("block"),
         F.explode(F.sequence(F.lit(0), F.when(is_main, outer).otherwise(outer + inner) - 1)).alias("other"),
     ).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    cell = ["key", "slot", "low", "high"]
+    cell = ["pivot", "low", "high"]
     grouped = cells.repartition(shuffle_partitions(cells.sparkSession), *cell).groupBy(*cell)
-    return grouped.applyInArrow(lambda rows: _pairs_in_cell(rows, rule.min_matches), "a long, b long")
+    return grouped.applyInArrow(lambda rows: _bridges_in_cell(rows, rule), LINKS)
 
 
-def _pairs_in_cell(rows: pa.Table, min_matches: int) -> pa.Table:
-    """Compare two blocks of a list. A pair that shares several unsettled lists is left to the one in the first slot."""
-    node, component, block = (rows[name].to_numpy() for name in ("node", "component", "block"))
-    slot, low, high = (rows[name][0].as_py() for name in ("slot", "low", "high"))
+def _bridges_in_cell(rows: pa.Table, rule: LinkRule) -> pa.Table:
+    """Compare two blocks of followers, and return as few links between their components as connect the same ones."""
+    component, block, texts = rows["component"].to_numpy(), rows["block"].to_numpy(), rows["text"].combine_chunks()
+    low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
     wanted = (block == low)[:, None] & (block == high) & (component[:, None] != component)
-    left, right = np.nonzero(np.triu(wanted) if low == high else wanted)
-
-    slots, keys = (rows[name].combine_chunks() for name in ("slots", "keys"))
-    member = owners(slots.value_lengths().to_numpy())
-    slots, keys = slots.flatten().to_numpy(), keys.flatten().to_numpy()
-    colliding = count_collisions(_as_matrix(rows["sketch"].combine_chunks()), left, right, min_matches)
-    left, right = left[colliding], right[colliding]
-
-    # In a slot without a list, a member holds its own row number and so meets nobody.
-    earlier, is_earlier = np.tile(np.arange(len(rows)), (slot, 1)), slots < slot
-    earlier[slots[is_earlier], member[is_earlier]] = keys[is_earlier]
-    for lists in earlier[np.unique(slots[is_earlier])]:
-        apart = lists[left] != lists[right]
-        left, right = left[apart], right[apart]
-    return pa.table({"a": node[left], "b": node[right]})
+    pairs = np.array(np.nonzero(np.triu(wanted) if low == high else wanted))
+    pairs = pairs[:, count_collisions(_as_matrix(rows["sketch"].combine_chunks()), *pairs, rule.min_matches)]
+    if pairs.size:
+        pairs = pairs[:, _hashed_similarities(texts, pairs, rule.width) >= rule.similarity]
+
+    bridges, is_similar = [], rule.exact_test()
+    while pairs.size:
+        (one, other), pairs = pairs[:, 0], pairs[:, 1:]
+        if is_similar(texts[one], texts[other]):
+            bridges.append((component[one], component[other]))
+            component = np.where(component == component[one], component[other], component)
+            pairs = pairs[:, component[pairs[0]] != component[pairs[1]]]
+    return pa.table(list(np.array(bridges, np.int64).reshape(-1, 2).T), ["a", "b"])
+
+
+def _hashed_similarities(texts: pa.Array, pairs: np.ndarray, width: int) -> np.ndarray:
+    """The Jaccard similarity of all shingle hashes for many pairs of few texts, by products of incidence matrices."""
+    involved, places = np.unique(pairs, return_inverse=True)
+    shingles, bounds = distinct_shingles(split_words(*flat_bytes(texts.take(involved))), width)
+    sizes = np.diff(bounds)
+    _, shingle, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+    is_shared = holders[shingle] > 1
+    text, column = owners(sizes)[is_shared], (np.cumsum(holders > 1) - 1)[shingle[is_shared]]
+
+    common, columns = np.zeros((len(involved), len(involved))), np.count_nonzero(holders > 1)
+    for first in range(0, columns, SHINGLES_PER_PRODUCT):
+        incidence = np.zeros((len(involved), min(columns - first, SHINGLES_PER_PRODUCT)), np.float32)
+        inside = (column >= first) & (column < first + SHINGLES_PER_PRODUCT)
+        incidence[text[inside], column[inside] - first] = 1
+        common += incidence @ incidence.T
+    left, right = places.reshape(2, -1)
+    return common[left, right] / (sizes[left] + sizes[right] - common[left, right])

@@ -19,7 +19,7 @@ from aislecast.llm.components import with_component
 from aislecast.llm.corpus import document_bytes, settle
 from aislecast.llm.linking import BLOCK_MEMBERS, LinkRule, link_components, shared_postings
 from aislecast.llm.minhash import COORDINATES, match_threshold, signatures
-from aislecast.llm.words import shingle_hashes, split_words
+from aislecast.llm.words import distinct_shingles, split_words
 
 MISS_RATE = 1e-7
 SIGNED = "doc_id long, n_shingles long, set_digest binary, keys array<long>, sketch binary"
@@ -75,15 +75,7 @@ def _prefixes(postings: DataFrame, min_matches: int) -> DataFrame:
 
 def _sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
-        shingles, bounds = shingle_hashes(split_words(*flat_bytes(batch["text"])), width)
-        for first, end in zip(bounds.tolist(), bounds[1:].tolist()):
-            shingles[first:end].sort()
-        is_new = np.ones(len(shingles) + 1, bool)
-        is_new[1:-1] = shingles[1:] != shingles[:-1]
-        is_new[bounds] = True
-        kept = np.flatnonzero(is_new)
-        shingles, bounds = shingles[kept[:-1]], np.searchsorted(kept, bounds)
-
+        shingles, bounds = distinct_shingles(split_words(*flat_bytes(batch["text"])), width)
         worded_bounds, worded_before = np.unique(bounds, return_inverse=True)
         values = signatures(shingles, worded_bounds).ravel()
         digests = np.column_stack([group_sums(shingles, bounds), group_sums(mix(shingles), bounds)])

@@ -59,6 +59,18 @@ def shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return window_hashes(apart, width)[ranges(firsts, shingles)], bounds_of(shingles)
 
 
+def distinct_shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's set of shingles, and their bounds."""
+    shingles, bounds = shingle_hashes(words, width)
+    for first, end in zip(bounds.tolist(), bounds[1:].tolist()):
+        shingles[first:end].sort()
+    is_new = np.ones(len(shingles) + 1, bool)
+    is_new[1:-1] = shingles[1:] != shingles[:-1]
+    is_new[bounds] = True
+    kept = np.flatnonzero(is_new)
+    return shingles[kept[:-1]], np.searchsorted(kept, bounds)
+
+
 def distinct_share(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The share of each group's hashes that are distinct, judged by their upper halves; 1 for an empty group."""
     counts = np.diff(bounds)

@@ -77,13 +77,14 @@ def test_links_that_miss_every_pivot_are_found_across_blocks(spark):
 
 
 def test_a_large_group_of_near_copies_costs_about_one_comparison_each(spark, monkeypatch):
-    compared, confirm = [], linking._confirmed
+    spokes, link_spokes = [], linking._linked_spokes
     monkeypatch.setattr(
-        linking, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirm(pairs, *rest)
+        linking, "_linked_spokes", lambda pairs, *rest: spokes.append(pairs.count()) or link_spokes(pairs, *rest)
     )
+    monkeypatch.setattr(linking, "_bridges_in_cell", lambda *cell: pytest.fail("followers were compared"))
     texts = {name: edited(prose(200, 1), 1, name) for name in range(1500)}
     assert set(by_id(find_near_duplicates(documents(spark, texts)), "component_id").values()) == {0}
-    assert sum(compared) < 3 * len(texts)
+    assert sum(spokes) < 3 * len(texts)
 
 
 def test_odd_rows(spark):
