@@ -59,7 +59,7 @@ def run_all_stages(
             [warehouse.frame, warehouse.serving],
             asdict(policy),
         ),
-        Stage("report", lambda: policy_report(warehouse), [warehouse.metrics, warehouse.recommendations]),
+        Stage("report", lambda: policy_report(warehouse), [warehouse.serving, warehouse.recommendations]),
     ]
     return {stage.name: _run_or_reuse(warehouse, stage) for stage in stages}
 

@@ -101,7 +101,7 @@ def action_precedents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each product's recommended actions occurred in history, to tell experience from extrapolation."""
     inputs = Inputs(spark, data_dir)
     chosen = decisions.decide(inputs.contexts, inputs.actions, formula_scorer)
-    return reports.action_precedents(chosen, inputs.features.where(inputs.profile.cut.is_history))
+    return reports.action_precedents(chosen, inputs.offers.where(inputs.profile.cut.is_history))
 
 
 def promo_action_set(spark: SparkSession, data_dir: str) -> DataFrame:
