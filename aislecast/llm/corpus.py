@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from aislecast.operators.keys import keep_last_per_key
+from aislecast.operators.keys import top_per_key
+from aislecast.schemas import quoted
 from aislecast.session import MAX_TASKS, setting
 from aislecast.sources.scratch import materialize
 
@@ -37,9 +38,10 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     repeated = named.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
     if repeated.count() == 0:
         return named
-    rivals = named.join(repeated, "doc_id", "semi").select("doc_id", F.struct("*").alias("row"))
-    plain = [f"row.`{field.name}`" for field in docs.schema if isinstance(field.dataType, AtomicType)]
-    winners = keep_last_per_key(rivals, ["doc_id"], ["row.text", *plain]).select("row.*")
+    plain = [quoted(field.name) for field in docs.schema if isinstance(field.dataType, AtomicType)]
+    greatest_first, unused_name = [F.desc(name) for name in ("text", *plain)], "_" * (max(map(len, docs.columns)) + 1)
+    rivals = named.join(repeated, "doc_id", "semi")
+    winners = top_per_key(rivals, ["doc_id"], greatest_first, 1, unused_name).drop(unused_name)
     return named.join(repeated, "doc_id", "anti").unionByName(winners).to(docs.schema)
 
 
