@@ -41,11 +41,6 @@ class InputEncoding:
     effects: ValueTable
     fills: dict[str, float]
 
-    @classmethod
-    def learn(cls, history: DataFrame, label: Column) -> "InputEncoding":
-        """Learn from these rows of a stored feature frame, and from nothing else."""
-        return LabelTotals.gather(history, label).encoding()
-
     def feature_vector(self) -> Column:
         """The 26 numbers of a row that has its effects."""
         values = [f"coalesce({column}, {self.fills.get(name, 0.0)!r}D)" for name, column in INPUT_COLUMNS.items()]

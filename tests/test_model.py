@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aislecast import QUICK_MODEL, ModelSettings, PolicySettings
 from aislecast.model.demand import fit_demand_model, training_examples
 from aislecast.model.explanation import LEVERS, explain_recommendations, input_importance
-from aislecast.model.inputs import InputEncoding, LabelTotals
+from aislecast.model.inputs import LabelTotals
 from aislecast.model.intervals import PRIOR_ROWS, calibrate_margins, prediction_intervals
 from aislecast.model.registry import load_model, save_model, serve_model, serving_model
 from aislecast.model.selection import measure, per_category_models
@@ -84,7 +84,7 @@ def test_null_prices_and_unseen_categories_are_predicted(model, holdout):
 def test_absurd_prices_barely_move_the_fill_values(history):
     price = F.when(F.col("units") == 100, -1e15).when(F.col("units") == 101, 1e15).otherwise(2.0)
     rows = history.withColumns({"price": price, "base_price": F.lit(None).cast("double")})
-    fills = InputEncoding.learn(rows, F.col("units")).fills
+    fills = LabelTotals.gather(rows, F.col("units")).encoding().fills
     assert (fills["price"], fills["base_price"]) == (pytest.approx(2.0, rel=0.1), 0.0)
 
 
