@@ -14,6 +14,9 @@ from aislecast.sources.scratch import materialize
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 GROUPS_PER_TASK = 4
 
+# So many rows of one or two numbers take about 50 MB as a hash table.
+MAX_BROADCAST_IDS = 1_000_000
+
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
@@ -60,6 +63,15 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def id_table(rows: DataFrame) -> DataFrame:
+    """Settle a table of ids that texts are to be joined with.
+
+    It is broadcast if its counted rows allow, and then no text moves. A longer one takes a shuffle join.
+    """
+    stored = settle(rows)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_IDS else stored
+
+
 def total(rows: DataFrame, amount: Column) -> int:
     return rows.agg(F.sum(amount)).first()[0] or 0
 
@@ -85,9 +97,6 @@ def spread(rows: DataFrame, group: str, groups: int) -> DataFrame:
 
 
 def drop_unkept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row of ``docs`` per id, but for those whose verdict is not ``kept``.
-
-    The ids to drop are written down first, so that Spark knows their size and moves no text while they are few.
-    """
-    dropped = settle(verdicts.where(~F.col("kept")).select("doc_id"))
+    """One row of ``docs`` per id, but for those whose verdict is not ``kept``."""
+    dropped = id_table(verdicts.where(~F.col("kept")).select("doc_id"))
     return one_row_per_id(docs).join(dropped, "doc_id", "anti").to(docs.schema)

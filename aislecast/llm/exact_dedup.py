@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislecast.llm.corpus import document_bytes, settle
+from aislecast.llm.corpus import document_bytes, id_table, settle
 from aislecast.operators.keys import join_per_key
 
 KEY_BITS = 60
@@ -81,7 +81,7 @@ def find_exact_duplicates(docs: DataFrame, capacity: int = BUCKET_CAPACITY, key_
     keys = settle(entries.groupBy("key").agg(*_group_summary()))
 
     def texts_under(wanted: DataFrame) -> DataFrame:
-        return texts.join(settle(entries.join(wanted, "key", "semi").select("doc_id", "key")), "doc_id")
+        return texts.join(id_table(entries.join(wanted, "key", "semi").select("doc_id", "key")), "doc_id")
 
     # Each task first reduces its byte-identical texts to one, so that no owner receives a large group of copies.
     is_alone = F.col("group_size") == 1
