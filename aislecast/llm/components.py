@@ -10,7 +10,7 @@ from aislecast.operators.keys import join_per_key
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between ``a`` and ``b``: every ``node`` that reaches a smaller one, with the smallest as ``component``.
 
-    The rounds needed grow with the logarithm of the longest path. No step gathers a node's neighbours: minima are
+    The passes needed grow with the logarithm of the longest path. No step gathers a node's neighbours: minima are
     aggregated within tasks first, and Spark can split a hub in the joins.
     """
     edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from aislecast.llm.arrays import flat_bytes, owners
 from aislecast.llm.components import connected_components, with_component
-from aislecast.llm.corpus import hashed_group, settle, shuffle_partitions
+from aislecast.llm.corpus import hashed_group, id_table, settle, shuffle_partitions
 from aislecast.llm.words import distinct_shingles, shingle_set, split_words
 from aislecast.operators.keys import join_per_key, keep_first_per_key
 
@@ -66,18 +66,15 @@ def shared_postings(keyed: DataFrame) -> DataFrame:
     return postings.join(settle(lists), "key")
 
 
-def link_components(
-    postings: DataFrame, sketches: DataFrame, fetch_texts: Callable[[DataFrame], DataFrame], rule: LinkRule
-) -> DataFrame:
+def link_components(postings: DataFrame, fetch_members: Callable[[DataFrame], DataFrame], rule: LinkRule) -> DataFrame:
     """Every ``node`` that is linked to a smaller one, directly or not, with the smallest as its ``component``.
 
-    ``postings`` is ``shared_postings`` or a part of it, ``sketches`` has each node's ``sketch`` of a byte per
-    coordinate, and ``fetch_texts`` turns a table of nodes into one of ``node`` and ``text`` bytes.
+    ``postings`` is ``shared_postings`` or a part of it. ``fetch_members`` gives a table of nodes their ``text`` bytes
+    and their ``sketch`` of a byte per coordinate.
     """
     by_node = postings.groupBy("node")
     listed = settle(by_node.agg(F.collect_list("key").alias("keys"), F.sum("members").alias("company")))
-    nodes = settle(listed.select("node"))
-    members = settle(fetch_texts(nodes).select("node", "text").join(sketches.join(nodes, "node", "semi"), "node"))
+    members = settle(fetch_members(id_table(listed.select("node"))))
 
     entries = listed.select("node", "company", F.explode("keys").alias("key"))
     pivots = keep_first_per_key(entries, ["key"], [F.desc("company"), "node"]).selectExpr("key", "node AS pivot")

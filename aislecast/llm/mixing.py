@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislecast.llm.arrays import flat_bytes, sliced
-from aislecast.llm.corpus import doc_id, one_row_per_id, settle, text_bytes
+from aislecast.llm.corpus import doc_id, id_table, one_row_per_id, settle, text_bytes
 from aislecast.llm.words import distinct_share, shingle_hashes, split_words
 from aislecast.operators.keys import join_per_key
 from aislecast.operators.ordering import number_rows
@@ -103,7 +103,7 @@ def sample_to_targets(measured: DataFrame, targets: DataFrame, seed: int = 0) ->
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as many times as ``mix`` takes it."""
     wanted = mix.select("doc_id", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
-    return one_row_per_id(docs).join(settle(wanted.select("doc_id")), "doc_id").to(docs.schema)
+    return one_row_per_id(docs).join(id_table(wanted.select("doc_id")), "doc_id").to(docs.schema)
 
 
 def _source_key() -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from aislecast.llm.arrays import binary_column, flat_bytes, group_sums, list_column, mix, sliced
 from aislecast.llm.components import with_component
-from aislecast.llm.corpus import document_bytes, settle
+from aislecast.llm.corpus import document_bytes, id_table, settle
 from aislecast.llm.linking import BLOCK_MEMBERS, LinkRule, link_components, shared_postings
 from aislecast.llm.minhash import COORDINATES, match_threshold, signatures
 from aislecast.llm.words import distinct_shingles, split_words
@@ -52,15 +52,15 @@ def find_near_duplicates(
     placed = settle(signed.join(nodes, "set_digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node")
     ))
-    copies = settle(placed.where(F.col("doc_id") != F.col("node")).select("doc_id"))
+    copies = id_table(placed.where(F.col("doc_id") != F.col("node")).select("doc_id"))
     distinct = worded.join(copies, "doc_id", "anti").withColumnRenamed("doc_id", "node")
 
-    components = link_components(
-        _prefixes(shared_postings(distinct), rule.min_matches),
-        worded.select(F.col("doc_id").alias("node"), "sketch"),
-        lambda wanted: texts.withColumnRenamed("doc_id", "node").join(wanted, "node", "semi"),
-        rule,
-    )
+    def fetch_members(wanted: DataFrame) -> DataFrame:
+        sketches = worded.select("doc_id", "sketch")
+        text, sketch = (rows.join(wanted.toDF("doc_id"), "doc_id", "semi") for rows in (texts, sketches))
+        return text.join(sketch, "doc_id").withColumnRenamed("doc_id", "node")
+
+    components = link_components(_prefixes(shared_postings(distinct), rule.min_matches), fetch_members, rule)
     component = F.col("component")
     return with_component(placed, components).select(
         "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")

@@ -85,12 +85,13 @@ def _later_paragraphs(paragraphs: DataFrame, texts: DataFrame, rule: LinkRule) -
     as_nodes = paragraphs.withColumnRenamed("unit", "node")
     distinct = as_nodes.join(copies.select(F.col("unit").alias("node")), "node", "anti")
 
-    def fetch_texts(wanted: DataFrame) -> DataFrame:
+    def fetch_members(wanted: DataFrame) -> DataFrame:
         places = as_nodes.join(wanted, "node", "semi").groupBy("doc_id")
         parts = places.agg(F.collect_list(F.struct("node", "start", "end")).alias("parts"))
-        return texts.join(parts, "doc_id").mapInArrow(_take_parts, "node long, text binary")
+        taken = texts.join(parts, "doc_id").mapInArrow(_take_parts, "node long, text binary")
+        return taken.join(as_nodes.select("node", "sketch"), "node")
 
-    components = link_components(shared_postings(distinct), as_nodes.select("node", "sketch"), fetch_texts, rule)
+    components = link_components(shared_postings(distinct), fetch_members, rule)
     placed = paragraphs.join(copies, "unit", "left").withColumn("node", F.coalesce("node", "unit"))
     clustered = settle(with_component(placed, components).select("doc_id", "start", "end", "component"))
     return _after_first_document(clustered, ["component"])
