@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from aislecast.llm.arrays import sliced
 from aislecast.llm.corpus import doc_id, settle, whole_text
-from aislecast.llm.tokenizing import TOKEN_BYTES, Encoder
+from aislecast.llm.tokenizing import TOKEN_BYTES, Encoder, ship_encoder
 
 OPEN_WINDOWS = 64
 MAX_PADDING = 16
@@ -128,12 +128,12 @@ def pack_documents(
     """
     if length < 1 or open_windows < 1 or max_padding < 0:
         raise ValueError("length and open_windows must be positive, and max_padding not negative")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = ship_encoder(docs.sparkSession, tokenizer_file)
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         packer = Packer(length, open_windows, max_padding)
-        documents = _tokenized(batches, Encoder(definition.value), end_id, count(task << NUMBER_BITS))
+        documents = _tokenized(batches, encoder(), end_id, count(task << NUMBER_BITS))
         yield from _as_batches(zip(count(2 * task << NUMBER_BITS), packer.pack(documents)))
         yield from _as_batches((None, window.pieces) for window in packer.windows)
 

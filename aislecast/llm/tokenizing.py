@@ -1,20 +1,25 @@
 """Finding vocabulary files, and turning texts into token ids quickly."""
 
-import json
 import os
 from array import array
+from collections.abc import Callable
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from aislecast.llm.arrays import binary_column, flat_bytes
+from aislecast.llm.arrays import binary_column, bounds_of, flat_bytes
 
 TOKEN_BYTES = 4
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 REMEMBERED_WORD_BYTES = 64
-WORDS_PER_CALL = 2048
+WORDS_PER_CALL = 64
 
 # The last UTF-8 byte of every white-space character; the ideographic space is the highest of them.
 MAY_END_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
@@ -41,43 +46,84 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_at_spaces = _keeps_words_apart(json.loads(definition))
+        self._token_sizes = _token_sizes(self._tokenizer) if _keeps_words_apart(self._tokenizer) else None
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids as unsigned 32-bit numbers, without added special tokens, and each text's bounds."""
+        if self._token_sizes is None:
+            return self._encode_each(texts)
         data, text_bounds = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
-            is_cut[1:-1] = (data[1:] == ord(" ")) & ~MAY_END_SPACE[data[:-1]]
+        is_cut = _word_starts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_column(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_words(words.dictionary.to_numpy(False).tolist()), pa.large_binary())
-        ids, word_bounds = flat_bytes(encoded.take(words.indices))
+        ids, word_bounds = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return ids.view(np.uint32), word_bounds[np.searchsorted(cuts, text_bounds)] // TOKEN_BYTES
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, from memory where possible."""
+        known = pa.array(list(map(self._known.get, words.to_numpy(zero_copy_only=False))), pa.binary())
+        is_new = known.is_null()
+        new = words.filter(is_new)
+        encoded = self._encode_joined(new)
         if len(self._known) + len(new) > REMEMBERED_WORDS:
-            self._known.clear()
-        for first in range(0, len(new), WORDS_PER_CALL):
-            places = new[first:first + WORDS_PER_CALL]
-            batch = self._tokenizer.encode_batch_fast([words[at].decode() for at in places], add_special_tokens=False)
-            for place, encoding in zip(places, batch):
-                encoded[place] = array("I", encoding.ids).tobytes()
-                if len(words[place]) <= REMEMBERED_WORD_BYTES:
-                    self._known[words[place]] = encoded[place]
-        return encoded
-
-
-def _keeps_words_apart(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+            # The words that came first are mostly the frequent ones.
+            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS // 2))
+        is_short = pc.less_equal(pc.binary_length(new), REMEMBERED_WORD_BYTES)
+        self._known.update(zip(*(side.filter(is_short).to_numpy(zero_copy_only=False) for side in (new, encoded))))
+        return pc.replace_with_mask(known, is_new, encoded)
+
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        """A call per word costs more than its merges, so words are joined and their ids parted again by size."""
+        data, bounds = flat_bytes(words)
+        is_break = ~_word_starts(data)[bounds]
+        is_break[::WORDS_PER_CALL] = True
+        ids, _ = self._encode_each(binary_column(data, bounds[is_break]))
+        return binary_column(ids, np.searchsorted(bounds_of(self._token_sizes[ids]), bounds))
+
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, bounds = array("I"), [0]
+        for text in texts.cast(pa.string()).to_pylist():
+            ids.fromlist(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+            bounds.append(len(ids))
+        return np.array(ids, np.uint32), np.array(bounds)
+
+
+def ship_encoder(spark: SparkSession, tokenizer_file: str | Path) -> Callable[[], Encoder]:
+    """A function that gives a task its worker's encoder. Executors need no access to the file."""
+    shipped = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
+
+    def worker_encoder() -> Encoder:
+        # A worker keeps a broadcast's value from task to task, and with it the encoder and the words that it knows.
+        if "encoder" not in shipped.value:
+            shipped.value["encoder"] = Encoder(shipped.value["definition"])
+        return shipped.value["encoder"]
+
+    return worker_encoder
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each position and the end, whether a space stands there that surely follows no white space."""
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[1:-1] = (data[1:] == ord(" ")) & ~MAY_END_SPACE[data[:-1]]
+    return is_start
+
+
+def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
     return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(token["rstrip"] or " " in token["content"] for token in definition["added_tokens"])
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+        and isinstance(tokenizer.model, BPE)
+        and not (tokenizer.model.continuing_subword_prefix or tokenizer.model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and not any(token.rstrip or " " in token.content for token in tokenizer.get_added_tokens_decoder().values())
     )
+
+
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes each id stands for. A byte-level vocabulary spells a byte as one character."""
+    by_id = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    by_id |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.array([by_id.get(number, 0) for number in range(max(by_id) + 1)])
