@@ -31,11 +31,11 @@ from aislecast.llm.arrays import (
     sliding,
 )
 from aislecast.llm.components import with_component
-from aislecast.llm.corpus import document_bytes, settle
+from aislecast.llm.corpus import document_bytes, id_table, settle
 from aislecast.llm.linking import BLOCK_MEMBERS, LinkRule, link_components, shared_postings
 from aislecast.llm.minhash import COORDINATES, match_threshold, signatures, tune_bands
 from aislecast.llm.spans import cut_spans
-from aislecast.llm.words import Words, split_lines, split_words, window_hashes
+from aislecast.llm.words import Words, shingle_hashes, split_lines, split_words, window_hashes
 
 # Two sums of shingle hashes, which together name a stretch of words with 128 bits.
 DIGEST = ["digest_a", "digest_b"]
@@ -69,7 +69,7 @@ def remove_repeated_paragraphs(
     rule = LinkRule(width, similarity, match_threshold(similarity, 0.1 * (1 - recall)), block_members)
     texts = document_bytes(docs)
     sign = partial(_sign_paragraphs, width=width, min_words=min_words, bands=bands, rows=rows)
-    signed = texts.mapInArrow(sign, f"{STRETCHES}, keys array<long>, sketch binary")
+    signed = texts.mapInArrow(sign, f"{STRETCHES}, keys array<long>")
     spans = settle(_later_paragraphs(settle(signed.withColumn("unit", F.monotonically_increasing_id())), texts, rule))
     if passage_words:
         find = partial(_find_excerpts, width=width, min_words=min_words, passage_words=passage_words)
@@ -81,15 +81,15 @@ def _later_paragraphs(paragraphs: DataFrame, texts: DataFrame, rule: LinkRule) -
     # Equal paragraphs enter the join as one node, however many they are.
     groups = paragraphs.groupBy(*DIGEST).agg(F.min("unit").alias("node"), F.count("*").alias("size"))
     grouped = paragraphs.join(settle(groups.where(F.col("size") > 1)), DIGEST)
-    copies = settle(grouped.where(F.col("unit") != F.col("node")).select("unit", "node"))
+    copies = id_table(grouped.where(F.col("unit") != F.col("node")).select("unit", "node"))
     as_nodes = paragraphs.withColumnRenamed("unit", "node")
     distinct = as_nodes.join(copies.select(F.col("unit").alias("node")), "node", "anti")
 
     def fetch_members(wanted: DataFrame) -> DataFrame:
         places = as_nodes.join(wanted, "node", "semi").groupBy("doc_id")
         parts = places.agg(F.collect_list(F.struct("node", "start", "end")).alias("parts"))
-        taken = texts.join(parts, "doc_id").mapInArrow(_take_parts, "node long, text binary")
-        return taken.join(as_nodes.select("node", "sketch"), "node")
+        take = partial(_take_parts, width=rule.width)
+        return texts.join(parts, "doc_id").mapInArrow(take, "node long, text binary, sketch binary")
 
     components = link_components(shared_postings(distinct), fetch_members, rule)
     placed = paragraphs.join(copies, "unit", "left").withColumn("node", F.coalesce("node", "unit"))
@@ -121,7 +121,6 @@ def _sign_paragraphs(
             **_places(batch, text_bounds, words, first, end),
             **dict(zip(DIGEST, _digests(shingles, first, first + counts))),
             "keys": list_column(keys.ravel().view(np.int64), bands * np.arange(len(values) + 1)),
-            "sketch": binary_column(values.astype(np.uint8), COORDINATES * np.arange(len(values) + 1)),
         })
 
 
@@ -163,10 +162,14 @@ def _digests(shingles: np.ndarray, first: np.ndarray, end: np.ndarray) -> list[n
     return [(totals[end] - totals[first]).view(np.int64) for totals in map(running_totals, (shingles, mix(shingles)))]
 
 
-def _take_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _take_parts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Cut out the colliding paragraphs. Signing those few again costs less than keeping every paragraph's sketch."""
     for batch in sliced(batches):
-        yield pa.RecordBatch.from_pylist([
+        members = pa.RecordBatch.from_pylist([
             {"node": part["node"], "text": text[part["start"]:part["end"]]}
             for text, parts in zip(batch["text"].to_pylist(), batch["parts"].to_pylist())
             for part in parts
         ])
+        values = signatures(*shingle_hashes(split_words(*flat_bytes(members["text"])), width))
+        sketches = binary_column(values.astype(np.uint8), COORDINATES * np.arange(len(values) + 1))
+        yield members.append_column("sketch", sketches)
