@@ -11,7 +11,11 @@ from aislecast.schemas import quoted
 from aislecast.session import MAX_TASKS, setting
 from aislecast.sources.scratch import materialize
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SHUFFLE_CLEANUP = ("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+# A batch on its way to Python is held several times outside the heap, and texts fill the default of 64 MB.
+SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
 GROUPS_PER_TASK = 4
 
 # So many rows of one or two numbers take about 50 MB as a hash table.
@@ -59,7 +63,7 @@ def settle(rows: DataFrame) -> DataFrame:
     Spark would otherwise keep those until its next garbage collection, so that a job of many steps would need the
     disk of all its shuffles together.
     """
-    with setting(rows.sparkSession, SHUFFLE_CLEANUP, "true"):
+    with setting(rows.sparkSession, *SHUFFLE_CLEANUP), setting(rows.sparkSession, *SMALL_BATCHES):
         return materialize(rows)
 
 

@@ -136,6 +136,7 @@ def pack_documents(
         documents = _tokenized(batches, encoder(), end_id, count(task << NUMBER_BITS))
         yield from _as_batches(zip(count(2 * task << NUMBER_BITS), packer.pack(documents)))
         yield from _as_batches((None, window.pieces) for window in packer.windows)
+        pa.default_memory_pool().release_unused()
 
     def merge_leftovers(key: tuple, leftovers: pa.Table) -> pa.Table:
         longest_first = leftovers.sort_by([("length", "descending"), ("row_id", "ascending")])
