@@ -153,6 +153,33 @@ def pack_documents(
     return pieces.where(~is_left_over).unionByName(leftovers.applyInArrow(merge_leftovers, pieces.schema))
 
 
+def assemble_sequences(pieces: DataFrame, length: int = 1024, pad_id: int = 0) -> DataFrame:
+    """From the pieces of ``pack_documents``, a row per sequence: ``sequence_id, ids, n_tokens, doc_ids, offsets``.
+
+    The first ``n_tokens`` of ``ids`` are the pieces in order. ``pad_id`` fills the rest of ``length``, unless
+    ``n_tokens`` is a power of two. ``offsets`` says where each piece starts, so that attention can stop there.
+
+    Null and repeated ``doc_ids`` are listed as they are, and a sequence of more than ``length`` ids is an error.
+    Other columns are ignored, and no rows give no rows.
+    """
+    sequences = pieces.groupBy("sequence_id").agg(
+        F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces"),
+        F.sum("length").alias("n_tokens"),
+    )
+    n_tokens = F.col("n_tokens")
+    padded_length = (
+        F.when(n_tokens > length, F.raise_error(f"a sequence holds more than {length} ids"))
+        .when(F.bit_count(n_tokens) == 1, n_tokens)
+        .otherwise(length)
+    )
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    padded = F.rpad(joined, (padded_length * TOKEN_BYTES).cast("int"), F.lit(pad_id.to_bytes(TOKEN_BYTES, "little")))
+    return sequences.select(
+        "sequence_id", padded.alias("ids"), "n_tokens",
+        F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets"),
+    )
+
+
 def _tokenized(
     batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, row_ids: Iterator[int]
 ) -> Iterator[Piece]:

@@ -8,7 +8,7 @@ from aislecast.llm.exact_dedup import find_exact_duplicates
 from aislecast.llm.licenses import scan_licenses
 from aislecast.llm.mixing import mix_sources
 from aislecast.llm.near_dedup import find_near_duplicates
-from aislecast.llm.packing import pack_documents
+from aislecast.llm.packing import assemble_sequences, pack_documents
 from aislecast.llm.paragraph_dedup import remove_repeated_paragraphs
 from aislecast.llm.quality import classify_quality, fit_quality_model
 from aislecast.llm.search import quantize, top_k
@@ -60,12 +60,16 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with a checksum of its ids."""
-    pieces = pack_documents(read_table(spark, data_dir, "documents"), vocabulary_path(PACKING_TOKENIZER))
-    return pieces.select(
+    return _pieces(spark, data_dir).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as padded sequences of up to 1024 token ids, with the places where their pieces start."""
+    return assemble_sequences(_pieces(spark, data_dir))
+
+
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the paragraphs and passages that an earlier one holds, and how much it lost."""
     cleaned = remove_repeated_paragraphs(read_table(spark, data_dir, "documents"))
@@ -95,6 +99,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, data_dir, "documents"))
 
 
+def _pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pack_documents(read_table(spark, data_dir, "documents"), vocabulary_path(PACKING_TOKENIZER))
+
+
 def _losses(remainder: str) -> list[Column]:
     n_removed = F.col("n_bytes") - F.octet_length(remainder)
     return [F.col("n_bytes"), n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans")]
