@@ -23,3 +23,37 @@ SELECT doc_id, max(doc_id) OVER same_text AS keep_id, count(*) OVER same_text AS
 FROM documents
 WINDOW same_text AS (PARTITION BY coalesce(text, ''))
 """
+
+NEAR_DUPLICATES = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id,
+           concat_ws(' ', word, lead(word, 1) OVER own, lead(word, 2) OVER own, lead(word, 3) OVER own) AS shingle
+    FROM placed
+    WINDOW own AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n_words - 3, 1)
+), sizes AS MATERIALIZED (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), shared AS (
+    SELECT one.doc_id AS a, other.doc_id AS b, count(*) AS common
+    FROM shingles AS one JOIN shingles AS other ON one.shingle = other.shingle AND one.doc_id <> other.doc_id
+    GROUP BY a, b
+), links AS MATERIALIZED (
+    SELECT a, b
+    FROM shared JOIN sizes AS one ON one.doc_id = a JOIN sizes AS other ON other.doc_id = b
+    WHERE 100 * common >= 80 * (one.n_shingles + other.n_shingles - common)
+), reach AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION
+    SELECT doc_id, b FROM reach JOIN links ON a = reached
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
+FROM sizes JOIN reach USING (doc_id)
+GROUP BY doc_id, n_shingles
+"""

@@ -1,12 +1,13 @@
 import random
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from aislecast.llm import linking, queries
+from aislecast.llm import linking, queries, queries_sql
 from aislecast.llm.arrays import flat_bytes, mix
 from aislecast.llm.components import connected_components
 from aislecast.llm.minhash import match_threshold, signatures
@@ -23,6 +24,7 @@ from tests.llm.texts import (
     with_clashing_columns,
     words,
 )
+from tests.support import assert_same_rows
 
 
 def brute_force(texts: dict, width: int) -> dict:
@@ -65,6 +67,14 @@ def test_the_query_matches_a_comparison_of_all_pairs(spark, small_dir, small_tex
     assert verdicts(queries.near_duplicates(spark, small_dir)) == brute_force(small_texts, 4)
 
 
+def test_the_query_matches_its_sql(spark, medium_dir):
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{medium_dir}/documents.parquet'")
+        expected = pa.table(connection.sql(queries_sql.NEAR_DUPLICATES))
+    assert not all(expected["kept"].to_pylist())
+    assert_same_rows(queries.near_duplicates(spark, medium_dir), expected)
+
+
 def test_links_that_miss_every_pivot_are_found_across_blocks(spark):
     base, stream = prose(200, 1), words(400, 2)
     cousins = [edited(base, 6, seed) for seed in range(25)]
