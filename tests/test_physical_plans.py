@@ -4,18 +4,19 @@ import re
 
 import pytest
 
+from aislecast.jobs.landing import merge_feed
 from aislecast.operators.features import panel_features
 from aislecast.operators.keys import require_unique
 from aislecast.operators.landing import build_panel, rejected_rows
 from aislecast.operators.lookups import join_products, join_stores, resolve_products, resolve_stores
-from aislecast.operators.merging import of_same_series
+from aislecast.operators.merging import of_same_series, stale_features
 from aislecast.operators.quality import repeated_uploads
 from aislecast.plans import accuracy, decisions, features, landing, quality
 from aislecast.plans.inputs import Inputs
 from aislecast.schemas import FLAGS, SERIES_KEY
 from aislecast.session import MAX_TASKS, task_count
 from aislecast.sources.scratch import materialize
-from tests.support import NO_BROADCASTS, for_each, physical_plan, session_settings
+from tests.support import NO_BROADCASTS, feed, for_each, physical_plan, sale, session_settings, transactions, week
 
 SMALL_SKEW_LIMITS = {
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "128",
@@ -35,6 +36,15 @@ def test_deduplication_the_key_check_and_all_features_share_one_shuffle(spark, s
     assert physical_plan(rows).count("Sort [") == 1
 
 
+def test_a_refresh_compares_no_week_before_the_earliest_new_message(spark, warehouse):
+    warehouse.transactions.replace(transactions(spark, [sale(number) for number in range(5)]))
+    warehouse.frame.replace(panel_features(warehouse.transactions.read()))
+    merge_feed(warehouse, feed(spark, [sale(3, units=99)]))
+    stale = stale_features(warehouse.transactions.read(), warehouse.frame.read())
+    assert re.search(rf"PartitionFilters: \[[^]]*week_end_date#\d+ >= {week(3)}", physical_plan(stale))
+    assert dict(stale.select("week_end_date", "units_lag_1").collect()) == {week(3): 10, week(4): 99}
+
+
 def test_the_number_of_tasks_follows_the_rows(spark):
     cores = spark.sparkContext.defaultParallelism
     sizes = [0, 500, 200_000 * cores, 2_500_000 * cores, 10**15]
