@@ -17,7 +17,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 from aislecast.llm.arrays import binary_column, bounds_of, flat_bytes
 
 TOKEN_BYTES = 4
-REMEMBERED_WORDS = 400_000
+
+# Encoding unknown words is most of the work. So many known ones take about 200 MB in a worker.
+REMEMBERED_WORDS = 1_300_000
 REMEMBERED_WORD_BYTES = 64
 WORDS_PER_CALL = 64
 
