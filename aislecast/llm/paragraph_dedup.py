@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from aislecast.llm.arrays import (
     binary_column,
-    bounds_of,
     flat_bytes,
     list_column,
     mix,
@@ -47,32 +46,32 @@ def remove_repeated_paragraphs(
     width: int = 5,
     similarity: float = 0.8,
     recall: float = 0.999,
-    min_words: int = 32,
+    excerpt_words: int = 32,
     passage_words: int | None = 50,
     block_members: int = BLOCK_MEMBERS,
 ) -> DataFrame:
     """Per document: ``doc_id``, its former ``n_bytes``, the ``removed`` byte ranges and the remaining ``text``.
 
-    A paragraph is a line of at least ``min_words`` words; shorter ones, such as headings, repeat by chance. Two are
-    linked where their ``width``-word shingles have at least the Jaccard ``similarity``, a tie included, and a pair
-    just at that similarity is found with ``recall``. A paragraph goes, from its first word to its last, if its
+    A paragraph is any line with a word. Two are linked where their ``width``-word shingles have at least the Jaccard
+    ``similarity``, a tie included, and a pair just at that similarity is found with ``recall``. A line of fewer words
+    is one shingle, and so is linked only to its equals. A paragraph goes, from its first word to its last, if its
     component has one in a document with a smaller id. Of any ``passage_words`` consecutive words that such a document
-    also holds, at least ``min_words`` go; ``None`` turns that off. Repeats within one document stay.
+    also holds, at least ``excerpt_words`` go; ``None`` turns that off. Repeats within one document stay.
 
     A null text comes back empty, and a long one is read whole. Rows without an id take no part, rows that share one
     count once, other columns are ignored, and no rows give no rows.
     """
-    if not width <= min_words <= (passage_words or min_words):
-        raise ValueError("width, min_words and passage_words must ascend")
+    if not width <= excerpt_words <= (passage_words or excerpt_words):
+        raise ValueError("width, excerpt_words and passage_words must ascend")
     # Nine tenths of the misses that the recall allows fall to the bands, the rest to the count of collisions.
     bands, rows = tune_bands(similarity, 0.9 * (1 - recall))
     rule = LinkRule(width, similarity, match_threshold(similarity, 0.1 * (1 - recall)), block_members)
     texts = document_bytes(docs)
-    sign = partial(_sign_paragraphs, width=width, min_words=min_words, bands=bands, rows=rows)
+    sign = partial(_sign_paragraphs, width=width, bands=bands, rows=rows)
     signed = texts.mapInArrow(sign, f"{STRETCHES}, keys array<long>")
     spans = settle(_later_paragraphs(settle(signed.withColumn("unit", F.monotonically_increasing_id())), texts, rule))
     if passage_words:
-        find = partial(_find_excerpts, width=width, min_words=min_words, passage_words=passage_words)
+        find = partial(_find_excerpts, width=width, excerpt_words=excerpt_words, passage_words=passage_words)
         spans = spans.unionByName(settle(_after_first_document(texts.mapInArrow(find, STRETCHES), DIGEST)))
     return cut_spans(texts, spans).select("doc_id", "n_bytes", "removed", F.col("kept").cast("string").alias("text"))
 
@@ -104,31 +103,27 @@ def _after_first_document(stretches: DataFrame, key: list[str]) -> DataFrame:
     return stretches.join(shared, key).where(F.col("doc_id") > F.col("first")).select("doc_id", "start", "end")
 
 
-def _sign_paragraphs(
-    batches: Iterator[pa.RecordBatch], width: int, min_words: int, bands: int, rows: int
-) -> Iterator[pa.RecordBatch]:
+def _sign_paragraphs(batches: Iterator[pa.RecordBatch], width: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         data, text_bounds = flat_bytes(batch["text"])
         words = split_words(data, text_bounds)
-        shingles = window_hashes(words.hashes, width)
-        lines = np.searchsorted(words.starts, split_lines(data, text_bounds)[0])
-        is_long = np.diff(lines) >= min_words
-        first, end = lines[:-1][is_long], lines[1:][is_long]
-        counts = end - first - width + 1
-        values = signatures(shingles[ranges(first, counts)], bounds_of(counts))
+        # A line without words has the same bound as the next one.
+        lines = np.unique(np.searchsorted(words.starts, split_lines(data, text_bounds)[0]))
+        shingles, bounds = shingle_hashes(words._replace(bounds=lines), width)
+        values = signatures(shingles, bounds)
         keys = values[:, :bands * rows].reshape(len(values), bands, rows).sum(axis=2)
         yield pa.record_batch({
-            **_places(batch, text_bounds, words, first, end),
-            **dict(zip(DIGEST, _digests(shingles, first, first + counts))),
+            **_places(batch, text_bounds, words, lines[:-1], lines[1:]),
+            **dict(zip(DIGEST, _digests(shingles, bounds[:-1], bounds[1:]))),
             "keys": list_column(keys.ravel().view(np.int64), bands * np.arange(len(values) + 1)),
         })
 
 
 def _find_excerpts(
-    batches: Iterator[pa.RecordBatch], width: int, min_words: int, passage_words: int
+    batches: Iterator[pa.RecordBatch], width: int, excerpt_words: int, passage_words: int
 ) -> Iterator[pa.RecordBatch]:
     """Winnowing: of the excerpts within each passage, the one whose first shingle has the smallest hash is chosen."""
-    choices = passage_words - min_words + 1
+    choices = passage_words - excerpt_words + 1
     for batch in sliced(batches):
         data, text_bounds = flat_bytes(batch["text"])
         words = split_words(data, text_bounds)
@@ -138,12 +133,12 @@ def _find_excerpts(
         smallest = np.zeros(len(ranks) + choices - 1, np.uint64)
         smallest[passages + choices - 1] = sliding(np.minimum, ranks, choices)[passages]
         first = np.flatnonzero(sliding(np.maximum, smallest, choices) == ranks)
-        digests = _digests(shingles, first, first + min_words - width + 1)
+        digests = _digests(shingles, first, first + excerpt_words - width + 1)
 
         # In periodic text one excerpt overlaps itself again and again; such a run becomes one row.
-        runs = run_bounds(*digests, np.cumsum(np.diff(first, prepend=0) >= min_words))
+        runs = run_bounds(*digests, np.cumsum(np.diff(first, prepend=0) >= excerpt_words))
         yield pa.record_batch({
-            **_places(batch, text_bounds, words, first[runs[:-1]], first[runs[1:] - 1] + min_words),
+            **_places(batch, text_bounds, words, first[runs[:-1]], first[runs[1:] - 1] + excerpt_words),
             **{name: digest[runs[:-1]] for name, digest in zip(DIGEST, digests)},
         })
 

@@ -14,7 +14,7 @@ def test_paragraphs_go_as_a_comparison_of_all_pairs_decides(spark):
         return "A short heading" if line == 1 else edited(prose(120, (name + line) % 9), name % 5, 10 * name + line)
 
     lines = {(name, line): paragraph(name, line) for name in range(40) for line in range(4)}
-    first = similar_components({place: shingles(text, 5) for place, text in lines.items() if place[1] != 1})
+    first = similar_components({place: shingles(text, 5) for place, text in lines.items()})
     stays = {place: text if first.get(place, place)[0] == place[0] else "" for place, text in lines.items()}
     before, after = (
         {name: "\n".join(parts[name, line] for line in range(4)) for name in range(40)} for parts in (lines, stays)
@@ -23,6 +23,21 @@ def test_paragraphs_go_as_a_comparison_of_all_pairs_decides(spark):
     assert by_id(result, "text") == after != before
 
 
+def test_short_paragraphs_and_short_documents_stay_only_in_their_first_document(spark):
+    lines = [prose(count, count) for count in (5, 9, 13, 31, 1, 4)]
+    texts = {
+        0: "\n".join(lines),
+        1: f"{prose(40, 1)}\n{lines[1]}\n{prose(6, 2)}",
+        2: lines[0],
+        3: f"{lines[2]}\n{lines[3]}",
+        4: f"{lines[2]} {prose(1, 3)}",
+        5: f"{lines[4]}\n \n{lines[5]}\n{prose(3, 4)}",
+    }
+    assert by_id(remove_repeated_paragraphs(documents(spark, texts)), "text") == {
+        0: texts[0], 1: f"{prose(40, 1)}\n\n{prose(6, 2)}", 2: "", 3: "\n", 4: "", 5: f"\n \n\n{prose(3, 4)}",
+    }
+
+
 def test_a_passage_inside_or_across_paragraphs_stays_only_in_its_first_document(spark):
     passages = [prose(50, 1000 + seed) for seed in range(20)]
     texts = {name: f"{prose(150, name)} {passages[name % 20]} {prose(150, 100 + name)}" for name in range(40)}
@@ -37,9 +52,15 @@ def test_a_passage_inside_or_across_paragraphs_stays_only_in_its_first_document(
 def test_the_query_cuts_documents_with_earlier_passages_and_no_clean_ones(spark, small_dir, small_texts):
     removed, long_seen, short_seen = by_id(queries.repeated_paragraphs(spark, small_dir), "n_removed"), set(), set()
     assert removed.keys() == small_texts.keys() and any(removed.values())
+    lines = {(name, at): line for name, text in small_texts.items() for at, line in enumerate(text.split("\n"))}
+    paragraphs = {place: shingles(line, 5) for place, line in lines.items()}
+    repeating = {name for (name, _), (first, _) in similar_components(paragraphs).items() if first < name}
     for name, text in sorted(small_texts.items()):
         long, short = ({run for run in shingles(text, size) if len(run.split(" ")) == size} for size in (50, 12))
-        assert bool(long & long_seen) <= (removed[name] > 0) <= bool(short & short_seen)
+        if name in repeating:
+            assert removed[name] > 0
+        else:
+            assert bool(long & long_seen) <= (removed[name] > 0) <= bool(short & short_seen)
         long_seen |= long
         short_seen |= short
 
