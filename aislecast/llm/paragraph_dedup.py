@@ -6,7 +6,9 @@ first document.
 
 A passage that was pasted into the middle of a paragraph, or that runs over several short ones, leaves no whole
 paragraph similar to another. So *excerpts*, which start at places chosen by their content, count as further
-paragraphs. Every long enough passage holds the same excerpt wherever it stands, so those need no banding.
+paragraphs. Every long enough passage holds the same excerpt wherever it stands, so those need no banding. A
+matched excerpt is then extended word by word into its two *flanks*, as far as any earlier document agrees. A flank is
+as long as the shortest passage can reach beyond its excerpt, so the extended excerpts cover each passage whole.
 """
 
 from collections.abc import Iterator
@@ -19,9 +21,12 @@ from pyspark.sql import functions as F
 
 from aislecast.llm.arrays import (
     binary_column,
+    bounds_of,
     flat_bytes,
+    group_sums,
     list_column,
     mix,
+    odd_factors,
     owners,
     ranges,
     run_bounds,
@@ -40,6 +45,14 @@ from aislecast.llm.words import Words, shingle_hashes, split_lines, split_words,
 DIGEST = ["digest_a", "digest_b"]
 STRETCHES = "doc_id long, start long, end long, digest_a long, digest_b long"
 
+# A side of an excerpt is the direction in which its flank runs. There, ``wording`` is a hash of the words in order.
+LEFT, RIGHT = -1, 1
+SIDE = [*DIGEST, "side"]
+FLANK = [*SIDE, "wording"]
+FLANKS = f"{STRETCHES}, side int, wording long"
+FLANK_FIELDS = "struct<start: long, end: long, wording: long>"
+EXCERPTS = f"{STRETCHES}, before {FLANK_FIELDS}, after {FLANK_FIELDS}"
+
 
 def remove_repeated_paragraphs(
     docs: DataFrame,
@@ -55,8 +68,9 @@ def remove_repeated_paragraphs(
     A paragraph is any line with a word. Two are linked where their ``width``-word shingles have at least the Jaccard
     ``similarity``, a tie included, and a pair just at that similarity is found with ``recall``. A line of fewer words
     is one shingle, and so is linked only to its equals. A paragraph goes, from its first word to its last, if its
-    component has one in a document with a smaller id. Of any ``passage_words`` consecutive words that such a document
-    also holds, at least ``excerpt_words`` go; ``None`` turns that off. Repeats within one document stay.
+    component has one in a document with a smaller id. Every run of ``passage_words`` or more words that such a document
+    also holds goes whole, as does a shorter run in which both have the same excerpt of ``excerpt_words``; ``None``
+    turns that off. Repeats within one document stay.
 
     A null text comes back empty, and a long one is read whole. Rows without an id take no part, rows that share one
     count once, other columns are ignored, and no rows give no rows.
@@ -71,8 +85,7 @@ def remove_repeated_paragraphs(
     signed = texts.mapInArrow(sign, f"{STRETCHES}, keys array<long>")
     spans = settle(_later_paragraphs(settle(signed.withColumn("unit", F.monotonically_increasing_id())), texts, rule))
     if passage_words:
-        find = partial(_find_excerpts, width=width, excerpt_words=excerpt_words, passage_words=passage_words)
-        spans = spans.unionByName(settle(_after_first_document(texts.mapInArrow(find, STRETCHES), DIGEST)))
+        spans = spans.unionByName(settle(_later_passages(texts, width, excerpt_words, passage_words)))
     return cut_spans(texts, spans).select("doc_id", "n_bytes", "removed", F.col("kept").cast("string").alias("text"))
 
 
@@ -96,11 +109,37 @@ def _later_paragraphs(paragraphs: DataFrame, texts: DataFrame, rule: LinkRule) -
     return _after_first_document(clustered, ["component"])
 
 
+def _later_passages(texts: DataFrame, width: int, excerpt_words: int, passage_words: int) -> DataFrame:
+    find = partial(_find_excerpts, width=width, excerpt_words=excerpt_words, passage_words=passage_words)
+    excerpts = settle(_in_several_documents(texts.mapInArrow(find, EXCERPTS), DIGEST))
+    both = F.array(F.col("before").withField("side", F.lit(LEFT)), F.col("after").withField("side", F.lit(RIGHT)))
+    flanks = excerpts.select("doc_id", *DIGEST, F.inline(both)).where(F.col("start") < F.col("end"))
+
+    # Inside a passage all flanks of a side are equal, and go whole. Only where they differ is the first of each
+    # wording taken apart into words, so no two documents are ever paired.
+    wordings = settle(flanks.groupBy(*FLANK).agg(F.min("doc_id").alias("first")))
+    forks = settle(wordings.groupBy(*SIDE).count().where(F.col("count") > 1).select(*SIDE))
+    placed = settle(flanks.join(wordings, FLANK).drop("wording"))
+    differing = placed.where(F.col("doc_id") == F.col("first")).join(forks, SIDE, "semi").groupBy("doc_id")
+    parts = settle(differing.agg(F.collect_list(F.struct("start", "end", *SIDE)).alias("parts")))
+    holders = texts.join(id_table(parts.select("doc_id")), "doc_id", "semi").join(parts, "doc_id")
+    steps = settle(holders.mapInArrow(_step_through_flanks, FLANKS))
+    return _later_spans(excerpts).unionByName(_later_spans(placed)).unionByName(_after_first_document(steps, FLANK))
+
+
 def _after_first_document(stretches: DataFrame, key: list[str]) -> DataFrame:
     """The spans of those stretches whose key also occurs in a document with a smaller id."""
+    return _later_spans(_in_several_documents(stretches, key))
+
+
+def _in_several_documents(stretches: DataFrame, key: list[str]) -> DataFrame:
+    """The stretches whose key occurs in several documents, with the ``first`` of those."""
     reach = stretches.groupBy(*key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = settle(reach.where(F.col("first") < F.col("last")).drop("last"))
-    return stretches.join(shared, key).where(F.col("doc_id") > F.col("first")).select("doc_id", "start", "end")
+    return stretches.join(settle(reach.where(F.col("first") < F.col("last")).drop("last")), key)
+
+
+def _later_spans(stretches: DataFrame) -> DataFrame:
+    return stretches.where(F.col("doc_id") > F.col("first")).select("doc_id", "start", "end")
 
 
 def _sign_paragraphs(batches: Iterator[pa.RecordBatch], width: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
@@ -135,14 +174,54 @@ def _find_excerpts(
         first = np.flatnonzero(sliding(np.maximum, smallest, choices) == ranks)
         digests = _digests(shingles, first, first + excerpt_words - width + 1)
 
+        row, end = owners(np.diff(words.bounds))[first], first + excerpt_words
+        n_before = np.minimum(first - words.bounds[row], choices - 1)
+        n_after = np.minimum(words.bounds[row + 1] - end, choices - 1)
+        before = group_sums(_walk(words, first - 1, LEFT, n_before)[1], bounds_of(n_before)).view(np.int64)
+        after = group_sums(_walk(words, end, RIGHT, n_after)[1], bounds_of(n_after)).view(np.int64)
+
         # In periodic text one excerpt overlaps itself again and again; such a run becomes one row.
-        runs = run_bounds(*digests, np.cumsum(np.diff(first, prepend=0) >= excerpt_words))
+        runs = run_bounds(*digests, before, after, np.cumsum(np.diff(first, prepend=0) >= excerpt_words))
+        head, tail = runs[:-1], runs[1:] - 1
+        inner = _places(batch, text_bounds, words, first[head], end[tail])
+        outer = _places(batch, text_bounds, words, (first - n_before)[head], (end + n_after)[tail])
+        fields = ["start", "end", "wording"]
         yield pa.record_batch({
-            **_places(batch, text_bounds, words, first[runs[:-1]], first[runs[1:] - 1] + excerpt_words),
-            **{name: digest[runs[:-1]] for name, digest in zip(DIGEST, digests)},
+            **inner,
+            **{name: digest[head] for name, digest in zip(DIGEST, digests)},
+            "before": pa.StructArray.from_arrays([outer["start"], inner["start"], before[head]], fields),
+            "after": pa.StructArray.from_arrays([inner["end"], outer["end"], after[head]], fields),
         })
 
 
+def _step_through_flanks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each word of each flank in ``parts``, the shorter flank that runs from the excerpt through that word."""
+    for batch in sliced(batches):
+        data, text_bounds = flat_bytes(batch["text"])
+        parts, row = batch["parts"].flatten(), owners(batch["parts"].value_lengths().to_numpy())
+        start, end, side = (parts.field(name).to_numpy() for name in ("start", "end", "side"))
+        bounds = bounds_of(end - start)
+        words = split_words(data[ranges(text_bounds[row] + start, end - start)], bounds)
+        counts = np.diff(words.bounds)
+        part, nearest = owners(counts), np.where(side == LEFT, words.bounds[1:] - 1, words.bounds[:-1])
+        word, terms = _walk(words, nearest, side[part], counts)
+        totals, shift = running_totals(terms), (start - bounds[:-1])[part]
+        yield pa.record_batch({
+            "doc_id": batch["doc_id"].take(row[part]),
+            "start": np.where(side[part] == LEFT, words.starts[word] + shift, start[part]),
+            "end": np.where(side[part] == LEFT, end[part], words.ends[word] + shift),
+            **{name: parts.field(name).take(part) for name in SIDE},
+            "wording": (totals[1:] - totals[words.bounds[part]]).view(np.int64),
+        })
+
+
+def _walk(words: Words, nearest: np.ndarray, side: np.ndarray | int, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The words of each flank from the ``nearest`` outwards, and the terms that add up to its ``wording``."""
+    distance = ranges(0, counts)
+    word = np.repeat(nearest, counts) + side * distance
+    return word, words.hashes[word] * odd_factors(counts.max(initial=0), seed=2)[distance]
+
+
 def _places(batch: pa.RecordBatch, text_bounds: np.ndarray, words: Words, first: np.ndarray, end: np.ndarray) -> dict:
     """The document and the byte range of each stretch of words."""
     row = owners(np.diff(words.bounds))[first]

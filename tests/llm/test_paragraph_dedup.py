@@ -49,6 +49,22 @@ def test_a_passage_inside_or_across_paragraphs_stays_only_in_its_first_document(
         assert cleaned[name].startswith(prose(150, name)) and cleaned[name].endswith(prose(150, 100 + name))
 
 
+def test_a_passage_goes_whole_whichever_earlier_document_holds_its_ends(spark):
+    texts, expected = {}, {}
+    for case in range(12):
+        passage = prose(50 + 7 * case, 2000 + case) if case < 10 else " ".join([prose(case - 7, case)] * 40)
+        middle = " ".join(passage.split(" ")[case:case + 50])
+        # The first holder of the middle lacks the ends, which only the second one has.
+        texts[case] = expected[case] = f"{prose(30, 100 + case)} {middle} {prose(30, 200 + case)}"
+        texts[20 + case] = f"{prose(30, 300 + case)} {passage} {prose(30, 400 + case)}"
+        before, after = prose(3 * case, 500 + case), prose(60 - 5 * case, 600 + case)
+        respaced = passage.replace(" ", " \t")
+        texts[40 + case], expected[40 + case] = f"{before} {respaced} {after}", f"{before}  {after}"
+        texts[60 + case], expected[60 + case] = passage.replace(" ", "\n"), ""
+    cleaned = by_id(remove_repeated_paragraphs(documents(spark, texts)), "text")
+    assert {name: cleaned[name] for name in expected} == expected
+
+
 def test_the_query_cuts_documents_with_earlier_passages_and_no_clean_ones(spark, small_dir, small_texts):
     removed, long_seen, short_seen = by_id(queries.repeated_paragraphs(spark, small_dir), "n_removed"), set(), set()
     assert removed.keys() == small_texts.keys() and any(removed.values())
