@@ -1,22 +1,19 @@
 """One boosted-tree regression of ln(1 + units) on the 26 model inputs, with the encoding that it needs."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 from typing import Any
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislecast.functions.numbers import log_target, units_from_log
+from aislecast.model.boosting import boost
 from aislecast.model.inputs import EFFECT_COLUMNS, InputEncoding, LabelTotals
 from aislecast.operators.split import Cut
 from aislecast.schemas import KEY
-from aislecast.session import in_parallel, task_count
 from aislecast.settings import FULL_MODEL, ModelSettings
-from aislecast.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -75,44 +72,16 @@ def fit_demand_model(frame: DataFrame, cut: Cut, settings: ModelSettings = FULL_
 
 
 def fit_demand_models(frame: DataFrame, cut: Cut, grid: Sequence[ModelSettings]) -> list[DemandModel]:
-    """One model for each of the settings. They share one encoding of the rows, and are fitted side by side."""
-    spark, history = frame.sparkSession, frame.where(cut.is_history)
+    """One model for each of the settings. They share one encoding of the rows, and every pass over them."""
+    history = frame.where(cut.is_history)
     totals = LabelTotals.gather(history, log_target(F.col("units")))
     rows, encoding = totals.rows, totals.encoding()
-    # Boosting runs a job per tree level; the checkpoint keeps the plan that made the rows out of all those tasks.
-    examples = checkpoint(training_examples(history, totals).select("label", "_features"))
-
-    def boost(settings: ModelSettings) -> DemandModel:
-        return DemandModel(settings, cut, rows, encoding, _learner(settings).fit(examples) if rows else None)
-
-    return in_parallel(spark, *[partial(boost, settings) for settings in grid])
+    fitted = boost(training_examples(history, totals), KEY, rows, grid) if rows else [None] * len(grid)
+    return [DemandModel(settings, cut, rows, encoding, trees) for settings, trees in zip(grid, fitted)]
 
 
 def training_examples(history: DataFrame, totals: LabelTotals) -> DataFrame:
-    """Each history row's key, ``label`` and ``_features``.
-
-    Placing and ordering rows by their key balances the tasks, and frees the seeded fit from the storage layout.
-    Where an input is too large to broadcast, its join has placed the rows already.
-    """
-    encoding, encoded = totals.encoding(), totals.encode_out_of_fold(history)
-    if encoding.effects.is_small:
-        encoded = encoded.repartition(task_count(history.sparkSession, totals.rows), *KEY)
-    return encoded.sortWithinPartitions(*KEY).select(
-        *KEY, log_target(F.col("units")).alias("label"), encoding.feature_vector().alias("_features")
-    )
-
-
-def _learner(settings: ModelSettings) -> GBTRegressor:
-    return GBTRegressor(
-        featuresCol="_features",
-        predictionCol="log_pred",
-        lossType="squared",
-        maxIter=settings.trees,
-        # Spark fits each tree to twice the remaining error.
-        stepSize=settings.rate / 2,
-        maxDepth=math.ceil(math.log2(settings.leaves)),
-        maxBins=64,
-        minInstancesPerNode=20,
-        featureSubsetStrategy=str(float(settings.input_share)),
-        seed=settings.seed,
+    """Each history row's key, ``label`` and array of ``_features``."""
+    return totals.encode_out_of_fold(history).select(
+        *KEY, log_target(F.col("units")).alias("label"), totals.encoding().feature_array().alias("_features")
     )

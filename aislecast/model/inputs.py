@@ -41,10 +41,14 @@ class InputEncoding:
     effects: ValueTable
     fills: dict[str, float]
 
-    def feature_vector(self) -> Column:
+    def feature_array(self) -> Column:
         """The 26 numbers of a row that has its effects."""
         values = [f"coalesce({column}, {self.fills.get(name, 0.0)!r}D)" for name, column in INPUT_COLUMNS.items()]
-        return array_to_vector(F.expr(f"array({', '.join(values)})"))
+        return F.expr(f"array({', '.join(values)})")
+
+    def feature_vector(self) -> Column:
+        """The same numbers as the vector that the trees score."""
+        return array_to_vector(self.feature_array())
 
     def save(self, folder: str) -> dict[str, Any]:
         """Write the effects to a new folder, and return the description that ``load`` needs with it."""
