@@ -1,5 +1,6 @@
 """Boosting over compact blocks: the trees of Spark ML, at a fraction of its storage and jobs."""
 
+import time
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,12 +10,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 
 from aislecast import ModelSettings
-from aislecast.model import boosting
+from aislecast.model import boosting, demand
 from aislecast.model.demand import fit_demand_model, fit_demand_models
 from aislecast.operators.split import Cut
 from aislecast.schemas import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 from aislecast.session import task_count
 from aislecast.sources.scratch import checkpoint, materialize, shared_folder
+from tests.support import for_each
 
 ROWS = 30_000
 AFTER_ALL = Cut(10**6)
@@ -65,3 +67,18 @@ def test_a_grid_takes_far_fewer_jobs_than_its_models_have_levels(spark, frame):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert [model.trees.treeWeights for model in models] == [[1.0] + 9 * [settings.rate] for settings in grid]
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("grid")) < 4 * 10 * 4
+
+
+def test_large_fits_take_turns(spark, frame, monkeypatch):
+    running, crowds = [], []
+
+    def slow_boost(*_):
+        running.append(None)
+        time.sleep(1)
+        crowds.append(len(running))
+        return [running.pop()]
+
+    monkeypatch.setattr(demand, "BUSY_ROWS_PER_CORE", 0)
+    monkeypatch.setattr(demand, "boost", slow_boost)
+    for_each(spark, lambda rows: fit_demand_model(rows, AFTER_ALL), [frame, frame])
+    assert crowds == [1, 1]
