@@ -16,8 +16,12 @@ from aislecast.functions.pricing import any_promo, candidate_discount, penalised
 from aislecast.operators.patterns import Pattern, expand_promo_patterns, is_on_offer, pattern_array
 from aislecast.operators.scorers import Scorer
 from aislecast.schemas import PATTERN, POLICY_SETTINGS, SERIES_KEY, ddl
+from aislecast.session import task_count
 from aislecast.settings import STANDARD_POLICY, PolicySettings
 
+# Choosing winners sorts a task's candidates. So many take under 200 MB, and need not spill to disk.
+MAX_CANDIDATES_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True, eq=False)
 class ActionSpace:
@@ -80,6 +84,11 @@ class ActionSpace:
         ))
 
 
+def spread_contexts(contexts: DataFrame, candidates: int, key: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """The contexts partitioned by ``key``, over as many tasks as their number of ``candidates`` calls for."""
+    return contexts.repartition(task_count(contexts.sparkSession, candidates, MAX_CANDIDATES_PER_TASK), *key)
+
+
 def set_price(rows: DataFrame) -> DataFrame:
     """Add the ``price_rec`` and the unclipped ``discount_rec`` that follow from ``price_mult``."""
     price = F.col("base_price") * F.col("price_mult")

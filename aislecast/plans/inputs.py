@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislecast.operators.actions import ActionSpace
+from aislecast.operators.actions import ActionSpace, spread_contexts
 from aislecast.operators.encoding import describe_series
 from aislecast.operators.features import (
     build_feature_frame,
@@ -20,7 +20,7 @@ from aislecast.operators.patterns import HistoryProfile, profile_history
 from aislecast.operators.scenarios import Scenarios
 from aislecast.operators.split import Cut, last_day, time_cutoff
 from aislecast.schemas import FLAGS, INPUT_TABLES, KEY, SERIES
-from aislecast.session import task_count
+from aislecast.settings import STANDARD_POLICY
 from aislecast.sources.formats import scan_parquet
 from aislecast.sources.scratch import materialize
 from aislecast.sources.workbooks import read_workbooks
@@ -92,11 +92,14 @@ class Inputs:
     def profile(self) -> HistoryProfile:
         return profile_history(self.offers)
 
+    @cached_property
+    def holdout(self) -> DataFrame:
+        return self.offers.where(self.profile.cut.is_holdout)
+
     @cached_property
     def contexts(self) -> DataFrame:
         """The holdout rows to decide on, spread by series so that their candidates never leave a task."""
-        tasks = task_count(self.spark, self.profile.holdout_rows)
-        return self.offers.where(self.profile.cut.is_holdout).repartition(tasks, *SERIES)
+        return spread_contexts(self.holdout, standard_candidates(self.profile), SERIES)
 
     @cached_property
     def actions(self) -> ActionSpace:
@@ -111,3 +114,8 @@ class Inputs:
     def next_week(self) -> DataFrame:
         """The coming week's contexts."""
         return next_week_contexts(self.panel, last_day(self.transactions.where(is_valid())))
+
+
+def standard_candidates(profile: HistoryProfile) -> int:
+    """How many candidates the holdout has at most under the standard prices."""
+    return profile.holdout_rows * len(STANDARD_POLICY.price_multipliers) * len(profile.patterns)

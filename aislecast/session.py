@@ -35,7 +35,7 @@ SESSION_DEFAULTS = {
 }
 MAX_CONCURRENT_JOBS = 8
 
-# Fewer rows are not worth a task of their own; more would not sort in a task's memory with their candidates.
+# Fewer rows are not worth a task of their own; more would not sort in a task's memory.
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
 
