@@ -51,6 +51,11 @@ class Scenarios:
         """The actions of rows that have ``settings``."""
         return ActionSpace(patterns, F.col("settings"))
 
+    def most_candidates(self, patterns: Sequence[Pattern]) -> int:
+        """How many candidates one context can have under all valid configs together."""
+        space = self.action_space(patterns)
+        return self.valid.agg(F.sum(F.size("settings.price_multipliers") * space.offered_patterns())).first()[0] or 0
+
 
 def promo_action_sets(configs: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
     """The patterns that each stored setting offers; ``forced`` marks the promotion that was kept beyond the cap."""

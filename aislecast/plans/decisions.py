@@ -129,7 +129,9 @@ def candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def policy_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promotion use, discount depth and predicted revenue under every valid stored setting."""
     inputs = Inputs(spark, data_dir)
-    return scenarios.policy_scenarios(inputs.contexts, inputs.scenarios, inputs.profile.patterns, formula_scorer)
+    profile, stored = inputs.profile, inputs.scenarios
+    contexts = spread_contexts(inputs.holdout, profile.holdout_rows * stored.most_candidates(profile.patterns))
+    return scenarios.policy_scenarios(contexts, stored, profile.patterns, formula_scorer)
 
 
 def limit_promos_per_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ def data_dir(tmp_path_factory):
 @pytest.mark.parametrize(("query", "candidates"), [
     (decisions.recommendation_gain, CANDIDATES),
     (decisions.discount_pivot, CANDIDATES),
+    (decisions.policy_scenarios, 2 * CANDIDATES),
 ])
 def test_the_number_of_tasks_follows_the_candidates(spark, data_dir, monkeypatch, query, candidates):
     monkeypatch.setattr(actions, "MAX_CANDIDATES_PER_TASK", PER_TASK)
