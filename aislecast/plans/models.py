@@ -10,13 +10,13 @@ from aislecast.model import explanation, intervals, selection
 from aislecast.model.demand import DemandModel, fit_demand_model
 from aislecast.model.registry import save_model, serve_model
 from aislecast.operators import planning
-from aislecast.operators.actions import ActionSpace
+from aislecast.operators.actions import ActionSpace, spread_contexts
 from aislecast.operators.encoding import select_model_inputs
 from aislecast.operators.lookups import join_lookups
-from aislecast.operators.patterns import profile_history
+from aislecast.operators.patterns import HistoryProfile, profile_history
 from aislecast.operators.reports import response_curves
 from aislecast.operators.split import time_cutoff, time_split
-from aislecast.plans.inputs import Inputs
+from aislecast.plans.inputs import Inputs, standard_candidates
 from aislecast.plans.landing import land_inputs
 from aislecast.schemas import FLAGS, KEY
 from aislecast.settings import QUICK_MODEL, STANDARD_POLICY, TRIAL_POLICY, TUNING_MODEL, ModelSettings
@@ -132,14 +132,14 @@ def multi_week_forecast(spark: SparkSession, data_dir: str, settings: ModelSetti
 
 def model_response_curves(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
     """Each product's predicted demand and revenue across the price grid and the patterns, to review the model."""
-    model, holdout, space = _fitted(Inputs(spark, data_dir), settings)
-    return response_curves(space.score_candidates(model.encode(holdout), model.score))
+    model, contexts, space = _ready_to_decide(Inputs(spark, data_dir), settings)
+    return response_curves(space.score_candidates(contexts, model.score))
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
     """What the price and each promotion flag add to every recommendation, against full price without promotion."""
-    model, holdout, space = _fitted(Inputs(spark, data_dir), settings)
-    return explanation.explain_recommendations(model.encode(holdout), space, model.score)
+    model, contexts, space = _ready_to_decide(Inputs(spark, data_dir), settings)
+    return explanation.explain_recommendations(contexts, space, model.score)
 
 
 def _with_frame(inputs: Inputs) -> Warehouse:
@@ -160,9 +160,15 @@ def _trained(inputs: Inputs, settings: ModelSettings) -> Warehouse:
     return warehouse
 
 
-def _fitted(inputs: Inputs, settings: ModelSettings) -> tuple[DemandModel, DataFrame, ActionSpace]:
-    """A model of history, the holdout, and the standard actions."""
+def _fitted(inputs: Inputs, settings: ModelSettings) -> tuple[DemandModel, DataFrame, HistoryProfile]:
+    """A model of history, the holdout, and history's profile."""
     frame = _stored_frame(inputs)
     profile = profile_history(frame)
     model = fit_demand_model(frame, profile.cut, settings)
-    return model, frame.where(profile.cut.is_holdout), ActionSpace.of(profile.patterns)
+    return model, frame.where(profile.cut.is_holdout), profile
+
+
+def _ready_to_decide(inputs: Inputs, settings: ModelSettings) -> tuple[DemandModel, DataFrame, ActionSpace]:
+    """A model of history, the encoded holdout spread by its candidates, and the standard actions."""
+    model, holdout, profile = _fitted(inputs, settings)
+    return model, spread_contexts(model.encode(holdout), standard_candidates(profile)), ActionSpace.of(profile.patterns)
