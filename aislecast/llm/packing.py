@@ -4,6 +4,8 @@ Each task keeps a fixed number of windows open. A piece goes into the window tha
 the fullest window is emitted to make room. Windows that are still open when the tasks end are merged afterwards.
 """
 
+import ctypes
+import sys
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -131,12 +133,13 @@ def pack_documents(
     encoder = ship_encoder(docs.sparkSession, tokenizer_file)
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _return_freed_memory()
         task = TaskContext.get().partitionId()
         packer = Packer(length, open_windows, max_padding)
         documents = _tokenized(batches, encoder(), end_id, count(task << NUMBER_BITS))
         yield from _as_batches(zip(count(2 * task << NUMBER_BITS), packer.pack(documents)))
         yield from _as_batches((None, window.pieces) for window in packer.windows)
-        pa.default_memory_pool().release_unused()
+        _return_freed_memory()
 
     def merge_leftovers(key: tuple, leftovers: pa.Table) -> pa.Table:
         longest_first = leftovers.sort_by([("length", "descending"), ("row_id", "ascending")])
@@ -180,6 +183,13 @@ def assemble_sequences(pieces: DataFrame, length: int = 1024, pad_id: int = 0) -
     )
 
 
+def _return_freed_memory() -> None:
+    """A worker outlives its tasks, and its allocators would keep what earlier ones freed beside the tokenizer."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def _tokenized(
     batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, row_ids: Iterator[int]
 ) -> Iterator[Piece]:

@@ -3,7 +3,6 @@
 import os
 from array import array
 from collections.abc import Callable
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -15,12 +14,12 @@ from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from aislecast.llm.arrays import binary_column, bounds_of, flat_bytes
+from aislecast.llm.word_cache import WordCache
 
 TOKEN_BYTES = 4
 
-# Encoding unknown words is most of the work. So many known ones take about 200 MB in a worker.
+# Encoding unknown words is most of the work. So many known ones take about 60 MB in a worker.
 REMEMBERED_WORDS = 1_300_000
-REMEMBERED_WORD_BYTES = 64
 WORDS_PER_CALL = 64
 
 # The last UTF-8 byte of every white-space character; the ideographic space is the highest of them.
@@ -49,7 +48,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_sizes = _token_sizes(self._tokenizer) if _keeps_words_apart(self._tokenizer) else None
-        self._known: dict[bytes, bytes] = {}
+        self._known = None if self._token_sizes is None else WordCache(REMEMBERED_WORDS, len(self._token_sizes) - 1)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids as unsigned 32-bit numbers, without added special tokens, and each text's bounds."""
@@ -65,16 +64,11 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, from memory where possible."""
-        known = pa.array(list(map(self._known.get, words.to_numpy(zero_copy_only=False))), pa.binary())
-        is_new = known.is_null()
+        known, is_new = self._known.get(words)
         new = words.filter(is_new)
         encoded = self._encode_joined(new)
-        if len(self._known) + len(new) > REMEMBERED_WORDS:
-            # The words that came first are mostly the frequent ones.
-            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS // 2))
-        is_short = pc.less_equal(pc.binary_length(new), REMEMBERED_WORD_BYTES)
-        self._known.update(zip(*(side.filter(is_short).to_numpy(zero_copy_only=False) for side in (new, encoded))))
-        return pc.replace_with_mask(known, is_new, encoded)
+        self._known.put(new, encoded)
+        return pc.replace_with_mask(known, pa.array(is_new), encoded)
 
     def _encode_joined(self, words: pa.Array) -> pa.Array:
         """A call per word costs more than its merges, so words are joined and their ids parted again by size."""
