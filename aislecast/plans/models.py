@@ -145,7 +145,7 @@ def explain_recommendations(spark: SparkSession, data_dir: str, settings: ModelS
 def _with_frame(inputs: Inputs) -> Warehouse:
     """A scratch warehouse that holds just the frame columns that training and deciding read."""
     warehouse = Warehouse.scratch(inputs.spark)
-    warehouse.frame.replace(select_model_inputs(inputs.frame, "units", *FLAGS))
+    warehouse.frame.replace(select_model_inputs(inputs.frame, "units", *FLAGS), partitioned=False)
     return warehouse
 
 

@@ -3,6 +3,7 @@
 from aislecast import ModelSettings
 from aislecast.jobs import training
 from aislecast.plans import models
+from aislecast.plans.inputs import Inputs
 from aislecast.sources import tables
 from tests.support import sale, transactions, values, week
 
@@ -28,3 +29,9 @@ def test_a_table_in_one_piece_is_partitioned_by_its_first_upsert(spark, warehous
     warehouse.frame.upsert(transactions(spark, [sale(1, units=7)]))
     assert len(warehouse.frame.folders()) == 2
     assert values(warehouse.frame.read(), "week_end_date", "units") == [(week(0), 10), (week(1), 7)]
+
+
+def test_a_scratch_frame_is_not_shuffled_into_weeks(spark, messy_dir):
+    inputs = Inputs(spark, messy_dir)
+    frame = models._with_frame(inputs).frame
+    assert len(frame.folders()) == 1 and frame.read().count() == inputs.panel.count()
