@@ -43,20 +43,27 @@ TREES_PER_CHECKPOINT = 25
 # Above ln(1 + units) for any 64-bit count.
 MAX_LABEL = 64
 
+Encoder = Callable[[DataFrame], DataFrame]
+
 
 def boost(
-    examples: DataFrame, key: Sequence[str], rows: int, grid: Sequence[ModelSettings]
+    examples: DataFrame,
+    key: Sequence[str],
+    rows: int,
+    grid: Sequence[ModelSettings],
+    encode: Encoder = lambda encoded: encoded,
 ) -> list[GBTRegressionModel]:
     """For each of the settings, trees that predict the ``label`` of the ``rows`` examples from their ``_features``.
 
+    Examples that lack those two columns get them from ``encode``, which is spared where only keys are needed.
     Errors are kept as multiples of a power of two at which all their sums are exact. So the trees depend neither
     on the order of the rows nor on how they are stored.
     """
     if len({settings.seed for settings in grid}) > 1:
-        return [boost(examples, key, rows, [settings])[0] for settings in grid]
-    spark, edges = examples.sparkSession, bin_edges(examples, key, rows, grid[0].seed)
+        return [boost(examples, key, rows, [settings], encode)[0] for settings in grid]
+    spark, edges = examples.sparkSession, bin_edges(examples, key, rows, grid[0].seed, encode)
     pairs, unit = pair_inputs(edges), MAX_LABEL * 2.0 ** (rows.bit_length() - 53)
-    cached = [_blocks(examples, edges, rows, len(grid), unit).persist(StorageLevel.MEMORY_AND_DISK)]
+    cached = [_blocks(encode(examples), edges, rows, len(grid), unit).persist(StorageLevel.MEMORY_AND_DISK)]
     forests: list[list[tuple[Tree, float]]] = [[] for _ in grid]
     shared_folder(spark)
     try:
@@ -79,7 +86,7 @@ def boost(
     return [as_spark_model(spark, forest[:settings.trees], edges) for forest, settings in zip(forests, grid)]
 
 
-def bin_edges(examples: DataFrame, key: Sequence[str], rows: int, seed: int) -> list[np.ndarray]:
+def bin_edges(examples: DataFrame, key: Sequence[str], rows: int, seed: int, encode: Encoder) -> list[np.ndarray]:
     """For each input, where its trees may split: at the quantiles of a seeded draw of rows.
 
     Placing and ordering the keys frees the draw from the storage layout. Nothing but the keys is shuffled.
@@ -90,7 +97,7 @@ def bin_edges(examples: DataFrame, key: Sequence[str], rows: int, seed: int) ->
         drawn = keys.toJavaRDD().sample(False, share, _generator(spark)(seed).nextInt())
         picked = DataFrame(spark._jsparkSession.createDataFrame(drawn, keys.schema()), spark)
         examples = examples.join(F.broadcast(checkpoint(picked)), list(key), "left_semi")
-    vectors = examples.select("_features").toArrow()["_features"].combine_chunks()
+    vectors = encode(examples).select("_features").toArrow()["_features"].combine_chunks()
     return [_quantile_edges(column, share * rows) for column in to_columns(vectors)]
 
 

@@ -4,6 +4,7 @@ import threading
 from collections.abc import Sequence
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.ml.regression import GBTRegressionModel
@@ -84,8 +85,9 @@ def fit_demand_models(frame: DataFrame, cut: Cut, grid: Sequence[ModelSettings])
     totals = LabelTotals.gather(history, log_target(F.col("units")))
     rows, encoding = totals.rows, totals.encoding()
     is_large = rows > BUSY_ROWS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism
+    encode = partial(training_examples, totals=totals)
     with _large_fit if is_large else nullcontext():
-        fitted = boost(training_examples(history, totals), KEY, rows, grid) if rows else [None] * len(grid)
+        fitted = boost(history, KEY, rows, grid, encode) if rows else [None] * len(grid)
     return [DemandModel(settings, cut, rows, encoding, trees) for settings, trees in zip(grid, fitted)]
 
 

@@ -1,7 +1,10 @@
 """Training moves and encodes its wide rows no more often than it must."""
 
+from pyspark.sql import functions as F
+
 from aislecast import ModelSettings
 from aislecast.jobs import training
+from aislecast.model import boosting
 from aislecast.plans import models
 from aislecast.plans.inputs import Inputs
 from aislecast.sources import tables
@@ -35,3 +38,20 @@ def test_a_scratch_frame_is_not_shuffled_into_weeks(spark, messy_dir):
     inputs = Inputs(spark, messy_dir)
     frame = models._with_frame(inputs).frame
     assert len(frame.folders()) == 1 and frame.read().count() == inputs.panel.count()
+
+
+def test_only_the_drawn_rows_are_encoded_twice(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "EDGE_ROWS", 100)
+    encoded = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            encoded.add(len(batch))
+            yield batch
+
+    def encode(rows):
+        counted = rows.mapInArrow(count, rows.schema)
+        return counted.withColumns({"label": F.sin("id"), "_features": F.array(F.cos("id"))})
+
+    boosting.boost(spark.range(2000, numPartitions=2), ["id"], 2000, [ONE_SPLIT], encode)
+    assert 2000 < encoded.value < 2200
