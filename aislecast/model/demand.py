@@ -16,6 +16,7 @@ from aislecast.model.boosting import boost
 from aislecast.model.inputs import EFFECT_COLUMNS, InputEncoding, LabelTotals
 from aislecast.operators.split import Cut
 from aislecast.schemas import KEY
+from aislecast.session import compiled_apart
 from aislecast.settings import FULL_MODEL, ModelSettings
 
 # A fit of more rows per core keeps the cluster busy alone. Such fits take turns, so that only one holds its cache.
@@ -49,7 +50,7 @@ class DemandModel:
 
     def predict_units(self, rows: DataFrame) -> DataFrame:
         """A scorer for rows of a feature frame."""
-        return self.score(self.encode(rows)).drop(*EFFECT_COLUMNS.values())
+        return self.score(compiled_apart(self.encode(rows))).drop(*EFFECT_COLUMNS.values())
 
     def save(self, folder: str) -> dict[str, Any]:
         """Write encoding and trees to a new folder, and return the description that ``load`` needs with it."""

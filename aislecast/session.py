@@ -72,6 +72,14 @@ def task_count(spark: SparkSession, rows: float, rows_per_task: int = MAX_ROWS_P
     return max(min(waves * cores, math.ceil(rows / MIN_ROWS_PER_TASK), MAX_TASKS), 1)
 
 
+def compiled_apart(rows: DataFrame) -> DataFrame:
+    """The same rows in the same tasks, with the code that makes them compiled apart from the code that uses them.
+
+    Spark fuses neighbouring steps into one method, and the JVM only interprets a method of over 8,000 bytes.
+    """
+    return rows.coalesce(MAX_TASKS)
+
+
 def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that one fills the executors that another leaves idle.
 
