@@ -12,10 +12,11 @@ from aislecast.model.registry import save_model, serve_model
 from aislecast.operators import planning
 from aislecast.operators.actions import ActionSpace, spread_contexts
 from aislecast.operators.encoding import select_model_inputs
+from aislecast.operators.features import next_week_contexts
 from aislecast.operators.lookups import join_lookups
 from aislecast.operators.patterns import HistoryProfile, profile_history
 from aislecast.operators.reports import response_curves
-from aislecast.operators.split import time_cutoff, time_split
+from aislecast.operators.split import last_day, time_cutoff, time_split
 from aislecast.plans.inputs import Inputs, standard_candidates
 from aislecast.plans.landing import land_inputs
 from aislecast.schemas import FLAGS, KEY
@@ -125,8 +126,9 @@ def prediction_intervals(spark: SparkSession, data_dir: str, settings: ModelSett
 def multi_week_forecast(spark: SparkSession, data_dir: str, settings: ModelSettings = QUICK_MODEL) -> DataFrame:
     """Four weeks of regular-price demand for every active series, each forecast feeding the next one's lags."""
     inputs = Inputs(spark, data_dir)
-    model, _, _ = _fitted(inputs, settings)
-    contexts = join_lookups(inputs.next_week, inputs.stores, inputs.products)
+    frame = _stored_frame(inputs, "visits", "hhs")
+    model = fit_demand_model(frame, profile_history(frame).cut, settings)
+    contexts = join_lookups(next_week_contexts(frame, last_day(frame)), inputs.stores, inputs.products)
     return planning.multi_week_forecast(model.encode(contexts), model.score)
 
 
@@ -142,15 +144,15 @@ def explain_recommendations(spark: SparkSession, data_dir: str, settings: ModelS
     return explanation.explain_recommendations(contexts, space, model.score)
 
 
-def _with_frame(inputs: Inputs) -> Warehouse:
-    """A scratch warehouse that holds just the frame columns that training and deciding read."""
+def _with_frame(inputs: Inputs, *others: str) -> Warehouse:
+    """A scratch warehouse that holds just the frame columns that training and deciding read, and the ``others``."""
     warehouse = Warehouse.scratch(inputs.spark)
-    warehouse.frame.replace(select_model_inputs(inputs.frame, "units", *FLAGS), partitioned=False)
+    warehouse.frame.replace(select_model_inputs(inputs.frame, "units", *FLAGS, *others), partitioned=False)
     return warehouse
 
 
-def _stored_frame(inputs: Inputs) -> DataFrame:
-    return _with_frame(inputs).frame.read()
+def _stored_frame(inputs: Inputs, *others: str) -> DataFrame:
+    return _with_frame(inputs, *others).frame.read()
 
 
 def _trained(inputs: Inputs, settings: ModelSettings, by_week: bool = False) -> Warehouse:
