@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.serializers import CPickleSerializer
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from aislecast.model.histograms import BINS, Block, Pairs, corrected, error_totals, pair_inputs, to_codes, to_columns
@@ -45,6 +46,9 @@ MAX_LABEL = 64
 
 Encoder = Callable[[DataFrame], DataFrame]
 
+# A block's digest, with either its codes or its errors.
+Half = tuple[int, np.ndarray]
+
 
 def boost(
     examples: DataFrame,
@@ -63,7 +67,7 @@ def boost(
         return [boost(examples, key, rows, [settings], encode)[0] for settings in grid]
     spark, edges = examples.sparkSession, bin_edges(examples, key, rows, grid[0].seed, encode)
     pairs, unit = pair_inputs(edges), MAX_LABEL * 2.0 ** (rows.bit_length() - 53)
-    cached = [_blocks(encode(examples), edges, rows, len(grid), unit).persist(StorageLevel.MEMORY_AND_DISK)]
+    codes, *errors = map(_cache, _blocks(encode(examples), edges, rows, len(grid), unit))
     forests: list[list[tuple[Tree, float]]] = [[] for _ in grid]
     shared_folder(spark)
     try:
@@ -71,18 +75,19 @@ def boost(
             if number:
                 latest = [forest[-1] for forest in forests]
                 steps = [(tree.routes(), np.rint(weight * tree.means() / unit) * unit) for tree, weight in latest]
-                blocks = cached[0].map(partial(corrected, pairs=pairs, corrections=steps))
-                cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+                correct = partial(corrected, pairs=pairs, corrections=steps)
+                errors.append(_cache(_together(codes, errors[0]).mapValues(correct)))
                 if number % TREES_PER_CHECKPOINT == 0:
-                    blocks.checkpoint()
-            trees = _grow(cached[-1], pairs, grid, _input_draws(spark, grid, number, len(edges)))
+                    errors[-1].checkpoint()
+            blocks = _together(codes, errors[-1]).values()
+            trees = _grow(blocks, pairs, grid, _input_draws(spark, grid, number, len(edges)))
             for forest, tree, settings in zip(forests, trees, grid):
                 forest.append((tree, settings.rate if number else 1.0))
             if number:
-                cached.pop(0).unpersist()
+                errors.pop(0).unpersist()
     finally:
-        for blocks in cached:
-            blocks.unpersist()
+        for cached in (codes, *errors):
+            cached.unpersist()
     return [as_spark_model(spark, forest[:settings.trees], edges) for forest, settings in zip(forests, grid)]
 
 
@@ -120,8 +125,13 @@ def _quantile_edges(column: np.ndarray, expected_rows: float) -> np.ndarray:
     return np.array(edges[:BINS - 1])
 
 
-def _blocks(examples: DataFrame, edges: Sequence[np.ndarray], rows: int, models: int, unit: float) -> RDD[Block]:
-    """Rows are binned where they are read, so that only their bytes are shuffled to even out the tasks."""
+def _blocks(
+    examples: DataFrame, edges: Sequence[np.ndarray], rows: int, models: int, unit: float
+) -> tuple[RDD[Half], RDD[Half]]:
+    """The blocks' codes, which never change, and in the same order their errors, which every tree replaces.
+
+    Rows are binned where they are read, so that only their bytes are shuffled to even out the tasks.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = filter(len, batches)
@@ -136,14 +146,34 @@ def _blocks(examples: DataFrame, edges: Sequence[np.ndarray], rows: int, models:
                 return
             yield pa.record_batch({"codes": [np.hstack(codes).tobytes()], "labels": [np.hstack(labels).tobytes()]})
 
-    def unpack(row: tuple[bytes, bytes]) -> Block:
-        labels = np.frombuffer(row[1])
-        return np.frombuffer(row[0], np.uint16).reshape(-1, len(labels)), np.tile(labels, (models, 1))
+    def codes_of(row: Row) -> Half:
+        return row.digest, np.frombuffer(row.codes, np.uint16).reshape(-1, len(np.frombuffer(row.labels)))
+
+    def errors_of(row: Row) -> Half:
+        return row.digest, np.tile(np.frombuffer(row.labels), (models, 1))
 
     cores = examples.sparkSession.sparkContext.defaultParallelism
     tasks = min(math.ceil(rows / MIN_TASK_ROWS), cores * math.ceil(rows / (cores * MAX_TASK_ROWS)))
     packed = examples.select("label", "_features").mapInArrow(pack, "codes binary, labels binary")
-    return packed.repartition(tasks).rdd.map(unpack)
+    blocks = packed.repartition(tasks).withColumn("digest", F.xxhash64("*")).sortWithinPartitions("digest").rdd
+    return blocks.map(codes_of), blocks.map(errors_of)
+
+
+def _cache(halves: RDD[Half]) -> RDD[Half]:
+    """Unbatched, or ``zip`` would batch them anew in every pass; and at the level that has nothing to decompress."""
+    return halves._reserialize(CPickleSerializer()).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+
+
+def _together(codes: RDD[Half], errors: RDD[Half]) -> RDD[tuple[int, Block]]:
+    """Whole blocks by digest, without a shuffle."""
+
+    def whole(halves: tuple[Half, Half]) -> tuple[int, Block]:
+        (digest, block_codes), (expected, block_errors) = halves
+        if digest != expected:
+            raise RuntimeError("lost training rows came back in another order; run the fit again")
+        return digest, (block_codes, block_errors)
+
+    return codes.zip(errors).map(whole)
 
 
 def _grow(

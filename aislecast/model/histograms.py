@@ -77,10 +77,10 @@ def error_totals(
     yield np.stack([totals.imag, totals.real], axis=1)
 
 
-def corrected(block: Block, pairs: Pairs, corrections: Sequence[tuple[Routes, np.ndarray]]) -> Block:
-    """The block with the errors that remain after one more tree of each model."""
+def corrected(block: Block, pairs: Pairs, corrections: Sequence[tuple[Routes, np.ndarray]]) -> np.ndarray:
+    """The block's errors that remain after one more tree of each model."""
     codes, errors = block
-    return codes, errors - np.stack([amounts.take(nodes_of(codes, pairs, routes)) for routes, amounts in corrections])
+    return errors - np.stack([amounts.take(nodes_of(codes, pairs, routes)) for routes, amounts in corrections])
 
 
 def _add_block(
