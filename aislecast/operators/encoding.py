@@ -71,6 +71,13 @@ def select_model_inputs(frame: DataFrame, *others: str) -> DataFrame:
     return frame.select(WEEK, *CATEGORICAL_INPUTS, *NUMERIC_INPUTS, *others)
 
 
+def select_store_inputs(stores: DataFrame) -> DataFrame:
+    """Each store's id and model inputs. If measured to be small they are broadcast, so that no sales row moves."""
+    inputs = stores.select("store_id", *STORE_ATTRIBUTES)
+    size = inputs.agg(F.sum(F.octet_length(F.concat_ws("", *STORE_ATTRIBUTES)) + BYTES_PER_ENTRY)).first()[0]
+    return F.broadcast(inputs) if (size or 0) <= MAX_BROADCAST_BYTES else inputs
+
+
 def describe_series(panel: DataFrame, stores: DataFrame, products: DataFrame, cut: Cut) -> DataFrame:
     """One row per series, with its nine categorical inputs and its size on each side of the cut.
 

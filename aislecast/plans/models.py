@@ -11,8 +11,8 @@ from aislecast.model.demand import DemandModel, fit_demand_model
 from aislecast.model.registry import save_model, serve_model
 from aislecast.operators import planning
 from aislecast.operators.actions import ActionSpace, spread_contexts
-from aislecast.operators.encoding import select_model_inputs
-from aislecast.operators.features import next_week_contexts
+from aislecast.operators.encoding import select_model_inputs, select_store_inputs
+from aislecast.operators.features import build_feature_frame, next_week_contexts
 from aislecast.operators.lookups import join_lookups
 from aislecast.operators.patterns import HistoryProfile, profile_history
 from aislecast.operators.reports import response_curves
@@ -147,7 +147,8 @@ def explain_recommendations(spark: SparkSession, data_dir: str, settings: ModelS
 def _with_frame(inputs: Inputs, *others: str) -> Warehouse:
     """A scratch warehouse that holds just the frame columns that training and deciding read, and the ``others``."""
     warehouse = Warehouse.scratch(inputs.spark)
-    warehouse.frame.replace(select_model_inputs(inputs.frame, "units", *FLAGS, *others), partitioned=False)
+    frame = build_feature_frame(inputs.panel, select_store_inputs(inputs.stores), inputs.products)
+    warehouse.frame.replace(select_model_inputs(frame, "units", *FLAGS, *others), partitioned=False)
     return warehouse
 
 
